@@ -1,0 +1,115 @@
+"""A truncated SVD of who bought what, and the best unbought items under it.
+
+The factors are found by subspace iteration written as joins and sums. Sums per item are combined
+in each task, so an item that nearly everyone buys is no burden; ALS would gather all its buyers'
+factors in one block, and would need 32-bit ids besides.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+
+from tillroll.scratch import materialize
+
+# Users scored at a time within a task, which keeps the score matrix to some tens of megabytes.
+_USERS_PER_PRODUCT = 2_000
+
+
+def item_factors(purchases: DataFrame, rank: int, iterations: int) -> DataFrame:
+    """``item`` and ``rank`` orthonormal factor columns, from distinct ``user`` and ``item`` pairs."""
+    names = [f"factor_{i}" for i in range(rank)]
+    random_start = (f"xxhash64({i}, item) / 9e18 AS {name}" for i, name in enumerate(names))
+    weighted = purchases.selectExpr("user", "item", *random_start)
+    for _ in range(iterations):
+        tastes = (f"sum({name}) OVER (PARTITION BY user) AS {name}" for name in names)
+        summed = weighted.selectExpr("item", *tastes).groupBy("item").sum(*names)
+        factors = _orthonormal(materialize(summed.toDF("item", *names)), names)
+        weighted = purchases.join(factors, "item")
+    return factors
+
+
+def best_unbought(
+    purchases: DataFrame,
+    factors: DataFrame,
+    k: int,
+    *,
+    tile_users: int = 20_000,
+    tile_items: int = 2_000,
+) -> DataFrame:
+    """Each ``user``'s ``k`` best ``item``s not bought yet, with ``score`` and ``place``.
+
+    Users and items are cut into tiles of bounded size. A task multiplies one tile of each and
+    passes on just ``k`` items per user, so nothing is broadcast and the scores are never rows.
+    """
+    names = factors.columns[1:]
+    users = materialize(
+        purchases.join(factors, "item")
+        .groupBy("user")
+        .agg(
+            F.array(*(F.sum(name) for name in names)).alias("vector"),
+            F.collect_list("item").alias("bought"),
+        )
+    )
+    items = factors.select("item", F.array(*names).alias("vector"))
+    tiles = {
+        "user": max(1, math.ceil(users.count() / tile_users)),
+        "item": max(1, math.ceil(items.count() / tile_items)),
+    }
+
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            rows.withColumn(f"{own}_tile", F.pmod(F.hash(own), F.lit(tiles[own])))
+            .withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles[other] - 1))))
+            .groupBy("user_tile", "item_tile")
+        )
+
+    def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        return _best_in_tile(users, items, k)
+
+    place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
+    return (
+        tiled(users, "user", "item")
+        .cogroup(tiled(items, "item", "user"))
+        .applyInPandas(score, "user string, item string, score double")
+        .withColumn("place", place)
+        .where(F.col("place") <= k)
+    )
+
+
+def _orthonormal(factors: DataFrame, names: list[str]) -> DataFrame:
+    """Recombine the columns to unit length and right angles, from their small Gram matrix."""
+    products = ", ".join(f"coalesce(sum({a} * {b}), 0)" for a in names for b in names)
+    gram = np.reshape(factors.selectExpr(f"array({products})").first()[0], (len(names), -1))
+    lengths, axes = np.linalg.eigh(gram)
+    spanned = lengths > lengths.max() * 1e-12
+    weights = axes * np.where(spanned, 1 / np.sqrt(np.where(spanned, lengths, 1)), 0)
+    columns = (
+        " + ".join(f"{weight!r}D * {name}" for weight, name in zip(column, names))
+        for column in weights.T.tolist()
+    )
+    return factors.selectExpr("item", *columns).toDF("item", *names)
+
+
+def _best_in_tile(users: pd.DataFrame, items: pd.DataFrame, k: int) -> pd.DataFrame:
+    if users.empty or items.empty:
+        return pd.DataFrame()
+    items = items.sort_values("item")
+    catalog, item_vectors = pd.Index(items["item"]), np.stack(items["vector"])
+    found = []
+    for start in range(0, len(users), _USERS_PER_PRODUCT):
+        some = users.iloc[start : start + _USERS_PER_PRODUCT].reset_index(drop=True)
+        scores = np.stack(some["vector"]) @ item_vectors.T
+        bought = some["bought"].explode()
+        columns = catalog.get_indexer(bought)
+        scores[bought.index[columns >= 0], columns[columns >= 0]] = -np.inf
+        best = np.argpartition(-scores, min(k, len(catalog)) - 1, axis=1)[:, :k]
+        rows, columns = np.repeat(some.index, best.shape[1]), best.ravel()
+        picks = {"user": some["user"].values[rows], "item": catalog[columns]}
+        found.append(pd.DataFrame({**picks, "score": scores[rows, columns]}))
+    scored = pd.concat(found)
+    return scored[np.isfinite(scored["score"])]
