@@ -18,9 +18,9 @@ _INCLUDE = re.compile(r"^ *-- include (\S+)$", re.MULTILINE)
 def check_sql(job: Callable) -> str | None:
     """The statement for ``job``, or None if its result is an estimate or a model's."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return read_sql(path) if path.exists() else None
+    return with_includes(path.read_text("utf-8")) if path.exists() else None
 
 
-def read_sql(path: Path) -> str:
-    """A file's SQL, each line ``-- include <path in the package>`` replaced by that file's."""
-    return _INCLUDE.sub(lambda line: read_sql(_PACKAGE / line[1]), path.read_text("utf-8"))
+def with_includes(sql: str) -> str:
+    """``sql`` with each line ``-- include <path in the package>`` replaced by that file's SQL."""
+    return _INCLUDE.sub(lambda line: with_includes((_PACKAGE / line[1]).read_text("utf-8")), sql)

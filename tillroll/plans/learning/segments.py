@@ -44,8 +44,9 @@ def segment_users(spark: SparkSession, data_dir: str, segments: int = 5, seed: i
         return users.withColumn("segment", F.lit(0))
     scaled = F.array(*(_standardized(log, *moment) for log, moment in zip(logs, moments)))
     points = users.withColumn("features", array_to_vector(scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # The block solver fails on fewer distinct points than segments.
+    learner = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
+    return learner.setPredictionCol("segment").fit(points).transform(points).drop("features")
 
 
 def _standardized(value: Column, mean: float, deviation: float) -> Column:

@@ -16,7 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.model import TABLES
+from tillroll.model import INPUT_SCHEMAS, TABLES
 from tillroll.scratch import new_folder
 from tillroll.session import in_parallel
 from tillroll.sources.tables import Listing, Manifest, Tables
@@ -68,9 +68,9 @@ class Warehouse(Tables):
         The copy lists the source's files and moves no data.
         """
         warehouse = cls(source.spark, folder)
-        if warehouse.manifest.version == 0:
-            borrowed = {name: Listing(source.paths(name)) for name in TABLES}
-            warehouse.manifest = Manifest(tables=borrowed)
+        borrowed = {name: Listing(source.paths(name)) for name in TABLES}
+        tables = {**borrowed, **warehouse.manifest.tables}
+        warehouse.manifest = replace(warehouse.manifest, tables=tables)
         return warehouse
 
     def has_finished(self, step: str, batch: int = 0) -> bool:
@@ -112,8 +112,9 @@ class Warehouse(Tables):
         return folder
 
     def start_over(self) -> None:
-        """Have the next commit list no tables and no finished steps but its own."""
-        self.manifest = Manifest(self.manifest.version)
+        """Have the next commit forget all finished steps, and all tables but the imported inputs."""
+        inputs = {name: t for name, t in self.manifest.tables.items() if name in INPUT_SCHEMAS}
+        self.manifest = Manifest(self.manifest.version, inputs)
 
     def _with_change(self, manifest: Manifest, change: Change, folder: str) -> Manifest:
         new = [folder]
