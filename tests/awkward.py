@@ -34,7 +34,20 @@ BARCODES = [f"{number:03}" for number in range(40)]
 
 # JSON values that fit no column, fit only just, or fit in a surprising way.
 ODD_VALUES = [
-    *("null", "true", "false", "0", "-0.0", "0e0", "2.9", "-2.9", "2.675", "1.005e0", "1e2", "1e30"),
+    *(
+        "null",
+        "true",
+        "false",
+        "0",
+        "-0.0",
+        "0e0",
+        "2.9",
+        "-2.9",
+        "2.675",
+        "1.005e0",
+        "1e2",
+        "1e30",
+    ),
     *("2147483647.5", "2147483648", "-2147483648", "99999999.994", "99999999.995"),
     *('""', '" "', '"false"', '"0"', '" +7 "', '"7.0"', '"1e2"', '".5"', '"5."', '"-2.675"'),
     *('"1,5"', '"1_0"', '"NaN"', '"7\\n"', '"\\t7"', '"٧"', '"99999999999"', '"0x10"', '"1d"'),
@@ -82,7 +95,9 @@ class _Dice(random.Random):
 
     def json_object(self, members: dict[str, object], **written: str) -> str:
         """The members in any order, now and then left out or replaced by an odd value."""
-        texts = {name: json.dumps(v, ensure_ascii=self.random() < 0.5) for name, v in members.items()}
+        texts = {
+            name: json.dumps(v, ensure_ascii=self.random() < 0.5) for name, v in members.items()
+        }
         pairs = [
             f'"{name}":{self.choice(ODD_VALUES) if self.random() < 0.04 else text}'
             for name, text in {**texts, **written}.items()
@@ -202,12 +217,23 @@ def _export(dice: _Dice, write, count: int) -> list[dict]:
     for number in range(count):
         line = write(dice)
         damaged = [
-            *("", " \t", "null", "7", line[:-1], line[5:], line[:-1] + ",}", line.replace('"', "'")),
+            *(
+                "",
+                " \t",
+                "null",
+                "7",
+                line[:-1],
+                line[5:],
+                line[:-1] + ",}",
+                line.replace('"', "'"),
+            ),
             *(line + line, f"{line},{line}", line + ",", line + "]", line + " x", f"[{line}]"),
         ]
         line = dice.choice(damaged if dice.random() < 0.1 else [line] * 9 + [f" \t{line}\r"])
         delivery = (number * 2 >= count) != (dice.random() < 0.05)
-        lines.append({"line_no": number * 3, "delivered_on": DELIVERIES[delivery], "raw_line": line})
+        lines.append(
+            {"line_no": number * 3, "delivered_on": DELIVERIES[delivery], "raw_line": line}
+        )
     dice.shuffle(lines)
     return lines
 

@@ -89,7 +89,9 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order, with columns in the same order. Doubles may differ by 1e-9."""
-    actual, expected = (sorted(r, key=lambda row: _sort_key(row.values())) for r in (actual, expected))
+    actual, expected = (
+        sorted(r, key=lambda row: _sort_key(row.values())) for r in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted)
         assert all(map(_same, got.values(), wanted.values())), f"\n{got}\nis not\n{wanted}"

@@ -18,7 +18,8 @@ DATED_BRANDED_LINES = """(
     FROM fact_receipt_items l
     JOIN fact_receipts r ON r._id = l.receipt_id JOIN dim_items i ON i._id = l.item_id
     WHERE brand_id IS NOT NULL AND date_scanned IS NOT NULL)"""
-REACH = "count(*) AS lines, count(DISTINCT receipt_id) AS receipts, count(DISTINCT user_id) AS users"
+REACH = """
+    count(*) AS lines, count(DISTINCT receipt_id) AS receipts, count(DISTINCT user_id) AS users"""
 
 MEASURED_VALUES = """
     SELECT status, measure, list(value) AS all_values
@@ -38,7 +39,9 @@ def data_dir(request):
 
 def test_brand_reach_is_close_per_month_and_overall(spark, data_dir):
     levels = "GROUP BY GROUPING SETS ((brand_id, scan_month), brand_id)"
-    exact = run_sql(data_dir, f"SELECT brand_id, scan_month, {REACH} FROM {DATED_BRANDED_LINES} {levels}")
+    exact = run_sql(
+        data_dir, f"SELECT brand_id, scan_month, {REACH} FROM {DATED_BRANDED_LINES} {levels}"
+    )
     estimates = {row[:2]: row for row in jobs.approx_brand_reach(spark, data_dir).collect()}
 
     assert len(estimates) == len(exact)
@@ -60,7 +63,9 @@ def test_written_sketches_answer_for_a_range_of_months(spark, sample_dir, wareho
 
 
 def test_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
-    values = {(g["status"], g["measure"]): g["all_values"] for g in run_sql(data_dir, MEASURED_VALUES)}
+    values = {
+        (g["status"], g["measure"]): g["all_values"] for g in run_sql(data_dir, MEASURED_VALUES)
+    }
     estimates = jobs.approx_receipt_quantiles(spark, data_dir).collect()
 
     assert {row[:3] for row in estimates} == {(*group, p) for group in values for p in (50, 90, 99)}
@@ -72,7 +77,9 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
 
 
 def test_sampled_null_shares_are_close_and_repeatable(spark, data_dir):
-    tables = {n: pd.DataFrame(read_table(data_dir, n)) for n in ("fact_receipts", "fact_receipt_items")}
+    tables = {
+        n: pd.DataFrame(read_table(data_dir, n)) for n in ("fact_receipts", "fact_receipt_items")
+    }
     audit = jobs.sampled_missing_value_audit(spark, data_dir).collect()
 
     assert len(audit) == 27

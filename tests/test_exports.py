@@ -46,7 +46,10 @@ CONVERSIONS = [
     ("instant", '{"$date": -62135596800000}', datetime(1, 1, 1)),
     ("instant", '{"$date": 0}', None),
     ("instant", '{"$date": null}', None),
-    *(("flag", text, False) for text in (ABSENT, "null", "false", "0.00", "-0e1", '""', "[]", "{ }")),
+    *(
+        ("flag", text, False)
+        for text in (ABSENT, "null", "false", "0.00", "-0e1", '""', "[]", "{ }")
+    ),
     *(("flag", text, True) for text in ('"false"', '"0"', '"[]"', "0.1", "[0]", "true")),
     ("truth", ABSENT, False),
     ("truth", "null", None),
@@ -64,13 +67,19 @@ FAULTS = [
     *(("money", text, "out_of_range") for text in ("99999999.995", "1e400", '"1e2147483647"')),
     ("whole", '"2.0"', "wrong_form"),
     ("whole", "2147483648", "out_of_range"),
-    *(("instant", text, "wrong_form") for text in ("{}", "17", '{"$date": "17"}', '{"$date": 1.5}')),
+    *(
+        ("instant", text, "wrong_form")
+        for text in ("{}", "17", '{"$date": "17"}', '{"$date": 1.5}')
+    ),
     ("instant", '{"$date": 253402300800000}', "out_of_range"),
     ("truth", '"true"', "wrong_form"),
     ("pair", '"WI "', "too_long"),
     ("pair", "12", "wrong_form"),
     *(("owner", text, "wrong_form") for text in ('""', "1" * 24, f'"{"g" * 24}"')),
-    *(("maker", text, "wrong_form") for text in (f'"{ID}"', '{"$id": null}', '{"$id": {"$oid": ""}}')),
+    *(
+        ("maker", text, "wrong_form")
+        for text in (f'"{ID}"', '{"$id": null}', '{"$id": {"$oid": ""}}')
+    ),
     ("role", f'"{"ß" * 11}"', "too_long"),
 ]
 
@@ -98,7 +107,8 @@ def test_member_converts(parsed, member, text, value):
 
 @pytest.mark.parametrize("member, text, rule", FAULTS)
 def test_member_breaks_a_rule(parsed, member, text, rule):
-    assert (parsed[member, text].problem, parsed[member, text].faults) == ("invalid", f"{member}:{rule}")
+    assert parsed[member, text].problem == "invalid"
+    assert parsed[member, text].faults == f"{member}:{rule}"
 
 
 def test_a_document_is_exactly_one_object(spark):
@@ -106,7 +116,9 @@ def test_a_document_is_exactly_one_object(spark):
     problems = {
         f" \t{line}\r": None,
         **dict.fromkeys(["", " \t "], "blank"),
-        **dict.fromkeys([line + tail for tail in (line, f",{line}", ",", "]", ",1]", " x")], "malformed"),
+        **dict.fromkeys(
+            [line + tail for tail in (line, f",{line}", ",", "]", ",1]", " x")], "malformed"
+        ),
         **dict.fromkeys([line[:-1], f"[{line}]", "null", "7", line.replace('"', "'")], "malformed"),
         **dict.fromkeys(["{}", document(ID[1:]), json.dumps({"_id": ID}), line.upper()], "bad_id"),
     }
@@ -129,7 +141,14 @@ def test_documents_are_the_lines_that_a_strict_parser_reads_as_objects(spark, li
 
 
 def test_entries_keep_their_position_among_all_elements(spark):
-    elements = [None, {"barcode": ""}, {"barcode": " "}, 5, {"barcode": 5}, {"barcode": "01", "itemPrice": "x"}]
+    elements = [
+        None,
+        {"barcode": ""},
+        {"barcode": " "},
+        5,
+        {"barcode": 5},
+        {"barcode": "01", "itemPrice": "x"},
+    ]
     lines = [json.dumps({ITEM_LIST: value}) for value in (elements, None, {"barcode": "1"}, [])]
     frame = spark.createDataFrame(export(lines), EXPORT_SCHEMA)
     entries = exports.entries(frame, line_fields=LINES.fed_fields).collect()

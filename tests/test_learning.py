@@ -29,7 +29,8 @@ PURCHASES = """
 
 USER_MEASURES = """
     SELECT user_id,
-        (SELECT max(date_scanned)::DATE FROM fact_receipts) - max(date_scanned)::DATE AS recency_days,
+        (SELECT max(date_scanned)::DATE FROM fact_receipts) - max(date_scanned)::DATE
+            AS recency_days,
         count(*) AS receipt_count, coalesce(sum(total_spent), 0) AS total_spent
     FROM fact_receipts
     WHERE date_scanned IS NOT NULL AND user_id IN (SELECT _id FROM dim_users) GROUP BY user_id"""
@@ -44,7 +45,9 @@ def test_empty_tables_give_no_rows(spark, empty_dir, job):
     "job, column, least_accuracy",
     [(jobs.predict_item_brand, "brand_id", 0.7), (jobs.predict_item_category, "category", 0.85)],
 )
-def test_item_labels_are_right_on_held_out_items(spark, large_sample_dir, job, column, least_accuracy):
+def test_item_labels_are_right_on_held_out_items(
+    spark, large_sample_dir, job, column, least_accuracy
+):
     items = job(spark, large_sample_dir).toPandas()
     labelled, held_out = items[items[column].fillna("") != ""], items[items.held_out]
     right = held_out[column] == held_out[f"predicted_{column}"]
@@ -62,7 +65,9 @@ def test_every_awkward_item_gets_a_training_label(spark, awkward_dir):
 
 
 def test_held_out_labels_are_never_learned_and_spelling_does_not_matter(spark, make_data):
-    items = [{"_id": f"i{n}", "description": f"word{n} tea", "brand_id": f"b{n}"} for n in range(60)]
+    items = [
+        {"_id": f"i{n}", "description": f"word{n} tea", "brand_id": f"b{n}"} for n in range(60)
+    ]
     twins = [{"_id": f"t{n}", "description": f" WORD{n}   Tea "} for n in range(60)]
     data = make_data(dim_items=items + twins)
     found = jobs.predict_item_brand(spark, data).toPandas().set_index("item_id")
@@ -99,7 +104,7 @@ def test_rejected_receipts_score_higher_than_accepted_ones(spark, large_sample_d
 def test_every_awkward_receipt_is_scored(spark, awkward_dir):
     count = len(read_table(awkward_dir, "fact_receipts"))
     risks = jobs.predict_receipt_rejection(spark, awkward_dir).toPandas()
-    anomalies = jobs.score_receipt_anomalies(spark, awkward_dir).toPandas().sort_values("anomaly_rank")
+    anomalies = jobs.score_receipt_anomalies(spark, awkward_dir).sort("anomaly_rank").toPandas()
 
     assert risks.rejection_probability.between(0, 1).sum() == count
     assert list(anomalies.anomaly_rank) == list(range(1, count + 1))
@@ -155,7 +160,7 @@ def test_segments_gather_users_with_like_measures(spark, request, data):
 def test_a_single_user_is_a_segment(spark, make_data):
     receipt = {"_id": "r", "user_id": "u", "date_scanned": datetime(2024, 5, 1)}
     data = make_data(dim_users=[{"_id": "u"}], fact_receipts=[receipt])
-    assert [tuple(user) for user in jobs.segment_users(spark, data).collect()] == [("u", 0, 1, 0, 0)]
+    assert jobs.segment_users(spark, data).collect() == [("u", 0, 1, 0, 0)]
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
@@ -173,7 +178,7 @@ def test_recommendations_come_true_in_the_latest_month(spark, request, data):
     for offers, unbought, bought_later in recommendations(spark, request.getfixturevalue(data)):
         hits += any(offer.brand_id in bought_later for offer in offers)
         popular_hits += any(brand in bought_later for brand in unbought[:5])
-    assert hits >= 0.7 * popular_hits
+    assert hits >= 0.9 * popular_hits
 
 
 def recommendations(spark, data_dir):

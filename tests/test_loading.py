@@ -65,7 +65,9 @@ def load_line_by_line(data_dir: str) -> list[tuple]:
 
         for user in firsts(keyed_users, "full_id"):
             insert("dim_users", user)
-        keyed_brands = [brand for brand in keyed_brands if {"line_no": brand["line_no"]} in barcoded]
+        keyed_brands = [
+            brand for brand in keyed_brands if {"line_no": brand["line_no"]} in barcoded
+        ]
         for brand in firsts(keyed_brands, "full_id", "barcode"):
             insert("dim_brands", brand, not has("dim_brands", "barcode", brand["barcode"]))
         for entry in firsts(delivered, "barcode"):
@@ -77,7 +79,9 @@ def load_line_by_line(data_dir: str) -> list[tuple]:
         for entry in delivered:
             if entry["valid_line"] and has("fact_receipts", "_id", receipt_of[entry["line_no"]]):
                 stored["fact_receipt_items"].append(entry)
-        log += [(day, name, len(table) - before[name], len(table)) for name, table in stored.items()]
+        log += [
+            (day, name, len(table) - before[name], len(table)) for name, table in stored.items()
+        ]
     return sorted(log)
 
 
@@ -96,7 +100,9 @@ def test_deliveries_load_as_if_line_by_line_and_only_once(spark, request, data,
     assert version(spark, warehouse_dir) == loaded
 
 
-def test_a_load_that_dies_writing_its_lines_resumes_there(spark, awkward_dir, warehouse_dir, monkeypatch):
+def test_a_load_that_dies_writing_its_lines_resumes_there(
+    spark, awkward_dir, warehouse_dir, monkeypatch
+):
     write = Warehouse.write
 
     def write_and_die(warehouse, change):
@@ -114,7 +120,9 @@ def test_a_load_that_dies_writing_its_lines_resumes_there(spark, awkward_dir, wa
 
     uninterrupted = run_sql(awkward_dir, check_sql(jobs.update_warehouse))
     for _ in range(2):
-        assert_same_rows(rows(jobs.update_warehouse(spark, awkward_dir, warehouse_dir)), uninterrupted)
+        assert_same_rows(
+            rows(jobs.update_warehouse(spark, awkward_dir, warehouse_dir)), uninterrupted
+        )
         assert version(spark, warehouse_dir) == stopped.manifest.version + 1
 
 
@@ -135,7 +143,9 @@ def test_a_strict_load_stops_before_a_delivery_with_a_bad_value(spark, make_data
     good = export([document(full_id("a", 1)), "not JSON, which is only skipped"])
     bad = [document(full_id("a", 2)), document(full_id("a", 3), state="WIS")]
     data = make_data(user_export=good + export(bad, date(2024, 10, 1), start=10))
-    with pytest.raises(DeliveryRefused, match="2024-10-01: user_export has 1 blocking lines from 11"):
+    with pytest.raises(
+        DeliveryRefused, match="2024-10-01: user_export has 1 blocking lines from 11"
+    ):
         jobs.load_deliveries_in_order(spark, data, warehouse_dir, strict=True)
     assert Tables(spark, warehouse_dir).users.count() == 1
 
@@ -154,7 +164,9 @@ def test_merging_again_keeps_every_row(spark, awkward_dir, warehouse_dir, job):
 def test_admitted_orphans_leave_no_dangling_user(spark, make_data, warehouse_dir):
     lines = [document(full_id("c", n), userId=full_id("a", 1)) for n in range(2)]
     data = make_data(receipt_export=export(lines))
-    placeholders = [jobs.admit_orphan_receipts(spark, data, warehouse_dir).count() for _ in range(2)]
+    placeholders = [
+        jobs.admit_orphan_receipts(spark, data, warehouse_dir).count() for _ in range(2)
+    ]
 
     tables = Tables(spark, warehouse_dir)
     assert placeholders == [1, 0]
@@ -165,7 +177,10 @@ def test_admitted_orphans_leave_no_dangling_user(spark, make_data, warehouse_dir
 def test_parked_receipts_keep_their_text(spark, awkward_dir, warehouse_dir):
     parked = jobs.replay_parked_receipts(spark, awkward_dir, warehouse_dir)
     text = {line["line_no"]: line["raw_line"] for line in read_table(awkward_dir, "receipt_export")}
-    waiting = [(number, text[number]) for (number,) in tuples(parked.where("released_on IS NULL"), "line_no")]
+    waiting = [
+        (number, text[number])
+        for (number,) in tuples(parked.where("released_on IS NULL"), "line_no")
+    ]
 
     tables = Tables(spark, warehouse_dir)
     assert tuples(tables.read("parked_receipts"), "line_no", "raw_line") == waiting
@@ -173,14 +188,17 @@ def test_parked_receipts_keep_their_text(spark, awkward_dir, warehouse_dir):
 
 
 def test_every_line_is_either_quarantined_or_passed_on(spark, awkward_dir, warehouse_dir):
-    unusable = jobs.quarantine_malformed_lines(spark, awkward_dir, warehouse_dir).drop("reason")
-    both = unusable.union(Tables(spark, warehouse_dir).read("keyed_documents"))
+    quarantined = jobs.quarantine_malformed_lines(spark, awkward_dir, warehouse_dir)
+    keyed = Tables(spark, warehouse_dir).read("sorted_export_lines").where("verdict = 'keyed'")
+    both = quarantined.union(keyed.drop("verdict")).drop("reason")
     assert tuples(both) == tuples(Tables(spark, awkward_dir).all_exports(), *both.columns)
 
 
 def test_a_new_brand_with_a_stored_barcode_is_quarantined(spark, make_data, warehouse_dir):
     line = document(full_id("b", 2), barcode="7", name="Newcomer")
-    data = make_data(dim_brands=[{"_id": "b", "barcode": "7", "name": "Old"}], brand_export=export([line]))
+    data = make_data(
+        dim_brands=[{"_id": "b", "barcode": "7", "name": "Old"}], brand_export=export([line])
+    )
     assert jobs.load_brands(spark, data, warehouse_dir).count() == 1
     quarantine = Tables(spark, warehouse_dir).read("quarantine")
     assert tuples(quarantine, "reason", "raw_text") == [("barcode_taken", line)]

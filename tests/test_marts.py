@@ -8,7 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.plans import files_read, plan_text
-from tests.support import assert_same_rows, document, export, full_id, read_table, rows, short_id, tuples
+from tests.support import (
+    assert_same_rows,
+    document,
+    export,
+    full_id,
+    read_table,
+    rows,
+    short_id,
+    tuples,
+)
 from tillroll import jobs
 from tillroll.model import LINES
 from tillroll.plans.marts import layout
@@ -25,7 +34,9 @@ def three_months(make_data):
     return make_data(
         dim_brands=[{"_id": "b", "name": "Acme"}],
         dim_items=[{"_id": "i", "barcode": "1", "brand_id": "b"}],
-        fact_receipts=[{"_id": short_id("c", n), "date_scanned": datetime(2024, n, 5)} for n in (1, 2)],
+        fact_receipts=[
+            {"_id": short_id("c", n), "date_scanned": datetime(2024, n, 5)} for n in (1, 2)
+        ],
         fact_receipt_items=[
             {"_id": str(n), "receipt_id": short_id("c", n), "item_id": "i"} for n in (1, 2, 3)
         ],
@@ -76,9 +87,14 @@ def test_a_month_is_read_from_its_own_file(spark, awkward_dir, warehouse_dir):
     assert files_read(lines.where(F.col("scan_month") == MARCH)) == 1 < files_read(lines)
 
 
-def test_lookups_find_all_rows_in_files_of_narrow_ranges(spark, settings, sample_dir, warehouse_dir):
+def test_lookups_find_all_rows_in_files_of_narrow_ranges(
+    spark, settings, sample_dir, warehouse_dir
+):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    report = {row[:2]: row for row in jobs.index_facts_for_lookup(spark, sample_dir, warehouse_dir).collect()}
+    report = {
+        row[:2]: row
+        for row in jobs.index_facts_for_lookup(spark, sample_dir, warehouse_dir).collect()
+    }
     warehouse = Warehouse(spark, warehouse_dir)
 
     for table, key in layout.LOOKUP_KEYS:

@@ -14,13 +14,20 @@ from tillroll.sources.warehouse import Warehouse
 
 
 @pytest.mark.parametrize("files, split_bytes", [(1, "128m"), (5, "20k")])
-def test_order_survives_any_files_and_splits(spark, settings, awkward_dir, tmp_path, files, split_bytes):
+def test_order_survives_any_files_and_splits(
+    spark, settings, awkward_dir, tmp_path, files, split_bytes
+):
     folder = str(tmp_path / "text files")
     ndjson.write_deliveries(Tables(spark, awkward_dir).read("receipt_export"), folder, files)
-    settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1})
+    settings(
+        {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1}
+    )
     numbered = ndjson.number_lines(ndjson.read_lines(spark, folder))
 
-    lines = sorted(tuple(line[c] for c in ("delivered_on", "line_no", "raw_line")) for line in read_table(awkward_dir, "receipt_export"))
+    lines = sorted(
+        tuple(line[c] for c in ("delivered_on", "line_no", "raw_line"))
+        for line in read_table(awkward_dir, "receipt_export")
+    )
     days = [day for day, _, _ in lines]
     assert tuples(numbered, "read_order", "delivered_on", "line_in_delivery", "raw_line") == [
         (number, day, number - days.index(day), text.replace("\r", " "))

@@ -1,4 +1,4 @@
-"""The general operators against brute force, with limits small enough to take their general paths."""
+"""The general operators against brute force, with limits so low that they take many passes."""
 
 from __future__ import annotations
 
@@ -40,7 +40,9 @@ def test_first_and_last_per_key_keep_whole_rows_with_their_nulls(spark):
 def test_either_key_deduplication_equals_a_walk_in_order(spark, dice, block_rows):
     chain = [(f"c{n // 2}", f"c{(n + 1) // 2}") for n in range(90)]
     values = [None, *map(str, range(70))]
-    pairs = [pair for link in chain for pair in (link, tuple(dice.choices(values, k=2)), ("h", "h"))]
+    pairs = [
+        pair for link in chain for pair in (link, tuple(dice.choices(values, k=2)), ("h", "h"))
+    ]
     data, kept = [(7 * n, *pair) for n, pair in enumerate(pairs)], []
     for row in data:
         if all(row[1] != other[1] and row[2] != other[2] for other in kept):
@@ -94,7 +96,9 @@ def test_lower_median_across_bands(spark, dice):
 
     groups = {key: sorted(Decimal(cents()) / 100 for _ in range(key)) for key in range(1, 40)}
     data = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    medians = lower_median(spark.createDataFrame(data, "key int, price decimal(10,2)"), "key", "price")
+    medians = lower_median(
+        spark.createDataFrame(data, "key int, price decimal(10,2)"), "key", "price"
+    )
     assert tuples(medians) == [(n, v[(n - 1) // 2], v[0], v[-1], n) for n, v in groups.items()]
 
 
@@ -146,7 +150,12 @@ def test_phrases_are_found_anywhere_in_a_long_text(spark):
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"few_targets": 3}, {"few_targets": 0, "max_depth": 2}, {"few_targets": 3, "max_buckets": 2}],
+    [
+        {},
+        {"few_targets": 3},
+        {"few_targets": 0, "max_depth": 2},
+        {"few_targets": 3, "max_buckets": 2},
+    ],
     ids=["direct", "split", "too deep", "too wide"],
 )
 def test_most_similar_sets_equal_comparing_all_pairs(spark, dice, limits):
@@ -178,7 +187,9 @@ def test_lookup_matches_nulls_and_flag_present_does_not(spark):
 
 @pytest.mark.parametrize("max_broadcast_rows", [1, 2])
 def test_lookup_each_is_the_same_on_either_side_of_the_size_limit(spark, max_broadcast_rows):
-    frame = spark.createDataFrame([(1, ["b", None, "x", "", "b"]), (2, [])], "n int, ks array<string>")
+    frame = spark.createDataFrame(
+        [(1, ["b", None, "x", "", "b"]), (2, [])], "n int, ks array<string>"
+    )
     mapping = spark.createDataFrame([("", "empty"), ("b", "bee")], "k string, v string")
     translated = lookup_each(frame, "n", "ks", mapping, "vs", max_broadcast_rows)
     assert tuples(translated, "n", "vs") == [(1, ["bee", None, None, "empty", "bee"]), (2, [])]
@@ -189,8 +200,8 @@ def test_factors_span_the_leading_singular_vectors_and_tiles_find_the_best_items
     bought = np.random.default_rng(3).random(chance.shape) < chance
     data = [(f"{user:02}", f"{item:02}") for user, item in zip(*bought.nonzero())]
     purchases = spark.createDataFrame(data, "user string, item string")
-    leading = np.linalg.svd(bought.astype(float))[2][:2]
-    scores = np.where(bought, -np.inf, bought @ leading.T @ leading)
+    _, strengths, vectors = np.linalg.svd(bought.astype(float))
+    scores = np.where(bought, -np.inf, bought @ vectors[:2].T * strengths[:2] @ vectors[:2])
 
     factors = item_factors(purchases, rank=2, iterations=6)
     offers = tuples(best_unbought(purchases, factors, 3, tile_users=25, tile_items=5))

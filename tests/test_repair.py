@@ -17,8 +17,12 @@ from tillroll.model import ITEM_LIST, TABLES
 from tillroll.sources.tables import Tables
 
 
-def test_a_cascade_removes_just_the_listed_rows_and_leaves_nothing_dangling(spark, awkward_dir, warehouse_dir):
-    removed = set(tuples(jobs.cascade_delete(spark, awkward_dir, warehouse_dir), "table_name", "_id"))
+def test_a_cascade_removes_just_the_listed_rows_and_leaves_nothing_dangling(
+    spark, awkward_dir, warehouse_dir
+):
+    removed = set(
+        tuples(jobs.cascade_delete(spark, awkward_dir, warehouse_dir), "table_name", "_id")
+    )
     tables = Tables(spark, warehouse_dir)
 
     assert tables.manifest.version == 1
@@ -91,7 +95,9 @@ def test_nearest_items_equal_comparing_all_pairs(spark, request, data):
     def similarity(a, b):
         return len(words[a] & words[b]) / len(words[a] | words[b])
 
-    best = {name: max(similarity(name, other) for other in linked) for name in words.keys() - linked}
+    best = {
+        name: max(similarity(name, other) for other in linked) for name in words.keys() - linked
+    }
     found = jobs.nearest_branded_item(spark, data_dir).collect()
     assert sorted(row.item_id for row in found) == sorted(n for n in best if best[n] >= 0.6)
     for item, neighbour, brand_id, reported in found:
@@ -102,8 +108,12 @@ def test_nearest_items_equal_comparing_all_pairs(spark, request, data):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_enriched_receipts_differ_only_by_their_brand_ids(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)
-    brands = sorted(read_table(data_dir, "dim_brands"), key=lambda brand: brand["_id"], reverse=True)
-    brand_of = {json.dumps(b["brand_code"]): b["_id"] for b in brands if b["brand_code"] is not None}
+    brands = sorted(
+        read_table(data_dir, "dim_brands"), key=lambda brand: brand["_id"], reverse=True
+    )
+    brand_of = {
+        json.dumps(b["brand_code"]): b["_id"] for b in brands if b["brand_code"] is not None
+    }
     lines = {line["line_no"]: line["raw_line"] for line in read_table(data_dir, "receipt_export")}
     for unusable in run_sql(data_dir, check_sql(jobs.quarantine_malformed_lines)):
         if unusable["export_name"] == "receipt_export":
@@ -113,7 +123,9 @@ def test_enriched_receipts_differ_only_by_their_brand_ids(spark, request, tmp_pa
     for row in enriched:
         expected, brand_ids = json.loads(lines.pop(row.line_no), parse_float=Decimal), []
         for entry in expected[ITEM_LIST] if isinstance(expected.get(ITEM_LIST), list) else []:
-            if isinstance(entry, dict) and isinstance(entry.get("barcode"), str) and entry["barcode"]:
+            if isinstance(entry, dict) and isinstance(
+                entry.get("barcode"), str
+            ) and entry["barcode"]:
                 brand_ids.append(brand_of.get(json.dumps(entry.get("brandCode"), default=float)))
                 entry.update({"brandId": brand_ids[-1]} if brand_ids[-1] else {})
         assert json.loads(row.document, parse_float=Decimal) == expected
@@ -133,11 +145,19 @@ JSON_OBJECTS = st.dictionaries(
 )
 
 
-@given(JSON_OBJECTS, st.lists(st.tuples(JSON_OBJECTS, st.none() | st.text())), st.none() | st.just(1))
+@given(
+    JSON_OBJECTS, st.lists(st.tuples(JSON_OBJECTS, st.none() | st.text())), st.none() | st.just(1)
+)
 @settings(deadline=None, database=None, derandomize=True)
-def test_setting_a_member_in_text_equals_setting_it_in_the_parsed_document(others, elements, indent):
+def test_setting_a_member_in_text_equals_setting_it_in_the_parsed_document(
+    others, elements, indent
+):
     text = json.dumps({**others, "list": [element for element, _ in elements]}, indent=indent)
     edited = set_in_list(text, "list", "id", [value for _, value in elements])
-    changed = [element if value is None else {**element, "id": value} for element, value in elements]
+    changed = [
+        element if value is None else {**element, "id": value} for element, value in elements
+    ]
     expected = json.dumps({**others, "list": changed})
-    assert json.loads(edited, object_pairs_hook=tuple) == json.loads(expected, object_pairs_hook=tuple)
+    assert json.loads(edited, object_pairs_hook=tuple) == json.loads(
+        expected, object_pairs_hook=tuple
+    )

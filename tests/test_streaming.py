@@ -17,7 +17,9 @@ STREAMS = [name for name in jobs.__all__ if name.startswith("stream_")]
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_batch_committed_just_before_a_crash_counts_once(spark, awkward_dir, warehouse_dir, monkeypatch, name):
+def test_a_batch_committed_just_before_a_crash_counts_once(
+    spark, awkward_dir, warehouse_dir, monkeypatch, name
+):
     job, commit = getattr(jobs, name), Warehouse.commit
 
     def commit_and_die(warehouse, *changes, **progress):
@@ -38,7 +40,9 @@ def test_merging_the_status_table_midway_loses_nothing(spark, awkward_dir, monke
     assert_same_rows(rows(statuses), run_sql(awkward_dir, check_sql(jobs.stream_receipt_status)))
 
 
-def test_a_running_matcher_holds_a_receipt_only_until_its_user_comes(spark, tmp_path, warehouse_dir):
+def test_a_running_matcher_holds_a_receipt_only_until_its_user_comes(
+    spark, tmp_path, warehouse_dir
+):
     warehouse = Warehouse(spark, warehouse_dir)
     inboxes = receipt_inbox, user_inbox = tmp_path / "receipts", tmp_path / "users"
     for inbox in inboxes:
@@ -50,10 +54,14 @@ def test_a_running_matcher_holds_a_receipt_only_until_its_user_comes(spark, tmp_
         spark.createDataFrame(export([line]), EXPORT_SCHEMA).write.parquet(str(tmp_path / "next"))
         (tmp_path / "next").rename(inbox / "delivery")
         query.processAllAvailable()
-        return [tuples(warehouse.read(table), "line_no") for table in (receipts.WAITING, receipts.MATCHED)]
+        return [
+            tuples(warehouse.read(table), "line_no")
+            for table in (receipts.WAITING, receipts.MATCHED)
+        ]
 
+    receipt = document(full_id("c", 1), userId=full_id("a", 1))
     try:
-        assert deliver(receipt_inbox, document(full_id("c", 1), userId=full_id("a", 1))) == [[(1,)], []]
+        assert deliver(receipt_inbox, receipt) == [[(1,)], []]
         assert deliver(user_inbox, document(full_id("a", 1, "ffffffff"))) == [[], [(1,)]]
     finally:
         query.stop()

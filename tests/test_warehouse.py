@@ -41,6 +41,14 @@ def test_a_reader_keeps_its_snapshot_and_can_ask_what_was_appended(spark, wareho
     assert tuples(reader.read("a")) == [(0,), (1,)]
 
 
+def test_compaction_leaves_the_same_rows_in_one_folder(spark, warehouse_dir):
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.commit(Append("a", spark.range(1)), Append("a", spark.range(2)))
+    warehouse.compact("a")
+    assert len(warehouse.paths("a")) == 1
+    assert tuples(warehouse.read("a")) == [(0,), (0,), (1,)]
+
+
 def test_a_writer_that_has_fallen_behind_is_refused(spark, warehouse_dir):
     first, second = Warehouse(spark, warehouse_dir), Warehouse(spark, warehouse_dir)
     first.commit(Append("a", spark.range(1)))
@@ -87,8 +95,8 @@ def test_temporary_tables_go_and_materialized_ones_stay(spark):
         return Path(urlparse(frame.inputFiles()[0]).path)
 
     lasting = a_file_of(scratch.materialize(spark.range(3)))
-    with scratch.temporary_tables(spark) as keep:
-        passing = a_file_of(keep(spark.range(3)))
+    with scratch.TemporaryTables(spark) as temporary:
+        passing = a_file_of(temporary.keep(spark.range(3)))
         assert passing.exists()
     assert lasting.exists() and not passing.exists()
 
@@ -96,7 +104,9 @@ def test_temporary_tables_go_and_materialized_ones_stay(spark):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(master):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/shared/"}, sparkContext=context)
+    configured = SimpleNamespace(
+        conf={"spark.checkpoint.dir": "hdfs:/shared/"}, sparkContext=context
+    )
     assert scratch.new_folder(configured, "table").startswith("hdfs:/shared/tillroll-app/table-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "table")

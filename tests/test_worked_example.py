@@ -97,7 +97,9 @@ def folder(spark, tmp_path_factory):
         patch.setattr(cli, "build_session", lambda: spark)
         for name, lines in EXPORTS.items():
             (folder / name).write_text("\n".join(lines))
-            cli.main(["import", name, str(folder / name), warehouse, "--delivered-on", "2021-11-02"])
+            cli.main(
+                ["import", name, str(folder / name), warehouse, "--delivered-on", "2021-11-02"]
+            )
         output = ["--output", str(folder / "answers")]
         cli.main(["run", "exports_to_answers", warehouse, "--warehouse", warehouse, *output])
         yield folder
@@ -118,7 +120,9 @@ def test_the_first_copy_of_a_user_wins_and_defaults_fill_absent_members(tables):
 
 
 def test_a_dropped_brand_reserves_neither_its_id_nor_its_barcode(tables):
-    assert tuples(tables.brands, "_id", "barcode") == [(short_id("b", n), str(n)) for n in range(1, 6)]
+    assert tuples(tables.brands, "_id", "barcode") == [
+        (short_id("b", n), str(n)) for n in range(1, 6)
+    ]
 
 
 def test_an_items_first_entry_fixes_its_brand_even_on_a_dropped_receipt(tables):

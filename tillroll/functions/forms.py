@@ -5,6 +5,7 @@ A form is a few SQL templates over one member:
 ``{json}``   the member as a variant
 ``{kind}``   its variant type, such as ``STRING``; ``VOID`` for JSON null and null if absent
 ``{text}``   the member as a string
+``{number}`` that string as a double
 ``{value}``  the converted value, in ``misfit`` only
 """
 
@@ -34,7 +35,6 @@ _STRING = "{kind} = 'STRING'"
 _NUMBER = "({kind} IN ('BIGINT', 'DOUBLE') OR {kind} LIKE 'DECIMAL%')"
 _INTEGER_TEXT = r"{text} RLIKE r'\A *+[+-]?\d++ *\z'"
 _DECIMAL_TEXT = r"{text} RLIKE r'\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z'"
-_AS_DOUBLE = "try_cast({text} AS double)"
 
 # Epoch milliseconds of the first and last instant of the years 1 to 9999.
 _IN_CALENDAR = "BETWEEN -62135596800000 AND 253402300799999"
@@ -59,8 +59,8 @@ INTEGER = Form(
 MONEY = Form(
     T.DecimalType(10, 2),
     accepts=f"{_NUMBER} OR {_STRING} AND {_DECIMAL_TEXT}",
-    value=f"""CASE WHEN abs({_AS_DOUBLE}) < 1e-3 THEN cast(0 AS decimal(10, 2))
-                   WHEN abs({_AS_DOUBLE}) < 1e9 THEN try_cast({{text}} AS decimal(10, 2)) END""",
+    value="""CASE WHEN abs({number}) < 1e-3 THEN cast(0 AS decimal(10, 2))
+                  WHEN abs({number}) < 1e9 THEN try_cast({text} AS decimal(10, 2)) END""",
     nullable=False,
     misfit="{value} IS NULL",
 )
@@ -69,11 +69,11 @@ MONEY = Form(
 TIMESTAMP = Form(
     T.TimestampNTZType(),
     wrapper="$date",
-    accepts=f"{{kind}} IN ('BIGINT', 'VOID') OR {_NUMBER} AND rint({_AS_DOUBLE}) = {_AS_DOUBLE}",
-    value=f"""CASE WHEN {_AS_DOUBLE} <> 0 AND {_AS_DOUBLE} {_IN_CALENDAR} THEN timestampadd(
-              MILLISECOND, bigint({_AS_DOUBLE}), TIMESTAMP_NTZ '1970-01-01 00:00:00') END""",
+    accepts=f"{{kind}} IN ('BIGINT', 'VOID') OR {_NUMBER} AND rint({{number}}) = {{number}}",
+    value=f"""CASE WHEN {{number}} <> 0 AND {{number}} {_IN_CALENDAR} THEN timestampadd(
+              MILLISECOND, bigint({{number}}), TIMESTAMP_NTZ '1970-01-01 00:00:00') END""",
     nullable=False,
-    misfit=f"{{value}} IS NULL AND {_AS_DOUBLE} <> 0",
+    misfit="{value} IS NULL AND {number} <> 0",
 )
 
 # Any JSON value, read as true unless it is null, false, zero or empty.

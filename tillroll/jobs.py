@@ -56,7 +56,11 @@ from tillroll.plans.quality.receipts import (
     flag_scan_lag,
     reconcile_receipt_totals,
 )
-from tillroll.plans.repair.backfills import backfill_brand_codes, backfill_item_brands
+from tillroll.plans.repair.backfills import (
+    backfill_brand_codes,
+    backfill_item_brands,
+    relink_items_from_receipts,
+)
 from tillroll.plans.repair.brand_codes import (
     resolve_brand_codes_as_of,
     suggest_brands_for_unknown_codes,
@@ -151,6 +155,7 @@ __all__ = [
     "recommend_brands",
     "reconcile_receipt_totals",
     "refresh_brand_month_summary",
+    "relink_items_from_receipts",
     "remove_reloaded_lines",
     "replay_parked_receipts",
     "reset_warehouse",

@@ -1,4 +1,4 @@
-"""Deduplication that depends on order."""
+"""Reducing the rows of a key to one: the first, the last, or the majority's."""
 
 from __future__ import annotations
 
@@ -29,6 +29,18 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return _one_per_key(rows, keys, order, F.max_by)
 
 
+def majority_per_key(rows: DataFrame, key: str, choice: str, votes: str) -> DataFrame:
+    """``key`` and the ``choice`` that has more than half of its ``votes``, where one has."""
+    return (
+        rows.groupBy(key, choice)
+        .agg(F.sum(votes).alias(votes))
+        .groupBy(key)
+        .agg(F.max_by(choice, votes).alias(choice), (F.max(votes) * 2 > F.sum(votes)).alias("_won"))
+        .where("_won")
+        .drop("_won")
+    )
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable
 ) -> DataFrame:

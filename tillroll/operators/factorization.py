@@ -21,16 +21,22 @@ _USERS_PER_PRODUCT = 2_000
 
 
 def item_factors(purchases: DataFrame, rank: int, iterations: int) -> DataFrame:
-    """``item`` and ``rank`` orthonormal factor columns, from distinct ``user`` and ``item`` pairs."""
+    """``item`` and ``rank`` factor columns, from distinct pairs of ``user`` and ``item``.
+
+    A column is a singular vector times the root of its singular value, so that the faint patterns,
+    which a short history can't tell from noise, count for less.
+    """
     names = [f"factor_{i}" for i in range(rank)]
     random_start = (f"xxhash64({i}, item) / 9e18 AS {name}" for i, name in enumerate(names))
     weighted = purchases.selectExpr("user", "item", *random_start)
     for _ in range(iterations):
         tastes = (f"sum({name}) OVER (PARTITION BY user) AS {name}" for name in names)
-        summed = weighted.selectExpr("item", *tastes).groupBy("item").sum(*names)
-        factors = _orthonormal(materialize(summed.toDF("item", *names)), names)
-        weighted = purchases.join(factors, "item")
-    return factors
+        sums = weighted.selectExpr("item", *tastes).groupBy("item").sum(*names)
+        sums = materialize(sums.toDF("item", *names))
+        to_orthonormal, lengths = _principal_axes(sums, names)
+        weighted = purchases.join(_recombined(sums, names, to_orthonormal), "item")
+    # Going to the users and back stretches an axis by the square of its singular value.
+    return _recombined(sums, names, to_orthonormal * lengths**0.25)
 
 
 def best_unbought(
@@ -81,13 +87,16 @@ def best_unbought(
     )
 
 
-def _orthonormal(factors: DataFrame, names: list[str]) -> DataFrame:
-    """Recombine the columns to unit length and right angles, from their small Gram matrix."""
+def _principal_axes(factors: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The weights that make the columns orthonormal, and each resulting axis' length before."""
     products = ", ".join(f"coalesce(sum({a} * {b}), 0)" for a in names for b in names)
     gram = np.reshape(factors.selectExpr(f"array({products})").first()[0], (len(names), -1))
-    lengths, axes = np.linalg.eigh(gram)
-    spanned = lengths > lengths.max() * 1e-12
-    weights = axes * np.where(spanned, 1 / np.sqrt(np.where(spanned, lengths, 1)), 0)
+    squares, axes = np.linalg.eigh(gram)
+    lengths = np.sqrt(np.where(squares > squares.max() * 1e-14, squares, 0))
+    return np.divide(axes, lengths, out=np.zeros_like(axes), where=lengths > 0), lengths
+
+
+def _recombined(factors: DataFrame, names: list[str], weights: np.ndarray) -> DataFrame:
     columns = (
         " + ".join(f"{weight!r}D * {name}" for weight, name in zip(column, names))
         for column in weights.T.tolist()

@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame, block_edges: int = 250_000) -> DataFr
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow ``links``, a unique node and its successor, to the first node without a successor.
 
-    Returns ``node`` and ``successor``, with that ``end`` and the ``hops`` to it, both null where the
+    Returns ``node`` and ``successor`` with that ``end`` and the ``hops`` to it, both null where the
     chain runs into a cycle. Each pass multiplies the distance covered by four. Once a pass ends no
     chain, the open ones all loop: a longer finite chain would have a tail that had just ended.
     """

@@ -57,8 +57,13 @@ def lookup_each(
     head = mapping.limit(max_broadcast_rows + 1).collect()
     if len(head) <= max_broadcast_rows:
         shared = rows.sparkSession.sparkContext.broadcast(dict(head))
-        translate = F.udf(lambda ks: list(map(shared.value.get, ks)), "array<string>", useArrow=True)
+
+        @F.udf("array<string>", useArrow=True)
+        def translate(sought):
+            return [shared.value.get(key) for key in sought]
+
         return rows.withColumn(name, translate(keys))
+
     in_order = F.sort_array(F.collect_list(F.struct("place", "value"))).getField("value")
     translated = (
         rows.select(row_id, F.posexplode(keys).alias("place", "key"))

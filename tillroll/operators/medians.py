@@ -12,7 +12,7 @@ _BAND_WIDTH = 1000
 
 
 def lower_median(rows: DataFrame, key: str, money: str) -> DataFrame:
-    """Per ``key``: the lower ``median``, ``least`` and ``greatest`` value, and their number ``rows``.
+    """Per ``key``: the lower ``median``, ``least`` and ``greatest`` of its ``rows`` values.
 
     No group's rows are sorted. Values are counted, the band that holds the median is found from
     the bands' counts, and then the median from the counts within that band. Either window sees at

@@ -31,9 +31,11 @@ def flatten_periods(periods: DataFrame, key: str, *aggregates: Column) -> DataFr
 
 def lookup_as_of(rows: DataFrame, disjoint: DataFrame, key: str, at: str) -> DataFrame:
     """Add the columns of the period in force ``at`` each row's time; a null time matches none."""
-    in_force = F.expr(
-        f"""{key} = _period_key AND {at} IS NOT NULL
-            AND (valid_from IS NULL OR valid_from <= {at}) AND (valid_to IS NULL OR valid_to > {at})"""
-    )
+    in_force = [
+        F.col(key) == F.col("_period_key"),
+        F.isnotnull(at),
+        F.isnull("valid_from") | (F.col("valid_from") <= F.col(at)),
+        F.isnull("valid_to") | (F.col("valid_to") > F.col(at)),
+    ]
     joined = rows.join(disjoint.withColumnRenamed(key, "_period_key"), in_force, "left")
     return joined.drop("_period_key", "valid_from", "valid_to")

@@ -35,8 +35,8 @@ def most_similar_sets(
     doesn't pay off within ``max_buckets`` and ``max_depth``, a query falls back on plain prefix
     filtering. These two and ``few_targets`` decide the cost only, not the similarity found.
     """
-    sides = queries.withColumn("is_query", F.lit(True)), targets.withColumn("is_query", F.lit(False))
-    sets = materialize(_rarest_first(union_all(sides)))
+    both = queries.selectExpr("*", "true AS is_query"), targets.selectExpr("*", "false AS is_query")
+    sets = materialize(_rarest_first(union_all(both)))
     all_targets = searched = _at_start(sets.where("NOT is_query"))
     searching = _at_start(sets.where("is_query")).withColumn("best", F.lit(0.0))
     floor = F.greatest("best", F.lit(threshold))

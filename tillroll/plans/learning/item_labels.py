@@ -83,7 +83,7 @@ def _learn(labelled_terms: DataFrame) -> DataFrame:
 
 
 def _weigh(item_terms: DataFrame, model: DataFrame) -> DataFrame:
-    """Each item's best label. It is trusted as far as its evidence is both strong and unrivalled."""
+    """Each item's best label. It is trusted as far as its evidence is strong and unrivalled."""
     best = F.max("evidence")
     confidence = -F.expm1(-best) * best / F.sum("evidence")
     return (

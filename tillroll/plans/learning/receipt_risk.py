@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import scan_lag_days
@@ -20,6 +23,8 @@ from tillroll.sources.tables import Tables
 # The delays, in days, beyond which the risk of rejection may take a step.
 _LAG_STEPS = (3, 7, 14, 30, 100)
 
+_MISSING_BIN = 1000
+
 
 def predict_receipt_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every receipt's chance of rejection by a logistic regression on what its scan shows.
@@ -62,17 +67,20 @@ def score_receipt_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
             "receipt_id", *(_bin(value).alias(name) for name, value in traits.items())
         )
     )
-    surprise = F.log(F.max("count").over(Window.partitionBy("trait")) / F.col("count"))
     bins = binned.select(unfold({"trait": name, "bin": F.col(name)} for name in traits))
-    # A logarithmic scale leaves fewer than 200 bins per trait, so the model becomes literals.
-    model = bins.groupBy("trait", "bin").count().select("trait", "bin", surprise).collect()
-
-    def surprise_of(trait: str) -> Column:
-        entries = "".join(f", {bin_}, {value!r}D" for name, bin_, value in model if name == trait)
-        return F.expr(f"map({_UNUSED_BIN}, 0D{entries})[{trait}]")
-
-    surprises = binned.select("receipt_id", *(surprise_of(name).alias(name) for name in traits))
-    greatest = F.greatest(*(F.struct(F.col(t).alias("by"), F.lit(t).alias("trait")) for t in traits))
+    # A logarithmic scale leaves fewer than 200 bins per trait, so the model can become literals.
+    counts = bins.groupBy("trait", "bin").count().collect()
+
+    def surprise(trait: str) -> Column:
+        histogram = {number: count for name, number, count in counts if name == trait}
+        fullest = max(histogram.values(), default=0)
+        model = {number: math.log(fullest / count) for number, count in histogram.items()}
+        by_bin = F.from_json(F.lit(json.dumps(model)), "map<string, double>")
+        return by_bin[F.col(trait).cast("string")].alias(trait)
+
+    surprises = binned.select("receipt_id", *map(surprise, traits))
+    named = (F.struct(F.col(name).alias("by"), F.lit(name).alias("trait")) for name in traits)
+    greatest = F.greatest(*named)
     scored = surprises.select(
         "receipt_id",
         F.expr(" + ".join(traits)).alias("anomaly_score"),
@@ -132,8 +140,5 @@ def _traits() -> dict[str, Column]:
     }
 
 
-_MISSING_BIN, _UNUSED_BIN = 1000, 1001
-
-
 def _bin(value: Column) -> Column:
     return F.coalesce(F.rint(signed_log(value) * 2).cast("int"), F.lit(_MISSING_BIN))

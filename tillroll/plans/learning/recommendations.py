@@ -13,7 +13,7 @@ from tillroll.sources.tables import Tables
 
 
 def recommend_brands(
-    spark: SparkSession, data_dir: str, k: int = 5, rank: int = 6, iterations: int = 3
+    spark: SparkSession, data_dir: str, k: int = 5, rank: int = 8, iterations: int = 3
 ) -> DataFrame:
     """Recommend to each shopper ``k`` brands that they haven't bought, best first.
 

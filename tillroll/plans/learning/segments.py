@@ -16,7 +16,9 @@ from tillroll.sources.tables import Tables
 _MEASURES = ("recency_days", "receipt_count", "total_spent")
 
 
-def segment_users(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 1) -> DataFrame:
+def segment_users(
+    spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 1
+) -> DataFrame:
     """Put each user with a dated receipt into one of ``segments`` by k-means.
 
     Recency counts back from the newest scan. The three measures are long-tailed, so they are

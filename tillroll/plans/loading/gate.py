@@ -25,25 +25,24 @@ def strict_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Malformed lines are merely skipped. A delivery is blocked by a document without an id, by the
     first copy of an id in that delivery if it is invalid, and by any receipt with a faulty line.
     """
-    source = Tables(spark, data_dir)
-    return union_all(judge_deliveries(source.export(table), table) for table in DOCUMENT_TABLES)
+    return _verdicts(Tables(spark, data_dir))
 
 
-def require_loadable(source: Tables, delivered_on: date) -> None:
-    """Raise ``DeliveryRefused`` if a line blocks this delivery in any export."""
-    verdicts = union_all(
-        judge_deliveries(source.export(table).where(F.col("delivered_on") == delivered_on), table)
-        for table in DOCUMENT_TABLES
+def refusals(source: Tables, deliveries: list[date]) -> dict[date, DeliveryRefused]:
+    """The error to raise for each of ``deliveries`` that a line blocks in any export."""
+    blocked = _verdicts(source).where(F.col("delivered_on").isin(deliveries) & ~F.col("may_load"))
+    fault = F.format_string(
+        "%s has %d blocking lines from %d", "export_name", "blocking_lines", "first_blocking_line"
     )
-    blocked = [
-        f"{row.export_name} has {row.blocking_lines} blocking lines from {row.first_blocking_line}"
-        for row in verdicts.where(~F.col("may_load")).collect()
-    ]
-    if blocked:
-        raise DeliveryRefused(f"delivery of {delivered_on}: {'; '.join(sorted(blocked))}")
+    faults = blocked.groupBy("delivered_on").agg(F.sort_array(F.collect_list(fault))).collect()
+    return {day: DeliveryRefused(f"delivery of {day}: {'; '.join(found)}") for day, found in faults}
 
 
-def judge_deliveries(export: DataFrame, table: Table) -> DataFrame:
+def _verdicts(source: Tables) -> DataFrame:
+    return union_all(_judge_deliveries(source.export(table), table) for table in DOCUMENT_TABLES)
+
+
+def _judge_deliveries(export: DataFrame, table: Table) -> DataFrame:
     """One verdict per delivery of the export that feeds ``table``."""
     blocks_anywhere = exports.is_document() & (~exports.is_keyed() | F.col("faulty_entry"))
     blocks_if_first = exports.is_keyed() & ~exports.is_valid() & ~blocks_anywhere

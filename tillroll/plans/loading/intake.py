@@ -12,8 +12,7 @@ from tillroll.sources import exports, ndjson
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Append, Replace, Warehouse
 
-UNUSABLE = "unusable_lines"
-KEYED = "keyed_documents"
+SORTED_LINES = "sorted_export_lines"
 
 
 def import_export(
@@ -24,12 +23,11 @@ def import_export(
     ``path`` holds ``delivered_on=<date>`` folders, unless ``delivered_on`` dates all of it.
     Deliveries that the export already has are passed over.
     """
-    lines = ndjson.read_lines(warehouse.spark, path, delivered_on)
-    last_line_no = F.lit(0)
+    known, last_line_no = [], F.lit(0)
     if warehouse.has_committed(export_name):
-        imported = warehouse.read(export_name)
-        lines = lines.join(imported.select("delivered_on").distinct(), "delivered_on", "anti")
-        last_line_no = imported.select(or_zero(F.max("line_no"))).scalar()
+        known = warehouse.deliveries(export_name)
+        last_line_no = warehouse.read(export_name).select(or_zero(F.max("line_no"))).scalar()
+    lines = ndjson.read_lines(warehouse.spark, path, delivered_on, skip=known)
     numbered = ndjson.number_lines(lines).select(
         (last_line_no + F.col("read_order")).alias("line_no"), "delivered_on", "raw_line"
     )
@@ -48,16 +46,21 @@ def index_export_files(spark: SparkSession, export_dir: str) -> DataFrame:
 def quarantine_malformed_lines(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Divide all export lines into ``keyed_documents`` and the quarantine ``unusable_lines``.
+    """Set aside the export lines that are blank, malformed or have a bad_id, and return them.
 
-    Returns the latter, whose ``reason`` is blank, malformed or bad_id.
+    One pass writes every line to ``sorted_export_lines``, whose two partitions are
+    ``verdict=quarantined`` and, for the loads, ``verdict=keyed``.
     """
     source = Tables(spark, data_dir)
-    judged = exports.documents(source.all_exports()).select(
-        "export_name", "line_no", "delivered_on", F.col("problem").alias("reason"), "raw_line"
+    verdict = F.when(exports.is_keyed(), "keyed").otherwise("quarantined")
+    lines = exports.documents(source.all_exports()).select(
+        "export_name",
+        "line_no",
+        "delivered_on",
+        F.col("problem").alias("reason"),
+        "raw_line",
+        verdict.alias("verdict"),
     )
-    unusable, _ = Warehouse.working_copy(source, warehouse_dir).commit(
-        Replace(UNUSABLE, judged.where(F.isnotnull("reason")).hint("rebalance")),
-        Replace(KEYED, judged.where(F.isnull("reason")).drop("reason")),
-    )
-    return unusable
+    warehouse = Warehouse.working_copy(source, warehouse_dir)
+    (written,) = warehouse.commit(Replace(SORTED_LINES, lines, partition_by="verdict"))
+    return written.where(F.col("verdict") == "quarantined").drop("verdict")

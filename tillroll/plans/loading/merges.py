@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillroll.model import RECEIPTS, USERS, Table
 from tillroll.operators.dedup import last_per_key
 from tillroll.plans.loading import rejects, rules
-from tillroll.plans.loading.run import slim
-from tillroll.scratch import temporary_tables
+from tillroll.plans.loading.staging import without_sound_text
+from tillroll.scratch import TemporaryTables
 from tillroll.sources import exports
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Replace, Warehouse
@@ -79,8 +79,9 @@ def _merge(
 ) -> DataFrame:
     warehouse = Warehouse.working_copy(source, warehouse_dir)
     step = f"merge-{source.stamp(table.export)}/{table.name}"
-    with temporary_tables(source.spark) as keep:
-        documents = keep(slim(exports.documents(source.export(table), table.fed_fields)))
+    parsed = exports.documents(source.export(table), table.fed_fields)
+    with TemporaryTables(source.spark) as scratch:
+        documents = scratch.keep(without_sound_text(parsed))
         changes = [Replace(table.name, merge(documents.where(exports.is_valid()), warehouse))]
         if not warehouse.has_finished(step):
             changes.append(rejects.quarantine(table, rejects.faulty_lines(documents)))

@@ -10,7 +10,7 @@ from tillroll.functions.measures import amount, ratio
 from tillroll.model import RECEIPTS, USERS
 from tillroll.operators.joins import lookup
 from tillroll.plans.loading import rules
-from tillroll.scratch import materialize, temporary_tables
+from tillroll.scratch import TemporaryTables, materialize
 from tillroll.sources import exports
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Append, Replace, Warehouse
@@ -67,8 +67,9 @@ def admit_orphan_receipts(
     source = Tables(spark, data_dir)
     warehouse = Warehouse.working_copy(source, warehouse_dir)
     documents = exports.documents(source.export(RECEIPTS), RECEIPTS.fed_fields)
-    with temporary_tables(spark) as keep:
-        receipts = keep(rules.new_rows(rules.screen_by_id(documents, warehouse.receipts), RECEIPTS))
+    with TemporaryTables(spark) as scratch:
+        screened = rules.screen_by_id(documents, warehouse.receipts)
+        receipts = scratch.keep(rules.new_rows(screened, RECEIPTS))
         placeholders, _ = warehouse.commit(
             Append(USERS.name, _placeholders(receipts, warehouse.users)),
             Append(RECEIPTS.name, receipts),
@@ -104,8 +105,8 @@ def replay_parked_receipts(
         .select("line_no", "parked_on", "released_on", *RECEIPTS.columns)
     )
     raw_lines = source.read(RECEIPTS.export).select("line_no", "raw_line")
-    with temporary_tables(spark) as keep:
-        parked = keep(parked)
+    with TemporaryTables(spark) as scratch:
+        parked = scratch.keep(parked)
         released, waiting = warehouse.commit(
             Replace(RELEASED, parked.where(~is_waiting)),
             Replace(PARKED, parked.where(is_waiting).join(raw_lines, "line_no")),
@@ -123,9 +124,8 @@ def replay_parked_receipts(
 def _sound_receipts(source: Tables, *columns: str, users: DataFrame | None = None) -> DataFrame:
     """The valid first copies with their user, total, ``columns`` and the flag ``orphan``."""
     documents = exports.documents(source.export(RECEIPTS), RECEIPTS.fed_fields)
-    needed = dict.fromkeys([*exports.LINE_COLUMNS, "user_id", "total_spent", *columns])
-    firsts = rules.first_copies(documents.select(*needed)).where(exports.is_valid())
-    return rules.flag_orphans(firsts, source.users if users is None else users)
+    users = source.users if users is None else users
+    return rules.sound_receipts(documents, users, "total_spent", *columns)
 
 
 def _placeholders(receipts: DataFrame, users: DataFrame) -> DataFrame:

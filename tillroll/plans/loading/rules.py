@@ -20,7 +20,7 @@ from tillroll.model import BRANDS, ITEMS, LINES, Table
 from tillroll.operators.dedup import first_per_either_key, first_per_key
 from tillroll.operators.joins import flag_present, keyed_as, lookup
 from tillroll.scratch import materialize
-from tillroll.sources.exports import has_fault, is_keyed, is_valid
+from tillroll.sources.exports import LINE_COLUMNS, has_fault, is_keyed, is_valid
 
 
 def first_copies(documents: DataFrame) -> DataFrame:
@@ -36,6 +36,12 @@ def flag_orphans(receipts: DataFrame, users: DataFrame) -> DataFrame:
     return flagged.withColumn("orphan", orphan).drop("known_user")
 
 
+def sound_receipts(documents: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
+    """The valid first copies with the flag ``orphan``, carrying just their user and ``columns``."""
+    needed = dict.fromkeys([*LINE_COLUMNS, "user_id", *columns])
+    return flag_orphans(first_copies(documents.select(*needed)).where(is_valid()), users)
+
+
 def has_brand_keys() -> Column:
     """Whether a brand document has an id, and a barcode that is a string or null."""
     barcode = BRANDS["barcode"]
@@ -88,10 +94,8 @@ def brands_by_code(brands: DataFrame) -> DataFrame:
 
 def first_entries(entries: DataFrame) -> DataFrame:
     """The first entry of each barcode, from any document, even one that isn't loaded itself."""
-    described = entries.select(
-        "line_no", "delivered_on", "position", "brand_code", "item_faults", "raw_entry",
-        *(field.name for field in ITEMS.fed_fields),
-    )
+    origin = ("line_no", "delivered_on", "position", "item_faults", "raw_entry")
+    described = entries.select(*origin, "brand_code", *(field.name for field in ITEMS.fed_fields))
     return first_per_key(described, ["barcode"], "line_no", "position")
 
 
@@ -99,9 +103,8 @@ def new_items(firsts: DataFrame, items: DataFrame, brands: DataFrame) -> DataFra
     """Items for the sound first entries of unknown barcodes. That entry's code fixes the brand."""
     unknown = firsts.where(F.isnull("item_faults")).join(items, "barcode", "anti")
     branded = lookup(unknown, brands_by_code(brands), "brand_code")
-    return branded.withColumn("_id", derived_uuid(F.lit(ITEMS.name), "barcode")).select(
-        ITEMS.columns
-    )
+    item_id = derived_uuid(F.lit(ITEMS.name), "barcode")
+    return branded.withColumn("_id", item_id).select(ITEMS.columns)
 
 
 def new_lines(entries: DataFrame, receipts: DataFrame, items: DataFrame, run_id: str) -> DataFrame:

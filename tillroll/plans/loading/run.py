@@ -7,146 +7,120 @@ Repeating a run therefore does just the steps that it hadn't finished.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import is_filled
-from tillroll.model import BRANDS, ENTRY_BRAND_CODE, ITEMS, LINES, RECEIPTS, TABLES, USERS, Table
+from tillroll.model import BRANDS, ITEMS, LINES, RECEIPTS, TABLES, USERS, Table
 from tillroll.plans.loading import rejects, rules
-from tillroll.scratch import temporary_tables
+from tillroll.plans.loading.staging import StagedExports
+from tillroll.scratch import TemporaryTables
 from tillroll.session import in_parallel
 from tillroll.sources import exports
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Append, Change, Warehouse
 
+ALL_TABLES = tuple(TABLES.values())
 RECEIPT_TABLES = (ITEMS, RECEIPTS, LINES)
 
 
 def load_exports(
     source: Tables,
     warehouse: Warehouse,
-    tables: Collection[Table] = tuple(TABLES.values()),
-    *,
-    delivered_on: date | None = None,
+    tables: Collection[Table] = ALL_TABLES,
     run_id: str | None = None,
-) -> dict[str, DataFrame]:
-    """Load ``tables`` from the exports in ``source``, or from one delivery of them.
+) -> dict[Table, DataFrame]:
+    """Load ``tables`` from the whole exports in ``source``, and return what this call inserted.
 
-    Returns the rows inserted by this call, by table name; finished steps have no entry. By default
-    the run is named after the delivery, or else the export files, so that offering the same input
-    again is a retry. Under a new ``run_id`` the same lines are appended once more.
+    By default the run is named after the export files, so that offering the same files again is a
+    retry. Under a new ``run_id`` their lines are appended once more.
     """
-    run_id = run_id or (delivery_run_id(delivered_on) if delivered_on else None)
     steps = {table: f"{run_id or source.stamp(table.export)}/{table.name}" for table in tables}
-    pending = {table: step for table, step in steps.items() if not warehouse.has_finished(step)}
-    with temporary_tables(source.spark) as keep:
-        run = _Run(source, warehouse, delivered_on, pending, keep, inserted={})
-        run.execute()
-    return run.inserted
+    pending = _unfinished(steps, warehouse)
+    with TemporaryTables(source.spark) as scratch:
+        return _Run(StagedExports(source, pending, scratch), warehouse, pending, scratch).execute()
 
 
-def delivery_run_id(delivered_on: date) -> str:
-    return f"delivery-{delivered_on}"
-
+def load_delivery(staged: StagedExports, warehouse: Warehouse, delivered_on: date) -> None:
+    """Load all five tables from one delivery, within which alone a copy counts as first."""
+    steps = {table: f"{delivery_run_id(delivered_on)}/{table.name}" for table in ALL_TABLES}
+    with TemporaryTables(warehouse.spark) as scratch:
+        _Run(staged, warehouse, _unfinished(steps, warehouse), scratch, delivered_on).execute()
 
-def slim(documents: DataFrame) -> DataFrame:
-    """Documents with ``raw_line`` kept only where the quarantine will want it."""
-    return documents.withColumn("raw_line", F.when(~exports.is_valid(), F.col("raw_line")))
 
+def delivery_run_id(delivered_on: date) -> str:
+    return f"delivery-{delivered_on}"
 
-@dataclass(frozen=True)
-class _ParsedReceipts:
-    """The receipt export after its only parse, which all three receipt tables are loaded from."""
 
-    documents: DataFrame
-    entries: DataFrame
+def _unfinished(steps: dict[Table, str], warehouse: Warehouse) -> dict[Table, str]:
+    return {table: step for table, step in steps.items() if not warehouse.has_finished(step)}
 
 
 @dataclass(frozen=True)
 class _Run:
-    source: Tables
+    staged: StagedExports
     warehouse: Warehouse
-    delivered_on: date | None
     pending: dict[Table, str]
-    keep: Callable[[DataFrame], DataFrame]
-    inserted: dict[str, DataFrame]
+    scratch: TemporaryTables
+    delivered_on: date | None = None
+    inserted: dict[Table, DataFrame] = field(default_factory=dict)
 
-    def execute(self) -> None:
+    def execute(self) -> dict[Table, DataFrame]:
         """Users come before receipts, brands before items, and both of those before lines."""
-        dimensions = self._due({USERS: self._load_users, BRANDS: self._load_brands})
-        parsed, *_ = in_parallel(self.source.spark, self._parse_receipts, *dimensions)
-        parents = self._due({ITEMS: self._load_items, RECEIPTS: self._load_receipts})
-        in_parallel(self.source.spark, *(partial(load, parsed) for load in parents))
-        if LINES in self.pending:
-            self._load_lines(parsed)
+        first = self._due({USERS: self._load_users, BRANDS: self._load_brands})
+        if not self.pending.keys().isdisjoint(RECEIPT_TABLES):
+            first.append(partial(self.staged.documents, RECEIPTS))
+        second = self._due({ITEMS: self._load_items, RECEIPTS: self._load_receipts})
+        for loads in (first, second, self._due({LINES: self._load_lines})):
+            in_parallel(self.warehouse.spark, *loads)
+        return self.inserted
 
     def _load_users(self) -> None:
-        documents = self.keep(slim(exports.documents(self._export(USERS), USERS.fed_fields)))
+        documents = self._documents(USERS)
         users = rules.new_rows(rules.screen_by_id(documents, self.warehouse.users), USERS)
         self._commit(USERS, users, rejects.quarantine(USERS, rejects.faulty_lines(documents)))
 
     def _load_brands(self) -> None:
-        documents = self.keep(exports.documents(self._export(BRANDS), BRANDS.fed_fields))
-        screened = rules.screen_brands(documents, self.warehouse.brands, self.keep)
+        documents, keep = self._documents(BRANDS), self.scratch.keep
+        screened = keep(rules.screen_brands(documents, self.warehouse.brands, keep))
         taken = screened.where(F.col("refusal") == "barcode_taken")
         faulty = rejects.faulty_lines(documents), rejects.faulty_lines(taken, "refusal")
         self._commit(BRANDS, rules.new_rows(screened, BRANDS), rejects.quarantine(BRANDS, *faulty))
 
-    def _parse_receipts(self) -> _ParsedReceipts | None:
-        if self.pending.keys().isdisjoint(RECEIPT_TABLES):
-            return None
-        fields = {t: t.fed_fields if t in self.pending else () for t in RECEIPT_TABLES}
-        item_fields = (*fields[ITEMS], ENTRY_BRAND_CODE)
-        if fields[ITEMS] or fields[LINES]:
-            rows = exports.elements(
-                self._export(RECEIPTS), fields[RECEIPTS], item_fields, fields[LINES]
-            )
-        else:
-            rows = exports.documents(self._export(RECEIPTS), fields[RECEIPTS])
-            rows = rows.selectExpr("*", "0 AS position", "'' AS barcode")
-        opens_line = F.coalesce("position", F.lit(0)) == 0
-        rows = self.keep(slim(rows).withColumn("raw_line", F.when(opens_line, F.col("raw_line"))))
-        header = (*exports.LINE_COLUMNS, *(field.name for field in fields[RECEIPTS]))
-        return _ParsedReceipts(
-            rows.where(opens_line).select(*header), rows.where(is_filled("barcode"))
-        )
-
-    def _load_items(self, parsed: _ParsedReceipts) -> None:
-        firsts = self.keep(rules.first_entries(parsed.entries))
+    def _load_items(self) -> None:
+        firsts = self.scratch.keep(rules.first_entries(self._entries()))
         items = rules.new_items(firsts, self.warehouse.items, self.warehouse.brands)
         faulty = (
-            rejects.faulty_lines(parsed.documents.where(~exports.is_document())),
+            rejects.faulty_lines(self._documents(RECEIPTS).where(~exports.is_document())),
             rejects.faulty_entries(firsts, "item_faults"),
         )
         self._commit(ITEMS, items, rejects.quarantine(ITEMS, *faulty))
 
-    def _load_receipts(self, parsed: _ParsedReceipts) -> None:
-        users = self.warehouse.users
-        screened = rules.screen_receipts(parsed.documents, self.warehouse.receipts, users)
-        keys = rules.first_copies(parsed.documents.select(*exports.LINE_COLUMNS, "user_id"))
-        orphans = rules.flag_orphans(keys.where(exports.is_valid()), users).where("orphan")
+    def _load_receipts(self) -> None:
+        documents, users = self._documents(RECEIPTS), self.warehouse.users
+        screened = rules.screen_receipts(documents, self.warehouse.receipts, users)
+        orphans = rules.sound_receipts(documents, users).where("orphan")
         self._commit(
             RECEIPTS,
             rules.new_rows(screened, RECEIPTS),
-            rejects.quarantine(RECEIPTS, rejects.faulty_lines(parsed.documents)),
+            rejects.quarantine(RECEIPTS, rejects.faulty_lines(documents)),
             rejects.skipped(RECEIPTS, orphans, "unknown_user", "user_id"),
         )
 
-    def _load_lines(self, parsed: _ParsedReceipts) -> None:
+    def _load_lines(self) -> None:
+        documents, entries = self._documents(RECEIPTS), self._entries()
         receipts, keyed = self.warehouse.receipts, exports.is_keyed()
-        lines = rules.new_lines(parsed.entries, receipts, self.warehouse.items, self.pending[LINES])
         faulty = (
-            rejects.faulty_lines(parsed.documents.where(~keyed)),
-            rejects.faulty_entries(parsed.entries.where(keyed), "line_faults"),
+            rejects.faulty_lines(documents.where(~keyed)),
+            rejects.faulty_entries(entries.where(keyed), "line_faults"),
         )
-        unmatched = parsed.documents.where(keyed).join(receipts, "_id", "anti")
+        unmatched = documents.where(keyed).join(receipts, "_id", "anti")
         self._commit(
             LINES,
-            lines,
+            rules.new_lines(entries, receipts, self.warehouse.items, self.pending[LINES]),
             rejects.quarantine(LINES, *faulty),
             rejects.skipped(LINES, unmatched, "unknown_receipt", "_id"),
         )
@@ -154,13 +128,15 @@ class _Run:
     def _due(self, loads: dict[Table, Callable]) -> list[Callable]:
         return [load for table, load in loads.items() if table in self.pending]
 
-    def _export(self, table: Table) -> DataFrame:
-        export = self.source.export(table)
-        if self.delivered_on is None:
-            return export
-        return export.where(F.col("delivered_on") == self.delivered_on)
+    def _documents(self, table: Table) -> DataFrame:
+        return self._delivered(self.staged.documents(table))
+
+    def _entries(self) -> DataFrame:
+        return self._delivered(self.staged.entries())
+
+    def _delivered(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("delivered_on") == self.delivered_on) if self.delivered_on else rows
 
     def _commit(self, table: Table, rows: DataFrame, *reports: Change) -> None:
-        step = self.pending[table]
-        written = self.warehouse.commit(Append(table.name, rows), *reports, step=step)
-        self.inserted[table.name] = written[0]
+        changes = Append(table.name, rows), *reports
+        self.inserted[table] = self.warehouse.commit(*changes, step=self.pending[table])[0]

@@ -54,7 +54,7 @@ def load_receipt_items(
     inserted = load_exports(source, warehouse, RECEIPT_TABLES, run_id=run_id)
     traced = LINES.schema.add("line_no", "long").add("position", "integer")
     no_lines = empty(spark, traced.add("item_barcode", "string"))
-    return inserted.get(LINES.name, no_lines).select(
+    return inserted.get(LINES, no_lines).select(
         "line_no", "position", "receipt_id", "item_barcode", *(f.name for f in LINES.fed_fields)
     )
 

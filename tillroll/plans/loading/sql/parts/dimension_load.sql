@@ -9,8 +9,10 @@ screened_users AS (
     FROM user_documents
 ),
 user_outcomes AS (
-    SELECT * EXCLUDE (doc, full_id, valid, refusal), coalesce(refusal, if(
-        line_no = min(line_no) OVER (PARTITION BY _id, refusal), 'inserted', 'collision')) AS outcome
+    SELECT * EXCLUDE (doc, full_id, valid, refusal), CASE
+        WHEN refusal IS NOT NULL THEN refusal
+        WHEN line_no > min(line_no) OVER (PARTITION BY _id, refusal) THEN 'collision'
+        ELSE 'inserted' END AS outcome
     FROM screened_users
 ),
 loaded_users AS (
@@ -41,8 +43,10 @@ screened_brands AS (
     FROM brand_documents d LEFT JOIN (SELECT line_no, kept FROM brand_walk) USING (line_no)
 ),
 brand_outcomes AS (
-    SELECT * EXCLUDE (doc, full_id, valid, refusal), coalesce(refusal, if(
-        line_no = min(line_no) OVER (PARTITION BY _id, refusal), 'inserted', 'collision')) AS outcome
+    SELECT * EXCLUDE (doc, full_id, valid, refusal), CASE
+        WHEN refusal IS NOT NULL THEN refusal
+        WHEN line_no > min(line_no) OVER (PARTITION BY _id, refusal) THEN 'collision'
+        ELSE 'inserted' END AS outcome
     FROM screened_brands
 ),
 loaded_brands AS (

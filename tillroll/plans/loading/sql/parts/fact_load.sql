@@ -10,8 +10,10 @@ screened_receipts AS (
     FROM receipt_documents
 ),
 receipt_outcomes AS (
-    SELECT * EXCLUDE (doc, full_id, valid, refusal), coalesce(refusal, if(
-        line_no = min(line_no) OVER (PARTITION BY _id, refusal), 'inserted', 'collision')) AS outcome
+    SELECT * EXCLUDE (doc, full_id, valid, refusal), CASE
+        WHEN refusal IS NOT NULL THEN refusal
+        WHEN line_no > min(line_no) OVER (PARTITION BY _id, refusal) THEN 'collision'
+        ELSE 'inserted' END AS outcome
     FROM screened_receipts
 ),
 new_receipts AS (

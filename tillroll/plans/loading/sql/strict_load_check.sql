@@ -3,7 +3,8 @@ WITH
 , verdicts AS (
     SELECT *, doc IS NOT NULL AND (
         full_id IS NULL
-        OR NOT valid AND line_no = min(line_no) OVER (PARTITION BY export_name, delivered_on, full_id)
+        OR NOT valid
+            AND line_no = min(line_no) OVER (PARTITION BY export_name, delivered_on, full_id)
         OR export_name = 'receipt_export'
             AND line_no IN (SELECT line_no FROM entries WHERE NOT valid_line)) AS blocks
     FROM judged_lines

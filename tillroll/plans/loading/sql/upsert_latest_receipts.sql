@@ -3,7 +3,8 @@ WITH
 , latest AS (
     SELECT * EXCLUDE (line_no, delivered_on, doc, full_id, valid) FROM receipt_documents
     WHERE valid AND (user_id IS NULL OR user_id IN (SELECT _id FROM dim_users))
-    QUALIFY row_number() OVER (PARTITION BY _id ORDER BY modify_date DESC NULLS LAST, line_no DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY _id ORDER BY modify_date DESC NULLS LAST, line_no DESC) = 1
 ),
 changed AS (
     SELECT l.*, if(s._id IS NULL, 'inserted', 'updated') AS action

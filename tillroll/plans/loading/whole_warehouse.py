@@ -21,9 +21,12 @@ from tillroll.model import (
     Table,
 )
 from tillroll.operators.frames import empty, unfold, union_all
-from tillroll.plans.loading.gate import require_loadable
-from tillroll.plans.loading.run import delivery_run_id, load_exports
+from tillroll.plans.loading.gate import refusals
+from tillroll.plans.loading.run import ALL_TABLES, delivery_run_id, load_delivery, load_exports
+from tillroll.plans.loading.staging import StagedExports
 from tillroll.plans.quality.keys import require_integrity
+from tillroll.plans.star import with_line_totals
+from tillroll.scratch import TemporaryTables
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Append, Replace, Warehouse
 
@@ -100,14 +103,17 @@ def load_deliveries_in_order(
     """
     source = Tables(spark, data_dir)
     warehouse = Warehouse.working_copy(source, warehouse_dir)
-    for delivered_on in _deliveries(source):
-        if warehouse.has_finished(delivery_run_id(delivered_on)):
-            continue
-        if strict:
-            require_loadable(source, delivered_on)
-        load_exports(source, warehouse, delivered_on=delivered_on)
-        entry = _delivery_log_entry(warehouse, delivered_on)
-        warehouse.commit(Append(DELIVERY_LOG, entry), step=delivery_run_id(delivered_on))
+    delivered = source.deliveries(*(table.export for table in DOCUMENT_TABLES))
+    due = [day for day in delivered if not warehouse.has_finished(delivery_run_id(day))]
+    refused = refusals(source, due) if strict else {}
+    with TemporaryTables(spark) as scratch:
+        staged = StagedExports(source, ALL_TABLES, scratch, due)
+        for day in due:
+            if day in refused:
+                raise refused[day]
+            load_delivery(staged, warehouse, day)
+            entry = _delivery_log_entry(warehouse, day)
+            warehouse.commit(Append(DELIVERY_LOG, entry), step=delivery_run_id(day))
     return warehouse.read_or_empty(DELIVERY_LOG, T.StructType.fromDDL(_DELIVERY_LOG_SCHEMA))
 
 
@@ -133,11 +139,8 @@ def build(source: Tables, warehouse_dir: str | None = None) -> Warehouse:
 
 def monthly_totals(tables: Tables) -> DataFrame:
     """The number and value of the receipts and of their lines, per scan month."""
-    lines = tables.lines.groupBy(F.col("receipt_id").alias("_id")).agg(
-        F.count("*").alias("lines"), F.sum("final_price").alias("spend")
-    )
     return (
-        tables.receipts.join(lines, "_id", "left")
+        with_line_totals(tables, lines=F.count("*"), spend=F.sum("final_price"))
         .groupBy(scan_month())
         .agg(
             F.count("*").alias("receipt_count"),
@@ -165,20 +168,15 @@ def _with_constraints(table: Table) -> T.StructType:
     return schema
 
 
-def _deliveries(source: Tables) -> list[date]:
-    days = union_all(source.read(table.export).select("delivered_on") for table in DOCUMENT_TABLES)
-    return sorted(row.delivered_on for row in days.distinct().collect())
-
-
 def _delivery_log_entry(warehouse: Warehouse, delivered_on: date) -> DataFrame:
     """Each table's size, and that of its last append, which is this delivery's."""
 
     def sizes(name: str) -> DataFrame:
-        is_new = F.col("_metadata.file_path").contains(warehouse.listing(name).folders[-1])
+        inserted = warehouse.last_append(name).select(F.count("*")).scalar()
         return warehouse.read(name).agg(
             F.lit(delivered_on).alias("delivered_on"),
             F.lit(name).alias("table_name"),
-            F.count_if(is_new).alias("inserted_rows"),
+            inserted.alias("inserted_rows"),
             F.count("*").alias("total_rows"),
         )
 

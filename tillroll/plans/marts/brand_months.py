@@ -13,6 +13,7 @@ from tillroll.model import BRANDS, ITEMS, LINES, RECEIPTS
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import keyed_as
 from tillroll.plans.loading.run import RECEIPT_TABLES, load_exports
+from tillroll.plans.marts.layout import by_month
 from tillroll.plans.reports.brand_rankings import leaders_of_month
 from tillroll.plans.star import item_brands, join_lines, with_brand_name
 from tillroll.sources.tables import Tables
@@ -62,19 +63,20 @@ def refresh_summary(warehouse: Warehouse) -> list[date] | None:
     """Bring the summary up to date. Returns the months rewritten, or None if it was built anew."""
     months = _outdated_months(warehouse)
     if months is None:
-        summary = summarize(warehouse, warehouse.receipts)
-        warehouse.commit(Replace(SUMMARY, summary, partition_by="scan_month"))
+        summary = summarize(warehouse, warehouse.lines, warehouse.receipts)
+        warehouse.commit(by_month(Replace, SUMMARY, summary))
     elif months:
         receipts = warehouse.receipts.where(month_of("date_scanned").isin(months))
-        summary = summarize(warehouse, receipts)
-        warehouse.commit(ReplacePartitions(SUMMARY, summary, partition_by="scan_month"))
+        lines = warehouse.lines.join(keyed_as(receipts, "receipt_id"), "receipt_id", "semi")
+        summary = summarize(warehouse, lines, receipts)
+        warehouse.commit(by_month(ReplacePartitions, SUMMARY, summary))
     return months
 
 
-def summarize(tables: Tables, receipts: DataFrame) -> DataFrame:
-    """The summary rows of the dated ones among ``receipts``."""
+def summarize(tables: Tables, lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The summary of those ``lines`` that are branded and on dated ``receipts``."""
     months = (
-        join_lines(tables.lines, item_brands(tables.items), receipts)
+        join_lines(lines, item_brands(tables.items), receipts)
         .where(F.isnotnull("date_scanned"))
         .groupBy("brand_id", scan_month())
         .agg(
@@ -103,19 +105,12 @@ def _outdated_months(warehouse: Warehouse) -> list[date] | None:
     if any(rows is None for rows in appended):
         return None
     new_lines, new_receipts, new_items, new_brands = appended
-
-    def marked(old: DataFrame, new: DataFrame, flag: str) -> DataFrame:
-        return union_all([old.withColumn(flag, F.lit(False)), new.withColumn(flag, F.lit(True))])
-
-    items = marked(item_brands(summarized.items), item_brands(new_items), "new_item")
-    receipts = marked(summarized.receipts, new_receipts, "new_receipt")
-    gaining = (
-        marked(summarized.lines, new_lines, "new_line")
-        .join(items, "item_id")
-        .join(keyed_as(receipts, "receipt_id", "date_scanned", "new_receipt"), "receipt_id")
-        .where("date_scanned IS NOT NULL AND (new_line OR new_item OR new_receipt)")
-        .select(scan_month())
+    completed = (
+        summarized.lines.join(keyed_as(parents, key), key, "semi")
+        for parents, key in ((new_receipts, "receipt_id"), (new_items, "item_id"))
     )
+    dated = warehouse.receipts.where(F.isnotnull("date_scanned"))
+    gained = join_lines(union_all([new_lines, *completed]), item_brands(warehouse.items), dated)
     renamed = warehouse.read(SUMMARY).join(keyed_as(new_brands, "brand_id"), "brand_id", "semi")
-    months = gaining.union(renamed.select("scan_month")).distinct()
+    months = gained.select(scan_month()).union(renamed.select("scan_month")).distinct()
     return sorted(row.scan_month for row in months.collect())

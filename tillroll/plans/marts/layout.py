@@ -11,7 +11,7 @@ from tillroll.model import LINES, RECEIPTS, Table
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import keyed_as
 from tillroll.sources.tables import Tables
-from tillroll.sources.warehouse import Replace, Warehouse
+from tillroll.sources.warehouse import Change, Replace, Warehouse
 
 RECEIPTS_BY_MONTH = "fact_receipts_by_month"
 LINES_BY_MONTH = "fact_receipt_items_by_month"
@@ -36,10 +36,11 @@ def partition_facts(
     """
     warehouse = Warehouse.working_copy(Tables(spark, data_dir), warehouse_dir)
     receipts = warehouse.receipts.select("*", scan_month())
-    lines = warehouse.lines.join(keyed_as(receipts, "receipt_id", "scan_month"), "receipt_id", "left")
+    months_of_receipts = keyed_as(receipts, "receipt_id", "scan_month")
+    lines = warehouse.lines.join(months_of_receipts, "receipt_id", "left")
     receipts, lines = warehouse.commit(
-        Replace(RECEIPTS_BY_MONTH, receipts, partition_by="scan_month"),
-        Replace(LINES_BY_MONTH, lines.select(*LINES.columns, "scan_month"), "scan_month"),
+        by_month(Replace, RECEIPTS_BY_MONTH, receipts),
+        by_month(Replace, LINES_BY_MONTH, lines.select(*LINES.columns, "scan_month")),
     )
 
     def months(table: Table, rows: DataFrame, money: str) -> DataFrame:
@@ -57,7 +58,7 @@ def index_facts_for_lookup(
 
     Files, row groups and pages then cover narrow key ranges, and Parquet's statistics let a lookup
     skip all but a few. Sorting by ``_id`` second spreads a hot key over several files. Returns for
-    each copy its rows, keys and files, and how many files a key is spread over.
+    each copy its rows and keys, the rows of its largest key, and the files that a key spans.
     """
     warehouse = Warehouse.working_copy(Tables(spark, data_dir), warehouse_dir)
 
@@ -97,5 +98,10 @@ def find_facts(tables: Tables, table: Table, key: str, value: str) -> DataFrame:
     return rows.where(F.col(key) == value)
 
 
+def by_month(kind: type[Change], table: str, rows: DataFrame) -> Change:
+    """A change divided by scan month, in few files per month while a huge month is still split."""
+    return kind(table, rows.hint("rebalance", "scan_month"), partition_by="scan_month")
+
+
 def _index_name(table: Table, key: str) -> str:
     return f"{table.name}_by_{key.removeprefix('_')}"

@@ -75,7 +75,7 @@ def barcode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_unlinked_barcodes(
-    spark: SparkSession, data_dir: str, min_share: float = 0.001
+    spark: SparkSession, data_dir: str, min_share: float = 0.002
 ) -> DataFrame:
     """The barcodes with at least ``min_share`` of the raw entries that reach no brand.
 

@@ -1,4 +1,4 @@
-"""Filling missing brand codes and brand links from outside sources. Present values stay."""
+"""Filling missing brand codes and brand links from other sources. Present values stay."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import latest_first
 from tillroll.functions.text import is_filled
 from tillroll.model import BRANDS, ITEMS, Table
-from tillroll.operators.dedup import first_per_key
+from tillroll.operators.dedup import first_per_key, majority_per_key
 from tillroll.operators.joins import keyed_as, lookup
+from tillroll.plans.loading.rules import brands_by_code
+from tillroll.plans.quality.brand_links import coded_entries
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Replace, Warehouse
 
@@ -46,6 +48,22 @@ def backfill_item_brands(
     return fill_nulls(warehouse, ITEMS, links).select("_id", "barcode", "brand_id", "filled")
 
 
+def relink_items_from_receipts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Link each item without a brand to the one that most of its raw entries' known codes name.
+
+    A load goes by a barcode's first entry alone, which often has no code. This lets the later ones
+    speak, and needs more than half of them to agree. Returns the items, ``filled`` where linked.
+    """
+    source = Tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(source, warehouse_dir)
+    uses = coded_entries(source).where(is_filled("brand_code")).groupBy("barcode", "brand_code")
+    votes = lookup(uses.count(), brands_by_code(warehouse.brands), "brand_code", "inner")
+    links = majority_per_key(votes, "barcode", "brand_id", "count")
+    return fill_nulls(warehouse, ITEMS, links).select("_id", "barcode", "brand_id", "filled")
+
+
 def fill_nulls(warehouse: Warehouse, table: Table, mapping: DataFrame) -> DataFrame:
     """Fill a column's nulls from ``mapping``: a unique key and a value, named as in ``table``.
 

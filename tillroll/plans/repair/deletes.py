@@ -1,7 +1,8 @@
 """Removing rows on request, with the consequences that the foreign keys declare.
 
 A request counts if it names the ``_id`` of a stored row of its entity; all others, and repeats,
-do nothing. All tables change in one commit, and ``removed_rows`` logs what went.
+do nothing. All tables change in one commit, and ``removed_rows`` logs what went. The files of
+earlier commits still hold the removed rows.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.model import BRANDS, FOREIGN_KEYS, ITEMS, RECEIPTS, TABLES, USERS, ForeignKey
+from tillroll.model import BRANDS, FOREIGN_KEYS, ITEMS, RECEIPTS, TABLES, USERS, Table
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import flag_present
-from tillroll.scratch import temporary_tables
+from tillroll.operators.joins import flag_present, keyed_as
+from tillroll.scratch import TemporaryTables
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Append, Replace, Warehouse
 
@@ -31,42 +32,43 @@ def cascade_delete(
 
     Returns each removed row with its ``cause``: request or cascade.
     """
-    return _apply(Tables(spark, data_dir), warehouse_dir, ("user", "receipt", "item"))[REMOVED]
+    return _apply(Tables(spark, data_dir), warehouse_dir, (USERS, RECEIPTS, ITEMS))[REMOVED]
 
 
 def detach_deleted_brands(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Remove the requested brands. Returns the items, ``detached`` where they lost their brand."""
-    items = _apply(Tables(spark, data_dir), warehouse_dir, ("brand",))[ITEMS.name]
+    items = _apply(Tables(spark, data_dir), warehouse_dir, (BRANDS,))[ITEMS.name]
     return items.select("_id", "barcode", "brand_id", "detached")
 
 
 def delete_requested(
-    warehouse: Warehouse, requests: DataFrame, entities: Collection[str]
+    warehouse: Warehouse, requests: DataFrame, tables: Collection[Table]
 ) -> dict[str, DataFrame]:
-    """Apply the requests for ``entities``. Returns what was written, by table name."""
+    """Apply the requests that concern ``tables``. Returns what was written, by table name."""
     changes, removed = [], {}
-    with temporary_tables(warehouse.spark) as keep:
+
+    def links(table: Table, on_delete: str) -> dict[str, DataFrame]:
+        """The removed parents' ids, by the column of ``table`` that points to them."""
+        return {
+            key.column: keyed_as(removed[key.parent], key.column)
+            for key in FOREIGN_KEYS
+            if key.child == table and key.on_delete == on_delete and key.parent in removed
+        }
+
+    with TemporaryTables(warehouse.spark) as scratch:
         for table in TABLES.values():
-            keys = [key for key in FOREIGN_KEYS if key.child == table and key.parent in removed]
-            rows = warehouse.read(table.name).withColumn("detached", F.lit(False))
-            if _ENTITIES.get(table) in entities:
-                targets = requests.where(F.col("entity") == _ENTITIES[table]).select("target_id")
-                rows = flag_present(rows, "_id", targets.distinct(), "named")
-                rows = rows.withColumn("cause", F.when(F.col("named"), "request"))
-            elif keys:
-                rows = rows.withColumn("cause", F.lit(None).cast("string"))
-            else:
-                continue
-            for key in keys:
-                rows = _follow(rows, key, removed[key.parent])
-            survivors = rows.where(F.isnull("cause")).select(*table.columns, "detached")
-            changes.append(Replace(table.name, survivors))
-            if "named" in rows.columns or any(key.on_delete == "cascade" for key in keys):
-                gone = rows.where(F.isnotnull("cause")).select("_id", "cause")
-                # Written down, a short list is seen to be one and the children aren't shuffled.
-                removed[table] = keep(gone) if table in _ENTITIES else gone
+            rows = warehouse.read(table.name)
+            fatal, cleared = links(table, "cascade"), links(table, "set_null")
+            if table in tables:
+                named = requests.where(F.col("entity") == _ENTITIES[table])
+                fatal["_id"] = named.select(F.col("target_id").alias("_id")).distinct()
+            if fatal:
+                removed[table] = scratch.keep(_doomed(rows, fatal))
+                rows = rows.join(removed[table], "_id", "anti")
+            if fatal or cleared:
+                changes.append(Replace(table.name, _detached(rows, cleared)))
         log = union_all(
             gone.select(F.lit(table.name).alias("table_name"), "*")
             for table, gone in removed.items()
@@ -76,18 +78,26 @@ def delete_requested(
 
 
 def _apply(
-    source: Tables, warehouse_dir: str | None, entities: Collection[str]
+    source: Tables, warehouse_dir: str | None, tables: Collection[Table]
 ) -> dict[str, DataFrame]:
     warehouse = Warehouse.working_copy(source, warehouse_dir)
-    return delete_requested(warehouse, source.read("delete_requests"), entities)
-
-
-def _follow(rows: DataFrame, key: ForeignKey, removed_parents: DataFrame) -> DataFrame:
-    """Mark the children of removed parents for removal, or clear their link."""
-    flagged = flag_present(rows, key.column, removed_parents.select("_id"), "bereft")
-    bereft = F.col("bereft")
-    if key.on_delete == "cascade":
-        effect = {"cause": F.coalesce("cause", F.when(bereft, "cascade"))}
-    else:
-        effect = {key.column: F.when(~bereft, F.col(key.column)), "detached": bereft}
-    return flagged.withColumns(effect).drop("bereft")
+    return delete_requested(warehouse, source.read("delete_requests"), tables)
+
+
+def _doomed(rows: DataFrame, fatal: dict[str, DataFrame]) -> DataFrame:
+    """``_id`` and ``cause`` of the rows that have a fatal value in any of the given columns."""
+    reached = union_all(
+        rows.join(values, column, "semi").select("_id", F.lit(column == "_id").alias("named"))
+        for column, values in fatal.items()
+    )
+    cause = F.when(F.bool_or("named"), "request").otherwise("cascade")
+    return reached.groupBy("_id").agg(cause.alias("cause"))
+
+
+def _detached(rows: DataFrame, cleared: dict[str, DataFrame]) -> DataFrame:
+    """The rows with the given values cleared from their columns, and ``detached`` where any was."""
+    rows, lost = rows.withColumn("detached", F.lit(False)), F.col("lost")
+    for column, values in cleared.items():
+        effect = {column: F.when(~lost, F.col(column)), "detached": F.col("detached") | lost}
+        rows = flag_present(rows, column, values, "lost").withColumns(effect).drop("lost")
+    return rows

@@ -19,9 +19,10 @@ def link_items_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
     The longest name wins, then the one that starts first, then the smallest brand id.
     """
     tables = Tables(spark, data_dir)
+    brand = F.struct(F.col("_id").alias("brand_id"), F.col("name").alias("brand_name"))
     names = (
         tables.brands.groupBy(words("name").alias("phrase"))
-        .agg(F.min(F.struct("_id", "name")).alias("brand"), F.count("*").alias("namesakes"))
+        .agg(F.min(brand).alias("brand"), F.count("*").alias("namesakes"))
         .where(F.size("phrase") > 0)
     )
     unlinked = tables.items.where(F.isnull("brand_id")).select(
@@ -36,7 +37,7 @@ def link_items_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min_by("brand", F.struct(-F.size("phrase"), "start")).alias("brand"),
             F.sum("namesakes").cast("int").alias("matching_brands"),
         )
-        .selectExpr("item_id", "brand._id AS brand_id", "brand.name AS brand_name", "matching_brands")
+        .select("item_id", "brand.*", "matching_brands")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.json_edit import set_in_list
-from tillroll.model import ENTRY_BRAND_CODE, ITEM_LIST, ITEMS, RECEIPTS
+from tillroll.model import ENTRY_BRAND_CODE, ITEM_LIST, ITEMS, RECEIPTS, Field
 from tillroll.operators.joins import lookup_each
 from tillroll.plans.loading.rules import brands_by_code
 from tillroll.scratch import materialize, new_folder
@@ -32,14 +32,20 @@ def add_brand_ids_to_receipts(
 
 
 def with_brand_ids(export: DataFrame, brands: DataFrame) -> DataFrame:
-    is_entry = "(schema_of_variant(e.barcode) = 'STRING' AND string(e.barcode) <> '') IS TRUE"
-    code = "IF(is_entry[i] AND schema_of_variant(e.brandCode) = 'STRING', string(e.brandCode), NULL)"
-    elements = f"coalesce(doc.{ITEM_LIST}, array())"
+    """One row per keyed document. The arrays along the way have a place for each list element."""
+
+    def strings(field: Field) -> str:
+        text = f"IF(schema_of_variant(e.{field.member}) = 'STRING', string(e.{field.member}), NULL)"
+        return f"transform(coalesce(doc.{ITEM_LIST}, array()), e -> {text})"
+
+    barcode = ITEMS["barcode"]
+    is_entry = f"transform({strings(barcode)}, barcode -> (barcode <> '') IS TRUE)"
+    codes = f"transform({strings(ENTRY_BRAND_CODE)}, (code, i) -> IF(is_entry[i], code, NULL))"
     coded = (
-        exports.identify(export, (), exports.list_of([ITEMS["barcode"], ENTRY_BRAND_CODE]))
+        exports.identify(export, (), exports.list_of([barcode, ENTRY_BRAND_CODE]))
         .where(exports.is_keyed())
-        .selectExpr("*", f"transform({elements}, e -> {is_entry}) AS is_entry")
-        .selectExpr("line_no", "raw_line", "is_entry", f"transform({elements}, (e, i) -> {code}) AS codes")
+        .selectExpr("*", f"{is_entry} AS is_entry")
+        .selectExpr("line_no", "raw_line", "is_entry", f"{codes} AS codes")
     )
 
     @F.udf("string", useArrow=True)

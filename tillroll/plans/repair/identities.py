@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import total
 from tillroll.functions.text import is_filled
 from tillroll.model import BRANDS
+from tillroll.operators.dedup import majority_per_key
 from tillroll.operators.graphs import connected_components, follow_chains
 from tillroll.operators.joins import keyed_as, lookup
 from tillroll.plans.quality.lines import corrects_barcode
@@ -50,22 +50,14 @@ def resolve_barcode_corrections(spark: SparkSession, data_dir: str) -> DataFrame
     ``loops`` is true, and there is no final barcode, where the corrections run in a circle.
     """
     tables = Tables(spark, data_dir)
-    corrections = (
+    votes = (
         tables.lines.where(is_filled("user_flagged_barcode"))
         .groupBy("item_id", "user_flagged_barcode")
         .count()
         .join(keyed_as(tables.items, "item_id", "barcode"), "item_id")
         .where(corrects_barcode())
-        .groupBy("barcode", "user_flagged_barcode")
-        .agg(total("count").alias("votes"))
-        .groupBy("barcode")
-        .agg(
-            F.max_by("user_flagged_barcode", "votes").alias("corrected_to"),
-            (F.max("votes") * 2 > F.sum("votes")).alias("has_majority"),
-        )
-        .where("has_majority")
-        .drop("has_majority")
     )
+    corrections = majority_per_key(votes, "barcode", "user_flagged_barcode", "count")
     return follow_chains(corrections).selectExpr(
         "node AS barcode",
         "successor AS corrected_to",

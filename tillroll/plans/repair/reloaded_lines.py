@@ -45,7 +45,8 @@ def reloaded_lines(tables: Tables) -> DataFrame:
     group = ["receipt_id", "content"]
     sizes = lines.groupBy(*group, "copies").count()
     uneven = sizes.where("count % copies <> 0").select("receipt_id").distinct()
-    quotas = lookup(sizes, uneven, "receipt_id", "anti").selectExpr(*group, "count DIV copies AS quota")
+    reloaded = lookup(sizes, uneven, "receipt_id", "anti")
+    quotas = reloaded.selectExpr(*group, "count DIV copies AS quota")
     return (
         lookup(numbered(lines, group, ["_id"], "place"), quotas, group, "inner")
         .where("place > quota")

@@ -7,7 +7,8 @@ WITH
 names AS (SELECT _id, name, lower(trim(name, ' ')) AS plain FROM dim_brands),
 -- levenshtein counts bytes, so a pair's other characters stand in as capitals, which neither has.
 pairs AS (
-    SELECT brand_code, _id, name, c.plain AS a, n.plain AS b, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS capitals,
+    SELECT brand_code, _id, name, c.plain AS a, n.plain AS b,
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS capitals,
         regexp_replace(c.plain || n.plain, '[[:ascii:]]', '', 'g') AS others
     FROM codes c JOIN names n ON length(n.plain) BETWEEN length(c.plain) - 2 AND length(c.plain) + 2
 ),

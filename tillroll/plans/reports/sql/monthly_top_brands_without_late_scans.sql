@@ -6,6 +6,7 @@ WITH
     FROM branded WHERE scan_month IS NOT NULL GROUP BY ALL
 )
 SELECT scan_month,
-    (row_number() OVER (PARTITION BY scan_month ORDER BY late_lines - lines, brand_id))::INT AS place,
+    (row_number() OVER (PARTITION BY scan_month ORDER BY late_lines - lines, brand_id))::INT
+        AS place,
     brand_id, name, lines - late_lines AS line_count, late_lines
 FROM monthly WHERE lines > late_lines QUALIFY place <= 5

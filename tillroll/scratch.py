@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,22 +22,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and return it as read from the shared folder."""
-    return _write_and_read(frame, new_folder(frame.sparkSession, "table"))
+    return _write_and_read(frame.sparkSession, frame, new_folder(frame.sparkSession, "table"))
 
 
-@contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function like ``materialize`` whose tables are removed when the block ends."""
-    own_folder = Location(spark, new_folder(spark, "temporary"))
-    try:
-        yield lambda frame: _write_and_read(frame, f"{own_folder}/{uuid.uuid4().hex}", spark)
-    finally:
-        own_folder.file_system.delete(own_folder.hadoop_path, True)
+class TemporaryTables:
+    """Intermediate tables in a new folder, which is removed when the ``with`` block ends."""
 
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._own_folder = Location(spark, new_folder(spark, "temporary"))
 
-def _write_and_read(frame: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
-    frame.write.parquet(path)
-    return (spark or frame.sparkSession).read.schema(frame.schema).parquet(path)
+    def __enter__(self) -> TemporaryTables:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._own_folder.file_system.delete(self._own_folder.hadoop_path, True)
+
+    def keep(self, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Like ``materialize``, for as long as the block lasts."""
+        path = f"{self._own_folder}/{uuid.uuid4().hex}"
+        return _write_and_read(self._spark, frame, path, partition_by)
+
+
+def _write_and_read(
+    spark: SparkSession, frame: DataFrame, path: str, partition_by: str | None = None
+) -> DataFrame:
+    frame.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

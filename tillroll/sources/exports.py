@@ -161,17 +161,23 @@ class _Conversion:
     """The SQL that fills a form's templates for one member."""
 
     def __init__(self, field: Field, source: str):
+        member, wrapper = f"{source}.{field.member}", field.form.wrapper
+        json = f"try_variant_get({member}, '$.{wrapper}')" if wrapper else member
         self.field = field
-        self.source = f"{source}.{field.member}"
-        self.member = f"_{field.name}_member"
-        self.names = {part: f"_{field.name}_{part}" for part in ("json", "kind", "text")}
+        self.member = self._name("member")
+        self.parts = {
+            "member": member,
+            "json": json,
+            "kind": f"schema_of_variant({json})",
+            "text": f"try_cast({json} AS string)",
+            "number": f"try_cast(try_cast({json} AS string) AS double)",
+        }
 
     def helpers(self) -> dict[str, str]:
-        """The columns that the templates name, and their expressions."""
-        wrapper = self.field.form.wrapper
-        json = f"try_variant_get({self.source}, '$.{wrapper}')" if wrapper else self.source
-        expressions = (json, f"schema_of_variant({json})", f"try_cast({json} AS string)")
-        return {self.member: self.source, **dict(zip(self.names.values(), expressions))}
+        """The columns that ``value`` and ``fault`` are written over, and their expressions."""
+        written = self.value() + self.fault()
+        named = {self._name(part): expression for part, expression in self.parts.items()}
+        return {name: expression for name, expression in named.items() if name in written}
 
     def value(self) -> str:
         field, form, member = self.field, self.field.form, self.member
@@ -198,7 +204,10 @@ class _Conversion:
         )
 
     def _fill(self, template: str) -> str:
-        return template.format(value=self.field.name, **self.names)
+        return template.format(value=self.field.name, **{p: self._name(p) for p in self.parts})
+
+    def _name(self, part: str) -> str:
+        return f"_{self.field.name}_{part}"
 
 
 def _judge(identified: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -7,6 +7,7 @@ split, and turns them into line numbers afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,18 +41,24 @@ def write_deliveries(export: DataFrame, path: str, files: int | None = None) ->
     )
 
 
-def read_lines(spark: SparkSession, path: str, delivered_on: date | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, delivered_on: date | None = None, skip: Sequence[date] = ()
+) -> DataFrame:
     """``raw_line`` and ``delivered_on``, with the place of each line that ``number_lines`` needs.
 
     ``path`` holds one folder per delivery, unless ``delivered_on`` says that it is a single one.
+    The deliveries in ``skip`` aren't read.
     """
-    if delivered_on:
-        text = spark.read.text(path).withColumn("delivered_on", F.lit(delivered_on))
+    text = spark.read.text(path)
+    if delivered_on is None and "delivered_on" in text.columns:
+        day = F.col("delivered_on").cast("date")
+    elif delivered_on or text.isEmpty():
+        day = F.lit(delivered_on).cast("date")
     else:
-        text = spark.read.schema("value string, delivered_on date").text(path)
-    return text.select(
+        raise ValueError(f"{path} has no delivered_on=<date> folders; give the delivery's date")
+    return text.where(~day.isin(list(skip))).select(
         F.col("value").alias("raw_line"),
-        "delivered_on",
+        day.alias("delivered_on"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split_start"),
         F.monotonically_increasing_id().alias("_row"),

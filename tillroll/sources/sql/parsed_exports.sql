@@ -116,7 +116,8 @@ converted_members AS (
             WHEN 'flag' THEN (CASE WHEN kind = 'VARCHAR' THEN written <> ''
                 WHEN is_number THEN number <> 0
                 ELSE kind <> 'NULL' AND written NOT IN ('false', '[]', '{}') END)::VARCHAR
-            WHEN 'money' THEN try_cast(try_cast(written AS DECIMAL(38, 20)) AS DECIMAL(10, 2))::VARCHAR
+            WHEN 'money'
+            THEN try_cast(try_cast(written AS DECIMAL(38, 20)) AS DECIMAL(10, 2))::VARCHAR
             WHEN 'int' THEN try_cast(trunc(number) AS INT)::VARCHAR
             WHEN 'timestamp' THEN epoch_ms(try_cast(CASE WHEN number <> 0
                 AND number BETWEEN -62135596800000 AND 253402300799999
@@ -133,7 +134,8 @@ checked_members AS (
     SELECT export_name, line_no, position, member, value,
         CASE
             WHEN member_kind IS NULL THEN CASE
-                WHEN export_name = 'brand_export' AND member IN ('barcode', 'name') THEN 'missing' END
+                WHEN export_name = 'brand_export' AND member IN ('barcode', 'name')
+                THEN 'missing' END
             WHEN member_kind = 'NULL' THEN CASE
                 WHEN form IN ('timestamp', 'money', 'int', 'link') OR member IN ('role', 'name')
                 THEN 'null_value' END

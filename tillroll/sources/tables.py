@@ -6,6 +6,7 @@ import hashlib
 import json
 import posixpath
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,6 +110,11 @@ class Tables:
             for table in DOCUMENT_TABLES
         )
 
+    def deliveries(self, *exports: str) -> list[date]:
+        """The days, in order, on which any of the named exports had a delivery."""
+        days = union_all(self.read(name).select("delivered_on") for name in exports).distinct()
+        return sorted(day for (day,) in days.collect())
+
     def has_committed(self, name: str) -> bool:
         return name in self.manifest.tables
 
@@ -131,6 +137,9 @@ class Tables:
         stamps = "\n".join(Location(self.spark, path).stamp() for path in self.paths(name))
         return hashlib.sha256(stamps.encode()).hexdigest()[:16]
 
+    def last_append(self, name: str) -> DataFrame:
+        return self._read_paths(name, self.paths(name)[-1:])
+
     def appended_since(self, earlier: Tables, name: str) -> DataFrame | None:
         """The rows that a table has gained since ``earlier``; None if it was rewritten."""
         before, now = set(earlier.paths(name)), set(self.paths(name))

@@ -103,16 +103,16 @@ class Warehouse(Tables):
         """Write a change's rows to a new folder, which no reader sees until it is committed."""
         _require_declared_columns(change)
         folder = f"{change.table}/{uuid.uuid4().hex}"
-        rows = change.rows
-        if change.partition_by:
-            # Few files per partition, while a partition with most of the rows is still split.
-            rows = rows.hint("rebalance", change.partition_by)
-        writer = rows.write.options(**change.options)
+        writer = change.rows.write.options(**change.options)
         writer.parquet(f"{self.folder}/{folder}", partitionBy=change.partition_by)
         return folder
 
+    def compact(self, name: str) -> None:
+        """Rewrite an unpartitioned table, which gains a folder with each append, as one folder."""
+        self.commit(Replace(name, self.read(name)))
+
     def start_over(self) -> None:
-        """Have the next commit forget all finished steps, and all tables but the imported inputs."""
+        """Have the next commit forget all finished steps and all tables but imported inputs."""
         inputs = {name: t for name, t in self.manifest.tables.items() if name in INPUT_SCHEMAS}
         self.manifest = Manifest(self.manifest.version, inputs)
 

@@ -16,7 +16,7 @@ from tillroll.operators.dedup import last_per_key
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import flag_present
 from tillroll.plans.loading import rejects, rules
-from tillroll.plans.loading.run import slim
+from tillroll.plans.loading.staging import without_sound_text
 from tillroll.sources import exports
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Append, Change, Replace, Warehouse
@@ -85,7 +85,7 @@ def receipt_loader(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             rejects.quarantine(RECEIPTS, rejects.faulty_lines(documents)),
         ]
 
-    documents = slim(exports.documents(lines, RECEIPTS.fed_fields))
+    documents = without_sound_text(exports.documents(lines, RECEIPTS.fed_fields))
     return into_warehouse(documents, warehouse, "receipt_loader", changes)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.files import Location
-from tillroll.scratch import temporary_tables
+from tillroll.scratch import TemporaryTables
 from tillroll.session import in_parallel
 from tillroll.sources.warehouse import Change, Warehouse
 
@@ -44,8 +44,8 @@ def into_warehouse(
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with temporary_tables(warehouse.spark) as keep:
-            warehouse.commit(*changes_for(batch, keep), step=step, batch=number)
+        with TemporaryTables(warehouse.spark) as scratch:
+            warehouse.commit(*changes_for(batch, scratch.keep), step=step, batch=number)
 
     checkpoint = warehouse.folder / f"streams/{name}"
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", str(checkpoint))
@@ -67,12 +67,13 @@ def replay(
     feeds = [warehouse.folder / f"replays/{job.__name__}-{i}" for i in range(len(tables))]
     cuts = (partial(_cut, rows, feed, order, batches) for rows, feed in zip(tables, feeds))
     in_parallel(spark, *cuts)
+    streams = (read_inbox(spark, feed / "inbox", rows.schema) for rows, feed in zip(tables, feeds))
+    writer = job(*streams, warehouse).trigger(availableNow=True)
     for number in range(batches):
         for feed in feeds:
             if (waiting := feed / f"waiting/batch={number}").exists():
                 waiting.move_to(feed / f"inbox/{number}")
-        streams = (read_inbox(spark, f / "inbox", rows.schema) for rows, f in zip(tables, feeds))
-        job(*streams, warehouse).trigger(availableNow=True).start().awaitTermination()
+        writer.start().awaitTermination()
 
 
 def _cut(rows: DataFrame, feed: Location, order: str, batches: int) -> None:
