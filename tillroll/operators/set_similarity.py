@@ -66,7 +66,9 @@ def most_similar_sets(
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Words become 64-bit hashes on the way, which are cheaper to carry and to intersect."""
     uses = sets.select("id", "is_query", F.explode("words").alias("word"))
+    uses = uses.withColumn("word", F.xxhash64("word"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))
     counted = lookup(uses, uses.groupBy("word").count(), "word")
     return counted.groupBy("id", "is_query").agg(by_rarity.getField("word").alias("words"))

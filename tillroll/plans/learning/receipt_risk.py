@@ -76,7 +76,7 @@ def score_receipt_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         fullest = max(histogram.values(), default=0)
         model = {number: math.log(fullest / count) for number, count in histogram.items()}
         by_bin = F.from_json(F.lit(json.dumps(model)), "map<string, double>")
-        return by_bin[F.col(trait).cast("string")].alias(trait)
+        return by_bin.cast("map<int, double>")[F.col(trait)].alias(trait)
 
     surprises = binned.select("receipt_id", *map(surprise, traits))
     named = (F.struct(F.col(name).alias("by"), F.lit(name).alias("trait")) for name in traits)

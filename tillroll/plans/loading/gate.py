@@ -24,6 +24,7 @@ def strict_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Malformed lines are merely skipped. A delivery is blocked by a document without an id, by the
     first copy of an id in that delivery if it is invalid, and by any receipt with a faulty line.
+    ``load_deliveries_in_order(strict=True)`` acts on these verdicts.
     """
     return _verdicts(Tables(spark, data_dir))
 

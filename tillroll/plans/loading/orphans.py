@@ -62,7 +62,8 @@ def admit_orphan_receipts(
 ) -> DataFrame:
     """Load the receipts of unknown users too, each such user getting a placeholder row.
 
-    Returns the placeholders with the number, value and first scan of their receipts.
+    Both go in one commit, so no reader sees a receipt before its user. Returns the placeholders
+    with the number, value and first scan of their receipts.
     """
     source = Tables(spark, data_dir)
     warehouse = Warehouse.working_copy(source, warehouse_dir)

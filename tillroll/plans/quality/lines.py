@@ -9,6 +9,7 @@ from tillroll.functions.measures import total, total_if
 from tillroll.functions.text import is_filled
 from tillroll.operators.joins import keyed_as, lookup
 from tillroll.operators.medians import lower_median
+from tillroll.scratch import materialize
 from tillroll.sources.tables import Tables
 
 
@@ -23,7 +24,7 @@ def item_price_outliers(spark: SparkSession, data_dir: str, factor: int = 10) ->
         (F.col("greatest") > median * factor) | (F.col("least") * factor < median)
     )
     return (
-        lookup(priced, medians, "item_id", "inner")
+        lookup(priced, materialize(medians), "item_id", "inner")
         .where((price > median * factor) | (price * factor < median))
         .select(*priced.columns, median.alias("median_price"), F.col("rows").alias("priced_lines"))
     )
