@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import cache
 from itertools import accumulate, combinations
@@ -19,6 +20,7 @@ from tillroll.operators.graphs import connected_components, follow_chains
 from tillroll.operators.itemsets import frequent_sets, weighted_baskets
 from tillroll.operators.joins import flag_present, lookup, lookup_each
 from tillroll.operators.medians import lower_median
+from tillroll.operators.periods import resolve_as_of
 from tillroll.operators.running import running_total
 from tillroll.operators.set_similarity import most_similar_sets
 from tillroll.operators.string_matching import closest_names, find_phrases
@@ -177,6 +179,34 @@ def test_most_similar_sets_equal_comparing_all_pairs(spark, dice, limits):
     assert all(jaccard(queries[n], targets[target]) == value for n, target, value in found)
 
 
+@pytest.mark.parametrize("few_periods", [5, 500])
+def test_as_of_equals_checking_every_period(spark, dice, few_periods):
+    def day(number):
+        return None if number < 0 else datetime(2024, 1, 1) + timedelta(number)
+
+    def period(key):
+        start = dice.randint(-3, 70)
+        stop = -1 if dice.random() < 0.03 else start + dice.randint(-1, 12)
+        return key, dice.choice([None, *"uvwxyz"]), day(start), day(stop)
+
+    periods = [period(key) for key in ["crowded"] * 90 + ["sparse"] * 4 + [None]]
+    sought = [(key, day(n)) for key in (None, "crowded", "other", "sparse") for n in range(-1, 90)]
+    expected = []
+    for key, at in sought:
+        in_force = [
+            (datetime.max - (start or datetime.min), value)
+            for its_key, value, start, stop in periods
+            if key and at and value and its_key == key and (start or at) <= at < (stop or at.max)
+        ]
+        winner = min(in_force)[1] if in_force else None
+        expected.append((key, at, winner, len({value for _, value in in_force})))
+
+    bounds = "valid_from timestamp_ntz, valid_to timestamp_ntz"
+    register = spark.createDataFrame(periods * 2, f"code string, owner string, {bounds}")
+    frame = spark.createDataFrame(sought, "code string, seen timestamp_ntz")
+    assert tuples(resolve_as_of(frame, register, "code", "seen", "owner", few_periods)) == expected
+
+
 def test_lookup_matches_nulls_and_flag_present_does_not(spark):
     frame = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "key string")
     counts = frame.where("key IS DISTINCT FROM 'b'").groupBy("key").count()

@@ -40,6 +40,13 @@ def test_merging_the_status_table_midway_loses_nothing(spark, awkward_dir, monke
     assert_same_rows(rows(statuses), run_sql(awkward_dir, check_sql(jobs.stream_receipt_status)))
 
 
+def test_a_stream_starts_over_with_its_warehouse(spark, make_data, warehouse_dir):
+    data = make_data(brand_export=export([document(full_id("b", 1))]))
+    before = tuples(jobs.stream_quality_alerts(spark, data, warehouse_dir, batches=1))
+    jobs.reset_warehouse(spark, data, warehouse_dir)
+    assert tuples(jobs.stream_quality_alerts(spark, data, warehouse_dir, batches=1)) == before
+
+
 def test_a_running_matcher_holds_a_receipt_only_until_its_user_comes(
     spark, tmp_path, warehouse_dir
 ):

@@ -1,41 +1,125 @@
-"""As-of lookups in a register of periods that may overlap or leave gaps."""
+"""As-of lookups in a register of periods that may overlap or leave gaps.
+
+The bounds of a key's periods cut time into *spans*, within which nothing changes. Overlaps are
+settled once per span, so that a row matches one span at most however many periods are in force.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import latest_first
+from tillroll.operators.frames import unfold, union_all
+from tillroll.operators.joins import lookup
+from tillroll.operators.running import numbered, running_total
+from tillroll.scratch import materialize
+
 
-def flatten_periods(periods: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """Cut each key's periods into disjoint ones, with ``aggregates`` of those in force in each.
+def resolve_as_of(
+    rows: DataFrame, periods: DataFrame, key: str, at: str, value: str, few_periods: int = 64
+) -> DataFrame:
+    """Add the ``value`` that each row's ``key`` had ``at`` its time; a null time matches nothing.
 
-    Periods run from ``valid_from`` up to but not including ``valid_to``; a null bound is open.
-    Settling overlaps here, once, lets each row looked up later match one period at most.
+    A period runs from ``valid_from`` up to but not including ``valid_to``, and a null bound is
+    open. Of several in force the one begun last wins, then the smallest value; ``candidates``
+    counts their distinct values.
+
+    While no key has more than ``few_periods``, a row is simply held against its key's spans, and a
+    small register costs no shuffle. Otherwise rows and bounds are sorted together.
     """
-    starts = periods.select(key, F.col("valid_from").alias("start"))
-    ends = periods.select(key, "valid_to").where(F.isnotnull("valid_to"))
-    end = F.lead("start").over(Window.partitionBy(key).orderBy("start"))
-    has_begun = F.expr("valid_from IS NULL OR valid_from <= start")
-    has_ended = F.expr("(valid_to <= start) IS TRUE")
-    return (
-        starts.union(ends)
+    periods = (
+        periods.select(key, F.col(value).alias("value"), "valid_from", "valid_to")
+        .where("(valid_from >= valid_to) IS NOT TRUE")
+        .dropna(subset=[key, "value"])
         .distinct()
-        .withColumn("end", end)
-        .join(periods, key)
-        .where(has_begun & ~has_ended)
-        .groupBy(key, "start", "end")
-        .agg(*aggregates)
-        .withColumnsRenamed({"start": "valid_from", "end": "valid_to"})
+    )
+    crowded = periods.groupBy(key).count().where(F.col("count") > few_periods)
+    resolve = _by_comparing if crowded.isEmpty() else _by_sorting
+    return resolve(rows, periods, key, at).select(
+        *rows.columns,
+        F.col("value").alias(value),
+        F.expr("int(coalesce(candidates, 0)) AS candidates"),
     )
 
 
-def lookup_as_of(rows: DataFrame, disjoint: DataFrame, key: str, at: str) -> DataFrame:
-    """Add the columns of the period in force ``at`` each row's time; a null time matches none."""
-    in_force = [
-        F.col(key) == F.col("_period_key"),
+def _span_starts(periods: DataFrame, key: str) -> DataFrame:
+    ends = periods.select(key, "valid_to").where(F.isnotnull("valid_to"))
+    return periods.select(key, F.col("valid_from").alias("start")).union(ends).distinct()
+
+
+def _by_comparing(rows: DataFrame, periods: DataFrame, key: str, at: str) -> DataFrame:
+    spans = (
+        _span_starts(periods, key)
+        .withColumn("stop", F.lead("start").over(Window.partitionBy(key).orderBy("start")))
+        .join(periods, key)
+        .where("(valid_from IS NULL OR valid_from <= start) AND (valid_to <= start) IS NOT TRUE")
+        .groupBy(F.col(key).alias("span_key"), "start", "stop")
+        .agg(
+            F.min_by("value", F.struct(latest_first("valid_from"), "value")).alias("value"),
+            F.count_distinct("value").alias("candidates"),
+        )
+    )
+    within = [
+        F.col(key) == F.col("span_key"),
         F.isnotnull(at),
-        F.isnull("valid_from") | (F.col("valid_from") <= F.col(at)),
-        F.isnull("valid_to") | (F.col("valid_to") > F.col(at)),
+        F.isnull("start") | (F.col("start") <= F.col(at)),
+        F.isnull("stop") | (F.col("stop") > F.col(at)),
     ]
-    joined = rows.join(disjoint.withColumnRenamed(key, "_period_key"), in_force, "left")
-    return joined.drop("_period_key", "valid_from", "valid_to")
+    return rows.join(materialize(spans), within, "left")
+
+
+def _by_sorting(rows: DataFrame, periods: DataFrame, key: str, at: str) -> DataFrame:
+    """Spans are numbered from 1, and a time's span is the number of starts at or before it."""
+    rows = materialize(rows)
+    starts = materialize(numbered(_span_starts(periods, key), [key], ["start"], "span"))
+    levels = starts.count().bit_length()
+    ranges = materialize(
+        periods.transform(lookup, starts.toDF(key, "valid_from", "first"), [key, "valid_from"])
+        .transform(lookup, starts.dropna().toDF(key, "valid_to", "stop"), [key, "valid_to"])
+        .fillna({"stop": 2**levels})
+    )
+    spans = _winners(ranges, starts, key, levels).join(_candidates(ranges, key), [key, "span"])
+
+    times = rows.select(key, at).dropna().distinct().withColumn("opens", F.lit(0))
+    events = union_all([times, starts.selectExpr(key, f"start AS {at}", "1 AS opens")])
+    placed = running_total(events, [key], [at, F.desc("opens")], F.col("opens"), "span")
+    return lookup(rows, lookup(placed.where("opens = 0"), spans, [key, "span"]), [key, at])
+
+
+def _winners(ranges: DataFrame, starts: DataFrame, key: str, levels: int) -> DataFrame:
+    """Each span's winning ``value``, through aligned blocks of 1, 2, 4, ... spans.
+
+    The first and last whole block of each size cover a period's range, and a span lies in just one
+    block of each size. So both sides need only a logarithmic number of rows to meet.
+    """
+    level = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
+    best_per_block = (
+        ranges.select("*", level)
+        .selectExpr("*", "((first - 1) >> level) + 1 AS low", "(stop >> level) - 1 AS high")
+        .where("low <= high")
+        .withColumn("block", F.explode(F.array("low", "high")))
+        .groupBy(key, "level", "block")
+        .agg(F.min(F.struct(-F.col("first"), "value")).alias("best"))
+    )
+    blocks = starts.select("*", level).selectExpr("*", "span >> level AS block")
+    return (
+        lookup(blocks, best_per_block, [key, "level", "block"], "inner")
+        .groupBy(key, "span")
+        .agg(F.min("best").getField("value").alias("value"))
+    )
+
+
+def _candidates(ranges: DataFrame, key: str) -> DataFrame:
+    """Each span's distinct values: a running count of those that come into force and go out."""
+    steps = unfold([{"span": F.col("first"), "step": 1}, {"span": F.col("stop"), "step": -1}])
+    change = F.expr("int(in_force > 0) - int(in_force - step > 0)")
+    return (
+        ranges.select(key, "value", steps)
+        .groupBy(key, "value", "span")
+        .agg(F.sum("step").alias("step"))
+        .transform(running_total, [key, "value"], ["span"], F.col("step"), "in_force")
+        .groupBy(key, "span")
+        .agg(F.sum(change).alias("change"))
+        .transform(running_total, [key], ["span"], F.col("change"), "candidates")
+    )

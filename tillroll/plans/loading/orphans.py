@@ -69,8 +69,7 @@ def admit_orphan_receipts(
     warehouse = Warehouse.working_copy(source, warehouse_dir)
     documents = exports.documents(source.export(RECEIPTS), RECEIPTS.fed_fields)
     with TemporaryTables(spark) as scratch:
-        screened = rules.screen_by_id(documents, warehouse.receipts)
-        receipts = scratch.keep(rules.new_rows(screened, RECEIPTS))
+        receipts = scratch.keep(rules.new_rows(rules.screen_by_id(documents), warehouse.receipts))
         placeholders, _ = warehouse.commit(
             Append(USERS.name, _placeholders(receipts, warehouse.users)),
             Append(RECEIPTS.name, receipts),

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.model import BRANDS, DOCUMENT_TABLES, RECEIPTS, Table
+from tillroll.operators.dedup import first_per_key
 from tillroll.operators.frames import unfold, union_all
+from tillroll.operators.joins import flag_present
 from tillroll.plans.loading import rules
 from tillroll.scratch import materialize
 from tillroll.session import in_parallel
@@ -36,17 +38,15 @@ def _outcomes(tables: Tables, table: Table) -> DataFrame:
     documents = materialize(documents.select([c for c in documents.columns if c in needed]))
     has_keys = rules.has_brand_keys() if table == BRANDS else exports.is_keyed()
     on_arrival = F.when(~exports.is_document(), "malformed").when(~has_keys, "no_key")
-    screened = _screen(documents, tables, table)
-    per_id = screened.groupBy("_id", "refusal", "delivered_on").agg(
-        F.count("*").alias("copies"), F.min("line_no").alias("line_no")
-    )
-    per_id = materialize(per_id)
+    screened = _screen(documents, tables, table).select("_id", "line_no", "delivered_on", "refusal")
+    outcome = F.coalesce("refusal", F.when(F.col("stored"), "stored").otherwise("collision"))
+    firsts = flag_present(screened, "_id", tables.read(table.name).select("_id"), "stored")
+    firsts = materialize(firsts.withColumn("outcome", outcome))
+    inserted = first_per_key(firsts.where(F.col("outcome") == "collision"), ["_id"], "line_no")
     bookings = [
-        documents.select(
-            "delivered_on", on_arrival.otherwise("repeat").alias("outcome"), F.lit(1).alias("lines")
-        ),
-        _moved(per_id, F.col("copies"), "repeat", F.coalesce("refusal", F.lit("collision"))),
-        _moved(rules.accepted(per_id, ["delivered_on"]), F.lit(1), "collision", F.lit("inserted")),
+        _booked(documents, to=on_arrival.otherwise("repeat")),
+        _booked(firsts, to=F.col("outcome"), away_from="repeat"),
+        _booked(inserted, to=F.lit("inserted"), away_from="collision"),
     ]
     return (
         union_all(bookings)
@@ -60,10 +60,12 @@ def _screen(documents: DataFrame, tables: Tables, table: Table) -> DataFrame:
     if table == BRANDS:
         return rules.screen_brands(documents, tables.brands)
     if table == RECEIPTS:
-        return rules.screen_receipts(documents, tables.receipts, tables.users)
-    return rules.screen_by_id(documents, tables.users)
+        return rules.screen_receipts(documents, tables.users)
+    return rules.screen_by_id(documents)
 
 
-def _moved(rows: DataFrame, lines: Column, source: str, target: Column) -> DataFrame:
-    entries = [{"outcome": source, "lines": -lines}, {"outcome": target, "lines": lines}]
-    return rows.select("delivered_on", unfold(entries))
+def _booked(lines: DataFrame, to: Column, away_from: str | None = None) -> DataFrame:
+    entries = [{"outcome": to, "lines": 1}]
+    if away_from:
+        entries.append({"outcome": away_from, "lines": -1})
+    return lines.select("delivered_on", unfold(entries))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.ids import derived_uuid
-from tillroll.model import BRANDS, ITEMS, LINES, Table
+from tillroll.model import BRANDS, ITEMS, LINES
 from tillroll.operators.dedup import first_per_either_key, first_per_key
 from tillroll.operators.joins import flag_present, keyed_as, lookup
 from tillroll.scratch import materialize
@@ -48,14 +48,14 @@ def has_brand_keys() -> Column:
     return is_keyed() & ~has_fault(barcode, "missing") & ~has_fault(barcode, "wrong_form")
 
 
-def screen_by_id(documents: DataFrame, stored: DataFrame) -> DataFrame:
-    """Refuse the first copies that are invalid or already stored."""
-    return _screen(first_copies(documents), stored)
+def screen_by_id(documents: DataFrame) -> DataFrame:
+    """Refuse the first copies that are invalid."""
+    return _with_refusal(first_copies(documents))
 
 
-def screen_receipts(documents: DataFrame, receipts: DataFrame, users: DataFrame) -> DataFrame:
+def screen_receipts(documents: DataFrame, users: DataFrame) -> DataFrame:
     """Also refuse receipts of unknown users. A receipt without any user is accepted."""
-    return _screen(flag_orphans(first_copies(documents), users), receipts, ("orphan", "stored"))
+    return _with_refusal(flag_orphans(first_copies(documents), users), "orphan")
 
 
 def screen_brands(
@@ -64,26 +64,23 @@ def screen_brands(
     """A brand is a copy if it repeats an id or a barcode, and may not take a stored barcode."""
     keyed = documents.where(has_brand_keys())
     firsts = first_per_either_key(keyed, ("full_id", "barcode"), "line_no", keep=keep)
-    flagged = flag_present(firsts, "barcode", brands.select("barcode").distinct(), "barcode_taken")
-    return _screen(flagged, brands, ("stored", "barcode_taken"))
+    firsts = flag_present(firsts, "_id", brands.select("_id"), "stored")
+    firsts = flag_present(firsts, "barcode", brands.select("barcode").distinct(), "barcode_taken")
+    return _with_refusal(firsts, "stored", "barcode_taken")
 
 
-def _screen(firsts: DataFrame, table: DataFrame, flags: tuple[str, ...] = ("stored",)) -> DataFrame:
+def _with_refusal(firsts: DataFrame, *flags: str) -> DataFrame:
     refusal = F.when(~is_valid(), "invalid")
     for flag in flags:
         refusal = refusal.when(F.col(flag), flag)
-    return flag_present(firsts, "_id", table.select("_id"), "stored").withColumn("refusal", refusal)
+    return firsts.withColumn("refusal", refusal)
 
 
-def accepted(screened: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of the screened documents to insert: the first unrefused one per short id."""
-    needed = dict.fromkeys(["_id", "line_no", *columns])
-    unrefused = screened.where(F.isnull("refusal")).select(*needed)
-    return first_per_key(unrefused, ["_id"], "line_no").select(columns)
-
-
-def new_rows(screened: DataFrame, table: Table) -> DataFrame:
-    return accepted(screened, table.columns)
+def new_rows(screened: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows to add to ``stored``: the first unrefused document of each short id it lacks."""
+    unrefused = screened.where(F.isnull("refusal")).select("line_no", *stored.columns)
+    firsts = first_per_key(unrefused, ["_id"], "line_no")
+    return firsts.join(stored, "_id", "anti").select(stored.columns)
 
 
 def brands_by_code(brands: DataFrame) -> DataFrame:

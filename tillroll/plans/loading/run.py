@@ -80,7 +80,7 @@ class _Run:
 
     def _load_users(self) -> None:
         documents = self._documents(USERS)
-        users = rules.new_rows(rules.screen_by_id(documents, self.warehouse.users), USERS)
+        users = rules.new_rows(rules.screen_by_id(documents), self.warehouse.users)
         self._commit(USERS, users, rejects.quarantine(USERS, rejects.faulty_lines(documents)))
 
     def _load_brands(self) -> None:
@@ -88,7 +88,8 @@ class _Run:
         screened = keep(rules.screen_brands(documents, self.warehouse.brands, keep))
         taken = screened.where(F.col("refusal") == "barcode_taken")
         faulty = rejects.faulty_lines(documents), rejects.faulty_lines(taken, "refusal")
-        self._commit(BRANDS, rules.new_rows(screened, BRANDS), rejects.quarantine(BRANDS, *faulty))
+        brands = rules.new_rows(screened, self.warehouse.brands)
+        self._commit(BRANDS, brands, rejects.quarantine(BRANDS, *faulty))
 
     def _load_items(self) -> None:
         firsts = self.scratch.keep(rules.first_entries(self._entries()))
@@ -101,11 +102,10 @@ class _Run:
 
     def _load_receipts(self) -> None:
         documents, users = self._documents(RECEIPTS), self.warehouse.users
-        screened = rules.screen_receipts(documents, self.warehouse.receipts, users)
         orphans = rules.sound_receipts(documents, users).where("orphan")
         self._commit(
             RECEIPTS,
-            rules.new_rows(screened, RECEIPTS),
+            rules.new_rows(rules.screen_receipts(documents, users), self.warehouse.receipts),
             rejects.quarantine(RECEIPTS, rejects.faulty_lines(documents)),
             rejects.skipped(RECEIPTS, orphans, "unknown_user", "user_id"),
         )

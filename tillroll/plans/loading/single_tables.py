@@ -23,10 +23,13 @@ def load_brands(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def load_receipts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Insert the export's new receipts, except those of unknown users, and return the table."""
-    return _load(Tables(spark, data_dir), warehouse_dir, RECEIPTS)
+    """Insert the export's new receipts, except those of unknown users, and return the table.
+
+    Once such users have been loaded, a new ``run_id`` gives their receipts another chance.
+    """
+    return _load(Tables(spark, data_dir), warehouse_dir, RECEIPTS, run_id)
 
 
 def load_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -59,7 +62,9 @@ def load_receipt_items(
     )
 
 
-def _load(source: Tables, warehouse_dir: str | None, table: Table) -> DataFrame:
+def _load(
+    source: Tables, warehouse_dir: str | None, table: Table, run_id: str | None = None
+) -> DataFrame:
     warehouse = Warehouse.working_copy(source, warehouse_dir)
-    load_exports(source, warehouse, [table])
+    load_exports(source, warehouse, [table], run_id)
     return warehouse.read(table.name)

@@ -9,6 +9,7 @@ from tillroll.functions.text import is_filled
 from tillroll.model import BRANDS, ENTRY_BRAND_CODE, ITEM_LIST, ITEMS, LINES, RECEIPTS, USERS
 from tillroll.operators.frames import unfold, union_all
 from tillroll.sources import exports
+from tillroll.sources.members import convert
 from tillroll.sources.tables import Tables
 
 _OWN_MEMBER = -1
@@ -71,11 +72,11 @@ def _receipt_faults(export: DataFrame) -> DataFrame:
     return (
         exports.identify(export, RECEIPTS.fed_fields, item_list="variant")
         .where(exports.is_keyed())
-        .transform(exports.convert, "doc", RECEIPTS.fed_fields, "own_faults")
+        .transform(convert, "doc", RECEIPTS.fed_fields, "own_faults")
         .withColumn("elements", item_list.try_cast(exports.list_of(entry_fields)))
         .select("line_no", own_faults.alias("own_faults"), "elements")
         .select("line_no", "own_faults", F.posexplode_outer("elements").alias("index", "entry"))
-        .transform(exports.convert, "entry", entry_fields, "entry_faults")
+        .transform(convert, "entry", entry_fields, "entry_faults")
         .select("line_no", unfold(found))
     )
 

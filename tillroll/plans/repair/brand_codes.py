@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import latest_first
 from tillroll.functions.text import is_filled
 from tillroll.model import ENTRY_BRAND_CODE, RECEIPTS
 from tillroll.operators.joins import keyed_as, lookup
-from tillroll.operators.periods import flatten_periods, lookup_as_of
+from tillroll.operators.periods import resolve_as_of
 from tillroll.operators.string_matching import closest_names
 from tillroll.plans.quality.brand_links import coded_entries
 from tillroll.scratch import materialize
@@ -23,20 +22,14 @@ def resolve_brand_codes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     Where periods overlap the one begun last wins, and ``candidates`` counts the rival brands.
     """
     tables = Tables(spark, data_dir)
-    meanings = flatten_periods(
-        tables.read("brand_code_history").dropna(subset=["brand_code", "brand_id"]).distinct(),
-        "brand_code",
-        F.min_by("brand_id", F.struct(latest_first("valid_from"), "brand_id")).alias("brand_id"),
-        F.count_distinct("brand_id").cast("int").alias("candidates"),
-    )
     entries = exports.entries(
         tables.export(RECEIPTS), document_fields=RECEIPTS.fed_fields, item_fields=[ENTRY_BRAND_CODE]
     )
     coded = entries.where(exports.is_valid() & is_filled("brand_code")).select(
         "line_no", "position", "brand_code", "date_scanned"
     )
-    resolved = lookup_as_of(coded, materialize(meanings), "brand_code", "date_scanned")
-    return resolved.fillna({"candidates": 0})
+    history = tables.read("brand_code_history")
+    return resolve_as_of(coded, history, "brand_code", "date_scanned", "brand_id")
 
 
 def suggest_brands_for_unknown_codes(

@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.ids import is_id_sql, short_id_sql
 from tillroll.functions.text import is_filled
 from tillroll.model import ITEM_LIST, ITEMS, Field
+from tillroll.sources.members import convert, once
 
 # What ``documents`` tells about every line, whichever fields are converted.
 LINE_COLUMNS = ("line_no", "delivered_on", "raw_line", "full_id", "_id", "problem", "faults")
 
-# Converting more fields in one step generates a method too long for the JVM to compile.
-_FIELDS_PER_STEP = 3
-
 
 def is_document() -> Column:
     return F.isnull("problem") | ~F.col("problem").isin("blank", "malformed")
@@ -56,8 +54,8 @@ def parse_lines(export: DataFrame, shape: str) -> DataFrame:
     doc = f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(raw_line)
               THEN try_variant_get(_sealed, '$[0]', '{shape}') END"""
     return (
-        export.selectExpr("*", _once(sealed, "_sealed"))
-        .selectExpr("*", _once(doc, "doc"))
+        export.selectExpr("*", once(sealed, "_sealed"))
+        .selectExpr("*", once(doc, "doc"))
         .drop("_sealed")
     )
 
@@ -78,7 +76,7 @@ def identify(export: DataFrame, fields: Sequence[Field], item_list: str | None =
             "schema_of_variant(doc._id.`$oid`) AS _id_kind",
             "try_cast(doc._id.`$oid` AS string) AS _id_text",
         )
-        .selectExpr("* EXCEPT (_id_kind, _id_text)", _once(full_id, "full_id"))
+        .selectExpr("* EXCEPT (_id_kind, _id_text)", once(full_id, "full_id"))
         .selectExpr("*", f"{short_id_sql('full_id')} AS _id")
     )
 
@@ -104,7 +102,7 @@ def entries(
     item_fields: Sequence[Field] = (),
     line_fields: Sequence[Field] = (),
 ) -> DataFrame:
-    """One row per entry of the receipt documents, keyed or not. The columns are ``elements``'."""
+    """One row per entry of any document, keyed or not, with the columns of ``elements``."""
     return elements(export, document_fields, item_fields, line_fields).where(is_filled("barcode"))
 
 
@@ -134,94 +132,8 @@ def elements(
     )
 
 
-def convert(frame: DataFrame, source: str, fields: Sequence[Field], faults: str) -> DataFrame:
-    """Add a column per field from the struct of variants ``source``, and the column ``faults``."""
-    found = []
-    for start in range(0, len(fields), _FIELDS_PER_STEP):
-        step = [_Conversion(field, source) for field in fields[start : start + _FIELDS_PER_STEP]]
-        helpers = {name: sql for conversion in step for name, sql in conversion.helpers().items()}
-        found.append(f"_{faults}_{start}")
-        frame = (
-            frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in helpers.items()))
-            .selectExpr("*", *(conversion.value() for conversion in step))
-            .selectExpr(
-                f"* EXCEPT ({', '.join(helpers)})",
-                _once(f"concat_ws('', {', '.join(c.fault() for c in step)})", found[-1]),
-            )
-        )
-    if not found:
-        return frame.selectExpr("*", f"cast(NULL AS string) AS {faults}")
-    parts = ", ".join(found)
-    return frame.selectExpr(
-        f"* EXCEPT ({parts})", f"nullif(substr(concat({parts}), 2), '') AS {faults}"
-    )
-
-
-class _Conversion:
-    """The SQL that fills a form's templates for one member."""
-
-    def __init__(self, field: Field, source: str):
-        member, wrapper = f"{source}.{field.member}", field.form.wrapper
-        json = f"try_variant_get({member}, '$.{wrapper}')" if wrapper else member
-        self.field = field
-        self.member = self._name("member")
-        self.parts = {
-            "member": member,
-            "json": json,
-            "kind": f"schema_of_variant({json})",
-            "text": f"try_cast({json} AS string)",
-            "number": f"try_cast(try_cast({json} AS string) AS double)",
-        }
-
-    def helpers(self) -> dict[str, str]:
-        """The columns that ``value`` and ``fault`` are written over, and their expressions."""
-        written = self.value() + self.fault()
-        named = {self._name(part): expression for part, expression in self.parts.items()}
-        return {name: expression for name, expression in named.items() if name in written}
-
-    def value(self) -> str:
-        field, form, member = self.field, self.field.form, self.member
-        default = f"cast({field.default} AS {form.data_type.simpleString()})"
-        return self._fill(
-            f"""CASE WHEN {member} IS NULL THEN {default}
-                     WHEN is_variant_null({member}) THEN {form.null_value}
-                     WHEN {form.accepts} THEN {form.value} END AS {field.name}"""
-        )
-
-    def fault(self) -> str:
-        """``,member:rule`` for the first rule that the member breaks, else null."""
-        field, form, member = self.field, self.field.form, self.member
-
-        def broken(rule: str, applies: bool = True) -> str:
-            return f"',{field.member}:{rule}'" if applies else "NULL"
-
-        return self._fill(
-            f"""CASE WHEN {member} IS NULL THEN {broken("missing", field.required)}
-                     WHEN is_variant_null({member}) THEN {broken("null_value", not form.nullable)}
-                     WHEN {field.name} IS NULL AND ({form.accepts}) IS NOT TRUE
-                     THEN {broken("wrong_form")}
-                     WHEN {form.misfit} THEN {broken(form.misfit_rule)} END"""
-        )
-
-    def _fill(self, template: str) -> str:
-        return template.format(value=self.field.name, **{p: self._name(p) for p in self.parts})
-
-    def _name(self, part: str) -> str:
-        return f"_{self.field.name}_{part}"
-
-
 def _judge(identified: DataFrame, fields: Sequence[Field]) -> DataFrame:
     problem = r"""CASE WHEN doc IS NULL THEN IF(raw_line RLIKE r'\A[ \t]*\z', 'blank', 'malformed')
                        WHEN full_id IS NULL THEN 'bad_id'
                        WHEN faults IS NOT NULL THEN 'invalid' END AS problem"""
     return convert(identified, "doc", fields, "faults").selectExpr("*", problem)
-
-
-def _once(expression: str, name: str) -> str:
-    """SQL that names a costly expression and has it evaluated once per row.
-
-    Spark pushes a filter below a projection by copying the projected expression into it. It can't
-    do that with the output of a generator. The expression must not reach into a struct: pruning
-    nested fields under stacked generators makes Spark lose track of their columns.
-    """
-    return f"explode(array({expression})) AS {name}"

@@ -78,7 +78,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         F.min(F.col("_through") - F.col("_lines")).alias("_before_delivery")
     )
     read_order = F.col("_through") - (F.col("_last") - F.col("_row"))
-    return lookup(lines, lookup(splits, deliveries, "delivered_on"), _SPLIT).select(
+    return lookup(lines, materialize(lookup(splits, deliveries, "delivered_on")), _SPLIT).select(
         *(name for name in lines.columns if name not in ("_file", "_split_start", "_row")),
         (read_order - F.col("_before_delivery")).alias("line_in_delivery"),
         read_order.alias("read_order"),

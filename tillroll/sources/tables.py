@@ -46,6 +46,7 @@ class Manifest:
     version: int = 0
     tables: dict[str, Listing] = field(default_factory=dict)
     steps: dict[str, int] = field(default_factory=dict)  # finished steps and their last batch
+    generation: int = 0  # how often the warehouse has started over
 
     @staticmethod
     def path(version: int) -> str:
@@ -61,7 +62,7 @@ class Manifest:
             return cls()
         saved = json.loads((folder / cls.path(version)).read_text())
         tables = {name: Listing(**listing) for name, listing in saved["tables"].items()}
-        return cls(version, tables, saved["steps"])
+        return cls(**{**saved, "tables": tables})
 
     def publish(self, folder: Location) -> None:
         (folder / self.path(self.version)).publish_text(json.dumps(asdict(self), indent=1))

@@ -16,6 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.files import Location
 from tillroll.model import INPUT_SCHEMAS, TABLES
 from tillroll.scratch import new_folder
 from tillroll.session import in_parallel
@@ -114,7 +115,12 @@ class Warehouse(Tables):
     def start_over(self) -> None:
         """Have the next commit forget all finished steps and all tables but imported inputs."""
         inputs = {name: t for name, t in self.manifest.tables.items() if name in INPUT_SCHEMAS}
-        self.manifest = Manifest(self.manifest.version, inputs)
+        generation = self.manifest.generation + 1
+        self.manifest = Manifest(self.manifest.version, inputs, generation=generation)
+
+    def progress_folder(self, name: str) -> Location:
+        """Where a stream keeps its progress, which counts only until the warehouse starts over."""
+        return self.folder / f"progress/{self.manifest.generation}/{name}"
 
     def _with_change(self, manifest: Manifest, change: Change, folder: str) -> Manifest:
         new = [folder]

@@ -77,10 +77,10 @@ def receipt_loader(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         candidates = documents
         if warehouse.has_committed(REFUSED):
             candidates = documents.join(warehouse.read(REFUSED), "full_id", "anti")
-        screened = keep(rules.screen_receipts(candidates, warehouse.receipts, warehouse.users))
+        screened = keep(rules.screen_receipts(candidates, warehouse.users))
         refused = screened.where(F.col("refusal").isin("invalid", "orphan"))
         return [
-            Append(RECEIPTS.name, rules.new_rows(screened, RECEIPTS)),
+            Append(RECEIPTS.name, rules.new_rows(screened, warehouse.receipts)),
             Append(REFUSED, refused.select("full_id", "line_no", "refusal", "user_id")),
             rejects.quarantine(RECEIPTS, rejects.faulty_lines(documents)),
         ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from functools import partial
@@ -37,9 +38,11 @@ def into_warehouse(
     before noting it in the checkpoint, is recognised and changes nothing. ``changes_for`` also gets
     a function that writes a frame down for as long as the batch lasts.
     """
-    step = f"stream/{name}"
+    checkpoint = warehouse.progress_folder(name)
 
     def commit(batch: DataFrame, number: int) -> None:
+        # A new checkpoint numbers its batches from 0 again, and they mustn't pass for old ones.
+        step = f"stream-{json.loads((checkpoint / 'metadata').read_text())['id']}/{name}"
         if warehouse.has_finished(step, number):
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -47,7 +50,6 @@ def into_warehouse(
         with TemporaryTables(warehouse.spark) as scratch:
             warehouse.commit(*changes_for(batch, scratch.keep), step=step, batch=number)
 
-    checkpoint = warehouse.folder / f"streams/{name}"
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", str(checkpoint))
 
 
@@ -64,7 +66,7 @@ def replay(
     it has caught up. A replay that was interrupted goes on where it was.
     """
     spark = warehouse.spark
-    feeds = [warehouse.folder / f"replays/{job.__name__}-{i}" for i in range(len(tables))]
+    feeds = [warehouse.progress_folder(f"{job.__name__}-feed-{i}") for i in range(len(tables))]
     cuts = (partial(_cut, rows, feed, order, batches) for rows, feed in zip(tables, feeds))
     in_parallel(spark, *cuts)
     streams = (read_inbox(spark, feed / "inbox", rows.schema) for rows, feed in zip(tables, feeds))
