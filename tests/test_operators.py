@@ -152,13 +152,8 @@ def test_phrases_are_found_anywhere_in_a_long_text(spark):
 
 @pytest.mark.parametrize(
     "limits",
-    [
-        {},
-        {"few_targets": 3},
-        {"few_targets": 0, "max_depth": 2},
-        {"few_targets": 3, "max_buckets": 2},
-    ],
-    ids=["direct", "split", "too deep", "too wide"],
+    [{}, {"few_targets": 3, "split_cost": 0}, {"few_targets": 0, "split_cost": 3, "max_depth": 2}],
+    ids=["unsplit", "split to the end", "stopped midway"],
 )
 def test_most_similar_sets_equal_comparing_all_pairs(spark, dice, limits):
     def sets():

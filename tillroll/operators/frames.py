@@ -38,3 +38,11 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_TASK_BYTES)
     return scan.repartition(tasks, key) if tasks > 1 and size < cores * _AMPLE_TASK_BYTES else scan
+
+
+def before_expanding(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that are about to turn into hundreds each over all shuffle partitions.
+
+    Left alone, Spark would size their partitions by the few bytes that they have now.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

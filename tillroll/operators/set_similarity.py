@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import first_per_key
-from tillroll.operators.frames import union_all
+from tillroll.operators.frames import before_expanding, union_all
 from tillroll.operators.joins import lookup
 from tillroll.scratch import materialize
 
+# A query in one bucket: the words ``used`` to get there, its ``best`` similarity so far, and the
+# comparisons that it would have taken ``unsplit``.
+_SEARCH_STATE = ["id", "words", "bucket", "used", "best", "unsplit"]
+
 
 def most_similar_sets(
     queries: DataFrame,
@@ -25,44 +29,46 @@ def most_similar_sets(
     threshold: float,
     *,
     few_targets: int = 400,
-    max_buckets: int = 2_000,
+    split_cost: int = 64,
     max_depth: int = 8,
 ) -> DataFrame:
     """For each query the most similar target, if one reaches ``threshold``, which is above 0.
 
     Both frames have ``id`` and ``words``, a non-empty array without repeats; equal sets should be
-    merged beforehand. The result has ``id``, ``target_id`` and ``similarity``. Where splitting
-    doesn't pay off within ``max_buckets`` and ``max_depth``, a query falls back on plain prefix
-    filtering. These two and ``few_targets`` decide the cost only, not the similarity found.
+    merged beforehand. The result has ``id``, ``target_id`` and ``similarity``. A query stops
+    splitting when ``few_targets`` are left, when comparing is cheaper than the new buckets at
+    ``split_cost`` comparisons each, or at ``max_depth``. So the cost stays near that of plain
+    prefix filtering where splitting doesn't help. None of the three affects the similarity found.
     """
     both = queries.selectExpr("*", "true AS is_query"), targets.selectExpr("*", "false AS is_query")
     sets = materialize(_rarest_first(union_all(both)))
-    all_targets = searched = _at_start(sets.where("NOT is_query"))
-    searching = _at_start(sets.where("is_query")).withColumn("best", F.lit(0.0))
+    searched = _at_start(sets.where("NOT is_query"))
+    searching = _at_start(sets.where("is_query").selectExpr("*", "0D AS best", "0L AS unsplit"))
     floor = F.greatest("best", F.lit(threshold))
+    prefixes = _split(searched, 1, F.lit(threshold))
 
     matches = []
     for depth in range(1, max_depth + 1):
         postings = _split(searched, depth, F.lit(threshold))
-        probes = materialize(_probe(_split(searching, depth, floor), postings, depth, threshold))
-        promising = probes.where("promising")
-        crowded = promising.where(F.col("targets_left") > few_targets)
+        probes = _probe(_split(searching, depth, floor), postings, depth, threshold)
+        probes = materialize(_with_costs(probes, depth, floor))
+        worth_splitting = F.greatest(F.lit(few_targets), F.col("new_buckets") * split_cost)
+        goes_on = (F.least("comparisons", "unsplit") > worth_splitting) & (depth < max_depth)
+        stopping = probes.where(F.col("promising") & ~goes_on)
+        restarting = stopping.where("comparisons > unsplit").select("id", "words", "best")
         matches += [
             probes.select("id", "target_id", "similarity"),
-            _compare(promising.where(F.col("targets_left") <= few_targets), postings),
+            _compare(stopping.where("comparisons <= unsplit"), postings),
+            _compare(_split(_at_start(restarting.distinct()), 1, floor), prefixes),
         ]
-        if crowded.isEmpty():
+        searching = probes.where(F.col("promising") & goes_on).select(_SEARCH_STATE)
+        if searching.isEmpty():
             break
-        gives_up = (F.col("buckets_left") > max_buckets) | F.lit(depth == max_depth)
-        restarted = _at_start(crowded.where(gives_up).select("id", "words", "best").distinct())
-        prefixes = _split(all_targets, 1, F.lit(threshold))
-        matches.append(_compare(_split(restarted, 1, floor), prefixes))
-        searching = crowded.where(~gives_up).select("id", "words", "best", "bucket", "used")
         open_buckets = searching.select("bucket").distinct()
         searched = materialize(lookup(postings, open_buckets, "bucket", "semi"))
 
-    best = first_per_key(union_all(matches), ["id"], -F.col("similarity"), "target_id")
-    return best.where(F.col("similarity") >= threshold)
+    good_enough = union_all(matches).where(F.col("similarity") >= threshold)
+    return first_per_key(good_enough, ["id"], -F.col("similarity"), "target_id")
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -78,11 +84,15 @@ def _at_start(sets: DataFrame) -> DataFrame:
     return sets.withColumns({"bucket": F.lit(0).cast("bigint"), "used": F.lit(0)})
 
 
-def _split(sets: DataFrame, depth: int, floor: Column) -> DataFrame:
-    """One row for each word that could be the ``depth``-th shared one in a match of ``floor``."""
+def _choices(depth: int, floor: Column) -> Column:
+    """How many of the next words could be the ``depth``-th shared one in a match of ``floor``."""
     needed = F.ceil(floor * F.size("words") - 1e-9).cast("int")
-    choices = F.greatest(F.size("words") - F.col("used") + depth - needed, F.lit(0))
-    next_words = F.slice("words", F.col("used") + 1, choices)
+    unused = F.size("words") - F.col("used")
+    return F.greatest(F.least(unused + depth - needed, unused), F.lit(0))
+
+
+def _split(sets: DataFrame, depth: int, floor: Column) -> DataFrame:
+    next_words = F.slice("words", F.col("used") + 1, _choices(depth, floor))
     advanced = {"bucket": F.xxhash64("bucket", "word"), "used": F.expr("used + skipped + 1")}
     return (
         sets.select("*", F.posexplode(next_words).alias("skipped", "word"))
@@ -107,25 +117,32 @@ def _probe(queries: DataFrame, postings: DataFrame, depth: int, threshold: float
     return (
         lookup(queries, buckets, "bucket", "inner")
         .select(
-            *("id", "words", "best", "bucket", "used", "targets"),
+            *_SEARCH_STATE,
+            "targets",
             F.col("smallest.id").alias("target_id"),
             _jaccard("words", "smallest.words").alias("similarity"),
             bound.alias("bound"),
         )
         .withColumn("best", F.greatest("best", F.max("similarity").over(query)))
         .withColumn("promising", promising)
-        .select(
-            "*",
-            F.sum(F.when(F.col("promising"), F.col("targets"))).over(query).alias("targets_left"),
-            F.count_if("promising").over(query).alias("buckets_left"),
-        )
     )
 
 
+def _with_costs(probes: DataFrame, depth: int, floor: Column) -> DataFrame:
+    """Add each query's ``comparisons`` if it stops here, and its ``new_buckets`` if it doesn't."""
+
+    def per_query(cost: Column) -> Column:
+        return F.sum(F.when(F.col("promising"), cost)).over(Window.partitionBy("id"))
+
+    costs = {"comparisons": F.col("targets"), "new_buckets": _choices(depth + 1, floor)}
+    probes = probes.withColumns({name: per_query(cost) for name, cost in costs.items()})
+    return probes.withColumn("unsplit", F.col("comparisons")) if depth == 1 else probes
+
+
 def _compare(queries: DataFrame, postings: DataFrame) -> DataFrame:
     targets = postings.selectExpr("bucket", "id AS target_id", "words AS target_words")
     similarity = _jaccard("words", "target_words").alias("similarity")
-    pairs = queries.select("id", "words", "bucket").join(targets, "bucket")
+    pairs = before_expanding(queries.select("id", "words", "bucket"), "id").join(targets, "bucket")
     return pairs.select("id", "target_id", similarity)
 
 

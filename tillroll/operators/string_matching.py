@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import first_per_key
+from tillroll.operators.frames import before_expanding
 from tillroll.operators.joins import lookup
 
 
@@ -56,9 +57,7 @@ def _of_similar_length(
 
 
 def _remainders(rows: DataFrame, column: str) -> DataFrame:
-    # Each row is about to turn into hundreds, which partitions sized by bytes wouldn't allow for.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.repartition(tasks, column)
+    spread = before_expanding(rows, column)
     return spread.selectExpr("*", f"{column} AS remainder", "'' AS cuts", "1 AS cut")
 
 
