@@ -19,7 +19,7 @@ from tests.support import (
     tuples,
 )
 from tillroll import jobs
-from tillroll.model import LINES
+from tillroll.model import ITEM_LIST, LINES
 from tillroll.plans.marts import layout
 from tillroll.plans.marts.brand_months import SUMMARY
 from tillroll.sources.tables import Tables
@@ -63,6 +63,16 @@ def test_a_refresh_rewrites_only_the_months_that_gain_lines(spark, three_months,
     assert set(again.inputFiles()) == set(summary.inputFiles())
 
 
+def test_a_scan_date_in_the_year_one_gets_its_month(spark, make_data):
+    members = {"dateScanned": {"$date": -62135596800000}, ITEM_LIST: [{"barcode": "1"}]}
+    data = make_data(
+        dim_items=[{"_id": "i", "barcode": "1", "brand_id": "b"}],
+        receipt_export=export([document(full_id("c", 1), **members)]),
+    )
+    summary = jobs.refresh_brand_month_summary(spark, data)
+    assert tuples(summary, "scan_month", "refreshed") == [(date.min, True)]
+
+
 def test_the_summary_is_rebuilt_after_a_delete(spark, three_months, warehouse_dir):
     jobs.brand_month_summary(spark, three_months, warehouse_dir)
     jobs.cascade_delete(spark, three_months, warehouse_dir)

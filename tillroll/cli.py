@@ -56,7 +56,8 @@ def _parser() -> argparse.ArgumentParser:
 def _list(_: argparse.Namespace) -> None:
     width = max(map(len, jobs.__all__))
     for name in jobs.__all__:
-        print(f"{name:{width}}  {inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
+        summary = inspect.getdoc(getattr(jobs, name)).splitlines()[0].replace("``", "")
+        print(f"{name:{width}}  {summary}")
 
 
 def _import(arguments: argparse.Namespace) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from pyspark.sql import functions as F
 LATE_SCAN_DAYS = 100
 
 
+def date_literal(day: date | None) -> Column:
+    """A date as a column. ``lit`` fails before the year 1000, which faulty data does reach."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def day_of(timestamp: str) -> Column:
     return F.col(timestamp).cast("date")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_of
+from tillroll.functions.dates import date_literal, month_of
 from tillroll.operators.factorization import best_unbought, item_factors
 from tillroll.plans.star import dated_branded_lines
 from tillroll.scratch import materialize
@@ -27,7 +27,7 @@ def recommend_brands(
         .groupBy(F.col("user_id").alias("user"), F.col("brand_id").alias("item"))
         .agg(F.min(month).alias("first_month"), F.max(month).alias("last_month"))
     )
-    latest_month = history.agg(F.max("last_month")).first()[0]
+    latest_month = date_literal(history.agg(F.max("last_month")).first()[0])
     purchases = history.where(F.col("first_month") < latest_month).select("user", "item")
     return best_unbought(purchases, item_factors(purchases, rank, iterations), k).select(
         F.col("user").alias("user_id"), "place", F.col("item").alias("brand_id"), "score"

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_of, scan_month
+from tillroll.functions.dates import date_literal, month_of, scan_month
 from tillroll.functions.measures import amount
 from tillroll.model import BRANDS, ITEMS, LINES, RECEIPTS
 from tillroll.operators.frames import union_all
@@ -43,7 +43,7 @@ def refresh_brand_month_summary(
     refresh_summary(warehouse)
     load_exports(source, warehouse, RECEIPT_TABLES)
     months = refresh_summary(warehouse)
-    refreshed = F.lit(True) if months is None else F.col("scan_month").isin(months)
+    refreshed = F.lit(True) if months is None else _among(F.col("scan_month"), months)
     return warehouse.read(SUMMARY).withColumn("refreshed", refreshed)
 
 
@@ -66,7 +66,7 @@ def refresh_summary(warehouse: Warehouse) -> list[date] | None:
         summary = summarize(warehouse, warehouse.lines, warehouse.receipts)
         warehouse.commit(by_month(Replace, SUMMARY, summary))
     elif months:
-        receipts = warehouse.receipts.where(month_of("date_scanned").isin(months))
+        receipts = warehouse.receipts.where(_among(month_of("date_scanned"), months))
         lines = warehouse.lines.join(keyed_as(receipts, "receipt_id"), "receipt_id", "semi")
         summary = summarize(warehouse, lines, receipts)
         warehouse.commit(by_month(ReplacePartitions, SUMMARY, summary))
@@ -89,6 +89,10 @@ def summarize(tables: Tables, lines: DataFrame, receipts: DataFrame) -> DataFram
     return with_brand_name(months, tables).select(*months.columns[:2], "name", *months.columns[2:])
 
 
+def _among(month: Column, months: list[date]) -> Column:
+    return month.isin([date_literal(first_day) for first_day in months])
+
+
 def _outdated_months(warehouse: Warehouse) -> list[date] | None:
     """The months that rows appended since the summary was written bear on.
 
