@@ -84,6 +84,12 @@ def test_the_monthly_ranking_reads_each_table_once_and_few_columns(spark, sample
     ]
 
 
+def test_a_large_table_of_lines_is_scanned_only_for_recent_receipts(spark, settings, sample_dir):
+    settings({"spark.sql.files.maxPartitionBytes": "100k"})
+    plan = plan_text(jobs.top_brands_previous_month(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(receipt_id,", plan)
+
+
 def test_the_status_filter_reaches_the_scan(spark, sample_dir):
     plan = plan_text(jobs.avg_spend_by_status(spark, sample_dir))
     assert "PushedFilters: [In(rewards_receipt_status, [FINISHED,REJECTED])]" in plan

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -16,6 +17,27 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def in_months(timestamp: str, months: Sequence[date | None]) -> Column:
+    """Whether a timestamp is in one of ``months``, with outer bounds that a scan can skip by."""
+    known = sorted(filter(None, months))
+    if not known:
+        return F.lit(False)
+    start, stop = date_literal(known[0]), F.add_months(date_literal(known[-1]), 1)
+    return (
+        (F.col(timestamp) >= start.cast("timestamp_ntz"))
+        & (F.col(timestamp) < stop.cast("timestamp_ntz"))
+        & month_of(timestamp).isin([date_literal(month) for month in known])
+    )
+
+
+def months_before(month: date | None, count: int) -> date | None:
+    """The first day of the month ``count`` before ``month``; None if there is no such month."""
+    if month is None:
+        return None
+    year, index = divmod(month.year * 12 + month.month - 1 - count, 12)
+    return date(year, index + 1, 1) if year > 0 else None
+
+
 def day_of(timestamp: str) -> Column:
     return F.col(timestamp).cast("date")
 

@@ -34,15 +34,24 @@ def unfold(rows: Iterable[Mapping[str, object]]) -> Column:
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Repartition a file scan that is too small to keep all cores busy; leave a large one alone."""
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    size = _stored_bytes(scan)
     cores = scan.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_TASK_BYTES)
     return scan.repartition(tasks, key) if tasks > 1 and size < cores * _AMPLE_TASK_BYTES else scan
 
 
+def fits_one_task(scan: DataFrame) -> bool:
+    """Whether a file scan is no larger than what Spark would give to a single task."""
+    return _stored_bytes(scan) <= scan.sparkSession._jconf.filesMaxPartitionBytes()
+
+
 def before_expanding(rows: DataFrame, key: str) -> DataFrame:
     """Spread rows that are about to turn into hundreds each over all shuffle partitions.
 
     Left alone, Spark would size their partitions by the few bytes that they have now.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def _stored_bytes(scan: DataFrame) -> int:
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import date_literal, month_of, scan_month
+from tillroll.functions.dates import in_months, scan_month
 from tillroll.functions.measures import amount
 from tillroll.model import BRANDS, ITEMS, LINES, RECEIPTS
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import keyed_as
 from tillroll.plans.loading.run import RECEIPT_TABLES, load_exports
 from tillroll.plans.marts.layout import by_month
-from tillroll.plans.reports.brand_rankings import leaders_of_month
-from tillroll.plans.star import item_brands, join_lines, with_brand_name
+from tillroll.plans.reports.brand_rankings import most_lines
+from tillroll.plans.scan_months import branded_lines_of
+from tillroll.plans.star import dated_branded_lines, item_brands, join_lines, with_brand_name
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Replace, ReplacePartitions, Warehouse
 
@@ -43,7 +44,7 @@ def refresh_brand_month_summary(
     refresh_summary(warehouse)
     load_exports(source, warehouse, RECEIPT_TABLES)
     months = refresh_summary(warehouse)
-    refreshed = F.lit(True) if months is None else _among(F.col("scan_month"), months)
+    refreshed = F.lit(True) if months is None else in_months("last_scanned", months)
     return warehouse.read(SUMMARY).withColumn("refreshed", refreshed)
 
 
@@ -55,44 +56,34 @@ def top_brands_from_summary(
     k: int = 5,
 ) -> DataFrame:
     """A month's top brands, read from the summary. While that is current no fact is scanned."""
-    leaders = leaders_of_month(brand_month_summary(spark, data_dir, warehouse_dir), months_back, k)
-    return leaders.orderBy("place").select("brand_id", "name", "last_scanned", "line_count")
+    summary = brand_month_summary(spark, data_dir, warehouse_dir)
+    month = summary.select(F.add_months(F.max("scan_month"), -months_back)).scalar()
+    leaders = most_lines(summary.where(F.col("scan_month") == month), k)
+    return leaders.select("brand_id", "name", "last_scanned", "line_count")
 
 
 def refresh_summary(warehouse: Warehouse) -> list[date] | None:
     """Bring the summary up to date. Returns the months rewritten, or None if it was built anew."""
     months = _outdated_months(warehouse)
     if months is None:
-        summary = summarize(warehouse, warehouse.lines, warehouse.receipts)
+        summary = _summarize(dated_branded_lines(warehouse), warehouse)
         warehouse.commit(by_month(Replace, SUMMARY, summary))
     elif months:
-        receipts = warehouse.receipts.where(_among(month_of("date_scanned"), months))
-        lines = warehouse.lines.join(keyed_as(receipts, "receipt_id"), "receipt_id", "semi")
-        summary = summarize(warehouse, lines, receipts)
+        summary = _summarize(branded_lines_of(warehouse, months), warehouse)
         warehouse.commit(by_month(ReplacePartitions, SUMMARY, summary))
     return months
 
 
-def summarize(tables: Tables, lines: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The summary of those ``lines`` that are branded and on dated ``receipts``."""
-    months = (
-        join_lines(lines, item_brands(tables.items), receipts)
-        .where(F.isnotnull("date_scanned"))
-        .groupBy("brand_id", scan_month())
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("receipt_id").alias("receipt_count"),
-            amount("final_price").alias("spend"),
-            F.max("date_scanned").alias("last_scanned"),
-        )
+def _summarize(lines: DataFrame, tables: Tables) -> DataFrame:
+    months = lines.groupBy("brand_id", scan_month()).agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("receipt_id").alias("receipt_count"),
+        amount("final_price").alias("spend"),
+        F.max("date_scanned").alias("last_scanned"),
     )
     return with_brand_name(months, tables).select(*months.columns[:2], "name", *months.columns[2:])
 
 
-def _among(month: Column, months: list[date]) -> Column:
-    return month.isin([date_literal(first_day) for first_day in months])
-
-
 def _outdated_months(warehouse: Warehouse) -> list[date] | None:
     """The months that rows appended since the summary was written bear on.
 

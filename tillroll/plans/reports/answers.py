@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tillroll.operators.frames import union_all
 from tillroll.plans.loading.whole_warehouse import build
 from tillroll.plans.quality.audit import quality_audit
 from tillroll.plans.reports import brand_rankings, receipt_status, shoppers
+from tillroll.session import in_parallel
 from tillroll.sources.tables import Tables
 
 # Each report with the columns that hold its subject and its value.
@@ -32,9 +35,10 @@ def exports_to_answers(
 
 def business_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six standing reports and the quality audit as one sheet of report, subject and value."""
+    results = in_parallel(spark, *(partial(report, spark, data_dir) for report, _, _ in _REPORTS))
     sheets = {
-        report.__name__: report(spark, data_dir).select(subject, value)
-        for report, subject, value in _REPORTS
+        report.__name__: result.select(subject, value)
+        for result, (report, subject, value) in zip(results, _REPORTS)
     }
     sheets["quality_audit"] = quality_audit(spark, data_dir).unpivot([], None, "subject", "value")
     return union_all(

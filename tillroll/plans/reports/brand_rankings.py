@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import LATE_SCAN_DAYS, is_late_scan, scan_month
 from tillroll.functions.measures import or_zero
+from tillroll.plans.scan_months import recent_branded_lines
 from tillroll.plans.star import dated_branded_lines, with_brand_name
 from tillroll.scratch import materialize
 from tillroll.sources.tables import Tables
@@ -29,13 +30,10 @@ def top_brands_previous_month(spark: SparkSession, data_dir: str, k: int = 5) ->
 def brand_rank_change(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The latest month's top ``k`` brands beside their rank a month earlier; ties share a rank."""
     tables = Tables(spark, data_dir)
-    monthly = materialize(_monthly_line_counts(tables).drop("last_scanned"))
+    monthly = materialize(_monthly_line_counts(tables, months=2).drop("last_scanned"))
     latest_month = monthly.select(F.max("scan_month")).scalar()
-    latest = (
-        monthly.where(F.col("scan_month") == latest_month)
-        .orderBy(F.desc("line_count"), "brand_id")
-        .limit(k)
-        .withColumn("latest_rank", F.rank().over(_by_month().orderBy(F.desc("line_count"))))
+    latest = most_lines(monthly.where(F.col("scan_month") == latest_month), k).withColumn(
+        "latest_rank", F.rank().over(_by_month().orderBy(F.desc("line_count")))
     )
     previous = _ranked(monthly.where(F.col("scan_month") == F.add_months(latest_month, -1)))
     previous = previous.selectExpr(
@@ -69,7 +67,11 @@ def monthly_top_brands_without_late_scans(
     )
 
 
-def leaders_of_month(monthly: DataFrame, months_back: int, k: int) -> DataFrame:
+def most_lines(brands: DataFrame, k: int) -> DataFrame:
+    return brands.orderBy(F.desc("line_count"), "brand_id").limit(k)
+
+
+def _leaders_of_month(monthly: DataFrame, months_back: int, k: int) -> DataFrame:
     """The top ``k`` rows, by ``line_count``, of the month ``months_back`` before the latest.
 
     Asking for the latest month first would run the joins behind ``monthly`` twice. The rows wanted
@@ -86,14 +88,14 @@ def leaders_of_month(monthly: DataFrame, months_back: int, k: int) -> DataFrame:
 
 
 def _top_brands(tables: Tables, months_back: int, k: int) -> DataFrame:
-    leaders = leaders_of_month(_monthly_line_counts(tables), months_back, k)
-    named = with_brand_name(leaders, tables).orderBy("place").limit(k)
+    leaders = _leaders_of_month(_monthly_line_counts(tables, months_back + 1), months_back, k)
+    named = most_lines(with_brand_name(leaders, tables), k)
     return named.select("brand_id", "name", "last_scanned", "line_count")
 
 
-def _monthly_line_counts(tables: Tables) -> DataFrame:
+def _monthly_line_counts(tables: Tables, months: int) -> DataFrame:
     return (
-        dated_branded_lines(tables)
+        recent_branded_lines(tables, months)
         .groupBy(scan_month(), "brand_id")
         .agg(F.count("*").alias("line_count"), F.max("date_scanned").alias("last_scanned"))
     )
