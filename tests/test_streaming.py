@@ -40,6 +40,11 @@ def test_merging_the_status_table_midway_loses_nothing(spark, awkward_dir, monke
     assert_same_rows(rows(statuses), run_sql(awkward_dir, check_sql(jobs.stream_receipt_status)))
 
 
+def test_a_replay_loses_no_line_with_a_number_too_large_for_a_double(spark, make_data):
+    data = make_data(brand_export=export(["{}"] * 3, start=2**60))
+    assert tuples(jobs.stream_quality_alerts(spark, data, batches=2), "line_count") == [(3,)]
+
+
 def test_a_stream_starts_over_with_its_warehouse(spark, make_data, warehouse_dir):
     data = make_data(brand_export=export([document(full_id("b", 1))]))
     before = tuples(jobs.stream_quality_alerts(spark, data, warehouse_dir, batches=1))

@@ -27,6 +27,7 @@ def running_total(
         .repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
+    # This window sees one row per slice, even where all rows form one group.
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, "_slice")

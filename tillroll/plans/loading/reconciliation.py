@@ -58,7 +58,7 @@ def _outcomes(tables: Tables, table: Table) -> DataFrame:
 
 def _screen(documents: DataFrame, tables: Tables, table: Table) -> DataFrame:
     if table == BRANDS:
-        return rules.screen_brands(documents, tables.brands)
+        return rules.screen_brands(rules.first_brands(documents), tables.brands)
     if table == RECEIPTS:
         return rules.screen_receipts(documents, tables.users)
     return rules.screen_by_id(documents)

@@ -1,4 +1,4 @@
-"""Which documents and entries become warehouse rows. Pure transformations; nothing is written.
+"""Which documents and entries become warehouse rows. No table is changed here.
 
 The rules share a pattern. The first copy of a record, in reading order, speaks for it, and a later
 copy never stands in for a first one that is refused. A stored row never changes. Source ids that
@@ -58,12 +58,20 @@ def screen_receipts(documents: DataFrame, users: DataFrame) -> DataFrame:
     return _with_refusal(flag_orphans(first_copies(documents), users), "orphan")
 
 
-def screen_brands(
-    documents: DataFrame, brands: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize
+def first_brands(
+    documents: DataFrame,
+    per_delivery: bool = False,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """A brand is a copy if it repeats an id or a barcode, and may not take a stored barcode."""
-    keyed = documents.where(has_brand_keys())
-    firsts = first_per_either_key(keyed, ("full_id", "barcode"), "line_no", keep=keep)
+    """The brand documents that repeat neither the id nor the barcode of one kept earlier."""
+    scope = ["delivered_on"] if per_delivery else []
+    keys = {f"{key}_key": F.to_json(F.struct(*scope, key)) for key in ("full_id", "barcode")}
+    keyed = documents.where(has_brand_keys()).withColumns(keys)
+    return first_per_either_key(keyed, tuple(keys), "line_no", keep=keep).drop(*keys)
+
+
+def screen_brands(firsts: DataFrame, brands: DataFrame) -> DataFrame:
+    """Of the ``first_brands``, also refuse the new ones that would take a stored barcode."""
     firsts = flag_present(firsts, "_id", brands.select("_id"), "stored")
     firsts = flag_present(firsts, "barcode", brands.select("barcode").distinct(), "barcode_taken")
     return _with_refusal(firsts, "stored", "barcode_taken")

@@ -84,8 +84,8 @@ class _Run:
         self._commit(USERS, users, rejects.quarantine(USERS, rejects.faulty_lines(documents)))
 
     def _load_brands(self) -> None:
-        documents, keep = self._documents(BRANDS), self.scratch.keep
-        screened = keep(rules.screen_brands(documents, self.warehouse.brands, keep))
+        documents, firsts = self._documents(BRANDS), self._delivered(self.staged.first_brands)
+        screened = rules.screen_brands(firsts, self.warehouse.brands)
         taken = screened.where(F.col("refusal") == "barcode_taken")
         faulty = rejects.faulty_lines(documents), rejects.faulty_lines(taken, "refusal")
         brands = rules.new_rows(screened, self.warehouse.brands)

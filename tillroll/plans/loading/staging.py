@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_filled
 from tillroll.model import BRANDS, ENTRY_BRAND_CODE, ITEMS, LINES, RECEIPTS, Field, Table
+from tillroll.plans.loading import rules
 from tillroll.scratch import TemporaryTables
 from tillroll.sources import exports
 from tillroll.sources.tables import Tables
@@ -45,6 +47,12 @@ class StagedExports:
     def entries(self) -> DataFrame:
         return self._stage(RECEIPTS).where(is_filled("barcode"))
 
+    @cached_property
+    def first_brands(self) -> DataFrame:
+        """The brands that are no copies. Finding them takes passes, which all deliveries share."""
+        per_delivery, keep = self._deliveries is not None, self._scratch.keep
+        return keep(rules.first_brands(self.documents(BRANDS), per_delivery, keep))
+
     def _stage(self, table: Table) -> DataFrame:
         if table not in self._staged:
             export, partition_by = self._source.export(table), None

@@ -85,6 +85,7 @@ def update_warehouse(
 ) -> DataFrame:
     """Load all three exports into the stored tables; after a failure, run it again to resume.
 
+    The exports count as wholly new; for ones that grow, use ``load_deliveries_in_order``.
     Returns the receipts and lines of each scan month afterwards.
     """
     source = Tables(spark, data_dir)

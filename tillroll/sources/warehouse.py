@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 import threading
 import uuid
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -24,7 +25,7 @@ from tillroll.sources.tables import Listing, Manifest, Tables
 
 
 @dataclass(frozen=True, eq=False)
-class Change:
+class Change(ABC):
     """Rows for one table. Columns that a declared table lacks are written but not read back."""
 
     table: str
@@ -32,9 +33,9 @@ class Change:
     partition_by: str | None = None
     options: dict[str, str] = field(default_factory=dict)
 
+    @abstractmethod
     def surviving(self, old: list[str], new: list[str]) -> list[str]:
         """Which of the table's ``old`` folders stay beside the ``new`` ones."""
-        raise NotImplementedError
 
 
 class Append(Change):

@@ -63,7 +63,7 @@ def replay(
     """Feed stored ``tables`` to ``job(*streams, warehouse)`` in batches of ascending ``order``.
 
     The job is run as a scheduler would run it: started when a batch has arrived, and stopped when
-    it has caught up. A replay that was interrupted goes on where it was.
+    it has caught up. An interrupted replay goes on where it was, and a finished one does nothing.
     """
     spark = warehouse.spark
     feeds = [warehouse.progress_folder(f"{job.__name__}-feed-{i}") for i in range(len(tables))]
@@ -84,7 +84,9 @@ def _cut(rows: DataFrame, feed: Location, order: str, batches: int) -> None:
         return
     shares = [(number + 1) / batches for number in range(batches)]
     bounds = rows.select(F.percentile_approx(order, shares, 100)).scalar()
-    batch = F.expr(f"size(filter(coalesce(bounds, array()), bound -> bound < {order}))")
+    passed = F.expr(f"size(filter(coalesce(bounds, array()), bound -> bound < {order}))")
+    # The bounds have been doubles, so the last one may fall just short of the greatest value.
+    batch = F.least(passed, F.lit(batches - 1))
     numbered = rows.withColumn("bounds", bounds).withColumn("batch", batch).drop("bounds")
     draft = feed / uuid.uuid4().hex
     numbered.write.parquet(str(draft), partitionBy="batch")
