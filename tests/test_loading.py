@@ -1,4 +1,4 @@
-"""Loads over time: deliveries, retries, failures and strict mode."""
+"""Loads over time: deliveries, retries, failures and strict mode. All lines are made up."""
 
 from __future__ import annotations
 

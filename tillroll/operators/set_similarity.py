@@ -20,7 +20,7 @@ from tillroll.scratch import materialize
 
 # A query in one bucket: the words ``used`` to get there, its ``best`` similarity so far, and the
 # comparisons that it would have taken ``unsplit``.
-_SEARCH_STATE = ["id", "words", "bucket", "used", "best", "unsplit"]
+_SEARCH_STATE = ["id", "words", "unshared", "bucket", "used", "best", "unsplit"]
 
 
 def most_similar_sets(
@@ -55,11 +55,12 @@ def most_similar_sets(
         worth_splitting = F.greatest(F.lit(few_targets), F.col("new_buckets") * split_cost)
         goes_on = (F.least("comparisons", "unsplit") > worth_splitting) & (depth < max_depth)
         stopping = probes.where(F.col("promising") & ~goes_on)
-        restarting = stopping.where("comparisons > unsplit").select("id", "words", "best")
+        restarting = stopping.where("comparisons > unsplit")
+        restarting = restarting.select("id", "words", "unshared", "best").distinct()
         matches += [
             probes.select("id", "target_id", "similarity"),
             _compare(stopping.where("comparisons <= unsplit"), postings),
-            _compare(_split(_at_start(restarting.distinct()), 1, floor), prefixes),
+            _compare(_split(_at_start(restarting), 1, floor), prefixes),
         ]
         searching = probes.where(F.col("promising") & goes_on).select(_SEARCH_STATE)
         if searching.isEmpty():
@@ -72,16 +73,23 @@ def most_similar_sets(
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Words become 64-bit hashes on the way, which are cheaper to carry and to intersect."""
+    """Order each set's words by the pairs that they would make, and count the ``unshared`` ones.
+
+    Words become 64-bit hashes on the way, which are cheaper to carry and to intersect.
+    """
     uses = sets.select("id", "is_query", F.explode("words").alias("word"))
     uses = uses.withColumn("word", F.xxhash64("word"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))
-    counted = lookup(uses, uses.groupBy("word").count(), "word")
-    return counted.groupBy("id", "is_query").agg(by_rarity.getField("word").alias("words"))
+    pairs = F.expr("double(count_if(is_query)) * count_if(NOT is_query) AS pairs")
+    by_rarity = F.sort_array(F.collect_list(F.struct("pairs", "word"))).getField("word")
+    return (
+        lookup(uses, uses.groupBy("word").agg(pairs), "word")
+        .groupBy("id", "is_query")
+        .agg(by_rarity.alias("words"), F.expr("int(count_if(pairs = 0)) AS unshared"))
+    )
 
 
 def _at_start(sets: DataFrame) -> DataFrame:
-    return sets.withColumns({"bucket": F.lit(0).cast("bigint"), "used": F.lit(0)})
+    return sets.withColumns({"bucket": F.lit(0).cast("bigint"), "used": F.col("unshared")})
 
 
 def _choices(depth: int, floor: Column) -> Column:

@@ -18,8 +18,8 @@ from tillroll.scratch import materialize
 from tillroll.sources.tables import Tables
 
 # A term seen with a label in less than this share of its items is no evidence for it. So the
-# model has at most 20 rows per term, however common the term.
-_MIN_SHARE = 0.05
+# model has fewer than five rows per term, however common the term.
+_MIN_SHARE = 0.2
 
 
 def predict_item_brand(spark: SparkSession, data_dir: str) -> DataFrame:
