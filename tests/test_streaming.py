@@ -45,6 +45,15 @@ def test_a_replay_loses_no_line_with_a_number_too_large_for_a_double(spark, make
     assert tuples(jobs.stream_quality_alerts(spark, data, batches=2), "line_count") == [(3,)]
 
 
+def test_a_small_state_takes_two_stores_and_leaves_the_session_as_it_was(
+    spark, empty_dir, tmp_path
+):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.stream_quality_alerts(spark, empty_dir, str(tmp_path), batches=1)
+    assert len(list(tmp_path.glob("progress/*/*/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_a_stream_starts_over_with_its_warehouse(spark, make_data, warehouse_dir):
     data = make_data(brand_export=export([document(full_id("b", 1))]))
     before = tuples(jobs.stream_quality_alerts(spark, data, warehouse_dir, batches=1))

@@ -21,6 +21,7 @@ from tillroll.sources import exports
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Append, Change, Replace, Warehouse
 from tillroll.streaming.runtime import Keep, into_warehouse, replay
+from tillroll.streaming.state import growing_state
 
 REFUSED = "refused_receipts"
 SEEN_USERS = "seen_users"
@@ -60,7 +61,8 @@ def stream_receipt_status(
     """Stream the receipt export, and return each receipt's first and current status."""
     source = Tables(spark, data_dir)
     warehouse = Warehouse.working_copy(source, warehouse_dir)
-    replay(status_tracker, warehouse, [source.export(RECEIPTS)], "line_no", batches)
+    feeds = [source.export(RECEIPTS)]
+    replay(status_tracker, warehouse, feeds, "line_no", batches, growing_state(spark))
     return warehouse.commit(Replace(STATUSES, current_statuses(warehouse)))[0]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from tillroll.files import Location
 from tillroll.scratch import TemporaryTables
 from tillroll.session import in_parallel
 from tillroll.sources.warehouse import Change, Warehouse
+from tillroll.streaming.state import start_with
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -59,6 +60,7 @@ def replay(
     tables: list[DataFrame],
     order: str,
     batches: int,
+    state: Mapping[str, str] | None = None,
 ) -> None:
     """Feed stored ``tables`` to ``job(*streams, warehouse)`` in batches of ascending ``order``.
 
@@ -75,7 +77,7 @@ def replay(
         for feed in feeds:
             if (waiting := feed / f"waiting/batch={number}").exists():
                 waiting.move_to(feed / f"inbox/{number}")
-        writer.start().awaitTermination()
+        start_with(spark, writer, state or {}).awaitTermination()
 
 
 def _cut(rows: DataFrame, feed: Location, order: str, batches: int) -> None:

@@ -20,6 +20,7 @@ from tillroll.sources import exports
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Change, Replace, Warehouse
 from tillroll.streaming.runtime import Keep, into_warehouse, replay
+from tillroll.streaming.state import small_state
 
 BRAND_MONTHS = "live_brand_months"
 DAILY_SPEND = "daily_spend_by_status"
@@ -42,7 +43,7 @@ def stream_daily_spend_by_status(
     """Stream the stored receipts, and return each day's accepted and rejected ones in figures."""
     source = Tables(spark, data_dir)
     warehouse = Warehouse.working_copy(source, warehouse_dir)
-    replay(daily_spend, warehouse, [source.receipts], "modify_date", batches)
+    replay(daily_spend, warehouse, [source.receipts], "modify_date", batches, small_state())
     return warehouse.read(DAILY_SPEND)
 
 
@@ -52,7 +53,8 @@ def stream_quality_alerts(
     """Stream the brand export, and return per delivery whether too many brands lack a code."""
     source = Tables(spark, data_dir)
     warehouse = Warehouse.working_copy(source, warehouse_dir)
-    replay(brand_feed_monitor, warehouse, [source.export(BRANDS)], "line_no", batches)
+    feeds = [source.export(BRANDS)]
+    replay(brand_feed_monitor, warehouse, feeds, "line_no", batches, small_state())
     return warehouse.read(FEED_ALERTS)
 
 
