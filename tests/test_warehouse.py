@@ -41,6 +41,12 @@ def test_a_reader_keeps_its_snapshot_and_can_ask_what_was_appended(spark, wareho
     assert tuples(reader.read("a")) == [(0,), (1,)]
 
 
+def test_appending_to_a_plain_parquet_table_keeps_its_rows(spark, make_data):
+    warehouse = Warehouse(spark, make_data(dim_users=[{"_id": "old"}]))
+    warehouse.commit(Append("dim_users", warehouse.users.withColumn("_id", F.lit("new"))))
+    assert tuples(warehouse.users, "_id") == [("new",), ("old",)]
+
+
 def test_compaction_leaves_the_same_rows_in_one_folder(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.commit(Append("a", spark.range(1)), Append("a", spark.range(2)))

@@ -127,7 +127,10 @@ class Warehouse(Tables):
         new = [folder]
         if change.partition_by:
             new = [f"{folder}/{partition}" for partition in (self.folder / folder).names()]
-        old = manifest.tables[change.table].folders if change.table in manifest.tables else []
+        if change.table in manifest.tables:
+            old = manifest.tables[change.table].folders
+        else:
+            old = [f for f in self.listing(change.table).folders if (self.folder / f).exists()]
         listing = Listing(
             folders=change.surviving(old, new) + new,
             version=manifest.version,
