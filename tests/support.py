@@ -71,8 +71,8 @@ def read_table(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
