@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import lookup
-from tillroll.scratch import materialize
+from tillroll.scratch import Keep, materialize
 
 _SIDES = ("a", "b")
 
@@ -55,7 +55,7 @@ def first_per_either_key(
     order: str,
     *,
     block_rows: int = 500_000,
-    keep: Callable[[DataFrame], DataFrame] = materialize,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Keep each row unless an earlier kept row has the same value in either of two keys.
 
@@ -98,7 +98,7 @@ def _without_clashes(pairs: DataFrame, kept: DataFrame) -> DataFrame:
     return pairs
 
 
-def _in_blocks(pairs: DataFrame, blocks: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _in_blocks(pairs: DataFrame, blocks: int, keep: Keep) -> DataFrame:
     """Add ``block`` and, per side, whether the value also occurs in an earlier block."""
     cut = pairs.repartitionByRange(blocks, "order").withColumn("block", F.spark_partition_id())
     if blocks == 1:

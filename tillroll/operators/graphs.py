@@ -10,38 +10,31 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import first_per_key
 from tillroll.operators.joins import flag_present, lookup
-from tillroll.scratch import materialize
+from tillroll.scratch import Keep, TemporaryTables, materialize
 
 _JUMPS_PER_PASS = 3
 
 
-def connected_components(edges: DataFrame, block_edges: int = 250_000) -> DataFrame:
+def connected_components(
+    edges: DataFrame, block_edges: int = 250_000, keep: Keep = materialize
+) -> DataFrame:
     """``node`` and ``component`` for each node that two-column ``edges`` link to another.
 
     A component is named by one of its nodes. Each pass deals the edges into even blocks of about
     ``block_edges``, whatever the nodes' degrees, and a task connects what it can within its block.
     Every node then joins the best of its blocks' leaders by a fresh random ranking, which shrinks
-    the graph by a constant factor even if it is one long chain.
+    the graph by a constant factor even if it is one long chain. ``keep`` writes down the result.
     """
-    node_type = edges.dtypes[0][1]
-    merges = []
-    while blocks := math.ceil((edges := materialize(_simplified(edges))).count() / block_edges):
-        ranks = {f"rank_{end}": F.xxhash64(F.lit(len(merges)), end) for end in "ab"}
-        leaders = (
-            edges.withColumns({**ranks, "block": F.pmod(F.xxhash64("a", "b"), F.lit(blocks))})
-            .groupBy("block")
-            .applyInArrow(_block_leaders, f"node {node_type}, component {node_type}, rank bigint")
-        )
-        merged = first_per_key(leaders, ["node"], "rank", "component").drop("rank")
-        merges.append(materialize(merged))
-        if blocks == 1:
-            break
-        edges = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])
-
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for earlier in reversed(merges):
-        components = _renamed(earlier, "component", components)
-    return components
+    with TemporaryTables(edges.sparkSession) as scratch:
+        edges, merges = scratch.keep(_simplified(edges)), []
+        while (blocks := math.ceil(edges.count() / block_edges)) > 1:
+            merges.append(merge := scratch.keep(_contraction(edges, blocks, seed=len(merges))))
+            contracted = _renamed(_renamed(edges, "a", merge), "b", merge)
+            edges = scratch.keep(_simplified(contracted), instead_of=edges)
+        components = _contraction(edges, 1, seed=len(merges))
+        for earlier in reversed(merges):
+            components = _renamed(earlier, "component", components)
+        return keep(components)
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -51,25 +44,40 @@ def follow_chains(links: DataFrame) -> DataFrame:
     chain runs into a cycle. Each pass multiplies the distance covered by four. Once a pass ends no
     chain, the open ones all loop: a longer finite chain would have a tail that had just ended.
     """
-    links = materialize(links.toDF("node", "successor"))
-    state = flag_present(links, "successor", links.select("node"), "open")
-    state = materialize(state.selectExpr("*", "successor AS end", "1L AS hops"))
-    open_before = None
-    while (open_now := state.where("open").count()) not in (0, open_before):
-        onward = state.selectExpr("node AS end", "struct(end, open, hops) AS onward")
-        moving = state.where("open")
-        for _ in range(_JUMPS_PER_PASS):
-            moving = lookup(moving, onward, "end").selectExpr(
-                "node",
-                "successor",
-                "coalesce(onward.end, end) AS end",
-                "coalesce(onward.open, false) AS open",
-                "hops + coalesce(onward.hops, 0) AS hops",
-            )
-        state, open_before = materialize(state.where("NOT open").unionByName(moving)), open_now
-    return state.selectExpr(
-        "node", "successor", "IF(open, NULL, end) AS end", "IF(open, NULL, hops) AS hops"
+    with TemporaryTables(links.sparkSession) as scratch:
+        links = scratch.keep(links.toDF("node", "successor"))
+        state = flag_present(links, "successor", links.select("node"), "open")
+        state = scratch.keep(state.selectExpr("*", "successor AS end", "1L AS hops"))
+        open_before = None
+        while (open_now := state.where("open").count()) not in (0, open_before):
+            state, open_before = scratch.keep(_jumped(state), instead_of=state), open_now
+        ends = "IF(open, NULL, end) AS end", "IF(open, NULL, hops) AS hops"
+        return materialize(state.selectExpr("node", "successor", *ends))
+
+
+def _jumped(state: DataFrame) -> DataFrame:
+    onward = state.selectExpr("node AS end", "struct(end, open, hops) AS onward")
+    moving = state.where("open")
+    for _ in range(_JUMPS_PER_PASS):
+        moving = lookup(moving, onward, "end").selectExpr(
+            "node",
+            "successor",
+            "coalesce(onward.end, end) AS end",
+            "coalesce(onward.open, false) AS open",
+            "hops + coalesce(onward.hops, 0) AS hops",
+        )
+    return state.where("NOT open").unionByName(moving)
+
+
+def _contraction(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
+    node_type = edges.dtypes[0][1]
+    ranks = {f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"}
+    leaders = (
+        edges.withColumns({**ranks, "block": F.pmod(F.xxhash64("a", "b"), F.lit(blocks))})
+        .groupBy("block")
+        .applyInArrow(_block_leaders, f"node {node_type}, component {node_type}, rank bigint")
     )
+    return first_per_key(leaders, ["node"], "rank", "component").drop("rank")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

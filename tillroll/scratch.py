@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.files import Location
 
+# A function that writes a frame down and returns it as read back.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, in a folder of this application's own."""
@@ -31,6 +35,7 @@ class TemporaryTables:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._own_folder = Location(spark, new_folder(spark, "temporary"))
+        self._paths: dict[DataFrame, Location] = {}
 
     def __enter__(self) -> TemporaryTables:
         return self
@@ -38,10 +43,19 @@ class TemporaryTables:
     def __exit__(self, *_: object) -> None:
         self._own_folder.file_system.delete(self._own_folder.hadoop_path, True)
 
-    def keep(self, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Like ``materialize``, for as long as the block lasts."""
-        path = f"{self._own_folder}/{uuid.uuid4().hex}"
-        return _write_and_read(self._spark, frame, path, partition_by)
+    def keep(
+        self, frame: DataFrame, partition_by: str | None = None, instead_of: DataFrame | None = None
+    ) -> DataFrame:
+        """Like ``materialize``, for as long as the block lasts.
+
+        A loop passes the table kept by its last pass as ``instead_of``, to have that removed now.
+        """
+        path = self._own_folder / uuid.uuid4().hex
+        kept = _write_and_read(self._spark, frame, str(path), partition_by)
+        self._paths[kept] = path
+        if superseded := self._paths.pop(instead_of, None):
+            superseded.file_system.delete(superseded.hadoop_path, True)
+        return kept
 
 
 def _write_and_read(
