@@ -58,6 +58,24 @@ def test_item_labels_are_right_on_held_out_items(
     assert held_out.confidence[right].mean() > 2 * held_out.confidence[~right].mean()
 
 
+def test_item_labels_equal_weighing_all_evidence_for_every_label(spark, sample_dir):
+    found = {row.item_id: row for row in jobs.predict_item_brand(spark, sample_dir).collect()}
+    terms, seen_with = {}, defaultdict(Counter)
+    for item in read_table(sample_dir, "dim_items"):
+        words = [word for word in (item["description"] or "").lower().split(" ") if word]
+        terms[item["_id"]] = {*words, *zip(words, words[1:])}
+        if item["brand_id"] and not found[item["_id"]].held_out:
+            for term in terms[item["_id"]]:
+                seen_with[term][item["brand_id"]] += 1
+    for item_id, own in terms.items():
+        evidence = Counter()
+        for labels in (seen_with[term] for term in own):
+            uses = labels.total() + 1
+            evidence.update({label: -np.log1p(-((n / uses) ** 2)) for label, n in labels.items()})
+        best = max(evidence.values(), default=0)
+        assert evidence[found[item_id].predicted_brand_id] == pytest.approx(best, abs=1e-6)
+
+
 def test_every_awkward_item_gets_a_training_label(spark, awkward_dir):
     items = jobs.predict_item_category(spark, awkward_dir).toPandas()
     assert set(items.predicted_category) <= set(items[~items.held_out].category) - {None, ""}

@@ -1,7 +1,7 @@
 """Learning an item's brand or category from its description.
 
-Each word, and each pair of neighbouring words, is evidence for the labels that it often occurs
-with. The model is a table of that evidence, learned by counting and applied by a join, so neither
+Each word, and each pair of neighbouring words, is evidence for the labels that it occurs with.
+The model is a table of all that evidence, learned by counting and applied by a join, so neither
 the vocabulary nor the set of labels has to fit on one machine.
 """
 
@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ratio
 from tillroll.functions.text import is_filled, words
+from tillroll.operators.dedup import first_per_key
 from tillroll.operators.joins import lookup
 from tillroll.plans.learning.holdout import held_out
 from tillroll.scratch import materialize
 from tillroll.sources.tables import Tables
 
-# A term seen with a label in less than this share of its items is no evidence for it. So the
-# model has fewer than five rows per term, however common the term.
-_MIN_SHARE = 0.2
+_EVIDENCE_UNITS = 1e9
 
 
 def predict_item_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,24 +74,51 @@ def _learn(labelled_terms: DataFrame) -> DataFrame:
     uses = together.groupBy("term").agg(F.sum("count").alias("uses"))
     # One use is added for the unseen, so that a term seen once is no proof.
     share = F.col("count") / (F.col("uses") + 1)
-    return (
-        lookup(together, uses, "term")
-        .where(share >= _MIN_SHARE)
-        .select("term", "label", (-F.log1p(-share * share)).alias("evidence"))
-    )
+    # A sum of whole numbers doesn't depend on their order, so equal texts get equal answers.
+    evidence = F.ceil(-F.log1p(-share * share) * _EVIDENCE_UNITS)
+    return lookup(together, uses, "term").select("term", "label", evidence.alias("evidence"))
 
 
 def _weigh(item_terms: DataFrame, model: DataFrame) -> DataFrame:
-    """Each item's best label. It is trusted as far as its evidence is strong and unrivalled."""
-    best = F.max("evidence")
-    confidence = -F.expm1(-best) * best / F.sum("evidence")
+    """Each item's best label. It is trusted as far as its evidence is strong and unrivalled.
+
+    A common word is slight evidence for almost every label. So at first only the labels that some
+    term of the item favours are weighed. Any other can get no more than each term's second-best
+    evidence, and just the items on which that could still win are weighed against all labels.
+    """
+    terms = lookup(item_terms, materialize(_term_summaries(model)), "term", "inner")
+    items = terms.groupBy("item_id").agg(
+        F.collect_list("term").alias("terms"),
+        F.collect_set("favourite").alias("favourites"),
+        F.sum("runner_up").alias("most_for_others"),
+        F.sum("all_evidence").alias("all_evidence"),
+    )
+
+    def best_label(weights: DataFrame) -> DataFrame:
+        sums = weights.groupBy("item_id", "label").agg(F.sum("evidence").alias("evidence"))
+        return first_per_key(sums, ["item_id"], -F.col("evidence"), "label")
+
+    uses = items.select("item_id", "favourites", F.explode("terms").alias("term"))
+    favoured = uses.withColumn("label", F.explode("favourites")).join(model, ["term", "label"])
+    first = materialize(best_label(favoured).join(items.drop("favourites"), "item_id"))
+    is_certain = F.col("evidence") > F.col("most_for_others")
+    doubtful = first.where(~is_certain).drop("label", "evidence")
+    in_full = doubtful.select("item_id", F.explode("terms").alias("term")).join(model, "term")
+    best = first.where(is_certain).unionByName(best_label(in_full).join(doubtful, "item_id"))
+    strength = -F.expm1(-F.col("evidence") / _EVIDENCE_UNITS)
+    confidence = (strength * ratio("evidence", "all_evidence")).alias("confidence")
+    return best.select("item_id", F.struct("label", confidence).alias("guess"))
+
+
+def _term_summaries(model: DataFrame) -> DataFrame:
+    favourites = first_per_key(model, ["term"], -F.col("evidence"), "label")
     return (
-        item_terms.join(model, "term")
-        .groupBy("item_id", "label")
-        # A decimal sum doesn't depend on the order of its terms, so equal texts get equal answers.
-        .agg(F.sum(F.col("evidence").cast("decimal(8,6)")).alias("evidence"))
-        .groupBy("item_id")
-        .agg(_winner("evidence", confidence).alias("guess"))
+        lookup(model, favourites.selectExpr("term", "label AS favourite"), "term")
+        .groupBy("term", "favourite")
+        .agg(
+            F.expr("max(IF(label = favourite, 0, evidence)) AS runner_up"),
+            F.sum("evidence").alias("all_evidence"),
+        )
     )
 
 
