@@ -1,51 +1,36 @@
-"""Setting a member inside JSON text while every other character stays as it was.
+"""Setting a member inside JSON text while all other values stay exactly as they were.
 
-Parsing a document and printing it again would respell its numbers and lose the longest digits.
+Parsing a document would round its longest numbers to doubles. So for the length of the edit each
+number is wrapped in a marked string, and it comes out spelt as it went in.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Iterator, Sequence
-
-_skip_separators = re.compile(r"[\s,:]*").match
-
-
-def set_in_list(document: str, list_name: str, member: str, values: Sequence[str | None]) -> str:
-    """Set ``member`` on each object of the array ``list_name`` whose place has a value."""
-    if not any(value is not None for value in values):
-        return document
-    list_start, _ = _find_member(document, document.index("{"), list_name)
-    pieces, copied = [], 0
-    for value, (element, start, end) in zip(values, _children(document, list_start)):
-        if value is None:
-            continue
-        if member in element:
-            start, end = _find_member(document, start, member)
-            text = json.dumps(value)
-        else:
-            start = end = end - 1
-            text = f"{',' if element else ''}{json.dumps(member)}:{json.dumps(value)}"
-        pieces += [document[copied:start], text]
-        copied = end
-    return "".join(pieces) + document[copied:]
-
-
-def _children(text: str, opening: int) -> Iterator[tuple[object, int, int]]:
-    """The elements of an array, or the names and values of an object, with where they stand."""
-    decode = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode
-    start = _skip_separators(text, opening + 1).end()
-    while text[start] not in "]}":
-        child, end = decode(text, start)
-        yield child, start, end
-        start = _skip_separators(text, end).end()
-
-
-def _find_member(text: str, opening: int, name: str) -> tuple[int, int]:
-    """Where the value of an object's member ``name`` starts and ends."""
-    children = _children(text, opening)
-    for (found, _, _), (_, start, end) in zip(children, children):
-        if found == name:
-            return start, end
-    raise KeyError(name)
+import uuid
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)'
+_OBJECT = "map<string, variant>"
+
+
+def set_in_list(document: Column | str, list_name: str, member: str, values: Column) -> Column:
+    """Set ``member`` on each object of the array ``list_name`` whose place has a value.
+
+    ``document`` is a JSON object, and ``values`` has a string or null for each list element.
+    """
+    mark = uuid.uuid4().hex
+
+    def edit_element(element: Column, value: Column) -> Column:
+        others = F.map_filter(element.cast(_OBJECT), lambda name, _: name != member)
+        edited = F.map_concat(others, F.create_map(F.lit(member), value.cast("variant")))
+        return F.when(value.isNull(), element).otherwise(F.to_variant_object(edited))
+
+    def edit_member(name: Column, content: Column) -> Column:
+        edited = F.zip_with(content.cast("array<variant>"), values, edit_element)
+        return F.when(name == list_name, F.to_variant_object(edited)).otherwise(content)
+
+    wrapped = F.regexp_replace(document, _UP_TO_NEXT_NUMBER, f'$1"{mark}$2"')
+    members = F.transform_values(F.parse_json(wrapped).cast(_OBJECT), edit_member)
+    return F.regexp_replace(F.to_json(members), f'"{mark}([^"]*)"', "$1")

@@ -38,37 +38,3 @@ def flag_present(rows: DataFrame, column: str, values: DataFrame, flag: str) ->
 def keyed_as(table: DataFrame, key: str, *columns: str) -> DataFrame:
     """A warehouse table's ``columns`` with its ``_id`` named ``key``, as its children call it."""
     return table.select(F.col("_id").alias(key), *columns)
-
-
-def lookup_each(
-    rows: DataFrame,
-    row_id: str,
-    keys: str,
-    mapping: DataFrame,
-    name: str,
-    max_broadcast_rows: int = 100_000,
-) -> DataFrame:
-    """Add ``name``: the array ``keys`` translated by ``mapping``, with null for a miss.
-
-    ``mapping`` has two short string columns, a unique key and its value. One found to be small is
-    sent to the tasks, so that wide ``rows`` aren't shuffled at all. A larger one is joined to the
-    exploded keys, and the values are put back together by the unique ``row_id``.
-    """
-    head = mapping.limit(max_broadcast_rows + 1).collect()
-    if len(head) <= max_broadcast_rows:
-        shared = rows.sparkSession.sparkContext.broadcast(dict(head))
-
-        @F.udf("array<string>", useArrow=True)
-        def translate(sought):
-            return [shared.value.get(key) for key in sought]
-
-        return rows.withColumn(name, translate(keys))
-
-    in_order = F.sort_array(F.collect_list(F.struct("place", "value"))).getField("value")
-    translated = (
-        rows.select(row_id, F.posexplode(keys).alias("place", "key"))
-        .transform(lookup, mapping.toDF("key", "value"), "key")
-        .groupBy(row_id)
-        .agg(in_order.alias(name))
-    )
-    return rows.join(translated, row_id, "left").withColumn(name, F.coalesce(name, F.array()))

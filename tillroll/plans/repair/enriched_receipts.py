@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.json_edit import set_in_list
-from tillroll.model import ENTRY_BRAND_CODE, ITEM_LIST, ITEMS, RECEIPTS, Field
-from tillroll.operators.joins import lookup_each
+from tillroll.functions.text import is_filled
+from tillroll.model import ENTRY_BRAND_CODE, ITEM_LIST, RECEIPTS
+from tillroll.operators.joins import lookup
 from tillroll.plans.loading.rules import brands_by_code
 from tillroll.scratch import materialize, new_folder
 from tillroll.sources import exports
@@ -32,29 +33,21 @@ def add_brand_ids_to_receipts(
 
 
 def with_brand_ids(export: DataFrame, brands: DataFrame) -> DataFrame:
-    """One row per keyed document. The arrays along the way have a place for each list element."""
-
-    def strings(field: Field) -> str:
-        text = f"IF(schema_of_variant(e.{field.member}) = 'STRING', string(e.{field.member}), NULL)"
-        return f"transform(coalesce(doc.{ITEM_LIST}, array()), e -> {text})"
-
-    barcode = ITEMS["barcode"]
-    is_entry = f"transform({strings(barcode)}, barcode -> (barcode <> '') IS TRUE)"
-    codes = f"transform({strings(ENTRY_BRAND_CODE)}, (code, i) -> IF(is_entry[i], code, NULL))"
-    coded = (
-        exports.identify(export, (), exports.list_of([barcode, ENTRY_BRAND_CODE]))
+    """One row per keyed document. Those without a linked entry keep their text as it is."""
+    elements = F.sort_array(F.collect_list(F.struct("position", "is_entry", "brand_id")))
+    links = (
+        exports.elements(export, (), [ENTRY_BRAND_CODE], ())
         .where(exports.is_keyed())
-        .selectExpr("*", f"{is_entry} AS is_entry")
-        .selectExpr("line_no", "raw_line", "is_entry", f"{codes} AS codes")
+        .select("line_no", "position", "brand_code", is_filled("barcode").alias("is_entry"))
+        .withColumn("brand_code", F.when(F.col("is_entry"), F.col("brand_code")))
+        .transform(lookup, brands_by_code(brands), "brand_code")
+        .groupBy("line_no")
+        .agg(elements.alias("elements"), F.count("brand_id").cast("int").alias("linked_entries"))
     )
-
-    @F.udf("string", useArrow=True)
-    def rewrite(document, brand_ids):
-        return set_in_list(document, ITEM_LIST, BRAND_ID_MEMBER, brand_ids)
-
-    return lookup_each(coded, "line_no", "codes", brands_by_code(brands), "brands").select(
+    edited = set_in_list("raw_line", ITEM_LIST, BRAND_ID_MEMBER, F.col("elements.brand_id"))
+    return export.join(links, "line_no").select(
         "line_no",
-        F.expr("filter(brands, (brand, i) -> is_entry[i]) AS brand_ids"),
-        F.size(F.array_compact("brands")).alias("linked_entries"),
-        rewrite("raw_line", "brands").alias("document"),
+        F.expr("filter(elements, element -> element.is_entry).brand_id AS brand_ids"),
+        "linked_entries",
+        F.when(F.col("linked_entries") > 0, edited).otherwise(F.col("raw_line")).alias("document"),
     )
