@@ -31,6 +31,8 @@ STRAY_CODES = [" Acme ", "ACNE", "CAFE NOIR", "BLOT", "DUNES & CO", "😀LM", "F
 NAMES = ["Acme", "Acme", "acme ", "Acme Farms", "Bolt", "Café  Noir", "Dune", "Elm", " ", "Farms"]
 WORDS = ["acme", "ACME", "Farms", "bolt", "café", "NOIR", "dune,", "elm", "tea", "rice", "", "9oz"]
 BARCODES = [f"{number:03}" for number in range(40)]
+# Items without lines, at whose barcodes chains of corrections can end.
+UNSOLD_ITEMS = [{"_id": short_id("e", 100 + n), "barcode": BARCODES[n]} for n in (28, 36)]
 
 # JSON values that fit no column, fit only just, or fit in a surprising way.
 ODD_VALUES = [
@@ -67,7 +69,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     return {
         "dim_users": [_user(dice, number) for number in range(14)],
         "dim_brands": [_brand(dice, number) for number in range(14)],
-        "dim_items": [_item(dice, number) for number in range(30)],
+        "dim_items": [_item(dice, number) for number in range(30)] + UNSOLD_ITEMS,
         "fact_receipts": receipts,
         "fact_receipt_items": lines,
         "user_export": _export(dice, _user_members, 160),
@@ -76,6 +78,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "brand_code_history": 2 * [_period(dice) for _ in range(40)],
         "barcode_catalog": [_listing(dice) for _ in range(80)],
         "delete_requests": 2 * [_request(dice, number) for number in range(30)],
+        "user_mends": _mends(dice, _user_members, 160),
+        "brand_mends": _mends(dice, _brand_members, 160),
+        "receipt_mends": _mends(dice, _receipt_members, 400),
     }
 
 
@@ -238,6 +243,15 @@ def _export(dice: _Dice, write, count: int) -> list[dict]:
     return lines
 
 
+def _mends(dice: _Dice, write, count: int) -> list[dict]:
+    """New texts for any lines, sound or not, some of them no better and all handed in twice."""
+    texts = (dice.maybe([line["raw_line"]]) for line in _export(dice, write, count))
+    return 2 * [
+        {"mend_id": number, "line_no": dice.maybe(range(0, 3 * count, 3)), "raw_line": text}
+        for number, text in enumerate(texts)
+    ]
+
+
 def _user_members(dice: _Dice) -> str:
     members = {
         "_id": {"$oid": dice.source_id("a", 40)},

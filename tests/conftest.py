@@ -45,12 +45,12 @@ def settings(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +73,9 @@ def make_data(tmp_path):
 @pytest.fixture
 def warehouse_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

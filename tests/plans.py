@@ -15,8 +15,10 @@ def plan_text(frame: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
-def files_read(scan: DataFrame) -> int:
-    """Run a plan without shuffles and count the files that its one scan opened."""
-    scan.collect()
-    leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return leaf.metrics().apply("numFiles").value()
+def rows_scanned(frame: DataFrame) -> int:
+    """The rows that the frame's one file scan delivers, once Parquet has skipped what it can."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    (scan,) = (leaf for leaf in scans if leaf.nodeName().startswith("Scan parquet"))
+    scan.executeColumnar().count()
+    return scan.metrics().apply("numOutputRows").value()

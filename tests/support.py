@@ -14,15 +14,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillroll.model import DOCUMENT_TABLES, TABLES
+from tillroll.model import DOCUMENT_TABLES, MEND_TABLES, TABLES
 
 FIRST_DELIVERY = date(2024, 9, 15)
 
 _TEXT, _TIME = pa.string(), pa.timestamp("us")
 _EXPORT = pa.schema({"line_no": pa.int64(), "delivered_on": pa.date32(), "raw_line": _TEXT})
+_MENDS = pa.schema({"mend_id": pa.int64(), "line_no": pa.int64(), "raw_line": _TEXT})
 SCHEMAS = {
     **{name: to_arrow_schema(table.schema) for name, table in TABLES.items()},
     **{table.export: _EXPORT for table in DOCUMENT_TABLES},
+    **dict.fromkeys(MEND_TABLES.values(), _MENDS),
     "brand_code_history": pa.schema(
         {"brand_code": _TEXT, "brand_id": _TEXT, "valid_from": _TIME, "valid_to": _TIME}
     ),

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import document, export, full_id, short_id
+from tests.support import document, export, full_id, short_id, tuples
 from tillroll.functions import forms
 from tillroll.model import EXPORT_SCHEMA, ITEM_LIST, LINES, USERS, Field
 from tillroll.sources import exports
@@ -156,3 +156,11 @@ def test_entries_keep_their_position_among_all_elements(spark):
         (2, " ", None, None),
         (5, "01", "itemPrice:wrong_form", '{"barcode":"01","itemPrice":"x"}'),
     ]
+
+
+@pytest.mark.parametrize("size, problem", [(900, None), (1100, "malformed")])
+def test_the_parsers_limits_send_a_line_to_the_quarantine(spark, size, problem):
+    opening = document(full_id("a", 1))[:-1]
+    lines = [f'{opening}, "x": {value}}}' for value in ("9" * size, "[" * size + "]" * size)]
+    parsed = exports.documents(spark.createDataFrame(export(lines), EXPORT_SCHEMA))
+    assert tuples(parsed, "problem") == [(problem,)] * 2

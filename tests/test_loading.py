@@ -126,19 +126,6 @@ def test_a_load_that_dies_writing_its_lines_resumes_there(
         assert version(spark, warehouse_dir) == stopped.manifest.version + 1
 
 
-def test_lines_are_appended_again_only_under_a_new_run_id(spark, make_data, warehouse_dir):
-    receipt = document(full_id("c", 1), rewardsReceiptItemList=[{"barcode": "1"}, {"barcode": "1"}])
-    data = make_data(receipt_export=export([receipt]))
-    appended = [
-        jobs.load_receipt_items(spark, data, warehouse_dir, run_id).count()
-        for run_id in (None, None, "again")
-    ]
-    tables = Tables(spark, warehouse_dir)
-    assert appended == [2, 0, 2]
-    assert [tables.receipts.count(), tables.items.count(), tables.lines.count()] == [1, 1, 4]
-    require_integrity(tables)
-
-
 def test_a_strict_load_stops_before_a_delivery_with_a_bad_value(spark, make_data, warehouse_dir):
     good = export([document(full_id("a", 1)), "not JSON, which is only skipped"])
     bad = [document(full_id("a", 2)), document(full_id("a", 3), state="WIS")]

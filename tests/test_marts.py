@@ -1,29 +1,16 @@
-"""That the derived tables are laid out, read and refreshed as cheaply as they claim."""
+"""That the brand summary is read and refreshed as cheaply as it claims."""
 
 from __future__ import annotations
 
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
-
-from tests.plans import files_read, plan_text
-from tests.support import (
-    assert_same_rows,
-    document,
-    export,
-    full_id,
-    read_table,
-    rows,
-    short_id,
-    tuples,
-)
+
+from tests.support import document, export, full_id, short_id, tuples
 from tillroll import jobs
-from tillroll.model import ITEM_LIST, LINES
-from tillroll.plans.marts import layout
+from tillroll.model import ITEM_LIST
 from tillroll.plans.marts.brand_months import SUMMARY
-from tillroll.sources.tables import Tables
-from tillroll.sources.warehouse import Append, Warehouse
+from tillroll.sources.warehouse import Warehouse
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -80,42 +67,12 @@ def test_the_summary_is_rebuilt_after_a_delete(spark, three_months, warehouse_di
     assert tuples(summary, "scan_month") == [(FEBRUARY,)]
 
 
-def test_a_current_summary_answers_the_monthly_reports_alone(spark, awkward_dir, warehouse_dir):
+def test_a_current_summary_answers_the_monthly_reports_alone(
+    spark, monkeypatch, awkward_dir, warehouse_dir
+):
     jobs.brand_month_summary(spark, awkward_dir, warehouse_dir)
-    top = jobs.top_brands_from_summary(spark, awkward_dir, warehouse_dir, months_back=1)
+    monkeypatch.delattr(Warehouse, "write")
+    top = jobs.top_brands_from_summary(spark, warehouse_dir, months_back=1)
 
     assert top.collect() == jobs.top_brands_previous_month(spark, awkward_dir).collect()
-    assert all(SUMMARY in path for path in top.inputFiles())
-    assert Tables(spark, warehouse_dir).manifest.version == 1
-
-
-def test_a_month_is_read_from_its_own_file(spark, awkward_dir, warehouse_dir):
-    jobs.partition_facts(spark, awkward_dir, warehouse_dir)
-    lines = Tables(spark, warehouse_dir).read(layout.LINES_BY_MONTH)
-
-    assert_same_rows(rows(lines.drop("scan_month")), read_table(awkward_dir, LINES.name))
-    assert files_read(lines.where(F.col("scan_month") == MARCH)) == 1 < files_read(lines)
-
-
-def test_lookups_find_all_rows_in_files_of_narrow_ranges(
-    spark, settings, sample_dir, warehouse_dir
-):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    report = {
-        row[:2]: row
-        for row in jobs.index_facts_for_lookup(spark, sample_dir, warehouse_dir).collect()
-    }
-    warehouse = Warehouse(spark, warehouse_dir)
-
-    for table, key in layout.LOOKUP_KEYS:
-        stored = read_table(sample_dir, table.name)
-        value = next(row[key] for row in stored if row[key])
-        found = layout.find_facts(warehouse, table, key, value)
-        assert_same_rows(rows(found), [row for row in stored if row[key] == value])
-        assert f"EqualTo({key}," in plan_text(found)
-        assert report[table.name, key].row_count == len(stored)
-        assert report[table.name, key].mean_files_per_key < 1.05 < len(found.inputFiles())
-
-    warehouse.commit(Append(LINES.name, warehouse.lines.limit(1)))
-    with pytest.raises(layout.StaleIndexError):
-        layout.find_facts(warehouse, LINES, "item_id", "any")
+    assert all(f"{warehouse_dir}/{SUMMARY}" in path for path in top.inputFiles())

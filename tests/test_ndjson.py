@@ -6,8 +6,8 @@ from datetime import date
 
 import pytest
 
-from tests.support import read_table, tuples
-from tillroll.plans.loading.intake import import_export
+from tests.support import document, full_id, read_table, tuples
+from tillroll.plans.loading.intake import import_export, index_export_files
 from tillroll.sources import ndjson
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Warehouse
@@ -45,3 +45,33 @@ def test_importing_a_growing_folder_appends_only_new_deliveries(spark, tmp_path,
     first, second = date(2024, 9, 15), date(2024, 9, 29)
     expected = [(1, first, "a"), (2, first, ""), (3, first, "b"), (4, second, "c")]
     assert tuples(warehouse.read("user_export")) == expected
+
+
+def test_files_are_told_apart_by_their_content(spark, tmp_path, warehouse_dir):
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def imported(name: str, text: str, day: int = 15) -> list[str]:
+        (tmp_path / name).write_text(text)
+        lines = import_export(warehouse, "user_export", str(tmp_path / name), date(2024, 9, day))
+        return [line for _, line in tuples(lines, "line_no", "raw_line")]
+
+    assert imported("first", "a\nb\n") == ["a", "b"]
+    assert imported("second", "b\na\n") == ["b", "a"]
+    assert imported("first", "a\nb\n") == imported("copy", "a\nb\n") == []
+    assert imported("first", "a\nb\nc\n") == ["c"]
+    assert imported("copy", "a\nb\n", day=16) == ["a", "b"]
+    assert [line for _, _, line in tuples(warehouse.read("user_export"))] == list("abbacab")
+
+
+def test_indexing_numbers_every_line_and_names_the_keyed_ones(spark, tmp_path):
+    first, second, source_id = date(2024, 9, 15), date(2024, 9, 29), full_id("A", 1)
+    files = {(second, "a"): "{}\n", (first, "b"): document(source_id), (first, "a"): "\n{\n"}
+    for (day, name), text in files.items():
+        (tmp_path / f"delivered_on={day}").mkdir(exist_ok=True)
+        (tmp_path / f"delivered_on={day}" / name).write_text(text)
+    assert tuples(index_export_files(spark, str(tmp_path))) == [
+        (first, 1, 1, None),
+        (first, 2, 2, None),
+        (first, 3, 3, source_id),
+        (second, 1, 4, None),
+    ]

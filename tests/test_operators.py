@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from tillroll.operators.dedup import first_per_either_key, first_per_key, last_per_key
-from tillroll.operators.factorization import best_unbought, item_factors
 from tillroll.operators.graphs import connected_components, follow_chains
 from tillroll.operators.itemsets import frequent_sets, weighted_baskets
-from tillroll.operators.joins import flag_present, lookup, lookup_each
+from tillroll.operators.joins import flag_present, lookup
 from tillroll.operators.medians import lower_median
+from tillroll.operators.neighbours import best_unbought
 from tillroll.operators.periods import resolve_as_of
 from tillroll.operators.running import running_total
-from tillroll.operators.set_similarity import most_similar_sets
+from tillroll.operators.set_similarity import candidate_pairs, most_similar_sets
 from tillroll.operators.string_matching import closest_names, find_phrases
 
 
@@ -150,32 +150,37 @@ def test_phrases_are_found_anywhere_in_a_long_text(spark):
     assert found == [(1, 1, ["b"]), (1, 3003, ["a", "b"]), (1, 3004, ["b"])]
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{}, {"few_targets": 3, "split_cost": 0}, {"few_targets": 0, "split_cost": 3, "max_depth": 2}],
-    ids=["unsplit", "split to the end", "stopped midway"],
-)
-def test_most_similar_sets_equal_comparing_all_pairs(spark, dice, limits):
+def word_sets(spark, sets):
+    return spark.createDataFrame(enumerate(map(list, sets)), "id int, words array<string>")
+
+
+def test_most_similar_sets_against_comparing_all_pairs(spark, dice):
     def sets():
         found = {frozenset(dice.sample("abcdefghijklmnop", dice.randint(1, 9))) for _ in range(300)}
         return sorted(found, key=sorted)
 
-    def frame(side):
-        return spark.createDataFrame(enumerate(map(list, side)), "id int, words array<string>")
-
     def jaccard(a, b):
         return len(a & b) / len(a | b)
 
     queries, targets = sets(), sets()
     best = [max(jaccard(query, target) for target in targets) for query in queries]
-    found = tuples(most_similar_sets(frame(queries), frame(targets), 0.6, **limits))
+    found = tuples(most_similar_sets(word_sets(spark, queries), word_sets(spark, targets), 0.6))
+
+    assert sum(value == best[n] for n, _, value in found) >= 0.95 * sum(v >= 0.6 for v in best)
+    assert all(jaccard(queries[n], targets[target]) == value >= 0.6 for n, target, value in found)
+
 
-    assert [(n, value) for n, _, value in found] == [(n, v) for n, v in enumerate(best) if v >= 0.6]
-    assert all(jaccard(queries[n], targets[target]) == value for n, target, value in found)
+def test_candidates_grow_in_step_with_long_texts_over_few_words(spark, dice):
+    def candidates(count, words):
+        sides = ([dice.sample(range(words), 20) for _ in range(count)] for _ in "qt")
+        return candidate_pairs(*(word_sets(spark, side) for side in sides)).count()
 
+    # Once most buckets have a target, more targets bring a query no further candidates.
+    assert candidates(2_000, words=50) < 2.5 * candidates(1_000, words=50) < 2.5 * 96 * 1_000
+    assert candidates(4_000, words=300) < 20 * 4_000
 
-@pytest.mark.parametrize("few_periods", [5, 500])
-def test_as_of_equals_checking_every_period(spark, dice, few_periods):
+
+def test_as_of_equals_checking_every_period(spark, dice):
     def day(number):
         return None if number < 0 else datetime(2024, 1, 1) + timedelta(number)
 
@@ -199,7 +204,7 @@ def test_as_of_equals_checking_every_period(spark, dice, few_periods):
     bounds = "valid_from timestamp_ntz, valid_to timestamp_ntz"
     register = spark.createDataFrame(periods * 2, f"code string, owner string, {bounds}")
     frame = spark.createDataFrame(sought, "code string, seen timestamp_ntz")
-    assert tuples(resolve_as_of(frame, register, "code", "seen", "owner", few_periods)) == expected
+    assert tuples(resolve_as_of(frame, register, "code", "seen", "owner")) == expected
 
 
 def test_lookup_matches_nulls_and_flag_present_does_not(spark):
@@ -210,27 +215,16 @@ def test_lookup_matches_nulls_and_flag_present_does_not(spark):
     assert tuples(flagged) == [(None, False), ("a", True), ("a", True), ("b", False)]
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [1, 2])
-def test_lookup_each_is_the_same_on_either_side_of_the_size_limit(spark, max_broadcast_rows):
-    frame = spark.createDataFrame(
-        [(1, ["b", None, "x", "", "b"]), (2, [])], "n int, ks array<string>"
-    )
-    mapping = spark.createDataFrame([("", "empty"), ("b", "bee")], "k string, v string")
-    translated = lookup_each(frame, "n", "ks", mapping, "vs", max_broadcast_rows)
-    assert tuples(translated, "n", "vs") == [(1, ["bee", None, None, "empty", "bee"]), (2, [])]
-
-
-def test_factors_span_the_leading_singular_vectors_and_tiles_find_the_best_items(spark):
+def test_recommendations_equal_scoring_every_user_against_every_item(spark):
     chance = np.kron([[0.7, 0.05], [0.05, 0.6]], np.ones((30, 8)))
-    bought = np.random.default_rng(3).random(chance.shape) < chance
+    bought = (np.random.default_rng(3).random(chance.shape) < chance).astype(int)
     data = [(f"{user:02}", f"{item:02}") for user, item in zip(*bought.nonzero())]
-    purchases = spark.createDataFrame(data, "user string, item string")
-    _, strengths, vectors = np.linalg.svd(bought.astype(float))
-    scores = np.where(bought, -np.inf, bought @ vectors[:2].T * strengths[:2] @ vectors[:2])
+    buyers, share = bought.sum(axis=0)[:, None], bought.mean(axis=0)
+    pull = np.maximum(bought.T @ bought - buyers * share, 0) / (buyers + 20)
+    scores = np.where(bought, -np.inf, share + bought @ pull / bought.sum(axis=1)[:, None])
 
-    factors = item_factors(purchases, rank=2, iterations=6)
-    offers = tuples(best_unbought(purchases, factors, 3, tile_users=25, tile_items=5))
+    offers = tuples(best_unbought(spark.createDataFrame(data, "user string, item string"), 3))
     assert len(offers) == 3 * len(bought)
     for user, item, score, place in offers:
-        assert score == pytest.approx(scores[int(user), int(item)], abs=0.01)
-        assert score == pytest.approx(np.sort(scores[int(user)])[-place], abs=0.01)
+        assert score == pytest.approx(scores[int(user), int(item)], abs=1e-6)
+        assert score == pytest.approx(np.sort(scores[int(user)])[-place], abs=1e-6)

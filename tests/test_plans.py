@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from tests.plans import plan_text
 from tillroll import jobs
 from tillroll.operators.dedup import first_per_key
+from tillroll.operators.itemsets import extensions
 from tillroll.operators.joins import lookup
 from tillroll.operators.running import running_total
+from tillroll.plans.repair.enriched_receipts import with_brand_ids
+from tillroll.sources.tables import Tables
 
 READ_ONLY = [
     job
@@ -59,6 +62,19 @@ def test_a_running_total_splits_a_hot_key(as_on_a_cluster, lopsided):
     assert largest_task_share(running_total(lopsided, ["key"], ["id"], F.col("id"), "sum")) < 0.15
 
 
+def test_the_pairs_of_three_huge_baskets_are_made_by_many_tasks(spark, as_on_a_cluster):
+    baskets = spark.range(0, 3, 1, 1).selectExpr(
+        "id AS basket", "1 AS weight", "array(0L) AS prefix", "sequence(id, 999 + id) AS items"
+    )
+    tasks = [n for _, n in extensions(baskets).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 3 * 1000 * 999 / 2 and max(tasks) < 0.15 * sum(tasks)
+
+
+def test_receipts_are_enriched_in_the_jvm(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    assert "Python" not in plan_text(with_brand_ids(tables.read("receipt_export"), tables.brands))
+
+
 def test_copies_are_reduced_before_they_are_shuffled(lopsided):
     plan = plan_text(first_per_key(lopsided, ["key"], "id"), "simple")
     assert plan.index("Exchange") < plan.index("partial_min_by")
@@ -84,12 +100,6 @@ def test_the_monthly_ranking_reads_each_table_once_and_few_columns(spark, sample
     ]
 
 
-def test_a_large_table_of_lines_is_scanned_only_for_recent_receipts(spark, settings, sample_dir):
-    settings({"spark.sql.files.maxPartitionBytes": "100k"})
-    plan = plan_text(jobs.top_brands_previous_month(spark, sample_dir))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(receipt_id,", plan)
-
-
 def test_the_status_filter_reaches_the_scan(spark, sample_dir):
     plan = plan_text(jobs.avg_spend_by_status(spark, sample_dir))
     assert "PushedFilters: [In(rewards_receipt_status, [FINISHED,REJECTED])]" in plan
@@ -99,7 +109,6 @@ def test_the_status_filter_reaches_the_scan(spark, sample_dir):
     "job, exports",
     [
         (jobs.underreported_spend_by_month, 1),
-        (jobs.resolve_brand_codes_as_of, 1),
         (jobs.barcode_conflicts, 1),
         (jobs.strict_load_check, 3),
         (jobs.check_domains, 3),

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, read_table, rows, run_sql, tuples
 from tillroll import jobs
@@ -55,6 +56,53 @@ def test_a_repair_changes_one_column_once(spark, awkward_dir, warehouse_dir, job
     assert_same_rows(rows(Tables(spark, warehouse_dir).read(table)), expected)
 
 
+@pytest.mark.parametrize(
+    "job, log, changed",
+    [
+        (jobs.repair_brand_links, "repaired_brand_links", ["dim_brands", "dim_items"]),
+        (jobs.merge_duplicate_brands, "merged_brands", ["dim_brands", "dim_items"]),
+        (jobs.apply_barcode_corrections, "moved_lines", ["fact_receipt_items"]),
+    ],
+)
+def test_a_logged_repair_is_one_commit_and_then_done(
+    spark, sample_dir, warehouse_dir, job, log, changed
+):
+    for _ in range(2):
+        job(spark, sample_dir, warehouse_dir).collect()
+        written = Tables(spark, warehouse_dir).manifest.tables.items()
+        versions = {name: table.version for name, table in written if table.version}
+        assert versions == dict.fromkeys([*changed, log], 1)
+
+
+def test_lines_move_along_a_chain_of_corrections_but_not_round_a_loop(
+    spark, make_data, warehouse_dir
+):
+    flagged = [("a", "b"), ("a", None), ("b", "c"), ("x", "y"), ("y", "x"), ("z", "unknown")]
+    data = make_data(
+        dim_items=[{"_id": name, "barcode": name} for name in "abcxyz"],
+        fact_receipt_items=[
+            {"_id": str(n), "item_id": item, "user_flagged_barcode": flag}
+            for n, (item, flag) in enumerate(flagged)
+        ],
+    )
+    moves = jobs.apply_barcode_corrections(spark, data, warehouse_dir)
+    assert tuples(moves, "line_id", "hops") == [("0", 2), ("1", 2), ("2", 1)]
+    lines = tuples(Tables(spark, warehouse_dir).lines, "item_id", "user_flagged_barcode")
+    assert lines == [("c", None)] * 3 + flagged[3:]
+
+
+def test_a_survivor_takes_over_the_items_and_a_code(spark, make_data, warehouse_dir):
+    brands = [("1", "7", ""), ("2", "7", "Z"), ("3", "8", "Z"), ("4", "8", "M"), ("5", None, "")]
+    data = make_data(
+        dim_brands=[dict(zip(("_id", "barcode", "brand_code"), brand)) for brand in brands],
+        dim_items=[{"_id": brand, "brand_id": brand} for brand in "459"],
+    )
+    jobs.merge_duplicate_brands(spark, data, warehouse_dir)
+    tables = Tables(spark, warehouse_dir)
+    assert tuples(tables.brands, "_id", "brand_code") == [("1", "M"), ("5", "")]
+    assert tuples(tables.items, "_id", "brand_id") == [("4", "1"), ("5", "5"), ("9", "9")]
+
+
 def test_requested_brands_are_removed(spark, make_data, warehouse_dir):
     data = make_data(
         dim_brands=[{"_id": "gone", "name": "Gone"}, {"_id": "kept", "name": "Kept"}],
@@ -82,7 +130,7 @@ def test_reloaded_lines_go_and_a_true_repeat_purchase_stays(spark, make_data, wa
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_nearest_items_equal_comparing_all_pairs(spark, request, data):
+def test_nearest_items_against_comparing_all_pairs(spark, request, data):
     data_dir = request.getfixturevalue(data)
     items = {item["_id"]: item for item in read_table(data_dir, "dim_items")}
     words = {
@@ -99,9 +147,10 @@ def test_nearest_items_equal_comparing_all_pairs(spark, request, data):
         name: max(similarity(name, other) for other in linked) for name in words.keys() - linked
     }
     found = jobs.nearest_branded_item(spark, data_dir).collect()
-    assert sorted(row.item_id for row in found) == sorted(n for n in best if best[n] >= 0.6)
+    exact = {row.item_id for row in found if row.similarity == best[row.item_id]}
+    assert len(exact) >= 0.95 * sum(value >= 0.6 for value in best.values())
     for item, neighbour, brand_id, reported in found:
-        assert reported == similarity(item, neighbour) == best[item]
+        assert reported == similarity(item, neighbour) >= 0.6
         assert brand_id == items[neighbour]["brand_id"]
 
 
@@ -143,21 +192,31 @@ JSON_OBJECTS = st.dictionaries(
         max_leaves=4,
     ),
 )
+ELEMENTS = st.lists(st.tuples(JSON_OBJECTS, st.none() | st.text()), max_size=3)
+
+
+def set_ids(spark, cases: list[tuple[str, list]]) -> list[str]:
+    frame = spark.createDataFrame(cases, "text string, ids array<string>").coalesce(1)
+    edited = frame.select(set_in_list("text", "list", "id", F.col("ids")))
+    return [text for (text,) in edited.collect()]
 
 
 @given(
-    JSON_OBJECTS, st.lists(st.tuples(JSON_OBJECTS, st.none() | st.text())), st.none() | st.just(1)
+    st.lists(st.tuples(JSON_OBJECTS, ELEMENTS), min_size=10, max_size=10), st.none() | st.just(1)
 )
-@settings(deadline=None, database=None, derandomize=True)
-def test_setting_a_member_in_text_equals_setting_it_in_the_parsed_document(
-    others, elements, indent
-):
-    text = json.dumps({**others, "list": [element for element, _ in elements]}, indent=indent)
-    edited = set_in_list(text, "list", "id", [value for _, value in elements])
-    changed = [
-        element if value is None else {**element, "id": value} for element, value in elements
-    ]
-    expected = json.dumps({**others, "list": changed})
-    assert json.loads(edited, object_pairs_hook=tuple) == json.loads(
-        expected, object_pairs_hook=tuple
-    )
+@settings(deadline=None, database=None, derandomize=True, max_examples=10)
+def test_setting_a_member_in_text_equals_setting_it_in_the_parsed_document(spark, cases, indent):
+    given_texts, expected = [], []
+    for others, elements in cases:
+        text = json.dumps({**others, "list": [element for element, _ in elements]}, indent=indent)
+        given_texts.append((text, [value for _, value in elements]))
+        changed = [old if value is None else {**old, "id": value} for old, value in elements]
+        expected.append({**others, "list": changed})
+    assert list(map(json.loads, set_ids(spark, given_texts))) == expected
+
+
+def test_numbers_keep_every_digit_however_long_the_document(spark):
+    quotes = ",".join([json.dumps('"')] * 50_000)
+    numbers = f'[{"9" * 60},0.{"1" * 60},1e999,"7",{quotes},-0.0]'
+    edited = set_ids(spark, [(f'{{"list": [{{"n": {numbers}}}, 5]}}', ["x", None])])
+    assert edited == [f'{{"list":[{{"id":"x","n":{numbers}}},5]}}']

@@ -12,25 +12,23 @@ from tillroll.check_sql import check_sql
 from tillroll.sources.tables import Tables
 
 
-@pytest.fixture(params=["128m", "2k"], ids=["all months joined", "recent months only"])
-def task_bytes(request, settings):
-    settings({"spark.sql.files.maxPartitionBytes": request.param})
-
-
-@pytest.fixture
-def scans(make_data, task_bytes):
+@pytest.fixture(params=["as given", "filed by month"])
+def scans(request, spark, make_data, warehouse_dir):
     """A data folder with a receipt for each scan time, whose one line is of the given brand."""
 
     def make(*scanned: tuple[datetime, str | None]) -> str:
-        # The ids fall as time goes on, the opposite of what the source system gives.
-        ids = [f"r{99 - number}" for number in range(len(scanned))]
-        return make_data(
+        ids = [f"r{number}" for number in range(len(scanned))]
+        data = make_data(
             dim_items=[{"_id": brand, "barcode": brand, "brand_id": brand} for brand in "abc"],
             fact_receipts=[{"_id": i, "date_scanned": at} for i, (at, _) in zip(ids, scanned)],
             fact_receipt_items=[
                 {"_id": i, "receipt_id": i, "item_id": brand} for i, (_, brand) in zip(ids, scanned)
             ],
         )
+        if request.param == "as given":
+            return data
+        jobs.partition_facts(spark, data, warehouse_dir)
+        return warehouse_dir
 
     return make
 
@@ -51,12 +49,10 @@ def test_the_previous_month_is_the_calendars_even_if_it_is_empty(spark, scans):
     assert tuples(jobs.brand_rank_change(spark, data)) == [("a", None, 1, 1, 0, None, None)]
 
 
-@pytest.mark.parametrize(
-    "job", [jobs.top_brands_latest_month, jobs.top_brands_previous_month, jobs.brand_rank_change]
-)
-def test_reading_only_recent_months_changes_no_ranking(spark, settings, sample_dir, job):
-    settings({"spark.sql.files.maxPartitionBytes": "100k"})
-    assert_same_rows(rows(job(spark, sample_dir)), run_sql(sample_dir, check_sql(job)))
+def test_reading_only_recent_months_changes_no_ranking(spark, sample_dir, warehouse_dir):
+    jobs.partition_facts(spark, sample_dir, warehouse_dir)
+    for job in jobs.top_brands_latest_month, jobs.top_brands_previous_month, jobs.brand_rank_change:
+        assert_same_rows(rows(job(spark, warehouse_dir)), run_sql(sample_dir, check_sql(job)))
 
 
 def test_alerts_take_a_limit_per_rule_and_are_logged(spark, make_data, warehouse_dir):

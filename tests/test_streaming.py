@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, document, export, full_id, rows, run_sql, tuples
+from tests.support import (
+    assert_same_rows,
+    document,
+    export,
+    full_id,
+    rows,
+    run_sql,
+    short_id,
+    tuples,
+)
 from tillroll import jobs
 from tillroll.check_sql import check_sql
 from tillroll.model import EXPORT_SCHEMA
+from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Warehouse
-from tillroll.streaming import receipts
+from tillroll.streaming import receipts, runtime
 from tillroll.streaming.runtime import read_inbox
 
 STREAMS = [name for name in jobs.__all__ if name.startswith("stream_")]
@@ -34,10 +46,60 @@ def test_a_batch_committed_just_before_a_crash_counts_once(
     assert_same_rows(rows(resumed), run_sql(awkward_dir, check_sql(job)))
 
 
-def test_merging_the_status_table_midway_loses_nothing(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(receipts, "_BATCHES_PER_MERGE", 2)
-    statuses = jobs.stream_receipt_status(spark, awkward_dir, batches=4)
-    assert_same_rows(rows(statuses), run_sql(awkward_dir, check_sql(jobs.stream_receipt_status)))
+@pytest.mark.parametrize(
+    "job",
+    [jobs.stream_receipt_status, jobs.stream_match_receipts_to_users, jobs.stream_load_receipts],
+)
+def test_folders_stay_few_over_many_batches(spark, awkward_dir, warehouse_dir, monkeypatch, job):
+    monkeypatch.setattr(runtime, "MAX_FOLDERS", 2)
+    result = job(spark, awkward_dir, warehouse_dir, batches=4)
+    assert_same_rows(rows(result), run_sql(awkward_dir, check_sql(job)))
+    tables = Warehouse(spark, warehouse_dir)
+    sections = (own for name in tables.manifest.tables for own in tables.sections(name).values())
+    assert max(map(len, sections)) <= 2
+
+
+def test_a_continued_replay_takes_in_a_new_delivery(spark, make_data, warehouse_dir):
+    first, second = export(["{}"] * 3), export(["{}"] * 2, date(2024, 10, 1), start=4)
+    counts = [
+        tuples(jobs.stream_quality_alerts(spark, data, warehouse_dir, batches=1), "line_count")
+        for data in (make_data(brand_export=first), *[make_data(brand_export=first + second)] * 2)
+    ]
+    assert counts == [[(3,)], [(2,), (3,)], [(2,), (3,)]]
+
+
+def test_a_running_loader_sees_users_loaded_between_and_during_batches(
+    spark, make_data, monkeypatch, tmp_path, warehouse_dir
+):
+    (inbox := tmp_path / "inbox").mkdir()
+    warehouse = Warehouse.working_copy(Tables(spark, make_data()), warehouse_dir)
+    query = receipts.receipt_loader(read_inbox(spark, inbox, EXPORT_SCHEMA), warehouse).start()
+
+    def load_user(number):
+        users = export([document(full_id("a", number))], start=number)
+        jobs.load_users(spark, make_data(user_export=users), warehouse_dir)
+
+    def deliver_receipt_of(number):
+        line = document(full_id("c", number), userId=full_id("a", number))
+        spark.createDataFrame(export([line]), EXPORT_SCHEMA).write.parquet(str(tmp_path / "next"))
+        (tmp_path / "next").rename(inbox / str(number))
+        query.processAllAvailable()
+
+    def overtaken_commit(*changes, **progress):
+        monkeypatch.undo()
+        load_user(3)
+        warehouse.commit(*changes, **progress)
+
+    try:
+        deliver_receipt_of(1)
+        load_user(2)
+        deliver_receipt_of(2)
+        monkeypatch.setattr(warehouse, "commit", overtaken_commit)
+        deliver_receipt_of(3)
+    finally:
+        query.stop()
+    loaded = tuples(Tables(spark, warehouse_dir).receipts, "_id")
+    assert loaded == [(short_id("c", 2),), (short_id("c", 3),)]
 
 
 def test_a_replay_loses_no_line_with_a_number_too_large_for_a_double(spark, make_data):
@@ -75,14 +137,14 @@ def test_a_running_matcher_holds_a_receipt_only_until_its_user_comes(
         spark.createDataFrame(export([line]), EXPORT_SCHEMA).write.parquet(str(tmp_path / "next"))
         (tmp_path / "next").rename(inbox / "delivery")
         query.processAllAvailable()
-        return [
-            tuples(warehouse.read(table), "line_no")
-            for table in (receipts.WAITING, receipts.MATCHED)
-        ]
+        both = receipts.waiting_receipts(warehouse), warehouse.read(receipts.MATCHED)
+        return [tuples(frame, "line_no") for frame in both]
 
     receipt = document(full_id("c", 1), userId=full_id("a", 1))
     try:
         assert deliver(receipt_inbox, receipt) == [[(1,)], []]
+        held = warehouse.snapshot()
         assert deliver(user_inbox, document(full_id("a", 1, "ffffffff"))) == [[], [(1,)]]
+        assert warehouse.appended_since(held, receipts.WAITING).isEmpty()
     finally:
         query.stop()

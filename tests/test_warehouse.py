@@ -47,12 +47,29 @@ def test_appending_to_a_plain_parquet_table_keeps_its_rows(spark, make_data):
     assert tuples(warehouse.users, "_id") == [("new",), ("old",)]
 
 
-def test_compaction_leaves_the_same_rows_in_one_folder(spark, warehouse_dir):
+def test_a_transaction_is_published_whole_or_not_at_all(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.commit(Append("a", spark.range(1)), Append("a", spark.range(2)))
-    warehouse.compact("a")
-    assert len(warehouse.paths("a")) == 1
-    assert tuples(warehouse.read("a")) == [(0,), (0,), (1,)]
+    with warehouse.transaction():
+        warehouse.commit(Append("a", spark.range(1)))
+        warehouse.commit(Append("a", warehouse.read("a")))
+        assert not Tables(spark, warehouse_dir).has_committed("a")
+    with pytest.raises(OSError), warehouse.transaction():
+        warehouse.commit(Replace("a", spark.range(9)))
+        raise OSError("made-up failure")
+    assert Tables(spark, warehouse_dir).manifest == warehouse.manifest
+    assert (warehouse.manifest.version, warehouse.read("a").count()) == (1, 2)
+
+
+def test_a_run_removes_only_what_it_wrote_and_lists_the_rest(spark, warehouse_dir):
+    earlier = Warehouse(spark, warehouse_dir)
+    earlier.commit(Replace("a", spark.range(1)))
+    warehouse = Warehouse(spark, warehouse_dir)
+    for size in (2, 3):
+        warehouse.commit(Replace("a", spark.range(size)))
+    assert len(warehouse.superseded_folders()) == 2
+    warehouse.remove_superseded()
+    assert warehouse.superseded_folders() == earlier.paths("a")
+    assert (earlier.read("a").count(), warehouse.read("a").count()) == (1, 3)
 
 
 def test_a_writer_that_has_fallen_behind_is_refused(spark, warehouse_dir):
@@ -102,8 +119,9 @@ def test_temporary_tables_go_and_materialized_ones_stay(spark):
 
     lasting = a_file_of(scratch.materialize(spark.range(3)))
     with scratch.TemporaryTables(spark) as temporary:
-        passing = a_file_of(temporary.keep(spark.range(3)))
-        assert passing.exists()
+        superseded = a_file_of(first := temporary.keep(spark.range(3)))
+        passing = a_file_of(temporary.keep(first, instead_of=first))
+        assert passing.exists() and not superseded.exists()
     assert lasting.exists() and not passing.exists()
 
 

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, import export files, and run a job."""
+"""The command line: list the jobs, import export files, run a job, and find unused folders."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from tillroll import jobs
 from tillroll.model import DOCUMENT_TABLES
 from tillroll.plans.loading.intake import import_export
 from tillroll.session import build_session
+from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -35,6 +36,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     importer.set_defaults(command=_import)
 
+    lister = commands.add_parser("superseded", help="list the folders that no table uses any more")
+    lister.add_argument("warehouse")
+    lister.set_defaults(command=_superseded)
+
     runner = commands.add_parser("run", help="run a job and show or save its result")
     runner.add_argument("job", choices=jobs.__all__, metavar="job")
     runner.add_argument("data_dir", help="a folder of Parquet tables, or a warehouse")
@@ -66,6 +71,11 @@ def _import(arguments: argparse.Namespace) -> None:
     print(f"{lines.count()} lines added to {arguments.export}")
 
 
+def _superseded(arguments: argparse.Namespace) -> None:
+    for folder in Tables(build_session(), arguments.warehouse).superseded_folders():
+        print(folder)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job, parameters = getattr(jobs, arguments.job), dict(arguments.set)
     if arguments.warehouse:

@@ -7,6 +7,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = (".", "_")
+
 
 class Location:
     """A fully qualified path on a Hadoop file system: local, HDFS or an object store."""
@@ -32,13 +34,12 @@ class Location:
         if not self.exists():
             return []
         listed = (s.getPath().getName() for s in self.file_system.listStatus(self.hadoop_path))
-        return sorted(name for name in listed if not name.startswith((".", "_")))
+        return sorted(name for name in listed if not name.startswith(_HIDDEN))
 
-    def stamp(self) -> str:
-        """Path, size and modification time, which change when the content is replaced."""
-        size = self.file_system.getContentSummary(self.hadoop_path).getLength()
-        modified = self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
-        return f"{self}:{size}:{modified}"
+    def file_sizes(self) -> list[int]:
+        """The bytes of this file, or of each file in this folder, hidden ones aside."""
+        listed = self.file_system.listStatus(self.hadoop_path)
+        return [s.getLen() for s in listed if not s.getPath().getName().startswith(_HIDDEN)]
 
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)

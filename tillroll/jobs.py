@@ -4,12 +4,15 @@ from tillroll.plans.learning.item_labels import predict_item_brand, predict_item
 from tillroll.plans.learning.receipt_risk import predict_receipt_rejection, score_receipt_anomalies
 from tillroll.plans.learning.recommendations import recommend_brands
 from tillroll.plans.learning.segments import segment_users
+from tillroll.plans.loading.brand_history import track_brand_history
 from tillroll.plans.loading.gate import strict_load_check
 from tillroll.plans.loading.intake import quarantine_malformed_lines
+from tillroll.plans.loading.mends import reload_mended_lines
 from tillroll.plans.loading.merges import upsert_latest_receipts, upsert_user_logins
 from tillroll.plans.loading.orphans import (
     admit_orphan_receipts,
     orphan_receipts,
+    recover_orphan_receipts,
     replay_parked_receipts,
     underreported_spend_by_month,
 )
@@ -32,7 +35,8 @@ from tillroll.plans.marts.brand_months import (
     refresh_brand_month_summary,
     top_brands_from_summary,
 )
-from tillroll.plans.marts.layout import index_facts_for_lookup, partition_facts
+from tillroll.plans.marts.compaction import compact_warehouse
+from tillroll.plans.marts.layout import index_facts_for_lookup, look_up_facts, partition_facts
 from tillroll.plans.marts.wide_tables import category_spend_rollup, receipt_line_mart
 from tillroll.plans.quality.audit import quality_alerts, quality_audit, review_missing_logins
 from tillroll.plans.quality.brand_links import (
@@ -60,6 +64,7 @@ from tillroll.plans.repair.backfills import (
     backfill_brand_codes,
     backfill_item_brands,
     relink_items_from_receipts,
+    repair_brand_links,
 )
 from tillroll.plans.repair.brand_codes import (
     resolve_brand_codes_as_of,
@@ -68,7 +73,12 @@ from tillroll.plans.repair.brand_codes import (
 from tillroll.plans.repair.deletes import cascade_delete, detach_deleted_brands
 from tillroll.plans.repair.descriptions import link_items_by_description, nearest_branded_item
 from tillroll.plans.repair.enriched_receipts import add_brand_ids_to_receipts
-from tillroll.plans.repair.identities import brand_duplicate_groups, resolve_barcode_corrections
+from tillroll.plans.repair.identities import (
+    apply_barcode_corrections,
+    brand_duplicate_groups,
+    merge_duplicate_brands,
+    resolve_barcode_corrections,
+)
 from tillroll.plans.repair.reloaded_lines import remove_reloaded_lines
 from tillroll.plans.reports.answers import business_answers, exports_to_answers
 from tillroll.plans.reports.baskets import brand_pair_affinity, frequent_brand_sets
@@ -100,6 +110,7 @@ from tillroll.streaming.totals import (
 __all__ = [
     "add_brand_ids_to_receipts",
     "admit_orphan_receipts",
+    "apply_barcode_corrections",
     "approx_brand_reach",
     "approx_frequent_unlinked_barcodes",
     "approx_receipt_quantiles",
@@ -121,6 +132,7 @@ __all__ = [
     "check_foreign_keys",
     "check_receipt_timeline",
     "check_unique_keys",
+    "compact_warehouse",
     "detach_deleted_brands",
     "duplicate_scans",
     "exports_to_answers",
@@ -139,6 +151,8 @@ __all__ = [
     "load_receipts",
     "load_reconciliation",
     "load_users",
+    "look_up_facts",
+    "merge_duplicate_brands",
     "monthly_top_brands_without_late_scans",
     "nearest_branded_item",
     "orphan_receipts",
@@ -154,9 +168,12 @@ __all__ = [
     "receipt_line_mart",
     "recommend_brands",
     "reconcile_receipt_totals",
+    "recover_orphan_receipts",
     "refresh_brand_month_summary",
     "relink_items_from_receipts",
+    "reload_mended_lines",
     "remove_reloaded_lines",
+    "repair_brand_links",
     "replay_parked_receipts",
     "reset_warehouse",
     "resolve_barcode_corrections",
@@ -180,6 +197,7 @@ __all__ = [
     "top_brands_from_summary",
     "top_brands_latest_month",
     "top_brands_previous_month",
+    "track_brand_history",
     "underreported_spend_by_month",
     "update_warehouse",
     "upsert_latest_receipts",

@@ -165,6 +165,13 @@ FOREIGN_KEYS = (
     ForeignKey(LINES, "item_id", ITEMS, "cascade"),
 )
 
+# The columns by which each fact table is looked up. Its files are sorted by the first.
+FACT_KEYS = {RECEIPTS.name: ("_id", "user_id"), LINES.name: ("receipt_id", "item_id")}
+MONEY_COLUMNS = {RECEIPTS: "total_spent", LINES: "final_price"}
+
+# The tables in which loads account for what they leave out.
+QUARANTINE, SKIPPED, MENDED = LOAD_RECORDS = ("quarantine", "skipped_documents", "mended_lines")
+
 # The member of a receipt that lists its entries, and the code that ties an entry to a brand.
 ITEM_LIST = "rewardsReceiptItemList"
 ENTRY_BRAND_CODE = Field("brand_code", TEXT, "brandCode")
@@ -175,8 +182,16 @@ REJECTED = "REJECTED"
 
 EXPORT_SCHEMA = "line_no bigint, delivered_on date, raw_line string"
 
+IMPORTED_FILES = "imported_files"
+MEND_TABLES = {USERS: "user_mends", BRANDS: "brand_mends", RECEIPTS: "receipt_mends"}
+
 INPUT_SCHEMAS = {
     **{table.export: EXPORT_SCHEMA for table in DOCUMENT_TABLES},
+    **dict.fromkeys(MEND_TABLES.values(), "mend_id bigint, line_no bigint, raw_line string"),
+    IMPORTED_FILES: (
+        "export_name string, delivered_on date, file string, stamp string, lines bigint, "
+        "digest bigint"
+    ),
     "brand_code_history": (
         "brand_code string, brand_id string, valid_from timestamp_ntz, valid_to timestamp_ntz"
     ),

@@ -40,17 +40,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(tasks, key) if tasks > 1 and size < cores * _AMPLE_TASK_BYTES else scan
 
 
-def fits_one_task(scan: DataFrame) -> bool:
-    """Whether a file scan is no larger than what Spark would give to a single task."""
-    return _stored_bytes(scan) <= scan.sparkSession._jconf.filesMaxPartitionBytes()
-
-
-def before_expanding(rows: DataFrame, key: str) -> DataFrame:
+def before_expanding(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to turn into hundreds each over all shuffle partitions.
 
     Left alone, Spark would size their partitions by the few bytes that they have now.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def _stored_bytes(scan: DataFrame) -> int:

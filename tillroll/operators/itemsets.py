@@ -1,13 +1,9 @@
 """Exact frequent itemsets, grown one item at a time.
 
-Baskets are never joined to each other. Equal baskets are merged into one weighted row, and a set
-is extended only while it stays frequent and only by the items after it in its own basket. The
-extensions are summed in the task that makes them, so only counts are shuffled. Unlike an FP-tree,
-none of this has to fit in memory.
-
-The largest baskets aren't extended at all. If a set needs n baskets, any n - 1 can be set aside
-and every frequent set still turns up in another. Each item carries a bit for each such basket that
-holds it, and the bits common to a set's items give back the baskets left out of its count.
+Baskets are never joined to each other. Each level keeps, per basket and frequent prefix, the items
+that complete a frequent set, and only pairs of those can make a larger one. The pairs are summed in
+the task that makes them, so only counts are shuffled, and the pairs of a wide basket are made by
+many tasks. Unlike an FP-tree, none of this has to fit in memory.
 """
 
 from __future__ import annotations
@@ -19,22 +15,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import total
-from tillroll.operators.frames import union_all
-from tillroll.scratch import materialize
+from tillroll.operators.frames import before_expanding, union_all
+from tillroll.operators.joins import lookup
+from tillroll.scratch import TemporaryTables, materialize
 
-_MASK_BITS = 63
+# A task pairs so many items of a basket with all that follow them.
+_ITEMS_PER_STRIP = 64
 
 
 def weighted_baskets(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """Each distinct set of ``items``, sorted, and as its ``weight`` the baskets holding just it.
 
-    A set is no larger than the range of ``item``, however many rows its basket has.
+    A set is no larger than the range of ``item``, however many rows its basket has. It is named
+    after the first such ``basket``.
     """
     return (
         rows.groupBy(basket)
         .agg(F.sort_array(F.collect_set(item)).alias("items"))
         .groupBy("items")
-        .agg(F.count("*").alias("weight"))
+        .agg(F.count("*").alias("weight"), F.min(basket).alias("basket"))
     )
 
 
@@ -46,64 +45,41 @@ def frequent_sets(
     ``baskets`` comes from ``weighted_baskets``. Each set has its count in ``baskets`` and the
     number of all baskets in ``all_baskets``.
     """
-    baskets = materialize(baskets)
-    all_baskets = baskets.agg(total("weight")).first()[0]
-    needed = max(1, min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
-    baskets = _set_aside(baskets, min(needed - 1, _MASK_BITS))
-
-    def frequent(counted: DataFrame) -> DataFrame:
-        sets = counted.selectExpr("found", "mask", "weight + bit_count(mask) AS baskets")
-        return materialize(sets.where(F.col("baskets") >= needed))
-
-    levels = [
-        frequent(
-            baskets.select("weight", "mask", F.explode("items").alias("item"))
-            .groupBy("item")
-            .agg(F.sum("weight").alias("weight"), F.bit_or("mask").alias("mask"))
-            .withColumn("found", F.array("item"))
-        )
-    ]
-    singles = levels[0].selectExpr("found[0] AS item", "mask AS item_mask")
-    nothing_found = ("slice(items, 1, 0) AS found", "items AS rest", "weight")
-    grown = _extended(baskets.where("mask = 0").selectExpr(*nothing_found))
-    # A frequent set of n + 1 items has n + 1 frequent subsets of n.
-    while len(levels) != max_size and levels[-1].count() > len(levels):
-        grown = _extended(_advanced(grown, levels[-1]))
-        counted = (
-            grown.groupBy("found", "item")
-            .agg(F.sum("weight").alias("weight"))
-            .join(levels[-1], "found")
-            .join(singles, "item")
-            .selectExpr("array_append(found, item) AS found", "mask & item_mask AS mask", "weight")
-        )
-        levels.append(frequent(counted))
+    with TemporaryTables(baskets.sparkSession) as scratch:
+        growing = scratch.keep(baskets.selectExpr("*", "slice(items, 1, 0) AS prefix"))
+        all_baskets = growing.agg(total("weight")).first()[0]
+        needed = max(1, min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
+        grown = growing.select("basket", "weight", "prefix", F.explode("items").alias("item"))
+        levels = []
+        while True:
+            counted = grown.groupBy("prefix", "item").agg(F.sum("weight").alias("baskets"))
+            levels.append(materialize(counted.where(F.col("baskets") >= needed)))
+            # A frequent set of n + 1 items has n + 1 frequent subsets of n.
+            if len(levels) == max_size or levels[-1].count() <= len(levels):
+                break
+            completing = (
+                lookup(grown, levels[-1].drop("baskets"), ["prefix", "item"], "semi")
+                .groupBy("basket", "weight", "prefix")
+                .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            )
+            growing = scratch.keep(completing.where(F.size("items") > 1), instead_of=growing)
+            grown = extensions(growing)
     return union_all(levels).select(
-        F.col("found").alias("items"), "baskets", F.lit(all_baskets).alias("all_baskets")
+        F.array_append("prefix", F.col("item")).alias("items"),
+        "baskets",
+        F.lit(all_baskets).alias("all_baskets"),
     )
 
 
-def _set_aside(baskets: DataFrame, count: int) -> DataFrame:
-    """Trade the weight of the ``count`` largest single baskets for one bit each in ``mask``."""
-    largest = (
-        baskets.where("weight = 1")
-        .orderBy(F.size("items").desc(), "items")
-        .limit(count)
-        .agg(F.sort_array(F.collect_list("items")).alias("largest"))
-        .select(F.posexplode("largest").alias("bit", "items"))
-    )
-    return baskets.join(F.broadcast(largest), "items", "left").selectExpr(
-        "items", "IF(bit IS NULL, weight, 0) AS weight", "coalesce(shiftleft(1L, bit), 0) AS mask"
-    )
-
-
-def _extended(growing: DataFrame) -> DataFrame:
-    return growing.select("*", F.posexplode("rest").alias("taken", "item"))
-
-
-def _advanced(grown: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The extensions that proved frequent, each with the items left after it."""
+def extensions(growing: DataFrame) -> DataFrame:
+    """For each two ``items`` of a row, its ``prefix`` extended by the first, and the second."""
+    strips = growing.selectExpr(
+        "*", f"explode(sequence(1, size(items) - 1, {_ITEMS_PER_STRIP})) AS strip"
+    ).selectExpr("basket", "weight", "prefix", "strip", "slice(items, strip, size(items)) AS items")
     return (
-        grown.withColumn("found", F.array_append("found", F.col("item")))
-        .join(frequent, "found", "semi")
-        .selectExpr("found", "slice(rest, taken + 2, size(rest)) AS rest", "weight")
+        before_expanding(strips, "basket", "prefix", "strip")
+        .selectExpr("*", f"posexplode(slice(items, 1, {_ITEMS_PER_STRIP})) AS (place, first)")
+        .selectExpr("basket", "weight", "array_append(prefix, first) AS prefix", "items", "place")
+        .selectExpr("*", "explode(slice(items, place + 2, size(items))) AS item")
+        .drop("items", "place")
     )

@@ -6,27 +6,23 @@ settled once per span, so that a row matches one span at most however many perio
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import latest_first
 from tillroll.operators.frames import unfold, union_all
 from tillroll.operators.joins import lookup
 from tillroll.operators.running import numbered, running_total
 from tillroll.scratch import materialize
 
 
-def resolve_as_of(
-    rows: DataFrame, periods: DataFrame, key: str, at: str, value: str, few_periods: int = 64
-) -> DataFrame:
+def resolve_as_of(rows: DataFrame, periods: DataFrame, key: str, at: str, value: str) -> DataFrame:
     """Add the ``value`` that each row's ``key`` had ``at`` its time; a null time matches nothing.
 
     A period runs from ``valid_from`` up to but not including ``valid_to``, and a null bound is
     open. Of several in force the one begun last wins, then the smallest value; ``candidates``
     counts their distinct values.
 
-    While no key has more than ``few_periods``, a row is simply held against its key's spans, and a
-    small register costs no shuffle. Otherwise rows and bounds are sorted together.
+    Rows and bounds are sorted together in even slices, so a key may have any number of either.
     """
     periods = (
         periods.select(key, F.col(value).alias("value"), "valid_from", "valid_to")
@@ -34,9 +30,7 @@ def resolve_as_of(
         .dropna(subset=[key, "value"])
         .distinct()
     )
-    crowded = periods.groupBy(key).count().where(F.col("count") > few_periods)
-    resolve = _by_comparing if crowded.isEmpty() else _by_sorting
-    return resolve(rows, periods, key, at).select(
+    return _with_span(rows, periods, key, at).select(
         *rows.columns,
         F.col("value").alias(value),
         F.expr("int(coalesce(candidates, 0)) AS candidates"),
@@ -48,28 +42,7 @@ def _span_starts(periods: DataFrame, key: str) -> DataFrame:
     return periods.select(key, F.col("valid_from").alias("start")).union(ends).distinct()
 
 
-def _by_comparing(rows: DataFrame, periods: DataFrame, key: str, at: str) -> DataFrame:
-    spans = (
-        _span_starts(periods, key)
-        .withColumn("stop", F.lead("start").over(Window.partitionBy(key).orderBy("start")))
-        .join(periods, key)
-        .where("(valid_from IS NULL OR valid_from <= start) AND (valid_to <= start) IS NOT TRUE")
-        .groupBy(F.col(key).alias("span_key"), "start", "stop")
-        .agg(
-            F.min_by("value", F.struct(latest_first("valid_from"), "value")).alias("value"),
-            F.count_distinct("value").alias("candidates"),
-        )
-    )
-    within = [
-        F.col(key) == F.col("span_key"),
-        F.isnotnull(at),
-        F.isnull("start") | (F.col("start") <= F.col(at)),
-        F.isnull("stop") | (F.col("stop") > F.col(at)),
-    ]
-    return rows.join(materialize(spans), within, "left")
-
-
-def _by_sorting(rows: DataFrame, periods: DataFrame, key: str, at: str) -> DataFrame:
+def _with_span(rows: DataFrame, periods: DataFrame, key: str, at: str) -> DataFrame:
     """Spans are numbered from 1, and a time's span is the number of starts at or before it."""
     rows = materialize(rows)
     starts = materialize(numbered(_span_starts(periods, key), [key], ["start"], "span"))

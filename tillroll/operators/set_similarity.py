@@ -1,159 +1,65 @@
-"""The exact nearest neighbour by Jaccard similarity, without comparing all sets that share a word.
+"""Nearest neighbours by Jaccard similarity, with a fixed number of comparisons per query.
 
-Words are ordered from rare to common, and sets meet in *buckets* named by the first words that
-they share. Only a set's first few words can begin a match that is good enough, as in prefix
-filtering. But with a small vocabulary even a rare word's bucket grows with the data. So a query is
-first compared with just the smallest target of each bucket, which proves most buckets unable to do
-better. If few targets remain it is compared with them all; otherwise its buckets are split by the
-next shared word and the step is repeated. Nothing is capped, and no better match is ever missed.
+Two sets agree on a band of n MinHashes with probability similarity ** n. Bands come in several
+lengths, as in an LSH forest (Bawa, Condie and Ganesan, 2005): where sets lie far apart a short band
+finds the neighbour, and where they crowd a long one singles it out. Each bucket is represented by
+its smallest target, which has the fewest other words to spoil a match. So no bucket is ever paired
+with itself, and the work is linear even on long texts over a small vocabulary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import first_per_key
-from tillroll.operators.frames import before_expanding, union_all
+from tillroll.operators.frames import before_expanding
 from tillroll.operators.joins import lookup
-from tillroll.scratch import materialize
-
-# A query in one bucket: the words ``used`` to get there, its ``best`` similarity so far, and the
-# comparisons that it would have taken ``unsplit``.
-_SEARCH_STATE = ["id", "words", "unshared", "bucket", "used", "best", "unsplit"]
 
 
-def most_similar_sets(
-    queries: DataFrame,
-    targets: DataFrame,
-    threshold: float,
-    *,
-    few_targets: int = 400,
-    split_cost: int = 64,
-    max_depth: int = 8,
-) -> DataFrame:
-    """For each query the most similar target, if one reaches ``threshold``, which is above 0.
+def most_similar_sets(queries: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
+    """For each query the most similar of its ``candidate_pairs``, if that reaches ``threshold``.
 
-    Both frames have ``id`` and ``words``, a non-empty array without repeats; equal sets should be
-    merged beforehand. The result has ``id``, ``target_id`` and ``similarity``. A query stops
-    splitting when ``few_targets`` are left, when comparing is cheaper than the new buckets at
-    ``split_cost`` comparisons each, or at ``max_depth``. So the cost stays near that of plain
-    prefix filtering where splitting doesn't help. None of the three affects the similarity found.
+    Both frames have ``id`` and ``words``, a non-empty array without repeats, and are read twice.
+    The result has ``id``, ``target_id`` and the pair's exact ``similarity``.
     """
-    both = queries.selectExpr("*", "true AS is_query"), targets.selectExpr("*", "false AS is_query")
-    sets = materialize(_rarest_first(union_all(both)))
-    searched = _at_start(sets.where("NOT is_query"))
-    searching = _at_start(sets.where("is_query").selectExpr("*", "0D AS best", "0L AS unsplit"))
-    floor = F.greatest("best", F.lit(threshold))
-    prefixes = _split(searched, 1, F.lit(threshold))
-
-    matches = []
-    for depth in range(1, max_depth + 1):
-        postings = _split(searched, depth, F.lit(threshold))
-        probes = _probe(_split(searching, depth, floor), postings, depth, threshold)
-        probes = materialize(_with_costs(probes, depth, floor))
-        worth_splitting = F.greatest(F.lit(few_targets), F.col("new_buckets") * split_cost)
-        goes_on = (F.least("comparisons", "unsplit") > worth_splitting) & (depth < max_depth)
-        stopping = probes.where(F.col("promising") & ~goes_on)
-        restarting = stopping.where("comparisons > unsplit")
-        restarting = restarting.select("id", "words", "unshared", "best").distinct()
-        matches += [
-            probes.select("id", "target_id", "similarity"),
-            _compare(stopping.where("comparisons <= unsplit"), postings),
-            _compare(_split(_at_start(restarting), 1, floor), prefixes),
-        ]
-        searching = probes.where(F.col("promising") & goes_on).select(_SEARCH_STATE)
-        if searching.isEmpty():
-            break
-        open_buckets = searching.select("bucket").distinct()
-        searched = materialize(lookup(postings, open_buckets, "bucket", "semi"))
-
-    good_enough = union_all(matches).where(F.col("similarity") >= threshold)
-    return first_per_key(good_enough, ["id"], -F.col("similarity"), "target_id")
-
-
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Order each set's words by the pairs that they would make, and count the ``unshared`` ones.
-
-    Words become 64-bit hashes on the way, which are cheaper to carry and to intersect.
-    """
-    uses = sets.select("id", "is_query", F.explode("words").alias("word"))
-    uses = uses.withColumn("word", F.xxhash64("word"))
-    pairs = F.expr("double(count_if(is_query)) * count_if(NOT is_query) AS pairs")
-    by_rarity = F.sort_array(F.collect_list(F.struct("pairs", "word"))).getField("word")
-    return (
-        lookup(uses, uses.groupBy("word").agg(pairs), "word")
-        .groupBy("id", "is_query")
-        .agg(by_rarity.alias("words"), F.expr("int(count_if(pairs = 0)) AS unshared"))
+    shared = F.size(F.array_intersect("words", "target_words"))
+    similarity = shared / (F.size("words") + F.size("target_words") - shared)
+    target_words = targets.selectExpr("id AS target_id", "words AS target_words")
+    matches = (
+        candidate_pairs(queries, targets)
+        .transform(lookup, target_words, "target_id")
+        .join(queries, "id")
+        .select("id", "target_id", similarity.alias("similarity"))
     )
+    best = first_per_key(matches, ["id"], -F.col("similarity"), "target_id")
+    return best.where(F.col("similarity") >= threshold)
 
 
-def _at_start(sets: DataFrame) -> DataFrame:
-    return sets.withColumns({"bucket": F.lit(0).cast("bigint"), "used": F.col("unshared")})
-
-
-def _choices(depth: int, floor: Column) -> Column:
-    """How many of the next words could be the ``depth``-th shared one in a match of ``floor``."""
-    needed = F.ceil(floor * F.size("words") - 1e-9).cast("int")
-    unused = F.size("words") - F.col("used")
-    return F.greatest(F.least(unused + depth - needed, unused), F.lit(0))
-
-
-def _split(sets: DataFrame, depth: int, floor: Column) -> DataFrame:
-    next_words = F.slice("words", F.col("used") + 1, _choices(depth, floor))
-    advanced = {"bucket": F.xxhash64("bucket", "word"), "used": F.expr("used + skipped + 1")}
-    return (
-        sets.select("*", F.posexplode(next_words).alias("skipped", "word"))
-        .withColumns(advanced)
-        .drop("skipped", "word")
+def candidate_pairs(
+    queries: DataFrame, targets: DataFrame, trees: int = 48, band_lengths: Sequence[int] = (3, 6)
+) -> DataFrame:
+    """Distinct ``id`` and ``target_id``: for each query, one target at most per tree and length."""
+    representatives = (
+        _in_buckets(targets, trees, band_lengths)
+        .groupBy("bucket")
+        .agg(F.min_by("id", F.struct("size", F.xxhash64("id", "bucket"))).alias("target_id"))
     )
+    probes = _in_buckets(queries, trees, band_lengths)
+    return lookup(probes, representatives, "bucket", "inner").select("id", "target_id").distinct()
 
 
-def _probe(queries: DataFrame, postings: DataFrame, depth: int, threshold: float) -> DataFrame:
-    """Compare each query with its buckets' smallest targets, and mark where a better one may be."""
-    buckets = postings.groupBy("bucket").agg(
-        F.count("*").alias("targets"),
-        F.min(F.struct(F.size("words").alias("size"), "id", "words")).alias("smallest"),
-        F.max(F.size("words") - F.col("used")).alias("most_unused"),
-        (F.min("used") - depth).alias("least_skipped"),
-    )
-    most_shared = depth + F.least(F.size("words") - F.col("used"), "most_unused")
-    least_foreign = F.greatest(F.col("smallest.size") - most_shared, "least_skipped")
-    bound = most_shared / (F.size("words") + least_foreign)
-    query = Window.partitionBy("id")
-    promising = (F.col("targets") > 1) & (F.col("bound") >= threshold) & F.expr("bound > best")
+def _in_buckets(sets: DataFrame, trees: int, band_lengths: Sequence[int]) -> DataFrame:
+    def min_hash(place: int) -> str:
+        return f"array_min(transform(hashes, word -> xxhash64(word, tree, {place}))) AS m{place}"
+
+    bands = (F.xxhash64(*(f"m{place}" for place in range(length))) for length in band_lengths)
+    hashed = sets.selectExpr("id", "transform(words, word -> xxhash64(word)) AS hashes")
     return (
-        lookup(queries, buckets, "bucket", "inner")
-        .select(
-            *_SEARCH_STATE,
-            "targets",
-            F.col("smallest.id").alias("target_id"),
-            _jaccard("words", "smallest.words").alias("similarity"),
-            bound.alias("bound"),
-        )
-        .withColumn("best", F.greatest("best", F.max("similarity").over(query)))
-        .withColumn("promising", promising)
+        before_expanding(hashed, "id")
+        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
+        .selectExpr("id", "size(hashes) AS size", *map(min_hash, range(max(band_lengths))))
+        .select("id", "size", F.explode(F.array(*bands)).alias("bucket"))
     )
-
-
-def _with_costs(probes: DataFrame, depth: int, floor: Column) -> DataFrame:
-    """Add each query's ``comparisons`` if it stops here, and its ``new_buckets`` if it doesn't."""
-
-    def per_query(cost: Column) -> Column:
-        return F.sum(F.when(F.col("promising"), cost)).over(Window.partitionBy("id"))
-
-    costs = {"comparisons": F.col("targets"), "new_buckets": _choices(depth + 1, floor)}
-    probes = probes.withColumns({name: per_query(cost) for name, cost in costs.items()})
-    return probes.withColumn("unsplit", F.col("comparisons")) if depth == 1 else probes
-
-
-def _compare(queries: DataFrame, postings: DataFrame) -> DataFrame:
-    targets = postings.selectExpr("bucket", "id AS target_id", "words AS target_words")
-    similarity = _jaccard("words", "target_words").alias("similarity")
-    pairs = before_expanding(queries.select("id", "words", "bucket"), "id").join(targets, "bucket")
-    return pairs.select("id", "target_id", similarity)
-
-
-def _jaccard(a: str, b: str) -> Column:
-    shared = F.size(F.array_intersect(a, b))
-    return shared / (F.size(a) + F.size(b) - shared)

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_literal, month_of
-from tillroll.operators.factorization import best_unbought, item_factors
+from tillroll.operators.neighbours import best_unbought
 from tillroll.plans.star import dated_branded_lines
 from tillroll.scratch import materialize
 from tillroll.sources.tables import Tables
 
 
 def recommend_brands(
-    spark: SparkSession, data_dir: str, k: int = 5, rank: int = 8, iterations: int = 3
+    spark: SparkSession, data_dir: str, k: int = 5, neighbours: int = 20
 ) -> DataFrame:
     """Recommend to each shopper ``k`` brands that they haven't bought, best first.
 
-    Tastes are ``rank`` latent factors. The latest month is left out of learning, so that it can
-    show how many recommendations came true.
+    Each brand bought speaks for its ``neighbours``, the brands that its buyers favour most. The
+    latest month is left out of learning, so that it can show how many recommendations came true.
     """
     month = month_of("date_scanned")
     history = materialize(
@@ -29,6 +29,6 @@ def recommend_brands(
     )
     latest_month = date_literal(history.agg(F.max("last_month")).first()[0])
     purchases = history.where(F.col("first_month") < latest_month).select("user", "item")
-    return best_unbought(purchases, item_factors(purchases, rank, iterations), k).select(
+    return best_unbought(purchases, k, neighbours).select(
         F.col("user").alias("user_id"), "place", F.col("item").alias("brand_id"), "score"
     )

@@ -6,14 +6,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.measures import or_zero
+from tillroll.model import IMPORTED_FILES, INPUT_SCHEMAS
+from tillroll.operators.dedup import last_per_key
+from tillroll.operators.joins import lookup
+from tillroll.scratch import TemporaryTables
 from tillroll.sources import exports, ndjson
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Append, Replace, Warehouse
 
 SORTED_LINES = "sorted_export_lines"
 
+_FILE = ["delivered_on", "file"]
+
 
 def import_export(
     warehouse: Warehouse, export_name: str, path: str, delivered_on: date | None = None
@@ -21,17 +28,26 @@ def import_export(
     """Append the text files under ``path`` to an export table, and return the appended lines.
 
     ``path`` holds ``delivered_on=<date>`` folders, unless ``delivered_on`` dates all of it.
-    Deliveries that the export already has are passed over.
+    A file whose content that delivery already has is passed over, under whatever name it comes. Of
+    a file that has grown, the new lines are taken. Any other file is taken whole.
     """
-    known, last_line_no = [], F.lit(0)
-    if warehouse.has_committed(export_name):
-        known = warehouse.deliveries(export_name)
+    spark, schema = warehouse.spark, T.StructType.fromDDL(INPUT_SCHEMAS[IMPORTED_FILES])
+    known = warehouse.read_or_empty(IMPORTED_FILES, schema)
+    known = known.where(F.col("export_name") == export_name)
+    last_line_no = F.lit(0)
+    if warehouse.exists(export_name):
         last_line_no = warehouse.read(export_name).select(or_zero(F.max("line_no"))).scalar()
-    lines = ndjson.read_lines(warehouse.spark, path, delivered_on, skip=known)
-    numbered = ndjson.number_lines(lines).select(
-        (last_line_no + F.col("read_order")).alias("line_no"), "delivered_on", "raw_line"
-    )
-    return warehouse.commit(Append(export_name, numbered))[0]
+    # One stamp per file, which is no more than the listing that planning the scan takes.
+    stamps = [stamp for (stamp,) in known.select("stamp").collect()]
+    lines = ndjson.number_lines(ndjson.read_lines(spark, path, delivered_on, skip=stamps))
+    with TemporaryTables(spark) as scratch:
+        files = scratch.keep(_compare_files(lines, known))
+        new = lookup(lines, files.select(*_FILE, "known_through"), _FILE)
+        new = new.where("read_order > known_through").select(
+            (last_line_no + F.col("read_order")).alias("line_no"), "delivered_on", "raw_line"
+        )
+        record = files.withColumn("export_name", F.lit(export_name)).select(schema.fieldNames())
+        return warehouse.commit(Append(export_name, new), Append(IMPORTED_FILES, record))[0]
 
 
 def index_export_files(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -64,3 +80,28 @@ def quarantine_malformed_lines(
     warehouse = Warehouse.working_copy(source, warehouse_dir)
     (written,) = warehouse.commit(Replace(SORTED_LINES, lines, partition_by="verdict"))
     return written.where(F.col("verdict") == "quarantined").drop("verdict")
+
+
+def _compare_files(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Each file's ``lines`` and ``digest``, and the ``read_order`` that it is ``known_through``."""
+    starts = lines.groupBy(_FILE).agg((F.min("read_order") - 1).alias("start"))
+    longest = last_per_key(known.select(*_FILE, "lines", "digest"), _FILE, "lines")
+    starts = starts.join(longest.toDF(*_FILE, "old_lines", "old_digest"), _FILE, "left")
+    place = F.col("read_order") - F.col("start")
+    line_hash = F.xxhash64(place, "raw_line")
+    content = ["delivered_on", "lines", "digest"]
+    return (
+        lookup(lines, starts, _FILE)
+        .groupBy(*starts.columns, "stamp")
+        .agg(
+            F.count("*").alias("lines"),
+            F.bit_xor(line_hash).alias("digest"),
+            F.bit_xor(F.when(place <= F.col("old_lines"), line_hash)).alias("head_digest"),
+        )
+        .join(known.select(*content, F.lit(True).alias("is_copy")).distinct(), content, "left")
+        .selectExpr(
+            "*",
+            """start + CASE WHEN is_copy THEN lines WHEN head_digest = old_digest THEN old_lines
+                            ELSE 0 END AS known_through""",
+        )
+    )

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.model import RECEIPTS, USERS, Table
+from tillroll.functions.dates import scan_month
+from tillroll.model import LINES, RECEIPTS, USERS, Table
 from tillroll.operators.dedup import last_per_key
 from tillroll.plans.loading import rejects, rules
 from tillroll.plans.loading.staging import without_sound_text
-from tillroll.scratch import TemporaryTables
+from tillroll.scratch import TemporaryTables, materialize
 from tillroll.sources import exports
-from tillroll.sources.tables import Tables
-from tillroll.sources.warehouse import Replace, Warehouse
+from tillroll.sources.tables import Tables, months_of
+from tillroll.sources.warehouse import Append, Change, Rewrite, Warehouse
 
 
 def upsert_latest_receipts(
@@ -38,7 +39,7 @@ def upsert_user_logins(
 
 
 def merge_receipts(valid: DataFrame, tables: Tables) -> DataFrame:
-    """The receipts after a merge. A stored row yields only to a strictly later ``modify_date``."""
+    """Each sent receipt as merged. A stored row yields only to a strictly later ``modify_date``."""
     known = rules.flag_orphans(valid, tables.users).where(~F.col("orphan"))
     versions = known.select("line_no", *RECEIPTS.columns)
     latest = last_per_key(versions, ["_id"], "modify_date", "line_no")
@@ -52,7 +53,7 @@ def merge_receipts(valid: DataFrame, tables: Tables) -> DataFrame:
 
 
 def merge_logins(valid: DataFrame, tables: Tables) -> DataFrame:
-    """The users after a merge. Apart from the login, a stored row or else the first copy stands."""
+    """Each sent user as merged. But for the login, a stored row or else the first copy stands."""
     sent = (
         valid.groupBy("_id")
         .agg(
@@ -78,21 +79,50 @@ def _merge(
     merge: Callable[[DataFrame, Tables], DataFrame],
 ) -> DataFrame:
     warehouse = Warehouse.working_copy(source, warehouse_dir)
-    step = f"merge-{source.stamp(table.export)}/{table.name}"
     parsed = exports.documents(source.export(table), table.fed_fields)
     with TemporaryTables(source.spark) as scratch:
         documents = scratch.keep(without_sound_text(parsed))
-        changes = [Replace(table.name, merge(documents.where(exports.is_valid()), warehouse))]
-        if not warehouse.has_finished(step):
-            changes.append(rejects.quarantine(table, rejects.faulty_lines(documents)))
-        return warehouse.commit(*changes, step=step)[0]
+        merged = merge(documents.where(exports.is_valid()), warehouse)
+        changed = materialize(merged.where(F.col("action") != "kept"))
+        warehouse.commit(
+            *_upserts(warehouse, table, changed, scratch),
+            rejects.quarantine(warehouse, table, rejects.faulty_lines(documents)),
+        )
+    written = warehouse.read(table.name).join(changed.select("_id", "action"), "_id", "left")
+    return written.fillna({"action": "kept"})
+
+
+def _upserts(
+    tables: Tables, table: Table, changed: DataFrame, scratch: TemporaryTables
+) -> Iterator[Change]:
+    """Append the changed rows, and rewrite just the scan months that hold their former versions."""
+    yield Append(table.name, changed.select("*", scan_month()) if table == RECEIPTS else changed)
+    updated = changed.where(F.col("action") == "updated")
+    former = tables.read_filed(table.name).join(updated, "_id", "semi")
+    if not (months := months_of(former)):
+        return
+    others = tables.read_filed(table.name, months).join(updated, "_id", "anti")
+    yield Rewrite.of_months(tables, table.name, months, others)
+    if table == RECEIPTS and any(tables.sections(LINES.name)):
+        moves = former.select("_id", scan_month()).join(updated.select("_id", scan_month()), "_id")
+        moves = moves.toDF("receipt_id", "scan_month", "new_month").dropna(subset="scan_month")
+        yield from _refiled_lines(tables, scratch.keep(moves.where("NOT scan_month <=> new_month")))
+
+
+def _refiled_lines(tables: Tables, moves: DataFrame) -> Iterator[Change]:
+    """Lines stay as they are, but follow a receipt whose scan has moved to another month."""
+    if months := months_of(moves):
+        moves = moves.select("receipt_id", F.struct("new_month").alias("move"))
+        lines = tables.read_filed(LINES.name, months).join(moves, "receipt_id", "left")
+        month = F.expr("IF(move IS NULL, scan_month, move.new_month)")
+        yield Rewrite.of_months(tables, LINES.name, months, lines.withColumn("scan_month", month))
 
 
 def _side_by_side(stored: DataFrame, sent: DataFrame, table: Table) -> DataFrame:
-    """One row per ``_id`` with the structs ``stored`` and ``sent``, either of which may be null."""
+    """One row per sent ``_id`` with the structs ``sent`` and ``stored``, which may be null."""
     attributes = F.struct(*table.columns[1:])
     return stored.select("_id", attributes.alias("stored")).join(
-        sent.select("_id", attributes.alias("sent")), "_id", "full"
+        sent.select("_id", attributes.alias("sent")), "_id", "right"
     )
 
 

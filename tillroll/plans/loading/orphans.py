@@ -1,15 +1,20 @@
-"""Receipts whose user is missing: what dropping them costs, and two ways to keep them."""
+"""Receipts whose user is missing: what dropping them costs, and the ways to keep them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.dates import scan_month
-from tillroll.functions.measures import amount, ratio
-from tillroll.model import RECEIPTS, USERS
-from tillroll.operators.joins import lookup
+from tillroll.functions.measures import AMOUNT, amount, or_zero, ratio
+from tillroll.model import LINES, RECEIPTS, SKIPPED, USERS
+from tillroll.operators.joins import flag_present, keyed_as, lookup
 from tillroll.plans.loading import rules
+from tillroll.plans.loading.ledger import Backlog
+from tillroll.plans.loading.run import RECEIPT_TABLES, Load, load_exports
+from tillroll.plans.loading.staging import StagedExports
+from tillroll.plans.star import with_line_totals
 from tillroll.scratch import TemporaryTables, materialize
 from tillroll.sources import exports
 from tillroll.sources.tables import Tables
@@ -17,6 +22,7 @@ from tillroll.sources.warehouse import Append, Replace, Warehouse
 
 RELEASED = "released_receipts"
 PARKED = "parked_receipts"
+RECOVERED = "recovered_receipts"
 
 
 def orphan_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,21 +68,75 @@ def admit_orphan_receipts(
 ) -> DataFrame:
     """Load the receipts of unknown users too, each such user getting a placeholder row.
 
-    Both go in one commit, so no reader sees a receipt before its user. Returns the placeholders
-    with the number, value and first scan of their receipts.
+    Both go in one commit, so no reader sees a receipt before its user. The next load of lines
+    adds theirs. Returns the placeholders with the number, value and first scan of their receipts.
     """
     source = Tables(spark, data_dir)
     warehouse = Warehouse.working_copy(source, warehouse_dir)
     documents = exports.documents(source.export(RECEIPTS), RECEIPTS.fed_fields)
     with TemporaryTables(spark) as scratch:
-        receipts = scratch.keep(rules.new_rows(rules.screen_by_id(documents), warehouse.receipts))
-        placeholders, _ = warehouse.commit(
-            Append(USERS.name, _placeholders(receipts, warehouse.users)),
+        screened = rules.screen_by_id(documents)
+        receipts = scratch.keep(rules.new_receipts(screened, warehouse.receipts))
+        placeholders, receipts = warehouse.commit(
+            Append(USERS.name, rules.placeholder_users(receipts, warehouse.users)),
             Append(RECEIPTS.name, receipts),
         )
-    return placeholders.select(
-        F.col("_id").alias("user_id"), "receipt_count", "total_spent", "first_scanned"
+    totals = receipts.groupBy("user_id").agg(
+        F.count("*").alias("receipt_count"),
+        amount("total_spent").alias("total_spent"),
+        F.min("date_scanned").alias("first_scanned"),
     )
+    return totals.join(keyed_as(placeholders, "user_id"), "user_id", "semi")
+
+
+def recover_orphan_receipts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the receipts, then the users, then the receipts held back for a user, with their lines.
+
+    The facts end as if the users had come first. Returns every receipt with its lines' totals and
+    its ``origin``: stored, loaded, released for a late user, or admitted under a placeholder.
+    """
+    source = Tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(source, warehouse_dir)
+    load_exports(source, warehouse, RECEIPT_TABLES, retry_held=False)
+    load_exports(source, warehouse, [USERS])
+    recover_held_receipts(source, warehouse)
+
+    log_schema = T.StructType.fromDDL("receipt_id string, origin string")
+    return (
+        with_line_totals(warehouse, lines=F.count("*"), spend=F.sum("final_price"))
+        .transform(flag_present, "receipt_id", source.receipts.select("_id"), "was_stored")
+        .join(warehouse.read_or_empty(RECOVERED, log_schema), "receipt_id", "left")
+        .select(
+            "receipt_id",
+            "user_id",
+            F.expr("coalesce(origin, IF(was_stored, 'stored', 'loaded')) AS origin"),
+            "total_spent",
+            or_zero("lines").alias("line_count"),
+            or_zero("spend").cast(AMOUNT).alias("line_spend"),
+        )
+    )
+
+
+def recover_held_receipts(source: Tables, warehouse: Warehouse) -> None:
+    """Insert all receipts that ``skipped_documents`` holds for a user, known by now or not.
+
+    Only their export lines are parsed again. The receipts, their lines, the placeholder users, the
+    log ``recovered_receipts`` and the clearing of the held documents are one commit.
+    """
+    if not warehouse.has_committed(SKIPPED):
+        return
+    if warehouse.read(SKIPPED).where(F.col("target_table") == RECEIPTS.name).isEmpty():
+        return
+    backlog = Backlog(warehouse.snapshot(), {}, frozenset([RECEIPTS.name, LINES.name]))
+    with warehouse.transaction(), TemporaryTables(source.spark) as scratch:
+        staged = StagedExports(source, backlog, scratch)
+        receipts = Load(staged, warehouse, backlog, scratch, admit_orphans=True).run()[RECEIPTS]
+        log = rules.flag_orphans(receipts, backlog.before.users).selectExpr(
+            "_id AS receipt_id", "IF(orphan, 'admitted', 'released') AS origin"
+        )
+        warehouse.commit(Append(RECOVERED, log))
 
 
 def replay_parked_receipts(
@@ -126,19 +186,3 @@ def _sound_receipts(source: Tables, *columns: str, users: DataFrame | None = Non
     documents = exports.documents(source.export(RECEIPTS), RECEIPTS.fed_fields)
     users = source.users if users is None else users
     return rules.sound_receipts(documents, users, "total_spent", *columns)
-
-
-def _placeholders(receipts: DataFrame, users: DataFrame) -> DataFrame:
-    unknown = {f.name: F.lit(None).cast(f.form.data_type) for f in USERS.fed_fields}
-    return (
-        receipts.where(F.isnotnull("user_id"))
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("receipt_count"),
-            amount("total_spent").alias("total_spent"),
-            F.min("date_scanned").alias("first_scanned"),
-        )
-        .withColumnRenamed("user_id", "_id")
-        .join(users, "_id", "anti")
-        .withColumns({**unknown, "role": F.expr(USERS["role"].default)})
-    )

@@ -1,7 +1,7 @@
 """The two tables in which loads account for what they leave out.
 
 ``quarantine`` holds faulty input with its text, so that it can be mended and sent again.
-``skipped_documents`` lists sound input whose parent row is missing.
+``skipped_documents`` holds back sound input whose parent row is missing, until that comes.
 """
 
 from __future__ import annotations
@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.model import Table
+from tillroll.model import QUARANTINE, SKIPPED, Table
 from tillroll.operators.frames import union_all
-from tillroll.sources.warehouse import Append
+from tillroll.operators.joins import lookup
+from tillroll.sources.tables import Tables
+from tillroll.sources.warehouse import Append, Replace
 
-QUARANTINE = "quarantine"
-SKIPPED = "skipped_documents"
+QUARANTINE_SCHEMA = """export_name string, target_table string, line_no bigint, delivered_on date,
+    position int, reason string, faults string, raw_text string"""
+
+_PLACE = ["export_name", "delivered_on", "line_no", "position"]
 
 
 def faulty_lines(documents: DataFrame, reason: str = "problem") -> DataFrame:
@@ -41,9 +45,12 @@ def faulty_entries(entries: DataFrame, faults: str) -> DataFrame:
     )
 
 
-def quarantine(target: Table, *faulty: DataFrame) -> Append:
-    """Add the faulty lines and entries that a load of ``target`` met to the quarantine."""
-    return _append(QUARANTINE, target, union_all(faulty))
+def quarantine(tables: Tables, target: Table, *faulty: DataFrame) -> Append:
+    """Add the faulty lines and entries that a load of ``target`` met, unless they are there."""
+    rows = _with_origin(target, union_all(faulty))
+    if tables.has_committed(QUARANTINE):
+        rows = lookup(rows, tables.read(QUARANTINE).select(_PLACE), _PLACE, "anti")
+    return _append(QUARANTINE, rows)
 
 
 def skipped(target: Table, documents: DataFrame, reason: str, missing_id: str) -> Append:
@@ -54,10 +61,21 @@ def skipped(target: Table, documents: DataFrame, reason: str, missing_id: str) -
         F.lit(reason).alias("reason"),
         F.col(missing_id).alias("missing_id"),
     )
-    return _append(SKIPPED, target, listed)
+    return _append(SKIPPED, _with_origin(target, listed))
+
+
+def release(tables: Tables, settled: DataFrame, *held_anew: Append) -> Replace:
+    """Drop the skipped documents that equal a row of ``settled`` in all of its columns."""
+    held = tables.read(SKIPPED)
+    rest = held.join(settled, settled.columns, "anti").select(held.columns)
+    return Replace(SKIPPED, union_all([rest, *(new.rows for new in held_anew)]).hint("rebalance"))
 
 
-def _append(name: str, target: Table, rows: DataFrame) -> Append:
+def _with_origin(target: Table, rows: DataFrame) -> DataFrame:
     origin = F.lit(target.export).alias("export_name"), F.lit(target.name).alias("target_table")
+    return rows.select(*origin, "*")
+
+
+def _append(name: str, rows: DataFrame) -> Append:
     # Rejects are few and scattered; without rebalancing each input split would leave a tiny file.
-    return Append(name, rows.select(*origin, "*").hint("rebalance"))
+    return Append(name, rows.hint("rebalance"))

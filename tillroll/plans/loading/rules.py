@@ -10,16 +10,15 @@ one out, or null.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import scan_month
 from tillroll.functions.ids import derived_uuid
-from tillroll.model import BRANDS, ITEMS, LINES
+from tillroll.model import BRANDS, ITEMS, LINES, USERS
 from tillroll.operators.dedup import first_per_either_key, first_per_key
-from tillroll.operators.joins import flag_present, keyed_as, lookup
-from tillroll.scratch import materialize
+from tillroll.operators.joins import flag_present, lookup
+from tillroll.scratch import Keep, materialize
 from tillroll.sources.exports import LINE_COLUMNS, has_fault, is_keyed, is_valid
 
 
@@ -59,9 +58,7 @@ def screen_receipts(documents: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def first_brands(
-    documents: DataFrame,
-    per_delivery: bool = False,
-    keep: Callable[[DataFrame], DataFrame] = materialize,
+    documents: DataFrame, per_delivery: bool = False, keep: Keep = materialize
 ) -> DataFrame:
     """The brand documents that repeat neither the id nor the barcode of one kept earlier."""
     scope = ["delivered_on"] if per_delivery else []
@@ -85,10 +82,24 @@ def _with_refusal(firsts: DataFrame, *flags: str) -> DataFrame:
 
 
 def new_rows(screened: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows to add to ``stored``: the first unrefused document of each short id it lacks."""
+    """The rows to add to ``stored``: the first unrefused document of each short id it lacks.
+
+    Beside the table's columns a row tells its ``line_no``.
+    """
     unrefused = screened.where(F.isnull("refusal")).select("line_no", *stored.columns)
-    firsts = first_per_key(unrefused, ["_id"], "line_no")
-    return firsts.join(stored, "_id", "anti").select(stored.columns)
+    return first_per_key(unrefused, ["_id"], "line_no").join(stored, "_id", "anti")
+
+
+def new_receipts(screened: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Like ``new_rows``, with the ``scan_month`` to file each under."""
+    return new_rows(screened, receipts).select("*", scan_month())
+
+
+def placeholder_users(receipts: DataFrame, users: DataFrame) -> DataFrame:
+    """A row, empty but for the default role, for each user of ``receipts`` that ``users`` lacks."""
+    unknown = {f.name: F.lit(None).cast(f.form.data_type) for f in USERS.fed_fields}
+    missing = receipts.selectExpr("user_id AS _id").dropna().distinct().join(users, "_id", "anti")
+    return missing.withColumns({**unknown, "role": F.expr(USERS["role"].default)})
 
 
 def brands_by_code(brands: DataFrame) -> DataFrame:
@@ -115,12 +126,13 @@ def new_items(firsts: DataFrame, items: DataFrame, brands: DataFrame) -> DataFra
 def new_lines(entries: DataFrame, receipts: DataFrame, items: DataFrame, run_id: str) -> DataFrame:
     """A line for each sound entry of any document whose receipt is stored, repeats included.
 
-    Beside the table's columns a line tells its ``line_no``, ``position`` and ``item_barcode``.
+    Beside the table's columns a line tells its ``scan_month``, ``line_no``, ``position`` and
+    ``item_barcode``. Its id is derived from its place and ``run_id``, which no other run may use.
     """
     return (
         entries.where(F.isnull("line_faults"))
         .withColumnRenamed("_id", "receipt_id")
-        .join(keyed_as(receipts, "receipt_id"), "receipt_id", "semi")
+        .join(receipts.select(F.col("_id").alias("receipt_id"), scan_month()), "receipt_id")
         .transform(lookup, items.groupBy("barcode").agg(F.min("_id").alias("item_id")), "barcode")
         .withColumns(
             {
@@ -128,5 +140,5 @@ def new_lines(entries: DataFrame, receipts: DataFrame, items: DataFrame, run_id:
                 "item_barcode": F.when(F.isnotnull("item_id"), F.col("barcode")),
             }
         )
-        .select(*LINES.columns, "line_no", "position", "item_barcode")
+        .select(*LINES.columns, "scan_month", "line_no", "position", "item_barcode")
     )

@@ -1,23 +1,24 @@
 """One load of the exports into a warehouse, table by table.
 
-Each table's new rows, its rejects and the note that the step is finished are a single commit.
-Repeating a run therefore does just the steps that it hadn't finished.
+Each table's new rows, its rejects and the record of the lines that it has had are a single commit.
+Repeating a load therefore does just what is left to do.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.model import BRANDS, ITEMS, LINES, RECEIPTS, TABLES, USERS, Table
-from tillroll.plans.loading import rejects, rules
+from tillroll.plans.loading import ledger, rejects, rules
+from tillroll.plans.loading.ledger import Backlog
 from tillroll.plans.loading.staging import StagedExports
-from tillroll.scratch import TemporaryTables
+from tillroll.scratch import TemporaryTables, materialize
 from tillroll.session import in_parallel
 from tillroll.sources import exports
 from tillroll.sources.tables import Tables
@@ -27,116 +28,126 @@ ALL_TABLES = tuple(TABLES.values())
 RECEIPT_TABLES = (ITEMS, RECEIPTS, LINES)
 
 
+def backlog_of(source: Tables, warehouse: Tables, tables: Collection[Table]) -> Backlog:
+    return Backlog.of(source, warehouse, {table.name: table.export for table in tables})
+
+
 def load_exports(
     source: Tables,
     warehouse: Warehouse,
     tables: Collection[Table] = ALL_TABLES,
-    run_id: str | None = None,
+    *,
+    retry_held: bool = True,
+    trace_lines: bool = False,
 ) -> dict[Table, DataFrame]:
-    """Load ``tables`` from the whole exports in ``source``, and return what this call inserted.
+    """Give ``tables`` the export lines that they haven't had, and return what this call inserted.
 
-    By default the run is named after the export files, so that offering the same files again is a
-    retry. Under a new ``run_id`` their lines are appended once more.
+    A copy counts as first among those lines. With ``retry_held``, receipts whose user has come
+    since they were skipped are loaded too, and so are the lines of any receipt that has.
     """
-    steps = {table: f"{run_id or source.stamp(table.export)}/{table.name}" for table in tables}
-    pending = _unfinished(steps, warehouse)
+    backlog = backlog_of(source, warehouse, tables)
+    backlog = backlog.with_retries(warehouse) if retry_held else backlog
     with TemporaryTables(source.spark) as scratch:
-        return _Run(StagedExports(source, pending, scratch), warehouse, pending, scratch).execute()
-
-
-def load_delivery(staged: StagedExports, warehouse: Warehouse, delivered_on: date) -> None:
-    """Load all five tables from one delivery, within which alone a copy counts as first."""
-    steps = {table: f"{delivery_run_id(delivered_on)}/{table.name}" for table in ALL_TABLES}
-    with TemporaryTables(warehouse.spark) as scratch:
-        _Run(staged, warehouse, _unfinished(steps, warehouse), scratch, delivered_on).execute()
+        staged = StagedExports(source, backlog, scratch)
+        return Load(staged, warehouse, backlog, scratch, trace_lines=trace_lines).run()
 
 
-def delivery_run_id(delivered_on: date) -> str:
-    return f"delivery-{delivered_on}"
-
-
-def _unfinished(steps: dict[Table, str], warehouse: Warehouse) -> dict[Table, str]:
-    return {table: step for table, step in steps.items() if not warehouse.has_finished(step)}
+@dataclass(frozen=True)
+class Load:
+    """Works off a backlog.
 
+    With ``admit_orphans`` a receipt's unknown user gets a placeholder row. With ``trace_lines`` the
+    inserted lines are returned with the export line and position that each came from.
+    """
 
-@dataclass(frozen=True)
-class _Run:
     staged: StagedExports
     warehouse: Warehouse
-    pending: dict[Table, str]
+    backlog: Backlog
     scratch: TemporaryTables
-    delivered_on: date | None = None
+    admit_orphans: bool = False
+    trace_lines: bool = False
     inserted: dict[Table, DataFrame] = field(default_factory=dict)
 
-    def execute(self) -> dict[Table, DataFrame]:
+    def run(self) -> dict[Table, DataFrame]:
         """Users come before receipts, brands before items, and both of those before lines."""
         first = self._due({USERS: self._load_users, BRANDS: self._load_brands})
-        if not self.pending.keys().isdisjoint(RECEIPT_TABLES):
-            first.append(partial(self.staged.documents, RECEIPTS))
         second = self._due({ITEMS: self._load_items, RECEIPTS: self._load_receipts})
-        for loads in (first, second, self._due({LINES: self._load_lines})):
+        third = self._due({LINES: self._load_lines})
+        if second or third:
+            first.append(partial(self.staged.documents, RECEIPTS))
+        for loads in (first, second, third):
             in_parallel(self.warehouse.spark, *loads)
         return self.inserted
 
     def _load_users(self) -> None:
-        documents = self._documents(USERS)
+        documents = self._for(USERS, self.staged.documents(USERS))
         users = rules.new_rows(rules.screen_by_id(documents), self.warehouse.users)
-        self._commit(USERS, users, rejects.quarantine(USERS, rejects.faulty_lines(documents)))
+        self._commit(USERS, users, [rejects.faulty_lines(documents)])
 
     def _load_brands(self) -> None:
-        documents, firsts = self._documents(BRANDS), self._delivered(self.staged.first_brands)
-        screened = rules.screen_brands(firsts, self.warehouse.brands)
+        documents = self._for(BRANDS, self.staged.documents(BRANDS))
+        firsts, stored = self._for(BRANDS, self.staged.first_brands), self.warehouse.brands
+        screened = self.scratch.keep(rules.screen_brands(firsts, stored))
         taken = screened.where(F.col("refusal") == "barcode_taken")
-        faulty = rejects.faulty_lines(documents), rejects.faulty_lines(taken, "refusal")
-        brands = rules.new_rows(screened, self.warehouse.brands)
-        self._commit(BRANDS, brands, rejects.quarantine(BRANDS, *faulty))
+        faulty = [rejects.faulty_lines(documents), rejects.faulty_lines(taken, "refusal")]
+        self._commit(BRANDS, rules.new_rows(screened, stored), faulty)
 
     def _load_items(self) -> None:
-        firsts = self.scratch.keep(rules.first_entries(self._entries()))
+        firsts = self.scratch.keep(rules.first_entries(self._for(ITEMS, self.staged.entries())))
         items = rules.new_items(firsts, self.warehouse.items, self.warehouse.brands)
-        faulty = (
-            rejects.faulty_lines(self._documents(RECEIPTS).where(~exports.is_document())),
-            rejects.faulty_entries(firsts, "item_faults"),
-        )
-        self._commit(ITEMS, items, rejects.quarantine(ITEMS, *faulty))
+        faulty = [rejects.faulty_entries(firsts, "item_faults")]
+        if not self.backlog.is_due(RECEIPTS.name):
+            faulty.append(rejects.faulty_lines(self._for(ITEMS, self.staged.documents(RECEIPTS))))
+        self._commit(ITEMS, items, faulty)
 
     def _load_receipts(self) -> None:
-        documents, users = self._documents(RECEIPTS), self.warehouse.users
-        orphans = rules.sound_receipts(documents, users).where("orphan")
-        self._commit(
-            RECEIPTS,
-            rules.new_rows(rules.screen_receipts(documents, users), self.warehouse.receipts),
-            rejects.quarantine(RECEIPTS, rejects.faulty_lines(documents)),
-            rejects.skipped(RECEIPTS, orphans, "unknown_user", "user_id"),
-        )
+        documents = self._for(RECEIPTS, self.staged.documents(RECEIPTS))
+        users = self.warehouse.users
+        if self.admit_orphans:
+            screened = self.scratch.keep(rules.screen_by_id(documents))
+        else:
+            screened = self.scratch.keep(rules.screen_receipts(documents, users))
+        receipts = rules.new_receipts(screened, self.warehouse.receipts)
+        orphans = screened.where(F.col("refusal") == "orphan")
+        others = [self._hold(RECEIPTS, documents, orphans, "unknown_user", "user_id")]
+        if self.admit_orphans:
+            others.append(Append(USERS.name, rules.placeholder_users(receipts, users)))
+        self._commit(RECEIPTS, receipts, [rejects.faulty_lines(documents)], *others)
 
     def _load_lines(self) -> None:
-        documents, entries = self._documents(RECEIPTS), self._entries()
         receipts, keyed = self.warehouse.receipts, exports.is_keyed()
-        faulty = (
-            rejects.faulty_lines(documents.where(~keyed)),
-            rejects.faulty_entries(entries.where(keyed), "line_faults"),
-        )
-        unmatched = documents.where(keyed).join(receipts, "_id", "anti")
-        self._commit(
-            LINES,
-            rules.new_lines(entries, receipts, self.warehouse.items, self.pending[LINES]),
-            rejects.quarantine(LINES, *faulty),
-            rejects.skipped(LINES, unmatched, "unknown_receipt", "_id"),
-        )
+        documents = self._for(LINES, self.staged.documents(RECEIPTS)).where(keyed)
+        entries = self._for(LINES, self.staged.entries()).where(keyed)
+        lines = rules.new_lines(entries, receipts, self.warehouse.items, uuid.uuid4().hex)
+        lines = materialize(lines) if self.trace_lines else lines
+        unmatched = documents.join(receipts, "_id", "anti")
+        held = self._hold(LINES, documents, unmatched, "unknown_receipt", "_id")
+        self._commit(LINES, lines, [rejects.faulty_entries(entries, "line_faults")], held)
+        if self.trace_lines:
+            self.inserted[LINES] = lines
 
     def _due(self, loads: dict[Table, Callable]) -> list[Callable]:
-        return [load for table, load in loads.items() if table in self.pending]
-
-    def _documents(self, table: Table) -> DataFrame:
-        return self._delivered(self.staged.documents(table))
-
-    def _entries(self) -> DataFrame:
-        return self._delivered(self.staged.entries())
-
-    def _delivered(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("delivered_on") == self.delivered_on) if self.delivered_on else rows
-
-    def _commit(self, table: Table, rows: DataFrame, *reports: Change) -> None:
-        changes = Append(table.name, rows), *reports
-        self.inserted[table] = self.warehouse.commit(*changes, step=self.pending[table])[0]
+        return [load for table, load in loads.items() if self.backlog.is_due(table.name)]
+
+    def _for(self, table: Table, rows: DataFrame) -> DataFrame:
+        return self.backlog.lines_for([table.name], rows)
+
+    def _hold(
+        self, table: Table, offered: DataFrame, unmatched: DataFrame, reason: str, missing_id: str
+    ) -> Change:
+        held = rejects.skipped(table, unmatched, reason, missing_id)
+        if table.name not in self.backlog.retried:
+            return held
+        settled = offered.select("delivered_on", "line_no", F.lit(table.name).alias("target_table"))
+        return rejects.release(self.warehouse, settled, held)
+
+    def _commit(
+        self, table: Table, rows: DataFrame, faulty: list[DataFrame], *more: Change
+    ) -> None:
+        self.inserted[table] = self.warehouse.commit(
+            Append(table.name, rows),
+            rejects.quarantine(self.warehouse, table, *faulty),
+            *more,
+            loaded=self.backlog.record(self.warehouse, table.name),
+            **ledger.seen(self.warehouse, table),
+        )[0]

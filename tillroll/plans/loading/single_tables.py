@@ -23,13 +23,13 @@ def load_brands(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def load_receipts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Insert the export's new receipts, except those of unknown users, and return the table.
 
-    Once such users have been loaded, a new ``run_id`` gives their receipts another chance.
+    Those are held back, and a later run inserts the ones whose user has been loaded since.
     """
-    return _load(Tables(spark, data_dir), warehouse_dir, RECEIPTS, run_id)
+    return _load(Tables(spark, data_dir), warehouse_dir, RECEIPTS)
 
 
 def load_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -45,16 +45,16 @@ def load_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 
 
 def load_receipt_items(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the export's items and receipts, then append its lines.
 
     Returns the appended lines, each with the export line and list position that it came from.
-    A retry of the same run appends and returns none.
+    An export line gives its lines once, however often and by whichever job it is offered.
     """
     source = Tables(spark, data_dir)
     warehouse = Warehouse.working_copy(source, warehouse_dir)
-    inserted = load_exports(source, warehouse, RECEIPT_TABLES, run_id=run_id)
+    inserted = load_exports(source, warehouse, RECEIPT_TABLES, trace_lines=True)
     traced = LINES.schema.add("line_no", "long").add("position", "integer")
     no_lines = empty(spark, traced.add("item_barcode", "string"))
     return inserted.get(LINES, no_lines).select(
@@ -62,9 +62,7 @@ def load_receipt_items(
     )
 
 
-def _load(
-    source: Tables, warehouse_dir: str | None, table: Table, run_id: str | None = None
-) -> DataFrame:
+def _load(source: Tables, warehouse_dir: str | None, table: Table) -> DataFrame:
     warehouse = Warehouse.working_copy(source, warehouse_dir)
-    load_exports(source, warehouse, [table], run_id)
+    load_exports(source, warehouse, [table])
     return warehouse.read(table.name)

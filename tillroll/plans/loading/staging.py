@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_filled
-from tillroll.model import BRANDS, ENTRY_BRAND_CODE, ITEMS, LINES, RECEIPTS, Field, Table
+from tillroll.model import BRANDS, ENTRY_BRAND_CODE, ITEMS, LINES, RECEIPTS, TABLES, Field, Table
 from tillroll.plans.loading import rules
+from tillroll.plans.loading.ledger import Backlog
 from tillroll.scratch import TemporaryTables
 from tillroll.sources import exports
 from tillroll.sources.tables import Tables
@@ -20,21 +19,17 @@ from tillroll.sources.tables import Tables
 class StagedExports:
     """Each export as a typed temporary table, written when it is first asked for.
 
-    Only the members that feed ``tables`` are converted. With ``deliveries``, only those are parsed,
-    and each can then be read without touching the others.
+    Only the lines of the ``backlog`` are parsed, and only the members that feed its tables are
+    converted. With ``per_delivery``, each delivery can be read without touching the others.
     """
 
     def __init__(
-        self,
-        source: Tables,
-        tables: Collection[Table],
-        scratch: TemporaryTables,
-        deliveries: list[date] | None = None,
+        self, source: Tables, backlog: Backlog, scratch: TemporaryTables, per_delivery: bool = False
     ):
         self._source = source
-        self._tables = tables
+        self._backlog = backlog
         self._scratch = scratch
-        self._deliveries = deliveries
+        self._per_delivery = per_delivery
         self._staged: dict[Table, DataFrame] = {}
 
     def documents(self, table: Table) -> DataFrame:
@@ -50,15 +45,15 @@ class StagedExports:
     @cached_property
     def first_brands(self) -> DataFrame:
         """The brands that are no copies. Finding them takes passes, which all deliveries share."""
-        per_delivery, keep = self._deliveries is not None, self._scratch.keep
-        return keep(rules.first_brands(self.documents(BRANDS), per_delivery, keep))
+        keep = self._scratch.keep
+        firsts = rules.first_brands(self.documents(BRANDS), self._per_delivery, keep)
+        return keep(firsts) if self._per_delivery else firsts
 
     def _stage(self, table: Table) -> DataFrame:
         if table not in self._staged:
-            export, partition_by = self._source.export(table), None
-            if self._deliveries is not None:
-                partition_by = "delivered_on"
-                export = export.where(F.col(partition_by).isin(self._deliveries))
+            fed = [name for name, other in TABLES.items() if other.export == table.export]
+            export = self._backlog.lines_for(fed, self._source.export(table))
+            partition_by = "delivered_on" if self._per_delivery else None
             self._staged[table] = self._scratch.keep(self._parse(export, table), partition_by)
         return self._staged[table]
 
@@ -75,7 +70,7 @@ class StagedExports:
         return without_sound_text(exports.documents(export, fields))
 
     def _fields(self, table: Table) -> tuple[Field, ...]:
-        return table.fed_fields if table in self._tables else ()
+        return table.fed_fields if self._backlog.is_due(table.name) else ()
 
 
 def without_sound_text(documents: DataFrame) -> DataFrame:

@@ -12,17 +12,17 @@ from tillroll.functions.dates import scan_month
 from tillroll.functions.measures import AMOUNT, amount, total
 from tillroll.model import (
     BRANDS,
-    DOCUMENT_TABLES,
     FOREIGN_KEYS,
     ITEMS,
     LINES,
+    MONEY_COLUMNS,
     RECEIPTS,
     TABLES,
     Table,
 )
 from tillroll.operators.frames import empty, unfold, union_all
 from tillroll.plans.loading.gate import refusals
-from tillroll.plans.loading.run import ALL_TABLES, delivery_run_id, load_delivery, load_exports
+from tillroll.plans.loading.run import ALL_TABLES, Load, backlog_of, load_exports
 from tillroll.plans.loading.staging import StagedExports
 from tillroll.plans.quality.keys import require_integrity
 from tillroll.plans.star import with_line_totals
@@ -35,9 +35,8 @@ _DELIVERY_LOG_SCHEMA = (
     "delivered_on date, table_name string, inserted_rows bigint, total_rows bigint"
 )
 
-# Per table, the column whose nulls count as unlinked rows and the one that holds money.
+# Per table, the column whose nulls count as unlinked rows.
 _LINK_COLUMNS = {BRANDS: "cpg", ITEMS: "brand_id", RECEIPTS: "user_id", LINES: "item_id"}
-_MONEY_COLUMNS = {RECEIPTS: "total_spent", LINES: "final_price"}
 
 
 def reset_warehouse(
@@ -69,7 +68,7 @@ def build_warehouse(
     warehouse = build(Tables(spark, data_dir), warehouse_dir)
 
     def measure(table: Table) -> DataFrame:
-        link, money = _LINK_COLUMNS.get(table), _MONEY_COLUMNS.get(table)
+        link, money = _LINK_COLUMNS.get(table), MONEY_COLUMNS.get(table)
         return warehouse.read(table.name).agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
@@ -85,7 +84,7 @@ def update_warehouse(
 ) -> DataFrame:
     """Load all three exports into the stored tables; after a failure, run it again to resume.
 
-    The exports count as wholly new; for ones that grow, use ``load_deliveries_in_order``.
+    Lines loaded before are passed over, except receipts that were waiting for their user.
     Returns the receipts and lines of each scan month afterwards.
     """
     source = Tables(spark, data_dir)
@@ -104,17 +103,7 @@ def load_deliveries_in_order(
     """
     source = Tables(spark, data_dir)
     warehouse = Warehouse.working_copy(source, warehouse_dir)
-    delivered = source.deliveries(*(table.export for table in DOCUMENT_TABLES))
-    due = [day for day in delivered if not warehouse.has_finished(delivery_run_id(day))]
-    refused = refusals(source, due) if strict else {}
-    with TemporaryTables(spark) as scratch:
-        staged = StagedExports(source, ALL_TABLES, scratch, due)
-        for day in due:
-            if day in refused:
-                raise refused[day]
-            load_delivery(staged, warehouse, day)
-            entry = _delivery_log_entry(warehouse, day)
-            warehouse.commit(Append(DELIVERY_LOG, entry), step=delivery_run_id(day))
+    load_deliveries(source, warehouse, strict)
     return warehouse.read_or_empty(DELIVERY_LOG, T.StructType.fromDDL(_DELIVERY_LOG_SCHEMA))
 
 
@@ -130,14 +119,34 @@ def create_tables(warehouse: Warehouse) -> None:
 
 
 def build(source: Tables, warehouse_dir: str | None = None) -> Warehouse:
-    """A warehouse holding just what the exports in ``source`` hold."""
+    """A warehouse holding just what the exports in ``source`` hold.
+
+    Readers see the former tables until the new ones are complete and their keys verified.
+    """
     warehouse = Warehouse(source.spark, warehouse_dir)
-    create_tables(warehouse)
-    load_exports(source, warehouse)
-    require_integrity(warehouse)
+    with warehouse.transaction():
+        create_tables(warehouse)
+        load_exports(source, warehouse)
+        require_integrity(warehouse)
     return warehouse
 
 
+def load_deliveries(source: Tables, warehouse: Warehouse, strict: bool = False) -> None:
+    """Load what is new of each delivery, in one commit apiece. A copy counts as first within it."""
+    backlog = backlog_of(source, warehouse, ALL_TABLES)
+    days = [date.fromisoformat(day) for day in backlog.deliveries]
+    refused = refusals(source, days) if strict else {}
+    with TemporaryTables(source.spark) as scratch:
+        staged = StagedExports(source, backlog, scratch, per_delivery=True)
+        for day in days:
+            if day in refused:
+                raise refused[day]
+            before = warehouse.snapshot()
+            with warehouse.transaction(), TemporaryTables(source.spark) as own_scratch:
+                Load(staged, warehouse, backlog.of_delivery(day.isoformat()), own_scratch).run()
+                warehouse.commit(Append(DELIVERY_LOG, _delivery_log_entry(before, warehouse, day)))
+
+
 def monthly_totals(tables: Tables) -> DataFrame:
     """The number and value of the receipts and of their lines, per scan month."""
     return (
@@ -169,12 +178,10 @@ def _with_constraints(table: Table) -> T.StructType:
     return schema
 
 
-def _delivery_log_entry(warehouse: Warehouse, delivered_on: date) -> DataFrame:
-    """Each table's size, and that of its last append, which is this delivery's."""
-
+def _delivery_log_entry(before: Tables, after: Tables, delivered_on: date) -> DataFrame:
     def sizes(name: str) -> DataFrame:
-        inserted = warehouse.last_append(name).select(F.count("*")).scalar()
-        return warehouse.read(name).agg(
+        inserted = after.appended_since(before, name).select(F.count("*")).scalar()
+        return after.read(name).agg(
             F.lit(delivered_on).alias("delivered_on"),
             F.lit(name).alias("table_name"),
             inserted.alias("inserted_rows"),

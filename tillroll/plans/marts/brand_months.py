@@ -13,15 +13,16 @@ from tillroll.model import BRANDS, ITEMS, LINES, RECEIPTS
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import keyed_as
 from tillroll.plans.loading.run import RECEIPT_TABLES, load_exports
-from tillroll.plans.marts.layout import by_month
 from tillroll.plans.reports.brand_rankings import most_lines
 from tillroll.plans.scan_months import branded_lines_of
 from tillroll.plans.star import dated_branded_lines, item_brands, join_lines, with_brand_name
 from tillroll.sources.tables import Tables
-from tillroll.sources.warehouse import Replace, ReplacePartitions, Warehouse
+from tillroll.sources.warehouse import Change, Replace, ReplacePartitions, Warehouse
 
 SUMMARY = "brand_month_summary"
 
+_INPUTS = (LINES, RECEIPTS, ITEMS, BRANDS)
+
 
 def brand_month_summary(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -55,8 +56,15 @@ def top_brands_from_summary(
     months_back: int = 0,
     k: int = 5,
 ) -> DataFrame:
-    """A month's top brands, read from the summary. While that is current no fact is scanned."""
-    summary = brand_month_summary(spark, data_dir, warehouse_dir)
+    """A month's top brands, read from the summary.
+
+    While that is current no fact is scanned and nothing is written. Else it is refreshed first.
+    """
+    tables = Tables(spark, warehouse_dir or data_dir)
+    if _is_current(tables):
+        summary = tables.read(SUMMARY)
+    else:
+        summary = brand_month_summary(spark, data_dir, warehouse_dir)
     month = summary.select(F.add_months(F.max("scan_month"), -months_back)).scalar()
     leaders = most_lines(summary.where(F.col("scan_month") == month), k)
     return leaders.select("brand_id", "name", "last_scanned", "line_count")
@@ -67,13 +75,22 @@ def refresh_summary(warehouse: Warehouse) -> list[date] | None:
     months = _outdated_months(warehouse)
     if months is None:
         summary = _summarize(dated_branded_lines(warehouse), warehouse)
-        warehouse.commit(by_month(Replace, SUMMARY, summary))
+        warehouse.commit(_by_month(Replace, summary))
     elif months:
         summary = _summarize(branded_lines_of(warehouse, months), warehouse)
-        warehouse.commit(by_month(ReplacePartitions, SUMMARY, summary))
+        warehouse.commit(_by_month(ReplacePartitions, summary))
     return months
 
 
+def _is_current(tables: Tables) -> bool:
+    version = tables.listing(SUMMARY).version
+    return all(tables.listing(table.name).version < version for table in _INPUTS)
+
+
+def _by_month(kind: type[Change], summary: DataFrame) -> Change:
+    return kind(SUMMARY, summary.hint("rebalance", "scan_month"), partition_by="scan_month")
+
+
 def _summarize(lines: DataFrame, tables: Tables) -> DataFrame:
     months = lines.groupBy("brand_id", scan_month()).agg(
         F.count("*").alias("line_count"),
@@ -92,11 +109,10 @@ def _outdated_months(warehouse: Warehouse) -> list[date] | None:
     """
     if not warehouse.has_committed(SUMMARY):
         return None
-    inputs, version = (LINES, RECEIPTS, ITEMS, BRANDS), warehouse.listing(SUMMARY).version
-    if all(warehouse.listing(table.name).version < version for table in inputs):
+    if _is_current(warehouse):
         return []
-    summarized = Tables(warehouse.spark, warehouse.folder, version)
-    appended = [warehouse.appended_since(summarized, table.name) for table in inputs]
+    summarized = Tables(warehouse.spark, warehouse.folder, warehouse.listing(SUMMARY).version)
+    appended = [warehouse.appended_since(summarized, table.name) for table in _INPUTS]
     if any(rows is None for rows in appended):
         return None
     new_lines, new_receipts, new_items, new_brands = appended

@@ -1,4 +1,8 @@
-"""Copies of the fact tables laid out so that a report or a lookup reads little of them."""
+"""The layout of the fact tables, and the lookups that it makes cheap.
+
+Loads file receipts and lines under their scan month, sorted by receipt and with Bloom filters on
+the user, receipt and item. The jobs here do the same for rows that came in some other way.
+"""
 
 from __future__ import annotations
 
@@ -6,102 +10,143 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import scan_month
-from tillroll.functions.measures import amount, total
-from tillroll.model import LINES, RECEIPTS, Table
+from tillroll.functions.measures import AMOUNT, amount, or_zero, total
+from tillroll.model import FACT_KEYS, LINES, MONEY_COLUMNS, RECEIPTS, Table
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import keyed_as
+from tillroll.plans.loading.run import RECEIPT_TABLES, load_exports
+from tillroll.scratch import materialize
 from tillroll.sources.tables import Tables
-from tillroll.sources.warehouse import Change, Replace, Warehouse
-
-RECEIPTS_BY_MONTH = "fact_receipts_by_month"
-LINES_BY_MONTH = "fact_receipt_items_by_month"
-
-# The columns by which the fact tables are looked up.
-LOOKUP_KEYS = ((RECEIPTS, "user_id"), (RECEIPTS, "_id"), (LINES, "receipt_id"), (LINES, "item_id"))
-
-# A lookup reads whole row groups' indexes, so they are kept smaller than Parquet's default.
-_LOOKUP_ROW_GROUP_BYTES = 16 * 1024 * 1024
+from tillroll.sources.warehouse import Rewrite, Warehouse
 
-
-class StaleIndexError(Exception):
-    """A fact table has changed since its lookup copy was written."""
+# Up to so many sought keys are also handed to the scan, which then skips files and row groups.
+_PUSHED_KEYS = 1_000
 
 
 def partition_facts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Write both fact tables with a folder per scan month, a line going by its receipt.
+    """File both fact tables under their scan months, a line going by its receipt.
 
     Returns the rows and money of each table and month as written. Undated rows have a null month.
     """
     warehouse = Warehouse.working_copy(Tables(spark, data_dir), warehouse_dir)
-    receipts = warehouse.receipts.select("*", scan_month())
-    months_of_receipts = keyed_as(receipts, "receipt_id", "scan_month")
-    lines = warehouse.lines.join(months_of_receipts, "receipt_id", "left")
-    receipts, lines = warehouse.commit(
-        by_month(Replace, RECEIPTS_BY_MONTH, receipts),
-        by_month(Replace, LINES_BY_MONTH, lines.select(*LINES.columns, "scan_month")),
+    file_facts(warehouse)
+    return union_all(
+        warehouse.read_filed(table.name)
+        .groupBy(F.lit(table.name).alias("table_name"), "scan_month")
+        .agg(F.count("*").alias("row_count"), amount(money).alias("amount"))
+        for table, money in MONEY_COLUMNS.items()
     )
 
-    def months(table: Table, rows: DataFrame, money: str) -> DataFrame:
-        return rows.groupBy(F.lit(table.name).alias("table_name"), "scan_month").agg(
-            F.count("*").alias("row_count"), amount(money).alias("amount")
-        )
-
-    return months(RECEIPTS, receipts, "total_spent").union(months(LINES, lines, "final_price"))
-
 
 def index_facts_for_lookup(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Write a copy of the facts sorted by each lookup key, for ``find_facts`` to read.
+    """Lay out the facts for lookups, and tell how many files a lookup by each key has to read.
 
-    Files, row groups and pages then cover narrow key ranges, and Parquet's statistics let a lookup
-    skip all but a few. Sorting by ``_id`` second spreads a hot key over several files. Returns for
-    each copy its rows and keys, the rows of its largest key, and the files that a key spans.
+    Returns for each key its rows and values, the rows of its largest value, and the mean number of
+    files that hold a value.
     """
     warehouse = Warehouse.working_copy(Tables(spark, data_dir), warehouse_dir)
-
-    def sorted_copy(table: Table, key: str) -> Replace:
-        order = list(dict.fromkeys([key, "_id"]))
-        rows = warehouse.read(table.name).repartitionByRange(*order).sortWithinPartitions(*order)
-        options = {"parquet.block.size": str(_LOOKUP_ROW_GROUP_BYTES)}
-        return Replace(_index_name(table, key), rows, options=options)
-
-    def measure(table: Table, key: str) -> DataFrame:
-        return (
-            warehouse.read(_index_name(table, key))
-            .groupBy(key, F.col("_metadata.file_name").alias("file"))
-            .count()
-            .groupBy(key)
-            .agg(total("count").alias("rows"), F.count("*").alias("files"))
-            .agg(
-                F.lit(table.name).alias("table_name"),
-                F.lit(key).alias("lookup_key"),
-                total("rows").alias("row_count"),
-                F.count(key).alias("key_count"),
-                F.max("rows").alias("most_rows_per_key"),
-                F.avg("files").alias("mean_files_per_key"),
-            )
+    file_facts(warehouse)
+    return union_all(
+        warehouse.read_filed(name, file_column="file")
+        .groupBy(key, "file")
+        .count()
+        .groupBy(key)
+        .agg(total("count").alias("rows"), F.count("*").alias("files"))
+        .agg(
+            F.lit(name).alias("table_name"),
+            F.lit(key).alias("lookup_key"),
+            total("rows").alias("row_count"),
+            F.count(key).alias("key_count"),
+            F.max("rows").alias("most_rows_per_key"),
+            F.avg("files").alias("mean_files_per_key"),
         )
+        for name, keys in FACT_KEYS.items()
+        for key in keys
+    )
 
-    warehouse.commit(*(sorted_copy(table, key) for table, key in LOOKUP_KEYS))
-    return union_all(measure(table, key) for table, key in LOOKUP_KEYS)
 
+def look_up_facts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    lookups: DataFrame | None = None,
+) -> DataFrame:
+    """Lay out the facts, load the receipt export on top, and answer ``lookups`` by ``look_up``.
+
+    By default the lookups are the delete requests, which shows what they would remove.
+    """
+    source = Tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(source, warehouse_dir)
+    file_facts(warehouse)
+    load_exports(source, warehouse, RECEIPT_TABLES)
+    return look_up(warehouse, source.read("delete_requests") if lookups is None else lookups)
 
-def find_facts(tables: Tables, table: Table, key: str, value: str) -> DataFrame:
-    """The rows of a fact table whose ``key`` is ``value``, read from the copy sorted by it."""
-    index = _index_name(table, key)
-    rows = tables.read(index)
-    if tables.listing(index).version < tables.listing(table.name).version:
-        raise StaleIndexError(f"{table.name} has changed; run index_facts_for_lookup again")
-    return rows.where(F.col(key) == value)
 
+def look_up(tables: Tables, lookups: DataFrame) -> DataFrame:
+    """One row per distinct ``entity`` and ``target_id`` and receipt found, with its lines' totals.
 
-def by_month(kind: type[Change], table: str, rows: DataFrame) -> Change:
-    """A change divided by scan month, in few files per month while a huge month is still split."""
-    return kind(table, rows.hint("rebalance", "scan_month"), partition_by="scan_month")
+    A user or a receipt finds receipts with all their lines. An item finds the receipts that it is
+    on, with its own lines only. Other entities and null find nothing.
+    """
+
+    def targets(entity: str) -> DataFrame:
+        return lookups.where(F.col("entity") == entity).select("target_id")
+
+    def totals(lines: DataFrame, *keys: str) -> DataFrame:
+        measures = F.count("*").alias("lines"), F.sum("final_price").alias("spend")
+        return lines.groupBy(F.col("receipt_id").alias("_id"), *keys).agg(*measures)
+
+    def found_as(rows: DataFrame, entity: str, key: str) -> DataFrame:
+        return rows.withColumns({"entity": F.lit(entity), "target_id": F.col(key)})
+
+    receipts = tables.receipts.select("_id", "user_id", "date_scanned", "total_spent")
+    whole = materialize(
+        union_all(
+            found_as(find_facts(receipts, key, targets(entity)), entity, key)
+            for entity, key in (("user", "user_id"), ("receipt", "_id"))
+        )
+    )
+    all_lines = totals(find_facts(tables.lines, "receipt_id", whole.select("_id")))
+    item_lines = find_facts(tables.lines, "item_id", targets("item"))
+    item_lines = materialize(totals(item_lines, "item_id"))
+    of_items = item_lines.join(find_facts(receipts, "_id", item_lines.select("_id")), "_id")
+    found = [whole.join(all_lines, "_id", "left"), found_as(of_items, "item", "item_id")]
+    return union_all(found).select(
+        *("entity", "target_id", F.col("_id").alias("receipt_id"), *receipts.columns[1:]),
+        or_zero("lines").alias("line_count"),
+        or_zero("spend").cast(AMOUNT).alias("line_spend"),
+    )
+
+
+def find_facts(facts: DataFrame, key: str, values: DataFrame) -> DataFrame:
+    """The rows of a fact table's scan whose ``key`` is among ``values``, a single column."""
+    sought = values.toDF(key).dropna().distinct()
+    some = [value for (value,) in sought.limit(_PUSHED_KEYS + 1).collect()]
+    narrowed = facts.where(F.col(key).isin(some)) if len(some) <= _PUSHED_KEYS else facts
+    return narrowed.join(sought, key, "semi").select(facts.columns)
+
+
+def file_facts(warehouse: Warehouse) -> None:
+    """Move the fact rows that are filed under no month to theirs. No other file is touched."""
+    warehouse.commit(
+        *(
+            Rewrite(
+                table.name,
+                with_scan_month(warehouse.read(table.name, [None]), table, warehouse.receipts),
+                folders=warehouse.folders(table.name, [None]),
+            )
+            for table in (RECEIPTS, LINES)
+        )
+    )
 
 
-def _index_name(table: Table, key: str) -> str:
-    return f"{table.name}_by_{key.removeprefix('_')}"
+def with_scan_month(rows: DataFrame, table: Table, receipts: DataFrame) -> DataFrame:
+    """Add the ``scan_month`` under which each row of a fact table belongs."""
+    if table == RECEIPTS:
+        return rows.select("*", scan_month())
+    months = keyed_as(receipts.select("_id", scan_month()), "receipt_id", "scan_month")
+    return rows.join(months, "receipt_id", "left")

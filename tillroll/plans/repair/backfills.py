@@ -9,11 +9,16 @@ from tillroll.functions.dates import latest_first
 from tillroll.functions.text import is_filled
 from tillroll.model import BRANDS, ITEMS, Table
 from tillroll.operators.dedup import first_per_key, majority_per_key
-from tillroll.operators.joins import keyed_as, lookup
+from tillroll.operators.frames import union_all
+from tillroll.operators.joins import flag_present, keyed_as, lookup
 from tillroll.plans.loading.rules import brands_by_code
 from tillroll.plans.quality.brand_links import coded_entries
+from tillroll.plans.repair.descriptions import brands_in_descriptions
+from tillroll.scratch import materialize
 from tillroll.sources.tables import Tables
-from tillroll.sources.warehouse import Replace, Warehouse
+from tillroll.sources.warehouse import Append, Replace, Warehouse
+
+REPAIRED_LINKS = "repaired_brand_links"
 
 
 def backfill_brand_codes(
@@ -24,10 +29,8 @@ def backfill_brand_codes(
     Returns the brands, ``filled`` where this run supplied the code.
     """
     source = Tables(spark, data_dir)
-    history = source.read("brand_code_history").where(is_filled("brand_code"))
-    latest = first_per_key(history, ["brand_id"], latest_first("valid_from"), "brand_code")
-    codes = latest.selectExpr("brand_id AS _id", "brand_code")
-    brands = fill_nulls(Warehouse.working_copy(source, warehouse_dir), BRANDS, codes)
+    warehouse = Warehouse.working_copy(source, warehouse_dir)
+    brands = fill_nulls(warehouse, BRANDS, _former_codes(source))
     return brands.select("_id", "name", "brand_code", "filled")
 
 
@@ -40,11 +43,7 @@ def backfill_item_brands(
     """
     source = Tables(spark, data_dir)
     warehouse = Warehouse.working_copy(source, warehouse_dir)
-    directory = _code_directory(warehouse.brands, source.read("brand_code_history"))
-    listings = lookup(source.read("barcode_catalog"), directory, "brand_code", "inner")
-    links = listings.groupBy("barcode").agg(
-        F.min_by("brand_id", F.struct(latest_first("listed_at"), "brand_id")).alias("brand_id")
-    )
+    links = _catalog_links(source, warehouse.brands)
     return fill_nulls(warehouse, ITEMS, links).select("_id", "barcode", "brand_id", "filled")
 
 
@@ -58,22 +57,91 @@ def relink_items_from_receipts(
     """
     source = Tables(spark, data_dir)
     warehouse = Warehouse.working_copy(source, warehouse_dir)
-    uses = coded_entries(source).where(is_filled("brand_code")).groupBy("barcode", "brand_code")
-    votes = lookup(uses.count(), brands_by_code(warehouse.brands), "brand_code", "inner")
-    links = majority_per_key(votes, "barcode", "brand_id", "count")
+    links = _receipt_links(source, warehouse.brands)
     return fill_nulls(warehouse, ITEMS, links).select("_id", "barcode", "brand_id", "filled")
 
 
+def repair_brand_links(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fill missing brand codes, then link items by their receipts, the catalog and descriptions.
+
+    Each source gets the items that the earlier ones left. Both tables change in one commit, and
+    ``repaired_brand_links`` logs the new links. Returns all items with their ``link_source``:
+    stored, receipts, catalog, description or none.
+    """
+    source = Tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(source, warehouse_dir)
+    with warehouse.transaction():
+        fill_nulls(warehouse, BRANDS, _former_codes(source))
+        brands, unlinked, found = warehouse.brands, warehouse.items, []
+        proposals = {
+            "receipts": lambda _: _receipt_links(source, brands),
+            "catalog": lambda _: _catalog_links(source, brands),
+            "description": lambda items: _description_links(items, brands),
+        }
+        for link_source, propose in proposals.items():
+            fills = _fills(unlinked, propose(unlinked))
+            found.append(materialize(fills.withColumn("link_source", F.lit(link_source))))
+            unlinked = unlinked.join(found[-1], "_id", "anti")
+        if not (links := union_all(found)).isEmpty():
+            items = _filled(warehouse.items, links.drop("link_source"))
+            warehouse.commit(Replace(ITEMS.name, items), Append(REPAIRED_LINKS, links))
+
+    otherwise = F.when(F.isnull("brand_id"), "none").otherwise("stored")
+    return (
+        warehouse.items.join(links.drop("brand_id"), "_id", "left")
+        .join(keyed_as(brands, "brand_id", "brand_code"), "brand_id", "left")
+        .withColumn("link_source", F.coalesce("link_source", otherwise))
+        .selectExpr("_id AS item_id", "barcode", "brand_id", "brand_code", "link_source")
+    )
+
+
 def fill_nulls(warehouse: Warehouse, table: Table, mapping: DataFrame) -> DataFrame:
     """Fill a column's nulls from ``mapping``: a unique key and a value, named as in ``table``.
 
-    Returns the table as written, with ``filled``.
+    Returns the table as written, with ``filled``. If nothing is filled, nothing is written.
     """
+    fills = materialize(_fills(warehouse.read(table.name), mapping))
+    if not fills.isEmpty():
+        warehouse.commit(Replace(table.name, _filled(warehouse.read(table.name), fills)))
+    return flag_present(warehouse.read(table.name), "_id", fills.select("_id"), "filled")
+
+
+def _fills(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """``_id`` and the new value of each row whose null ``mapping`` can fill."""
     key, column = mapping.columns
-    rows = lookup(warehouse.read(table.name), mapping.toDF(key, "offered"), key).withColumns(
-        {"filled": F.isnull(column) & F.isnotnull("offered"), column: F.coalesce(column, "offered")}
-    )
-    return warehouse.commit(Replace(table.name, rows.drop("offered")))[0]
+    gaps = rows.where(F.isnull(column)).drop(column)
+    return lookup(gaps, mapping, key, "inner").select("_id", column)
+
+
+def _filled(rows: DataFrame, fills: DataFrame) -> DataFrame:
+    column = fills.columns[1]
+    offered = rows.join(fills.toDF("_id", "offered"), "_id", "left")
+    return offered.withColumn(column, F.coalesce(column, "offered"))
+
+
+def _former_codes(source: Tables) -> DataFrame:
+    history = source.read("brand_code_history").where(is_filled("brand_code"))
+    latest = first_per_key(history, ["brand_id"], latest_first("valid_from"), "brand_code")
+    return latest.selectExpr("brand_id AS _id", "brand_code")
+
+
+def _receipt_links(source: Tables, brands: DataFrame) -> DataFrame:
+    uses = coded_entries(source).where(is_filled("brand_code")).groupBy("barcode", "brand_code")
+    votes = lookup(uses.count(), brands_by_code(brands), "brand_code", "inner")
+    return majority_per_key(votes, "barcode", "brand_id", "count")
+
+
+def _catalog_links(source: Tables, brands: DataFrame) -> DataFrame:
+    directory = _code_directory(brands, source.read("brand_code_history"))
+    listings = lookup(source.read("barcode_catalog"), directory, "brand_code", "inner")
+    latest = F.min_by("brand_id", F.struct(latest_first("listed_at"), "brand_id"))
+    return listings.groupBy("barcode").agg(latest.alias("brand_id"))
+
+
+def _description_links(items: DataFrame, brands: DataFrame) -> DataFrame:
+    return brands_in_descriptions(items, brands).selectExpr("item_id AS _id", "brand_id")
 
 
 def _code_directory(brands: DataFrame, history: DataFrame) -> DataFrame:

@@ -1,29 +1,37 @@
 """Removing rows on request, with the consequences that the foreign keys declare.
 
 A request counts if it names the ``_id`` of a stored row of its entity; all others, and repeats,
-do nothing. All tables change in one commit, and ``removed_rows`` logs what went. The files of
-earlier commits still hold the removed rows.
+do nothing. All tables change in one commit, and ``removed_rows`` logs what went. Only the tables
+and scan months that lose a row are rewritten. Their former folders, which ``superseded_folders``
+lists, still hold the removed rows.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.model import BRANDS, FOREIGN_KEYS, ITEMS, RECEIPTS, TABLES, USERS, Table
-from tillroll.operators.frames import union_all
+from tillroll.model import BRANDS, FOREIGN_KEYS, ITEMS, LINES, RECEIPTS, TABLES, USERS, Table
+from tillroll.operators.frames import empty, union_all
 from tillroll.operators.joins import flag_present, keyed_as
 from tillroll.scratch import TemporaryTables
+from tillroll.session import in_parallel
 from tillroll.sources.tables import Tables
-from tillroll.sources.warehouse import Append, Replace, Warehouse
+from tillroll.sources.warehouse import Append, Change, Rewrite, Warehouse
 
 REMOVED = "removed_rows"
+CASCADING = (USERS, RECEIPTS, ITEMS)
 
 # What a request calls the rows of each table.
 _ENTITIES = {USERS: "user", BRANDS: "brand", ITEMS: "item", RECEIPTS: "receipt"}
 
+# A removal cascades only to the tables of a later group.
+_CASCADE_ORDER = ((USERS, BRANDS, ITEMS), (RECEIPTS,), (LINES,))
+
 
 def cascade_delete(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -32,72 +40,90 @@ def cascade_delete(
 
     Returns each removed row with its ``cause``: request or cascade.
     """
-    return _apply(Tables(spark, data_dir), warehouse_dir, (USERS, RECEIPTS, ITEMS))[REMOVED]
+    source = Tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(source, warehouse_dir)
+    return delete_requested(warehouse, source.read("delete_requests"), CASCADING)
 
 
 def detach_deleted_brands(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Remove the requested brands. Returns the items, ``detached`` where they lost their brand."""
-    items = _apply(Tables(spark, data_dir), warehouse_dir, (BRANDS,))[ITEMS.name]
-    return items.select("_id", "barcode", "brand_id", "detached")
+    source = Tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(source, warehouse_dir)
+    items = warehouse.items
+    removed = delete_requested(warehouse, source.read("delete_requests"), [BRANDS])
+    detached = items.join(keyed_as(removed, "brand_id"), "brand_id", "semi").select("_id")
+    written = warehouse.items.select("_id", "barcode", "brand_id")
+    return flag_present(written, "_id", detached, "detached")
 
 
 def delete_requested(
     warehouse: Warehouse, requests: DataFrame, tables: Collection[Table]
-) -> dict[str, DataFrame]:
-    """Apply the requests that concern ``tables``. Returns what was written, by table name."""
-    changes, removed = [], {}
-
-    def links(table: Table, on_delete: str) -> dict[str, DataFrame]:
-        """The removed parents' ids, by the column of ``table`` that points to them."""
-        return {
-            key.column: keyed_as(removed[key.parent], key.column)
-            for key in FOREIGN_KEYS
-            if key.child == table and key.on_delete == on_delete and key.parent in removed
-        }
-
-    with TemporaryTables(warehouse.spark) as scratch:
-        for table in TABLES.values():
-            rows = warehouse.read(table.name)
-            fatal, cleared = links(table, "cascade"), links(table, "set_null")
-            if table in tables:
-                named = requests.where(F.col("entity") == _ENTITIES[table])
-                fatal["_id"] = named.select(F.col("target_id").alias("_id")).distinct()
-            if fatal:
-                removed[table] = scratch.keep(_doomed(rows, fatal))
-                rows = rows.join(removed[table], "_id", "anti")
-            if fatal or cleared:
-                changes.append(Replace(table.name, _detached(rows, cleared)))
+) -> DataFrame:
+    """Apply the requests that concern ``tables``, and return the log of the removed rows."""
+    spark, removed = warehouse.spark, {}
+
+    def find(table: Table) -> None:
+        fatal = _lost_parents(table, removed, "cascade")
+        if table in tables:
+            named = requests.where(F.col("entity") == _ENTITIES[table])
+            fatal["_id"] = named.select("target_id").distinct()
+        if fatal:
+            removed[table] = scratch.keep(_doomed(warehouse.read_filed(table.name), fatal))
+
+    with TemporaryTables(spark) as scratch:
+        for group in _CASCADE_ORDER:
+            in_parallel(spark, *(partial(find, table) for table in group))
         log = union_all(
             gone.select(F.lit(table.name).alias("table_name"), "*")
             for table, gone in removed.items()
         )
-        changes.append(Append(REMOVED, log))
-        return dict(zip((change.table for change in changes), warehouse.commit(*changes)))
-
-
-def _apply(
-    source: Tables, warehouse_dir: str | None, tables: Collection[Table]
-) -> dict[str, DataFrame]:
-    warehouse = Warehouse.working_copy(source, warehouse_dir)
-    return delete_requested(warehouse, source.read("delete_requests"), tables)
+        touched = defaultdict(set)
+        for name, month in log.select("table_name", "scan_month").distinct().collect():
+            touched[TABLES[name]].add(month)
+        log = log.drop("scan_month")
+        if not touched:
+            return empty(spark, log.schema)
+        removed = {table: removed[table] for table in touched}
+        changes = [_survivors(warehouse, each, removed, touched[each]) for each in TABLES.values()]
+        return warehouse.commit(Append(REMOVED, log), *filter(None, changes))[0]
+
+
+def _lost_parents(table: Table, removed: dict[Table, DataFrame], on_delete: str) -> dict:
+    """The removed parents' ids, by the column of ``table`` that points to them."""
+    return {
+        key.column: keyed_as(removed[key.parent], key.column)
+        for key in FOREIGN_KEYS
+        if key.child == table and key.on_delete == on_delete and key.parent in removed
+    }
 
 
 def _doomed(rows: DataFrame, fatal: dict[str, DataFrame]) -> DataFrame:
-    """``_id`` and ``cause`` of the rows that have a fatal value in any of the given columns."""
-    reached = union_all(
-        rows.join(values, column, "semi").select("_id", F.lit(column == "_id").alias("named"))
-        for column, values in fatal.items()
-    )
-    cause = F.when(F.bool_or("named"), "request").otherwise("cascade")
-    return reached.groupBy("_id").agg(cause.alias("cause"))
-
-
-def _detached(rows: DataFrame, cleared: dict[str, DataFrame]) -> DataFrame:
-    """The rows with the given values cleared from their columns, and ``detached`` where any was."""
-    rows, lost = rows.withColumn("detached", F.lit(False)), F.col("lost")
-    for column, values in cleared.items():
-        effect = {column: F.when(~lost, F.col(column)), "detached": F.col("detached") | lost}
-        rows = flag_present(rows, column, values, "lost").withColumns(effect).drop("lost")
-    return rows
+    """The rows that have a fatal value in any of the given columns, from one scan of those."""
+    for column, values in fatal.items():
+        rows = flag_present(rows, column, values, f"fatal_{column}")
+    is_named = F.col("fatal__id") if "_id" in fatal else F.lit(False)
+    cause = F.when(is_named, "request").otherwise("cascade").alias("cause")
+    is_doomed = " OR ".join(f"fatal_{column}" for column in fatal)
+    return rows.where(is_doomed).select("_id", cause, "scan_month")
+
+
+def _survivors(
+    tables: Tables, table: Table, removed: dict[Table, DataFrame], months: set
+) -> Change | None:
+    """The touched months of a table without the removed rows and the links to removed parents."""
+    cleared = _lost_parents(table, removed, "set_null")
+    months = set(tables.sections(table.name)) if cleared else months
+    if not months:
+        return None
+    rows = tables.read_filed(table.name, months)
+    # The keys of the removed parents are far fewer than the rows that go with them.
+    for column, keys in _lost_parents(table, removed, "cascade").items():
+        rows = rows.join(keys, column, "anti")
+    if table in removed and table in _ENTITIES:
+        rows = rows.join(removed[table].where(F.col("cause") == "request"), "_id", "anti")
+    for column, keys in cleared.items():
+        rows = flag_present(rows, column, keys, "is_lost")
+        rows = rows.withColumn(column, F.when(~F.col("is_lost"), F.col(column))).drop("is_lost")
+    return Rewrite.of_months(tables, table.name, months, rows)

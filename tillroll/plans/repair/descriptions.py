@@ -19,13 +19,18 @@ def link_items_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
     The longest name wins, then the one that starts first, then the smallest brand id.
     """
     tables = Tables(spark, data_dir)
+    return brands_in_descriptions(tables.items, tables.brands)
+
+
+def brands_in_descriptions(items: DataFrame, brands: DataFrame) -> DataFrame:
+    """What ``link_items_by_description`` returns, for the given items and brands."""
     brand = F.struct(F.col("_id").alias("brand_id"), F.col("name").alias("brand_name"))
     names = (
-        tables.brands.groupBy(words("name").alias("phrase"))
+        brands.groupBy(words("name").alias("phrase"))
         .agg(F.min(brand).alias("brand"), F.count("*").alias("namesakes"))
         .where(F.size("phrase") > 0)
     )
-    unlinked = tables.items.where(F.isnull("brand_id")).select(
+    unlinked = items.where(F.isnull("brand_id")).select(
         F.col("_id").alias("item_id"), words("description").alias("words")
     )
     return (
@@ -44,7 +49,10 @@ def link_items_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_branded_item(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.6
 ) -> DataFrame:
-    """Find, for each unlinked item, the linked one that shares the largest part of their words."""
+    """Find, for each unlinked item, the linked one that shares the largest part of their words.
+
+    The search is by MinHash, so now and then it misses the best. The similarity given is exact.
+    """
     items = (
         Tables(spark, data_dir)
         .items.where(F.col("description") != F.expr(ITEMS["description"].default))

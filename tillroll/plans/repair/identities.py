@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.measures import or_zero
 from tillroll.functions.text import is_filled
-from tillroll.model import BRANDS
+from tillroll.model import BRANDS, ITEMS, LINES
 from tillroll.operators.dedup import majority_per_key
 from tillroll.operators.graphs import connected_components, follow_chains
 from tillroll.operators.joins import keyed_as, lookup
 from tillroll.plans.quality.lines import corrects_barcode
 from tillroll.scratch import materialize
 from tillroll.sources import exports
-from tillroll.sources.tables import Tables
+from tillroll.sources.tables import Tables, months_of
+from tillroll.sources.warehouse import Append, Replace, Rewrite, Warehouse
+
+MERGED_BRANDS = "merged_brands"
+MOVED_LINES = "moved_lines"
+
+_TIES = ["barcode", "brand_code"]
 
 
 def brand_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,27 +28,41 @@ def brand_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A group is named by its first line, and tells its documents and its distinct brands.
     """
-    links = ["barcode", "brand_code"]
-    documents = materialize(
-        exports.documents(Tables(spark, data_dir).export(BRANDS), [BRANDS[name] for name in links])
-        .where(exports.is_keyed())
-        .select("line_no", F.col("_id").alias("brand_id"), *links)
-    )
-    # Tying each user of a value to its first user takes one edge apiece instead of all pairs.
-    uses = documents.unpivot("brand_id", links, "link", "value").where(is_filled("value"))
-    first_users = uses.groupBy("link", "value").agg(F.min("brand_id").alias("first_user"))
-    edges = lookup(uses, first_users, ["link", "value"]).select("brand_id", "first_user")
-
-    components = connected_components(edges).toDF("brand_id", "component")
-    grouped = lookup(documents, components, "brand_id").withColumn(
-        "component", F.coalesce("component", "brand_id")
-    )
+    grouped = _with_component(materialize(_brand_documents(Tables(spark, data_dir))))
     groups = grouped.groupBy("component").agg(
         F.min("line_no").alias("group_id"),
         F.count("*").alias("group_size"),
         F.count_distinct("brand_id").alias("group_brands"),
     )
-    return lookup(grouped, groups, "component").drop("component", *links)
+    return lookup(grouped, groups, "component").drop("component", *_TIES)
+
+
+def merge_duplicate_brands(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fold the stored brands of each duplicate group into the one with the smallest id.
+
+    Groups are formed over the stored brands and the brand documents together. The survivor gets
+    the others' items and, if it has no code, the smallest of theirs. ``merged_brands`` logs who
+    went where. Returns each former brand with its survivor and its items before and after.
+    """
+    source = Tables(spark, data_dir)
+    warehouse = Warehouse.working_copy(source, warehouse_dir)
+    before = warehouse.snapshot()
+    fates = materialize(_survivors(source, before.brands))
+    merged = fates.where("brand_id <> survivor_id").select("brand_id", "survivor_id")
+    if not merged.isEmpty():
+        codes = fates.where("brand_id = survivor_id").selectExpr("brand_id AS _id", "survivor_code")
+        brands = before.brands.join(codes, "_id").withColumn("brand_code", F.col("survivor_code"))
+        items = before.items.join(merged, "brand_id", "left")
+        items = items.withColumn("brand_id", F.coalesce("survivor_id", "brand_id"))
+        warehouse.commit(
+            Replace(BRANDS.name, brands), Replace(ITEMS.name, items), Append(MERGED_BRANDS, merged)
+        )
+    for name, tables in (("items_before", before), ("items_after", warehouse)):
+        counts = tables.items.groupBy("brand_id").agg(F.count("*").alias(name))
+        fates = fates.join(counts, "brand_id", "left").withColumn(name, or_zero(name))
+    return fates
 
 
 def resolve_barcode_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +70,70 @@ def resolve_barcode_corrections(spark: SparkSession, data_dir: str) -> DataFrame
 
     ``loops`` is true, and there is no final barcode, where the corrections run in a circle.
     """
-    tables = Tables(spark, data_dir)
+    return _final_barcodes(Tables(spark, data_dir))
+
+
+def apply_barcode_corrections(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Move all lines of a corrected item to the stored item whose barcode finally stands.
+
+    A moved line loses its flagged barcode, so that it can't vote against its new item. Only the
+    scan months with such lines are rewritten. Returns the moves, as logged in ``moved_lines``.
+    """
+    warehouse = Warehouse.working_copy(Tables(spark, data_dir), warehouse_dir)
+    standing = warehouse.items.groupBy(F.col("barcode").alias("final_barcode"))
+    targets = materialize(
+        _final_barcodes(warehouse)
+        .join(standing.agg(F.min("_id").alias("new_item_id")), "final_barcode")
+        .join(keyed_as(warehouse.items, "item_id", "barcode"), "barcode")
+        .selectExpr("item_id", "new_item_id", "final_barcode AS new_barcode", "hops")
+    )
+    moving = warehouse.read_filed(LINES.name).join(targets, "item_id")
+    moves = moving.selectExpr(
+        *("_id AS line_id", "item_id AS old_item_id", "new_item_id", "new_barcode", "hops"),
+        "user_flagged_barcode AS old_flagged_barcode",
+    )
+    if not (months := months_of(moving)):
+        return moves.limit(0)
+    moved = {
+        "item_id": F.coalesce("new_item_id", "item_id"),
+        "user_flagged_barcode": F.when(F.isnull("new_item_id"), F.col("user_flagged_barcode")),
+    }
+    lines = warehouse.read_filed(LINES.name, months).join(targets, "item_id", "left")
+    rewritten = Rewrite.of_months(warehouse, LINES.name, months, lines.withColumns(moved))
+    return warehouse.commit(Append(MOVED_LINES, moves), rewritten)[0]
+
+
+def _brand_documents(source: Tables) -> DataFrame:
+    documents = exports.documents(source.export(BRANDS), [BRANDS[name] for name in _TIES])
+    return documents.where(exports.is_keyed()).selectExpr("line_no", "_id AS brand_id", *_TIES)
+
+
+def _with_component(records: DataFrame) -> DataFrame:
+    # Tying each user of a value to its first user takes one edge apiece instead of all pairs.
+    uses = records.unpivot("brand_id", _TIES, "tie", "value").where(is_filled("value"))
+    first_users = uses.groupBy("tie", "value").agg(F.min("brand_id").alias("first_user"))
+    edges = lookup(uses, first_users, ["tie", "value"]).select("brand_id", "first_user")
+    grouped = lookup(records, connected_components(edges).toDF("brand_id", "component"), "brand_id")
+    return grouped.withColumn("component", F.coalesce("component", "brand_id"))
+
+
+def _survivors(source: Tables, brands: DataFrame) -> DataFrame:
+    """Each stored ``brand_id`` with its ``survivor_id`` and the ``survivor_code`` afterwards."""
+    stored = keyed_as(brands, "brand_id", *_TIES)
+    records = materialize(stored.unionByName(_brand_documents(source), allowMissingColumns=True))
+    members = _with_component(records).where(F.isnull("line_no"))
+    code = F.nullif("brand_code", F.lit(""))
+    own, own_as_stored = F.min_by(code, "brand_id"), F.min_by("brand_code", "brand_id")
+    survivors = members.groupBy("component").agg(
+        F.min("brand_id").alias("survivor_id"),
+        F.coalesce(own, F.min(code), own_as_stored).alias("survivor_code"),
+    )
+    return lookup(members.select("brand_id", "component"), survivors, "component").drop("component")
+
+
+def _final_barcodes(tables: Tables) -> DataFrame:
     votes = (
         tables.lines.where(is_filled("user_flagged_barcode"))
         .groupBy("item_id", "user_flagged_barcode")

@@ -10,18 +10,23 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.running import numbered
 from tillroll.plans.star import with_line_totals
 from tillroll.scratch import materialize
-from tillroll.sources.tables import Tables
-from tillroll.sources.warehouse import Replace, Warehouse
+from tillroll.sources.tables import Tables, months_of
+from tillroll.sources.warehouse import Rewrite, Warehouse
 
 
 def remove_reloaded_lines(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Remove the surplus copies of lines that were loaded more than once, and return them."""
+    """Remove the surplus copies of lines that were loaded more than once, and return them.
+
+    Only the scan months that hold such copies are rewritten.
+    """
     warehouse = Warehouse.working_copy(Tables(spark, data_dir), warehouse_dir)
     surplus = materialize(reloaded_lines(warehouse))
-    warehouse.commit(Replace(LINES.name, warehouse.lines.join(surplus, "_id", "anti")))
-    return surplus
+    if months := months_of(surplus):
+        others = warehouse.read_filed(LINES.name, months).join(surplus, "_id", "anti")
+        warehouse.commit(Rewrite.of_months(warehouse, LINES.name, months, others))
+    return surplus.drop("scan_month")
 
 
 def reloaded_lines(tables: Tables) -> DataFrame:
@@ -38,9 +43,9 @@ def reloaded_lines(tables: Tables) -> DataFrame:
     )
     content = F.to_json(F.struct(*LINES.columns[2:])).alias("content")
     lines = materialize(
-        tables.lines.join(materialize(suspects), "receipt_id").select(
-            "_id", "receipt_id", "copies", "final_price", content
-        )
+        tables.read_filed(LINES.name)
+        .join(materialize(suspects), "receipt_id")
+        .select("_id", "receipt_id", "copies", "final_price", "scan_month", content)
     )
     group = ["receipt_id", "content"]
     sizes = lines.groupBy(*group, "copies").count()
@@ -50,5 +55,5 @@ def reloaded_lines(tables: Tables) -> DataFrame:
     return (
         lookup(numbered(lines, group, ["_id"], "place"), quotas, group, "inner")
         .where("place > quota")
-        .select("_id", "receipt_id", "copies", "final_price")
+        .select("_id", "receipt_id", "copies", "final_price", "scan_month")
     )

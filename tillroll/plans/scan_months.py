@@ -1,4 +1,7 @@
-"""Reading the branded lines of a few scan months without joining those of all the others."""
+"""Reading the branded lines of a few scan months without opening the files of the others.
+
+Rows that are filed under no month are always read: they may belong to any.
+"""
 
 from __future__ import annotations
 
@@ -8,35 +11,32 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import in_months, month_of, months_before
-from tillroll.operators.frames import fits_one_task
-from tillroll.plans.star import dated_branded_lines, item_brands, join_lines
+from tillroll.functions.dates import in_months, months_before
+from tillroll.model import LINES, RECEIPTS, Table
+from tillroll.plans.star import item_brands, join_lines
 from tillroll.sources.tables import Tables
 
 
-def branded_lines_of(tables: Tables, months: Sequence[date | None]) -> DataFrame:
-    """All branded lines scanned in ``months``, which are given by their first days.
-
-    A line has no date of its own. But receipt ids begin with the time of their creation, so those
-    of a month lie in a narrow range, and lines outside it are passed over in the scan. With ids in
-    any other order the range is merely wider: no line of these months is ever outside it.
-    """
-    receipts = tables.receipts.where(in_months("date_scanned", months))
-    lowest, highest = receipts.agg(F.min("_id"), F.max("_id")).first()
-    lines = tables.lines.where(F.col("receipt_id").between(lowest, highest))
+def branded_lines_of(tables: Tables, months: Sequence[date]) -> DataFrame:
+    """All branded lines scanned in ``months``, which are given by their first days."""
+    lines, receipts = (tables.read(facts.name, [*months, None]) for facts in (LINES, RECEIPTS))
+    receipts = receipts.where(in_months("date_scanned", months))
     return join_lines(lines, item_brands(tables.items), receipts)
 
 
 def recent_branded_lines(tables: Tables, months: int) -> DataFrame:
     """At least the branded lines of the ``months`` calendar months that end with the latest one's.
 
-    The latest branded line is nearly always in the month of the newest receipt or, as the newest
-    often have no lines yet, in the one before. If it is, all earlier history is left unread.
-    Finding that out isn't worth it where the lines are no more than one task's share.
+    The months under which lines are filed are tried from the newest until one has a branded line.
+    The latest month is no earlier than that, so the history before it can be left unread.
     """
-    if not fits_one_task(tables.lines):
-        newest = tables.receipts.agg(F.max(month_of("date_scanned"))).first()[0]
-        recent = [months_before(newest, count) for count in range(months + 1)]
-        if not branded_lines_of(tables, recent[:2]).isEmpty():
-            return branded_lines_of(tables, recent)
-    return dated_branded_lines(tables)
+    filed = sorted(filter(None, tables.sections(LINES.name)), reverse=True)
+    branded = (month for month in filed if not branded_lines_of(tables, [month]).isEmpty())
+    since = months_before(next(branded, None), months - 1) or date.min
+
+    def recent(facts: Table) -> DataFrame:
+        sections = tables.sections(facts.name)
+        return tables.read(facts.name, [month for month in sections if (month or since) >= since])
+
+    dated = recent(RECEIPTS).where(F.isnotnull("date_scanned"))
+    return join_lines(recent(LINES), item_brands(tables.items), dated)

@@ -9,10 +9,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# What the jobs' plans count on. Without it Spark leaves a hot join key in one task whenever
-# splitting it would cost the following aggregation a shuffle.
+# What the jobs' plans count on. Without the first, Spark leaves a hot join key in one task whenever
+# splitting it would cost the following aggregation a shuffle. Without the second, it starts a job
+# just to list three years of month folders.
 PLAN_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 SESSION_SETTINGS = {

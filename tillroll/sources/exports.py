@@ -7,6 +7,8 @@ An *entry* is an object in a receipt's item list whose barcode is a non-empty st
 Each line is parsed once, inside the JVM, into a struct with one variant per declared member.
 Unlike ``from_json`` that tells an absent member from a null one and a number from a string, and a
 faulty member spoils nothing else on its line. Nothing here shuffles, so it serves streams too.
+Spark's parser refuses numbers of over 1,000 digits and nesting about 1,000 deep, so a line with
+either is malformed, even if that is in an unknown member.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from tillroll.sources.members import convert, once
 
 # What ``documents`` tells about every line, whichever fields are converted.
 LINE_COLUMNS = ("line_no", "delivered_on", "raw_line", "full_id", "_id", "problem", "faults")
+PROBLEMS = ("blank", "malformed", "bad_id", "invalid")
 
 
 def is_document() -> Column:

@@ -20,7 +20,7 @@ from tillroll.scratch import materialize
 # Spark pads the number in a file's name to five digits; beyond that, names sort out of order.
 _MOST_ORDERED_FILES = 100_000
 
-_SPLIT = ["delivered_on", "_file", "_split_start"]
+_SPLIT = ["delivered_on", "file", "_split_start"]
 
 
 def on_one_line(text: str) -> Column:
@@ -42,12 +42,13 @@ def write_deliveries(export: DataFrame, path: str, files: int | None = None) ->
 
 
 def read_lines(
-    spark: SparkSession, path: str, delivered_on: date | None = None, skip: Sequence[date] = ()
+    spark: SparkSession, path: str, delivered_on: date | None = None, skip: Sequence[str] = ()
 ) -> DataFrame:
     """``raw_line`` and ``delivered_on``, with the place of each line that ``number_lines`` needs.
 
     ``path`` holds one folder per delivery, unless ``delivered_on`` says that it is a single one.
-    The deliveries in ``skip`` aren't read.
+    Each line also tells its ``file`` and that file's ``stamp``, made of its delivery, path, size
+    and modification time. Files with a stamp in ``skip`` aren't opened.
     """
     text = spark.read.text(path)
     if delivered_on is None and "delivered_on" in text.columns:
@@ -56,10 +57,14 @@ def read_lines(
         day = F.lit(delivered_on).cast("date")
     else:
         raise ValueError(f"{path} has no delivered_on=<date> folders; give the delivery's date")
-    return text.where(~day.isin(list(skip))).select(
+    facts = "file_path", "file_size", "file_modification_time"
+    file, size, modified = (F.col("_metadata")[fact] for fact in facts)
+    stamp = F.concat_ws(" ", F.lit(str(delivered_on or "")), file, size, F.unix_millis(modified))
+    return text.where(~stamp.isin(list(skip))).select(
+        file.alias("file"),
+        stamp.alias("stamp"),
         F.col("value").alias("raw_line"),
         day.alias("delivered_on"),
-        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split_start"),
         F.monotonically_increasing_id().alias("_row"),
     )
@@ -79,7 +84,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
     read_order = F.col("_through") - (F.col("_last") - F.col("_row"))
     return lookup(lines, materialize(lookup(splits, deliveries, "delivered_on")), _SPLIT).select(
-        *(name for name in lines.columns if name not in ("_file", "_split_start", "_row")),
+        *(name for name in lines.columns if name not in ("_split_start", "_row")),
         (read_order - F.col("_before_delivery")).alias("line_in_delivery"),
         read_order.alias("read_order"),
     )

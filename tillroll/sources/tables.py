@@ -1,10 +1,17 @@
-"""Reading the tables in a folder, be it a set of Parquet tables or a warehouse."""
+"""Reading the tables in a folder, be it a set of Parquet tables or a warehouse.
+
+A warehouse files its facts by scan month. Rows under a month certainly belong to it. Those under
+``None`` may belong to any: undated receipts, lines that came before their receipt, and tables taken
+over from elsewhere. All other tables lie wholly under ``None``.
+"""
 
 from __future__ import annotations
 
-import hashlib
 import json
 import posixpath
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from itertools import groupby
@@ -28,6 +35,13 @@ from tillroll.model import (
 from tillroll.operators.frames import empty, spread, union_all
 from tillroll.session import apply_plan_settings
 
+Months = Collection[date | None]
+
+# Export lines by their delivery's ISO date, as runs of [first line_no, last line_no, lines].
+Extents = dict[str, list[list[int]]]
+
+_MONTH_FOLDER = r"/scan_month=(\d{4}-\d\d-01)"
+
 
 @dataclass(frozen=True)
 class Listing:
@@ -47,6 +61,7 @@ class Manifest:
     tables: dict[str, Listing] = field(default_factory=dict)
     steps: dict[str, int] = field(default_factory=dict)  # finished steps and their last batch
     generation: int = 0  # how often the warehouse has started over
+    loaded: dict[str, Extents] = field(default_factory=dict)  # the lines that each table has had
 
     @staticmethod
     def path(version: int) -> str:
@@ -65,7 +80,7 @@ class Manifest:
         return cls(**{**saved, "tables": tables})
 
     def publish(self, folder: Location) -> None:
-        (folder / self.path(self.version)).publish_text(json.dumps(asdict(self), indent=1))
+        (folder / self.path(self.version)).publish_text(json.dumps(asdict(self)))
 
 
 class Tables:
@@ -111,43 +126,75 @@ class Tables:
             for table in DOCUMENT_TABLES
         )
 
-    def deliveries(self, *exports: str) -> list[date]:
-        """The days, in order, on which any of the named exports had a delivery."""
-        days = union_all(self.read(name).select("delivered_on") for name in exports).distinct()
-        return sorted(day for (day,) in days.collect())
+    def snapshot(self) -> Tables:
+        """The tables as they stand now, whatever is committed later."""
+        frozen = Tables(self.spark, self.folder, version=0)
+        frozen.manifest = self.manifest
+        return frozen
+
+    def loaded(self, name: str) -> Extents:
+        return self.manifest.loaded.get(name, {})
 
     def has_committed(self, name: str) -> bool:
         return name in self.manifest.tables
 
+    def exists(self, name: str) -> bool:
+        return self.has_committed(name) or (self.folder / f"{name}.parquet").exists()
+
     def listing(self, name: str) -> Listing:
         return self.manifest.tables.get(name) or Listing([f"{name}.parquet"])
 
-    def paths(self, name: str) -> list[str]:
-        folders = self.listing(name).folders
-        return [folder if ":/" in folder else f"{self.folder}/{folder}" for folder in folders]
+    def sections(self, name: str) -> dict[date | None, list[str]]:
+        """A table's folders by the scan month that they are filed under."""
+        sections = defaultdict(list)
+        for folder in self.listing(name).folders:
+            month = re.search(f"{_MONTH_FOLDER}$", folder)
+            sections[month and date.fromisoformat(month[1])].append(folder)
+        return dict(sections)
 
-    def read(self, name: str) -> DataFrame:
-        return self._read_paths(name, self.paths(name))
+    def folders(self, name: str, months: Months | None = None) -> list[str]:
+        sections = self.sections(name)
+        wanted = (month for month in sections if months is None or month in months)
+        return [folder for month in wanted for folder in sections[month]]
+
+    def paths(self, name: str) -> list[str]:
+        return self._qualified(self.folders(name))
+
+    def file_sizes(self, folders: Iterable[str]) -> list[int]:
+        places = (Location(self.spark, path) for path in self._qualified(folders))
+        return [size for place in places for size in place.file_sizes()]
+
+    def read(self, name: str, months: Months | None = None) -> DataFrame:
+        """A table, or just what is filed under ``months``."""
+        return self.read_folders(name, self.folders(name, months))
+
+    def read_filed(
+        self, name: str, months: Months | None = None, file_column: str | None = None
+    ) -> DataFrame:
+        """Like ``read``, with the ``scan_month`` that each row is filed under.
+
+        ``file_column`` names a further column for each row's file.
+        """
+        folders = self.folders(name, months)
+        file = F.col("_metadata.file_path") if folders else F.lit("")
+        month = F.regexp_extract(file, f"{_MONTH_FOLDER}/[^/]*$", 1)
+        month = month if any(self.sections(name)) else F.lit(None)
+        added = {"scan_month": month.try_cast("date")}
+        if file_column:
+            added[file_column] = file
+        return self.read_folders(name, folders).withColumns(added)
 
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         """A table that comes into being with its first commit."""
         return self.read(name) if self.has_committed(name) else empty(self.spark, schema)
 
-    def stamp(self, name: str) -> str:
-        """A short name for a table's present files, which changes when they do."""
-        stamps = "\n".join(Location(self.spark, path).stamp() for path in self.paths(name))
-        return hashlib.sha256(stamps.encode()).hexdigest()[:16]
-
-    def last_append(self, name: str) -> DataFrame:
-        return self._read_paths(name, self.paths(name)[-1:])
-
     def appended_since(self, earlier: Tables, name: str) -> DataFrame | None:
         """The rows that a table has gained since ``earlier``; None if it was rewritten."""
         before, now = set(earlier.paths(name)), set(self.paths(name))
-        return self._read_paths(name, sorted(now - before)) if before <= now else None
+        return self.read_folders(name, sorted(now - before)) if before <= now else None
 
-    def _read_paths(self, name: str, paths: list[str]) -> DataFrame:
-        schema = self._schema(name)
+    def read_folders(self, name: str, folders: Iterable[str]) -> DataFrame:
+        schema, paths = self._schema(name), self._qualified(folders)
         if not paths:
             return empty(self.spark, schema)
         if not self.listing(name).partitioned:
@@ -157,6 +204,24 @@ class Tables:
             for base, partitions in groupby(sorted(paths), posixpath.dirname)
         ).select(schema.fieldNames())
 
+    def superseded_folders(self) -> list[str]:
+        """The tables' folders that this commit doesn't list.
+
+        They may be deleted once no job is running and no other warehouse was started from this one.
+        """
+        unlisted = []
+        for name in self.manifest.tables:
+            listed = set(self.paths(name))
+            in_part = {posixpath.dirname(path) for path in listed}
+            for write in (self.folder / name / own for own in (self.folder / name).names()):
+                is_divided = str(write) in in_part
+                parts = [write / part for part in write.names()] if is_divided else [write]
+                unlisted += [str(part) for part in parts if str(part) not in listed]
+        return unlisted
+
+    def _qualified(self, folders: Iterable[str]) -> list[str]:
+        return [folder if ":/" in folder else f"{self.folder}/{folder}" for folder in folders]
+
     def _schema(self, name: str) -> T.StructType:
         if name in TABLES:
             return TABLES[name].schema
@@ -165,3 +230,8 @@ class Tables:
         if not self.has_committed(name):
             raise LookupError(f"no table {name} in {self.folder}")
         return T.StructType.fromJson(self.listing(name).schema)
+
+
+def months_of(rows: DataFrame) -> set[date | None]:
+    """The values of ``scan_month`` among the rows, which the calendar bounds."""
+    return {month for (month,) in rows.select("scan_month").distinct().collect()}

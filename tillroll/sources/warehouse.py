@@ -1,9 +1,10 @@
 """Changing several Parquet tables all at once or not at all.
 
 Every write goes to a new folder. A commit then publishes one small manifest that lists each
-table's folders and the steps finished so far. Readers follow the latest manifest, so the files of
+table's folders and the work finished so far. Readers follow the latest manifest, so the files of
 a job that died are never seen, and a job that is started again can tell what it has already done.
-No file is ever overwritten or removed. One application at a time may write to a warehouse.
+No file is ever overwritten, and a run removes none but its own. Of two writers that start from the
+same commit, the second to finish is refused.
 """
 
 from __future__ import annotations
@@ -12,26 +13,39 @@ import posixpath
 import threading
 import uuid
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillroll.files import Location
-from tillroll.model import INPUT_SCHEMAS, TABLES
+from tillroll.model import FACT_KEYS, INPUT_SCHEMAS, LOAD_RECORDS, TABLES
 from tillroll.scratch import new_folder
 from tillroll.session import in_parallel
-from tillroll.sources.tables import Listing, Manifest, Tables
+from tillroll.sources.tables import Extents, Listing, Manifest, Months, Tables
+
+# A lookup reads whole row groups, so they are kept smaller than Parquet's default.
+_FACT_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True, eq=False)
 class Change(ABC):
-    """Rows for one table. Columns that a declared table lacks are written but not read back."""
+    """Rows for one table. Of a declared table only the declared columns are written.
+
+    Fact rows that come with a ``scan_month`` are filed under it, in few files per month unless
+    they are already ``distributed`` as the files should be.
+    """
 
     table: str
     rows: DataFrame
     partition_by: str | None = None
-    options: dict[str, str] = field(default_factory=dict)
+    distributed: bool = False
+
+    @property
+    def is_filed(self) -> bool:
+        return self.table in FACT_KEYS and "scan_month" in self.rows.columns
 
     @abstractmethod
     def surviving(self, old: list[str], new: list[str]) -> list[str]:
@@ -56,65 +70,121 @@ class ReplacePartitions(Change):
         return [folder for folder in old if posixpath.basename(folder) not in replaced]
 
 
+@dataclass(frozen=True, eq=False)
+class Rewrite(Change):
+    """Replaces the given ``folders`` of the table and leaves the others alone."""
+
+    folders: Collection[str] = ()
+
+    @classmethod
+    def of_months(cls, tables: Tables, name: str, months: Months, rows: DataFrame) -> Rewrite:
+        """Put ``rows``, made from ``read_filed(name, months)``, in the place of what was read."""
+        rows = rows if any(months) else rows.drop("scan_month")
+        return cls(name, rows, folders=tables.folders(name, months))
+
+    def surviving(self, old: list[str], new: list[str]) -> list[str]:
+        replaced = set(self.folders)
+        return [folder for folder in old if folder not in replaced]
+
+
 class Warehouse(Tables):
     """Tables that can be changed. Without a folder, a new one in the shared scratch folder."""
 
     def __init__(self, spark: SparkSession, folder: object | None = None):
         super().__init__(spark, folder or new_folder(spark, "warehouse"))
         self._publishing = threading.Lock()
+        self._open_version: int | None = None
+        self._own_folders: set[str] = set()
 
     @classmethod
     def working_copy(cls, source: Tables, folder: object | None = None) -> Warehouse:
         """Continue the warehouse in ``folder``, or start it from the tables of ``source``.
 
-        The copy lists the source's files and moves no data.
+        The copy lists the source's files and moves no data. It knows what the source has loaded.
         """
         warehouse = cls(source.spark, folder)
-        borrowed = {name: Listing(source.paths(name)) for name in TABLES}
-        tables = {**borrowed, **warehouse.manifest.tables}
-        warehouse.manifest = replace(warehouse.manifest, tables=tables)
+        own, names = warehouse.manifest, list(TABLES)
+        if own.tables.keys().isdisjoint(TABLES):
+            names += filter(source.has_committed, LOAD_RECORDS)
+            own = replace(own, loaded={name: source.loaded(name) for name in TABLES})
+        borrowed = {
+            name: replace(source.listing(name), folders=source.paths(name), version=0)
+            for name in names
+        }
+        warehouse.manifest = replace(own, tables={**borrowed, **own.tables})
         return warehouse
 
     def has_finished(self, step: str, batch: int = 0) -> bool:
         return self.manifest.steps.get(step, -1) >= batch
 
-    def commit(self, *changes: Change, step: str | None = None, batch: int = 0) -> list[DataFrame]:
+    def commit(
+        self,
+        *changes: Change,
+        step: str | None = None,
+        batch: int = 0,
+        loaded: dict[str, Extents] | None = None,
+    ) -> list[DataFrame]:
         """Write the changes side by side, publish them together, and return them as written.
 
-        ``step`` is recorded as finished, up to ``batch``, in the same manifest.
+        The same manifest records ``step`` as finished up to ``batch``, and which export lines the
+        tables named in ``loaded`` now have had.
         """
         written = in_parallel(self.spark, *(partial(self.write, change) for change in changes))
         with self._publishing:
             manifest = replace(
                 self.manifest,
-                version=self.manifest.version + 1,
+                version=self._open_version or self.manifest.version + 1,
                 steps={**self.manifest.steps, **({step: batch} if step else {})},
+                loaded={**self.manifest.loaded, **(loaded or {})},
             )
-            for change, folder in zip(changes, written):
-                manifest = self._with_change(manifest, change, folder)
-            manifest.publish(self.folder)
+            for change, folders in zip(changes, written):
+                manifest = self._with_change(manifest, change, folders)
+            if not self._open_version:
+                manifest.publish(self.folder)
             self.manifest = manifest
-        return [
-            self.spark.read.schema(change.rows.schema)
-            .parquet(f"{self.folder}/{folder}")
-            .select(change.rows.columns)
-            for change, folder in zip(changes, written)
-        ]
-
-    def write(self, change: Change) -> str:
-        """Write a change's rows to a new folder, which no reader sees until it is committed."""
-        _require_declared_columns(change)
+        return [self.read_folders(c.table, folders) for c, folders in zip(changes, written)]
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Publish the block's commits as one when it ends, and none of them if it fails."""
+        before, self._open_version = self.manifest, self.manifest.version + 1
+        try:
+            yield
+            if self.manifest.version > before.version:
+                self.manifest.publish(self.folder)
+        except BaseException:
+            self.manifest = before
+            raise
+        finally:
+            self._open_version = None
+
+    def write(self, change: Change) -> list[str]:
+        """Write a change's rows to new folders, which no reader sees until they are committed."""
         folder = f"{change.table}/{uuid.uuid4().hex}"
-        writer = change.rows.write.options(**change.options)
-        writer.parquet(f"{self.folder}/{folder}", partitionBy=change.partition_by)
-        return folder
-
-    def compact(self, name: str) -> None:
-        """Rewrite an unpartitioned table, which gains a folder with each append, as one folder."""
-        self.commit(Replace(name, self.read(name)))
+        _writer(change).parquet(f"{self.folder}/{folder}")
+        folders = [folder]
+        if change.partition_by or change.is_filed:
+            folders = [f"{folder}/{partition}" for partition in (self.folder / folder).names()]
+        self._own_folders.update(folders)
+        return folders
+
+    def catch_up(self) -> bool:
+        """Take in what others have committed since this writer last looked, and say if they had."""
+        latest = Manifest.load(self.folder)
+        if was_behind := latest.version > self.manifest.version:
+            self.manifest = latest
+        return was_behind
+
+    def remove_superseded(self) -> None:
+        """Remove the folders that this very object wrote and that no table lists any more."""
+        listed = {folder for table in self.manifest.tables.values() for folder in table.folders}
+        for folder in self._own_folders - listed:
+            own = self.folder / folder
+            own.file_system.delete(own.hadoop_path, True)
+        self._own_folders &= listed
 
     def start_over(self) -> None:
-        """Have the next commit forget all finished steps and all tables but imported inputs."""
+        """Have the next commit forget all finished work and all tables but imported inputs."""
         inputs = {name: t for name, t in self.manifest.tables.items() if name in INPUT_SCHEMAS}
         generation = self.manifest.generation + 1
         self.manifest = Manifest(self.manifest.version, inputs, generation=generation)
@@ -123,10 +193,7 @@ class Warehouse(Tables):
         """Where a stream keeps its progress, which counts only until the warehouse starts over."""
         return self.folder / f"progress/{self.manifest.generation}/{name}"
 
-    def _with_change(self, manifest: Manifest, change: Change, folder: str) -> Manifest:
-        new = [folder]
-        if change.partition_by:
-            new = [f"{folder}/{partition}" for partition in (self.folder / folder).names()]
+    def _with_change(self, manifest: Manifest, change: Change, new: list[str]) -> Manifest:
         if change.table in manifest.tables:
             old = manifest.tables[change.table].folders
         else:
@@ -140,9 +207,27 @@ class Warehouse(Tables):
         return replace(manifest, tables={**manifest.tables, change.table: listing})
 
 
-def _require_declared_columns(change: Change) -> None:
+def _writer(change: Change) -> DataFrameWriter:
+    """Facts are sorted by receipt within each file, and have Bloom filters on their lookup keys."""
     if change.table not in TABLES:
-        return
+        writer = change.rows.write
+        return writer.partitionBy(change.partition_by) if change.partition_by else writer
+    _require_declared_columns(change)
+    columns = TABLES[change.table].columns
+    if not change.is_filed:
+        return change.rows.select(columns).write
+    keys, rows = FACT_KEYS[change.table], change.rows.select(*columns, "scan_month")
+    rows = rows if change.distributed else rows.hint("rebalance", "scan_month")
+    options = {
+        "parquet.block.size": _FACT_ROW_GROUP_BYTES,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        **{f"parquet.bloom.filter.enabled#{key}": True for key in keys},
+    }
+    writer = rows.sortWithinPartitions("scan_month", keys[0]).write
+    return writer.options(**options).partitionBy("scan_month")
+
+
+def _require_declared_columns(change: Change) -> None:
     given = {column.name: column.dataType for column in change.rows.schema}
     wrong = [c.name for c in TABLES[change.table].schema if given.get(c.name) != c.dataType]
     if wrong:

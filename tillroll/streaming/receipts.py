@@ -17,10 +17,11 @@ from tillroll.operators.frames import union_all
 from tillroll.operators.joins import flag_present
 from tillroll.plans.loading import rejects, rules
 from tillroll.plans.loading.staging import without_sound_text
+from tillroll.scratch import Keep
 from tillroll.sources import exports
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Append, Change, Replace, Warehouse
-from tillroll.streaming.runtime import Keep, into_warehouse, replay
+from tillroll.streaming.runtime import into_warehouse, replay
 from tillroll.streaming.state import growing_state
 
 REFUSED = "refused_receipts"
@@ -29,9 +30,6 @@ WAITING = "waiting_receipts"
 MATCHED = "matched_receipts"
 STATUSES = "receipt_statuses"
 
-# The status table takes this many batches of changes before it is merged to one row per receipt.
-_BATCHES_PER_MERGE = 50
-
 
 def stream_load_receipts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
@@ -82,9 +80,9 @@ def receipt_loader(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         screened = keep(rules.screen_receipts(candidates, warehouse.users))
         refused = screened.where(F.col("refusal").isin("invalid", "orphan"))
         return [
-            Append(RECEIPTS.name, rules.new_rows(screened, warehouse.receipts)),
+            Append(RECEIPTS.name, rules.new_receipts(screened, warehouse.receipts)),
             Append(REFUSED, refused.select("full_id", "line_no", "refusal", "user_id")),
-            rejects.quarantine(RECEIPTS, rejects.faulty_lines(documents)),
+            rejects.quarantine(warehouse, RECEIPTS, rejects.faulty_lines(documents)),
         ]
 
     documents = without_sound_text(exports.documents(lines, RECEIPTS.fed_fields))
@@ -97,21 +95,23 @@ def user_matcher(
     """Append each valid receipt to ``matched_receipts`` once its user has appeared.
 
     A stream-stream join would hold every receipt for ever, and a busy user's all in one task's
-    state. Here only the receipts that still wait are held, in a table that any task can read.
+    state. Here only the receipts that still wait are held, in a table that any task can read. A
+    batch appends to it and probes it with that batch's new users; ``waiting_receipts`` reads it.
     """
 
     def changes(batch: DataFrame, keep: Keep) -> list[Change]:
         arrived = keep(batch)
         users = arrived.where(F.isnull("receipt_id")).select("user_id").distinct()
         seen = warehouse.read_or_empty(SEEN_USERS, users.schema)
-        new_users = users.join(seen, "user_id", "anti")
-        waiting = warehouse.read_or_empty(WAITING, arrived.schema)
-        receipts = waiting.unionByName(arrived.where(F.isnotnull("receipt_id")))
-        receipts = flag_present(receipts, "user_id", seen.union(new_users), "released")
+        new_users = keep(users.join(seen, "user_id", "anti"))
+        held = warehouse.read_or_empty(WAITING, arrived.schema)
+        receipts = arrived.where(F.isnotnull("receipt_id"))
+        receipts = flag_present(receipts, "user_id", seen.union(new_users), "is_known")
+        in_time = receipts.where("is_known").drop("is_known")
         return [
             Append(SEEN_USERS, new_users),
-            Append(MATCHED, receipts.where("released").drop("released")),
-            Replace(WAITING, receipts.where("NOT released").drop("released")),
+            Append(MATCHED, in_time.unionByName(held.join(new_users, "user_id", "semi"))),
+            Append(WAITING, receipts.where("NOT is_known").drop("is_known")),
         ]
 
     receipts = (
@@ -121,7 +121,13 @@ def user_matcher(
     )
     users = exports.documents(user_lines, USERS.fed_fields).where(exports.is_valid())
     both = union_all([receipts, users.selectExpr("_id AS user_id")])
-    return into_warehouse(both, warehouse, "user_matcher", changes)
+    thin_out = {WAITING: lambda held: _unreleased(held, warehouse)}
+    return into_warehouse(both, warehouse, "user_matcher", changes, thin_out)
+
+
+def waiting_receipts(tables: Tables) -> DataFrame:
+    """The receipts that ``user_matcher`` still holds."""
+    return _unreleased(tables.read(WAITING), tables)
 
 
 def status_tracker(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -131,9 +137,7 @@ def status_tracker(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """
 
     def changes(batch: DataFrame, keep: Keep) -> list[Change]:
-        if len(warehouse.listing(STATUSES).folders) < _BATCHES_PER_MERGE:
-            return [Append(STATUSES, batch)]
-        return [Replace(STATUSES, _newest(warehouse.read(STATUSES).unionByName(keep(batch))))]
+        return [Append(STATUSES, batch)]
 
     version = F.struct("modify_date", "line_no", "rewards_receipt_status", "total_spent")
     statuses = (
@@ -154,7 +158,8 @@ def status_tracker(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             "documents",
         )
     )
-    return into_warehouse(statuses, warehouse, "status_tracker", changes).outputMode("update")
+    writer = into_warehouse(statuses, warehouse, "status_tracker", changes, {STATUSES: _newest})
+    return writer.outputMode("update")
 
 
 def current_statuses(tables: Tables) -> DataFrame:
@@ -162,5 +167,9 @@ def current_statuses(tables: Tables) -> DataFrame:
     return _newest(tables.read(STATUSES))
 
 
+def _unreleased(held: DataFrame, tables: Tables) -> DataFrame:
+    return held.join(tables.read(SEEN_USERS), "user_id", "anti").select(held.columns)
+
+
 def _newest(statuses: DataFrame) -> DataFrame:
     return last_per_key(statuses, ["receipt_id"], "documents")

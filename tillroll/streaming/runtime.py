@@ -13,12 +13,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.files import Location
-from tillroll.scratch import TemporaryTables
+from tillroll.functions.dates import date_literal
+from tillroll.scratch import Keep, TemporaryTables
 from tillroll.session import in_parallel
-from tillroll.sources.warehouse import Change, Warehouse
+from tillroll.sources.warehouse import Change, Rewrite, Warehouse
 from tillroll.streaming.state import start_with
 
-Keep = Callable[[DataFrame], DataFrame]
+# The folders that a table, or one scan month of it, may have before its small ones are merged.
+MAX_FOLDERS = 16
 
 
 def read_inbox(spark: SparkSession, folder: object, schema: T.StructType | str) -> DataFrame:
@@ -32,16 +34,20 @@ def into_warehouse(
     warehouse: Warehouse,
     name: str,
     changes_for: Callable[[DataFrame, Keep], list[Change]],
+    thin_out: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> DataStreamWriter:
     """A writer that commits ``changes_for`` each batch exactly once.
 
     The batch's number is part of its commit. So a batch that Spark runs again, because the job died
-    before noting it in the checkpoint, is recognised and changes nothing. ``changes_for`` also gets
-    a function that writes a frame down for as long as the batch lasts.
+    before noting it in the checkpoint, is recognised and changes nothing. Each batch starts from
+    the latest commit, whoever made it, and is worked out again if another job commits meanwhile.
+
+    ``changes_for`` also gets a function that writes a frame down for as long as the batch lasts.
+    ``thin_out`` drops a table's obsolete rows whenever some of its folders are merged.
     """
     checkpoint = warehouse.progress_folder(name)
 
-    def commit(batch: DataFrame, number: int) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         # A new checkpoint numbers its batches from 0 again, and they mustn't pass for old ones.
         step = f"stream-{json.loads((checkpoint / 'metadata').read_text())['id']}/{name}"
         if warehouse.has_finished(step, number):
@@ -49,7 +55,21 @@ def into_warehouse(
             batch.write.format("noop").mode("append").save()
             return
         with TemporaryTables(warehouse.spark) as scratch:
-            warehouse.commit(*changes_for(batch, scratch.keep), step=step, batch=number)
+            changes = changes_for(batch, scratch.keep)
+            warehouse.commit(*changes, step=step, batch=number)
+        for table in {change.table for change in changes}:
+            _merge_small_folders(warehouse, table, (thin_out or {}).get(table))
+
+    def commit(batch: DataFrame, number: int) -> None:
+        # What the batch before superseded has stayed until now, for the sake of its readers.
+        warehouse.remove_superseded()
+        warehouse.catch_up()
+        while True:
+            try:
+                return apply(batch, number)
+            except FileExistsError:
+                if not warehouse.catch_up():
+                    raise
 
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", str(checkpoint))
 
@@ -61,29 +81,64 @@ def replay(
     order: str,
     batches: int,
     state: Mapping[str, str] | None = None,
+    key: str = "line_no",
 ) -> None:
     """Feed stored ``tables`` to ``job(*streams, warehouse)`` in batches of ascending ``order``.
 
     The job is run as a scheduler would run it: started when a batch has arrived, and stopped when
-    it has caught up. An interrupted replay goes on where it was, and a finished one does nothing.
+    it has caught up. An interrupted replay goes on where it was, and a repeated one feeds just the
+    rows whose ``key`` hasn't been fed.
     """
     spark = warehouse.spark
     feeds = [warehouse.progress_folder(f"{job.__name__}-feed-{i}") for i in range(len(tables))]
-    cuts = (partial(_cut, rows, feed, order, batches) for rows, feed in zip(tables, feeds))
+    cuts = (partial(_cut, rows, feed, key, order, batches) for rows, feed in zip(tables, feeds))
     in_parallel(spark, *cuts)
     streams = (read_inbox(spark, feed / "inbox", rows.schema) for rows, feed in zip(tables, feeds))
     writer = job(*streams, warehouse).trigger(availableNow=True)
-    for number in range(batches):
-        for feed in feeds:
-            if (waiting := feed / f"waiting/batch={number}").exists():
-                waiting.move_to(feed / f"inbox/{number}")
+    waiting = [_waiting_batches(feed) for feed in feeds]
+    for number in range(max(1, *map(len, waiting))):
+        for feed, names in zip(feeds, waiting):
+            for name in names[number : number + 1]:
+                (feed / f"waiting/{name}").move_to(feed / f"inbox/{name.replace('/batch=', '-')}")
         start_with(spark, writer, state or {}).awaitTermination()
 
 
-def _cut(rows: DataFrame, feed: Location, order: str, batches: int) -> None:
-    """Write ``rows`` as batches of about equal size, nulls in the first, unless that was done."""
-    if (feed / "waiting").exists():
-        return
+def _merge_small_folders(warehouse: Warehouse, table: str, thin_out: Callable | None) -> None:
+    """Merge a crowded section's smaller half, and each further folder no larger than all those.
+
+    A large folder thus waits until as much again has come, and no row is rewritten often.
+    """
+    for month, folders in warehouse.sections(table).items():
+        if len(folders) <= MAX_FOLDERS:
+            continue
+        merged, merged_bytes = [], 0
+        for size, folder in sorted((sum(warehouse.file_sizes([own])), own) for own in folders):
+            if len(merged) <= len(folders) // 2 or size <= merged_bytes:
+                merged.append(folder)
+                merged_bytes += size
+        rows = warehouse.read_folders(table, merged)
+        rows = thin_out(rows) if thin_out else rows
+        filed = rows.withColumn("scan_month", date_literal(month))
+        warehouse.commit(Rewrite(table, filed if month else rows.hint("rebalance"), folders=merged))
+
+
+def _waiting_batches(feed: Location) -> list[str]:
+    waiting = feed / "waiting"
+    return [
+        f"{round_}/{batch}"
+        for round_ in waiting.names()
+        for batch in sorted((waiting / round_).names(), key=lambda name: (len(name), name))
+    ]
+
+
+def _cut(rows: DataFrame, feed: Location, key: str, order: str, batches: int) -> None:
+    """Add a round of about equal batches, nulls in the first, with the rows that the feed lacks."""
+    folders = feed / "waiting", feed / "inbox"
+    for folder in folders:
+        folder.make_folder()
+    if rounds := len(folders[0].names()):
+        reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
+        rows = rows.join(reader.parquet(*map(str, folders)), key, "anti").select(rows.columns)
     shares = [(number + 1) / batches for number in range(batches)]
     bounds = rows.select(F.percentile_approx(order, shares, 100)).scalar()
     passed = F.expr(f"size(filter(coalesce(bounds, array()), bound -> bound < {order}))")
@@ -92,8 +147,7 @@ def _cut(rows: DataFrame, feed: Location, order: str, batches: int) -> None:
     numbered = rows.withColumn("bounds", bounds).withColumn("batch", batch).drop("bounds")
     draft = feed / uuid.uuid4().hex
     numbered.write.parquet(str(draft), partitionBy="batch")
-    if not draft.names():
+    if not rounds and not draft.names():
         # Even without rows there is one batch, so that the job creates its tables.
         rows.write.parquet(str(draft / "batch=0"))
-    (feed / "inbox").make_folder()
-    draft.move_to(feed / "waiting")
+    draft.move_to(feed / f"waiting/{rounds:09d}")

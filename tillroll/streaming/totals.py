@@ -16,10 +16,11 @@ from tillroll.functions.measures import amount, ratio, total
 from tillroll.model import BRANDS, LINES, RECEIPTS
 from tillroll.plans.quality.audit import DEFAULT_MAX_SHARE, exceeds
 from tillroll.plans.reports import receipt_status
+from tillroll.scratch import Keep
 from tillroll.sources import exports
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Change, Replace, Warehouse
-from tillroll.streaming.runtime import Keep, into_warehouse, replay
+from tillroll.streaming.runtime import into_warehouse, replay
 from tillroll.streaming.state import small_state
 
 BRAND_MONTHS = "live_brand_months"
@@ -43,7 +44,8 @@ def stream_daily_spend_by_status(
     """Stream the stored receipts, and return each day's accepted and rejected ones in figures."""
     source = Tables(spark, data_dir)
     warehouse = Warehouse.working_copy(source, warehouse_dir)
-    replay(daily_spend, warehouse, [source.receipts], "modify_date", batches, small_state())
+    feeds = [source.receipts]
+    replay(daily_spend, warehouse, feeds, "modify_date", batches, small_state(), key="_id")
     return warehouse.read(DAILY_SPEND)
 
 
