@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.session import with_settings
+
 _STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -40,18 +42,5 @@ def start_with(
     A stream copies its session's settings as it starts, so they are changed for just that moment.
     A batch job that another thread plans in the same moment would see them too.
     """
-    with _starting:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            _set_all(spark, settings)
-            return writer.start()
-        finally:
-            _set_all(spark, before)
-
-
-def _set_all(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
-    for name, value in settings.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with _starting, with_settings(spark, settings):
+        return writer.start()
