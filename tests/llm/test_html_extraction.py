@@ -19,7 +19,7 @@ PAGES = "page_id bigint, url string, html string"
 
 def main_text(source: str) -> str:
     page = Page(source)
-    return page.text([page.best()])
+    return page.text_at(page.best_paths()[1])
 
 
 @pytest.mark.parametrize(
@@ -57,6 +57,23 @@ def test_furniture_is_dropped_around_and_inside_the_article():
     assert main_text(source) == "Title\nFirst, with a link.\nA paragraph that is a link\nQuoted"
 
 
+@pytest.mark.parametrize(
+    "first, second, belong_together",
+    [
+        ('div class="text"', 'div class="text"', True),
+        ("section", 'section id="more"', True),
+        ('div class="col-8"', 'div class="col-4"', False),
+        ('div class="x7k2"', 'div class="q1z9"', False),
+        ("div", "div", False),
+        ("article", "article", False),
+    ],
+)
+def test_parts_of_a_text_are_joined_but_not_columns(first, second, belong_together):
+    tag = first.split()[0]
+    source = f"<{first}><p>The longer text</p></{tag}><{second}><p>More</p></{tag}>"
+    assert main_text(source) == "The longer text" + "\nMore" * belong_together
+
+
 def test_long_and_deep_pages_are_read_whole():
     assert main_text("<div><b>" * 20_000 + "deep") == "deep"
     assert main_text("<article>" + "<p>line" * 50_000).count("line") == 50_000
@@ -91,6 +108,14 @@ def test_the_host_outvotes_a_misleading_page(spark):
     assert (found[41].text, found[41].by_consensus) == (teasers, False)
 
 
+def test_numbers_that_a_site_keeps_tell_its_columns_apart(spark):
+    articles = [prose(random.Random(n), 80 if n else 3) for n in range(4)]
+    layout = '<div class="col-8"><p>{}</div><div class="col-4"><p>' + "Teaser " * 20
+    rows = [(n, "http://a.org/", layout.format(article)) for n, article in enumerate(articles)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES))
+    assert tuples(found, "page_id", "text") == list(enumerate(articles))
+
+
 def test_odd_rows(spark):
     tie = "<article class=a>one</article><article class=b>two</article>"
     rows = [(1, "http://a.org/", None), (2, None, "<p>🙂 x"), (None, "", ""), (3, "x", tie)] * 2

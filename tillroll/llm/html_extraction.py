@@ -24,7 +24,7 @@ def winning_paths(
     *,
     min_votes: int = 2,
     min_share: float = 0.1,
-    paths_per_host: int = 4,
+    paths_per_host: int = 8,
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
@@ -32,17 +32,23 @@ def winning_paths(
 
     A path needs ``min_votes`` and ``min_share`` of the leader's. Equal texts vote once, so neither
     copies of a page nor a passage that is on every page can win a host. Pages without a host or
-    without text don't vote. Only a path and a hash per page are shuffled.
+    without text don't vote. Only paths and a hash per page are shuffled.
+
+    A page also votes for its literal path, with numbers and hashes left in. That goes first if most
+    of the generalised path's voters agree on it, which tells ``col-8`` from ``col-4``.
     """
-    vote = batch_function(pages.sparkSession, _votes, "path string, content bigint")
+    ballot = "literal string, general string, content bigint"
+    vote = batch_function(pages.sparkSession, _votes, ballot)
     rows = pages.select(host_of(url_col).alias("host"), whole_text(html_col).alias("html"))
-    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
+    by_votes = Window.partitionBy("host").orderBy(F.desc("weight"), "path")
     return (
         with_fields(rows.where("host <> ''"), vote("html"))
-        .where(F.isnotnull("path"))
-        .groupBy("host", "path")
+        .where(F.isnotnull("content"))
+        .withColumn("path", F.explode(F.array_distinct(F.array("literal", "general"))))
+        .groupBy("host", "path", F.expr("IF(path = literal, 2, 1) AS factor"))
         .agg(F.count_distinct("content").alias("votes"))
         .where(F.col("votes") >= min_votes)
+        .withColumn("weight", F.col("votes") * F.col("factor"))
         .withColumn("place", F.row_number().over(by_votes))
         .where(F.col("place") <= paths_per_host)
         .withColumn("share", F.col("votes") / F.first("votes").over(by_votes))
@@ -63,8 +69,8 @@ def extract_main_text(
     """For every page its id and url, ``text``, ``n_chars``, ``path`` and ``by_consensus``.
 
     ``text`` has one block per line, with references decoded and white space reduced to one space.
-    It comes from the containers at the first of the host's ``paths`` (by default these pages' own
-    ``winning_paths``) that the page has, or else at the path of the page's best container.
+    It comes from the first of the host's ``paths`` (by default these pages' own ``winning_paths``)
+    that the page has, or else from the path of the page's best container.
 
     Null, empty or textless html gives the empty text. A page without a url is scored on its own,
     and of equal containers the inner, then the earlier, is best. Repeated rows are each extracted,
@@ -91,18 +97,17 @@ def extract_main_text(
 def _votes(sources: pa.Array) -> list[tuple]:
     votes = []
     for page in map(Page, sources.to_pylist()):
-        best = page.best()
-        content = xxhash.xxh3_64_intdigest(page.text([best]).encode()) >> 1
-        votes.append((best.path if best.score else None, content))
+        literal, general = page.best_paths()
+        text = page.text_at(literal).encode()
+        votes.append((literal, general, xxhash.xxh3_64_intdigest(text) >> 1 if text else None))
     return votes
 
 
 def _extract(sources: pa.Array, host_paths: pa.Array) -> list[tuple]:
     extracted = []
     for page, paths in zip(map(Page, sources.to_pylist()), host_paths.to_pylist()):
-        present = {container.path for container in page.containers}
+        present = {path for container in page.containers for path in container.paths}
         agreed = next((path for path in paths or () if path in present), None)
-        path = agreed or page.best().path
-        text = page.text(container for container in page.containers if container.path == path)
-        extracted.append((text, path, agreed is not None))
+        path = agreed or page.best_paths()[0]
+        extracted.append((page.text_at(path), path, agreed is not None))
     return extracted

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -57,21 +57,25 @@ _FURNITURE_WORDS = set(
 # Classes such as has-sidebar or tag-ads describe the page rather than the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?:category|has|is|no|tag|with|without)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"[^\W_]*\d[^\W\d_][^\W_]*")
+_NUMBER_OR_HASH = re.compile(r"(?<![^\W_])[^\W_]*\d[^\W\d_][^\W_]*|\d+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_DIGITS = re.compile(r"\d+")
 
 _BREAK = "\n"
 _PATH_STEPS = 8
-_DECAY = 0.7  # the share of a container's score that the one around it inherits
+_DECAY = 0.6  # the share of a container's score that the one around it inherits
 _ARTICLE_WEIGHT = 1.5
 _MENU_LINKS, _MENU_SHARE = 3, 0.8
 
 
 class Container(NamedTuple):
-    """An element's generalised path, its score, and its range in the page's runs of text."""
+    """An element's literal and generalised path, its score, and its range in the runs of text.
 
-    path: str
+    Containers of one ``series`` may be parts of the same text: their paths agree to the letter.
+    A bare element around several blocks says too little about itself to have one.
+    """
+
+    paths: tuple[str, str]
+    series: int | None
     score: float
     start: int
     end: int
@@ -107,7 +111,8 @@ def decoded(text: str) -> str:
 @dataclass(eq=False)
 class _Element:
     tag: str
-    steps: tuple[str, ...]
+    steps: tuple[tuple[str, str], ...]
+    series: int
     block_depth: int  # where the nearest block, which may be this one, is on the stack
     first_run: int
     first_container: int
@@ -115,6 +120,7 @@ class _Element:
     seems_furniture: bool = False
     is_article: bool = False
     is_link: bool = False
+    is_part: bool = False
     chars: int = 0
     linked_chars: int = 0
     links: int = 0
@@ -135,7 +141,8 @@ class Page:
     def __init__(self, html: str):
         self.containers: list[Container] = []
         self._runs: list[str] = []
-        self._stack = [_Element("body", ("body",), 0, 0, 0)]
+        self._stack = [_Element("body", (("body", "body"),), 0, 0, 0, 0)]
+        self._series: dict[tuple, int] = {}
         self._depths: dict[str, list[int]] = defaultdict(list)
         for text, tag, source in scan(html):
             if text:
@@ -145,17 +152,18 @@ class Page:
             elif tag not in ("", "html", "head", "body"):
                 self._start(tag, source)
         self._close_from(1)
-        self.containers.append(Container("body", self._stack[0].score, 0, len(self._runs)))
-
-    def best(self) -> Container:
-        return max(self.containers, key=lambda container: container.score)
-
-    def text(self, containers: Iterable[Container]) -> str:
-        """The blocks of the containers in page order, one per line."""
-        runs, reached = [], 0
-        for container in sorted(containers, key=lambda container: container.start):
-            runs += self._runs[max(container.start, reached) : container.end]
-            reached = max(reached, container.end)
+        score = self._stack[0].score
+        self.containers.append(Container(("body", "body"), None, score, 0, len(self._runs)))
+
+    def best_paths(self) -> tuple[str, str]:
+        return max(self.containers, key=lambda container: container.score).paths
+
+    def text_at(self, path: str) -> str:
+        """The blocks of the best container at ``path`` and of its series, one per line."""
+        rivals = [container for container in self.containers if path in container.paths]
+        best = max(rivals, key=lambda container: container.score)
+        parts = [own for own in rivals if own.series == best.series] if best.series else [best]
+        runs = (run for part in parts for run in self._runs[part.start : part.end])
         blocks = (" ".join(block.split()) for block in "".join(runs).split(_BREAK))
         return "\n".join(filter(None, blocks))
 
@@ -175,14 +183,19 @@ class Page:
             return
         parent = stack[-1]
         block_depth = len(stack) if is_block else parent.block_depth
-        element = _Element(tag, parent.steps, block_depth, len(self._runs), len(self.containers))
+        so_far = len(self._runs), len(self.containers)
+        element = _Element(tag, parent.steps, parent.series, block_depth, *so_far)
         element.is_furniture, element.seems_furniture = tag in _FURNITURE_TAGS, tag == "form"
         element.is_article, element.has_main = tag == "article", tag == "main"
         element.has_title = element.has_own_title = tag == "h1"
         element.paragraphs = int(tag == "p")
-        classes = _apply_attributes(element, attributes(source)) if source else []
+        names = _apply_attributes(element, attributes(source)) if source else []
         if tag in _CONTAINERS:
-            element.steps = (*parent.steps, ".".join([tag, *classes]))[-_PATH_STEPS:]
+            spellings = (names, map(_generalised, names))
+            step = tuple(".".join([tag, *sorted(set(spelt))]) for spelt in spellings)
+            element.steps = (*parent.steps, step)[-_PATH_STEPS:]
+            element.series = self._series.setdefault((parent.series, step), len(self._series) + 1)
+            element.is_part = bool(names) or tag == "section"
         self._depths[tag].append(len(stack))
         stack.append(element)
 
@@ -214,8 +227,10 @@ class Page:
             score = element.score
             if element.is_article or element.has_own_title:
                 score = _ARTICLE_WEIGHT * (element.chars - element.linked_chars)
-            path = ">".join(element.steps)
-            self.containers.append(Container(path, score, element.first_run, len(self._runs)))
+            series = element.series if element.is_part or not element.paragraphs else None
+            paths = tuple(map(">".join, zip(*element.steps)))
+            runs = element.first_run, len(self._runs)
+            self.containers.append(Container(paths, series, score, *runs))
             element.score *= _DECAY
         else:
             parent.has_own_title |= element.has_own_title
@@ -229,7 +244,7 @@ class Page:
 
 
 def _apply_attributes(element: _Element, given: dict[str, str]) -> list[str]:
-    """Note what the attributes say of the element. Returns its classes without their numbers."""
+    """Note what the attributes say of the element. Returns its classes, or else a div's id."""
     element.is_link = element.tag == "a" and given.pop("href", None) is not None
     if not given:
         return []
@@ -243,16 +258,17 @@ def _apply_attributes(element: _Element, given: dict[str, str]) -> list[str]:
         or _HIDING_STYLE.search(given.get("style", "")) is not None
     )
     classes, ids = (
-        [
-            _GENERATED_NAME.sub("#", name[:100])
-            for name in given.get(attribute, "").split()
-            if not _DESCRIPTIVE_CLASS.match(name)
-        ]
+        [name for name in given.get(attribute, "").split() if not _DESCRIPTIVE_CLASS.match(name)]
         for attribute in ("class", "id")
     )
-    words = _NAME_WORD.findall(" ".join(classes + ids))
+    words = _NAME_WORD.findall(" ".join(map(_generalised, classes + ids)))
     element.seems_furniture |= not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
-    return sorted({_DIGITS.sub("#", name.lower()) for name in classes})
+    return classes or (ids if element.tag == "div" else [])
+
+
+def _generalised(name: str) -> str:
+    """A class or id without the numbers and hashes in which the pages of a site may differ."""
+    return _NUMBER_OR_HASH.sub("#", name)
 
 
 def _is_dropped(element: _Element) -> bool:
