@@ -102,11 +102,11 @@ def test_the_query_against_plain_patterns(spark, sample_dir, tmp_path):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     for doc_id, text in enumerate(text or "" for text in texts):
         kinds = {
-            "assign": [m for m in re.finditer(assign, text) if len(m[2]) >= 6],
-            "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
-            "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
+            "assign": [m.span(2) for m in re.finditer(assign, text) if len(m[2]) >= 6],
+            "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
+            "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
         }
-        matches = sorted(((k, *m.span()) for k in kinds for m in kinds[k]), key=lambda m: m[1])
+        matches = sorted(((k, *span) for k in kinds for span in kinds[k]), key=lambda m: m[1])
         spans, row = ["%s:%d:%d" % match for match in matches], found[doc_id]
         digest = hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row[1:5] == (*map(len, kinds.values()), digest)

@@ -53,8 +53,7 @@ _SYMBOL_OF_BYTE = bytes(_TOKEN_CHARS.find(chr(byte)) + 1 for byte in range(256))
 _SHORTEST = 20
 _CANDIDATE = rf"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{{{_SHORTEST - 2},}}[A-Za-z0-9+/_-]"
 _PATH_STEP = rf"[A-Za-z0-9+_-]{{{_SHORTEST},}}"
-_SECRETS = """secrets array<struct<
-    start: bigint, end: bigint, value_start: bigint, kind: string, evidence: double>>"""
+_SECRETS = "secrets array<struct<start: bigint, end: bigint, kind: string, evidence: double>>"
 
 
 class Secret(NamedTuple):
@@ -62,7 +61,6 @@ class Secret(NamedTuple):
 
     start: int
     end: int
-    value_start: int
     kind: str
     evidence: float | None = None
 
@@ -89,12 +87,8 @@ class SecretModel:
         found: list[list[Secret]] = [[] for _ in texts]
         for kind, (pattern, shortest) in RULES.items():
             for row, matches in _matches(texts, pattern):
-                values = ((match, match.start(match.lastindex)) for match in matches)
-                found[row] += [
-                    Secret(*match.span(), start, kind)
-                    for match, start in values
-                    if match.end() - start >= shortest
-                ]
+                spans = (match.span(match.lastindex) for match in matches)
+                found[row] += [Secret(a, b, kind) for a, b in spans if b - a >= shortest]
         for row, candidates in _matches(texts, _CANDIDATE) if self.formats else ():
             learned = [secret for candidate in candidates for secret in self._judge(candidate)]
             found[row] += _not_within(learned, found[row])
@@ -114,11 +108,11 @@ class SecretModel:
     def _judge(self, candidate: re.Match) -> Iterator[Secret]:
         """The candidate as a whole, or else its parts between slashes and dots, as in a URL."""
         if verdict := self.classify(candidate[0]):
-            yield Secret(*candidate.span(), candidate.start(), *verdict)
+            yield Secret(*candidate.span(), *verdict)
         elif "/" in candidate[0] or "." in candidate[0]:
             for part in re.compile(_PATH_STEP).finditer(candidate.string, *candidate.span()):
                 if verdict := self.classify(part[0]):
-                    yield Secret(*part.span(), part.start(), *verdict)
+                    yield Secret(*part.span(), *verdict)
 
 
 def learn_secret_model(
@@ -186,8 +180,8 @@ def spelling_costs(docs: DataFrame, *, text_col: str = "text") -> np.ndarray:
 def find_secrets(docs: DataFrame, model: SecretModel, *, text_col: str = "text") -> DataFrame:
     """Add ``secrets`` to every row: the ``Secret`` spans in its whole text, by start.
 
-    Each rule's matches are leftmost and don't overlap each other. An ``assign`` span begins at the
-    name, and its ``value_start`` at the value. A learned span is reported unless it lies within a
+    Each rule's matches are leftmost and don't overlap each other. An ``assign`` span is the value
+    alone, without the name before it. A learned span is reported unless it lies within a
     rule's, and a tie of formats goes to the first by name. A null or empty text has no secrets.
     Nothing is shuffled. Other columns stay, unless one is named ``secrets``.
     """
@@ -226,7 +220,7 @@ def _not_within(secrets: list[Secret], others: list[Secret]) -> list[Secret]:
 
 def _redacted(text: str, secrets: list[Secret]) -> str:
     parts, reached = [], 0
-    for start, end in sorted((secret.value_start, secret.end) for secret in secrets):
+    for start, end, _, _ in secrets:
         if start >= reached:
             parts += [text[reached:start], PLACEHOLDER]
         reached = max(reached, end)
@@ -235,7 +229,7 @@ def _redacted(text: str, secrets: list[Secret]) -> str:
 
 def _rule_values(texts: pa.Array) -> list[list[tuple[str, str]]]:
     found = zip(texts.to_pylist(), SecretModel().scan(texts))
-    return [[(f"like_{s.kind}", text[s.value_start : s.end]) for s in own] for text, own in found]
+    return [[(f"like_{s.kind}", text[s.start : s.end]) for s in own] for text, own in found]
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
