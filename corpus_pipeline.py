@@ -6,7 +6,7 @@ extra ones included, and an empty table passes through all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.jaccard_join import drop_near_duplicates
@@ -31,12 +31,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     languages = learn_languages(docs)
     if not languages:
         return docs.where(F.col("text").rlike(LETTER))
-    rest = F.struct("*").dropFields("text").alias("rest")
-    judged = identify_languages(docs.select("text", rest), languages)
-    columns = {name: F.col("rest")[name] for name in docs.columns}
-    columns |= {"text": F.col("text"), "lang": F.coalesce("rest.lang", "lang_pred")}
+    judged = identify_languages(_text_and_rest(docs), languages)
     accepted = judged.where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return accepted.select(*(column.alias(name) for name, column in columns.items()))
+    return _restored(accepted, docs, lang=F.coalesce("rest.lang", "lang_pred"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +46,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and count ``n_chars`` again.
+    """Replace credentials by a placeholder, and adjust ``n_chars`` to match.
 
-    Every row stays, and so does every text that is null or holds no secret.
+    Every row stays, and is unchanged if its text is null or holds no secret.
     """
     docs = spread(docs, "doc_id")
-    redacted = redact_secrets(docs, learn_secret_model(docs))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    measured = _text_and_rest(docs).withColumn("before", F.length("text"))
+    redacted = redact_secrets(measured, learn_secret_model(docs))
+    gained = F.coalesce(F.length("text") - F.col("before"), F.lit(0))
+    return _restored(redacted, docs, n_chars=F.col("rest.n_chars") + gained)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,3 +81,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = temporary.keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def _text_and_rest(docs: DataFrame) -> DataFrame:
+    """Put the other columns where an operator's results can't replace them."""
+    return docs.select("text", F.struct("*").dropFields("text").alias("rest"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("text")}
+    return rows.select(*(column.alias(name) for name, column in (columns | changed).items()))
