@@ -23,7 +23,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         *[(40, None, "north"), (41, "", None), (42, "1 2 3", "north"), (43, "日本語 " * 9, None)],
         *[(50, clean[1][1], "south"), (51, clean[2][1] + " vik", "north")],
     ]
-    docs = spark.createDataFrame([(*row, None, None) for row in given], COLUMNS)
+    docs = spark.createDataFrame([(*row, None, len(row[1] or "")) for row in given], COLUMNS)
     docs = first = with_decoys(docs, "score", "lang_pred", "rest", "component_id", "length")
     results = []
     for name, stage in corpus_pipeline.STAGES:
