@@ -17,7 +17,7 @@ from tests.llm.support import (
 )
 from tests.support import assert_same_rows, rows, run_sql, tuples
 from tillroll.check_sql import check_sql
-from tillroll.llm import jaccard_join, queries
+from tillroll.llm import jaccard_join, queries, shingles
 from tillroll.llm.jaccard_join import drop_near_duplicates, jaccard_components, prefix_signatures
 from tillroll.llm.shingles import HASH_BITS
 
@@ -72,6 +72,8 @@ def test_one_frequent_token_in_common_makes_no_candidate():
 @pytest.mark.parametrize("width, percent, frequent_from", [(5, 80, (4, 16)), (2, 55, (8,))])
 def test_families_of_copies_against_brute_force(spark, monkeypatch, width, percent, frequent_from):
     monkeypatch.setattr(jaccard_join, "_TILE_MEMBERS", 7)
+    for name, value in {"_FAN_OUT": 3, "_COMMON_FROM": 10, "_MAX_COMMON": 300}.items():
+        monkeypatch.setattr(shingles, name, value)
     chance = random.Random(width)
     passage, texts = prose(chance, 60), [*ODD_TEXTS, *ODD_TEXTS]
     for words in (1, 4, 5, 6, 9, 20, 36, 70, 70, 140, 300):

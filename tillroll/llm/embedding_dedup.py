@@ -75,10 +75,11 @@ def embedding_duplicates(
             .toDF("node", *_GROUP, "vector", "copies", "least_id")
         )
         linked = temporary.keep(_links_per_tile(distinct, threshold, block_rows))
+        components = connected_components(linked.select("node", "leader"), keep=temporary.keep)
         nodes = (
             distinct.select("node", "copies", "least_id")
             .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(connected_components(linked.select("node", "leader")), "node", "left")
+            .join(components, "node", "left")
             .withColumn("component", F.coalesce("component", "node"))
         )
         smallest = nodes.groupBy("component").agg(F.min("least_id").alias("smallest"))

@@ -6,27 +6,32 @@ the byte above, so that sorting the numbers puts the rarest first.
 
 Shingles are shuffled in parcels of about eight bytes each rather than as rows. The most common ones
 are counted beforehand and then travel with their documents, so no task gets all holders of one.
+Where there are too many buckets for a task to fill a parcel for each, parcels go by way of relays.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from itertools import pairwise
+from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import bound_batches, offsets_of, shared, split_words
+from tillroll.scratch import TemporaryTables
 
 HASH_BITS = 56
 
 _BUCKET_SHINGLES = 1_000_000
+_FAN_OUT = 1 << 14
 _MAX_COMMON = 1 << 20
 _COMMON_FROM = 1024
 _COMMON_IN_BATCH = 3
@@ -53,26 +58,38 @@ def shared_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
     buckets = tasks * max(1, math.ceil(total / _BUCKET_SHINGLES / tasks))
     common = shared(spark, common)
 
+    # The buckets that one parcel stands for at each hop. Up to 100 GB of text there is one hop.
+    spans = [1]
+    while spans[0] * _FAN_OUT < buckets:
+        spans.insert(0, spans[0] * _FAN_OUT)
+
+    def to_counter(ids, shingles, span=spans[0]):
+        by = np.where(shingles >> HASH_BITS, _scrambled(ids), shingles)
+        return _parcels(by % buckets, ids, shingles, span)
+
+    def to_document(ids, values, span=spans[0]):
+        return _parcels(_scrambled(ids) % buckets, ids, values, span)
+
     def send(batches):
         for batch in batches:
             sets = hash_shingles(batch["text"], width)
             ids = np.repeat(batch["id"].to_numpy(), [len(found) for found in sets])
             shingles = _with_known_levels(np.concatenate(sets), *common.value)
-            by = np.where(shingles >> HASH_BITS, _scrambled(ids), shingles)
-            yield _parcels(by % buckets, ids, shingles)
+            yield from to_counter(ids, shingles).to_batches()
 
-    def count(parcels):
-        ids, values = _count_bucket(*_opened(parcels))
-        return pa.Table.from_batches([_parcels(_scrambled(ids) % buckets, ids, values)])
+    def per_bucket(parcels: DataFrame, function: Callable, result: str = _PARCEL) -> DataFrame:
+        grouped = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+        return grouped.applyInArrow(lambda arrived: function(*_opened(arrived)), result)
 
-    def gather(parcels):
-        return _gather_sets(*_opened(parcels), threshold)
+    def relayed(parcels: DataFrame, address: Callable) -> DataFrame:
+        for span in spans[1:]:
+            parcels = per_bucket(parcels, partial(address, span=span))
+        return parcels
 
-    def by_bucket(parcels):
-        return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
-
-    counted = by_bucket(docs.mapInArrow(send, _PARCEL)).applyInArrow(count, _PARCEL)
-    return by_bucket(counted).applyInArrow(gather, _SET)
+    sent = relayed(docs.mapInArrow(send, _PARCEL), to_counter)
+    counted = per_bucket(sent, lambda ids, shingles: to_document(*_count_bucket(ids, shingles)))
+    gather = partial(_gather_sets, threshold=threshold)
+    return per_bucket(relayed(counted, to_document), gather, _SET)
 
 
 def hash_shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -109,17 +126,15 @@ def _census(docs: DataFrame, width: int) -> tuple[int, tuple[np.ndarray, np.ndar
             columns = np.append(shingles[often], any_shingle), np.append(counts[often], len(found))
             yield pa.record_batch(list(columns), ["shingle", "count"])
 
-    most_common = (
-        docs.select("text")
-        .mapInArrow(tally, "shingle bigint, count bigint")
-        .groupBy("shingle")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= _COMMON_FROM)
-        .orderBy(F.desc("count"), "shingle")
-        .limit(_MAX_COMMON)
-        .toArrow()
-        .sort_by("shingle")
-    )
+    tallies = docs.select("text").mapInArrow(tally, "shingle bigint, count bigint")
+    sums = tallies.groupBy("shingle").agg(F.sum("count").alias("count"))
+    with TemporaryTables(docs.sparkSession) as temporary:
+        common = temporary.keep(sums.where(F.col("count") >= _COMMON_FROM))
+        level = F.floor(2 * F.log2("count"))
+        sizes = sorted(common.groupBy(level).count().collect(), reverse=True)
+        so_far = accumulate(size for _, size in sizes)
+        fitting = [own for (own, _), size in zip(sizes, so_far) if size <= _MAX_COMMON]
+        most_common = common.where(level.isin(fitting)).toArrow().sort_by("shingle")
     shingles, counts = (column.to_numpy() for column in most_common.columns)
     return int(counts[:1].sum()), (shingles[1:], frequency_level(counts[1:]))
 
@@ -155,12 +170,19 @@ def _gather_sets(ids: np.ndarray, values: np.ndarray, threshold: Fraction) -> pa
     return pa.Table.from_pylist(rows, pa.schema(schema))
 
 
-def _parcels(buckets: np.ndarray, ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket. Bytes of the same significance lie together, which compresses well."""
+def _parcels(buckets: np.ndarray, ids: np.ndarray, values: np.ndarray, span: int) -> pa.Table:
+    """One row per ``span`` buckets, addressed to the one of them that relays for this task.
+
+    Bytes of the same significance lie together, which compresses well.
+    """
     pairs = np.stack([ids, values], axis=1).astype("<i8", copy=False).view(np.uint8)
-    parcels = {bucket: pairs.take(at, axis=0).T.tobytes() for bucket, at in _groups(buckets)}
+    relay = TaskContext.get().partitionId() % span  # the same if the task has to be run again
+    parcels = {
+        group * span + relay: pairs.take(places, axis=0).T.tobytes()
+        for group, places in _groups(buckets // span)
+    }
     columns = [pa.array(list(parcels), pa.int32()), pa.array(parcels.values(), pa.binary())]
-    return pa.record_batch(columns, ["bucket", "content"])
+    return pa.table(columns, ["bucket", "content"])
 
 
 def _opened(parcels: pa.Table) -> np.ndarray:
