@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import combinations, count
 
@@ -28,7 +28,11 @@ from tillroll.operators.dedup import first_per_key
 from tillroll.operators.frames import union_all
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import lookup
-from tillroll.scratch import TemporaryTables, materialize
+from tillroll.scratch import Keep, TemporaryTables, materialize
+from tillroll.session import with_settings
+
+# Every step's result is written down, so its shuffle files can go at once.
+_EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _TILE_MEMBERS = 1024
 _COMPARISONS_PER_ENTRY = 8
@@ -61,7 +65,8 @@ def jaccard_components(
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     rows = docs.select(F.col(id_col).cast("bigint"), whole_text(text_col)).toDF("id", "text")
 
-    with TemporaryTables(docs.sparkSession) as temporary:
+    spark = docs.sparkSession
+    with with_settings(spark, _EARLY_CLEANUP), TemporaryTables(spark) as temporary:
         sets = temporary.keep(shared_shingles(rows.dropna(subset="id"), width, similarity))
         distinct = temporary.keep(first_per_key(sets.dropna(subset="digest"), ["digest"], "id"))
         index = _index(distinct, similarity, frequent_from)
@@ -144,9 +149,7 @@ def _index(sets: DataFrame, threshold: Fraction, frequent_from: Sequence[int]) -
     )
 
 
-def _connect(
-    index: DataFrame, sets: DataFrame, threshold: Fraction, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _connect(index: DataFrame, sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
     """``node`` and ``component`` of the linked sets.
 
     Passes against pivots go on until few comparisons are left, or until they stop halving them.
@@ -158,7 +161,7 @@ def _connect(
     links, left, fruitless = [], math.inf, 0
     for number in count():
         links.append(keep(_verified(_pairs_with_pivots(entries, threshold), sets, threshold)))
-        merged = connected_components(union_all(links)).toDF("id", "merged")
+        merged = connected_components(union_all(links), keep=keep).toDF("id", "merged")
         rest = lookup(entries.where("id <> pivot.id"), merged, "id").select(
             *("signature", "id", "size", "reach"),
             F.coalesce("merged", "id").alias("component"),
@@ -170,7 +173,7 @@ def _connect(
         if left <= affordable or fruitless == _FRUITLESS_PASSES:
             break
     links.append(_verified(_pairs_across_components(entries, threshold), sets, threshold))
-    return connected_components(union_all(links))
+    return connected_components(union_all(links), keep=keep)
 
 
 def _unsettled(entries: DataFrame, threshold: Fraction) -> DataFrame:
