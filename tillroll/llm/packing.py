@@ -16,17 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import (
-    batch_function,
-    cut_bytes,
-    offsets_of,
-    shared,
-    whole_text,
-    with_fields,
-)
+from tillroll.llm.batches import batch_function, cut_bytes, offsets_of, shared, whole_text
 from tillroll.llm.bpe import Vocabulary
 from tillroll.operators.running import numbered
-from tillroll.scratch import TemporaryTables
+from tillroll.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 
@@ -77,30 +70,33 @@ def pack_pieces(
     that is null or outside 1 to ``capacity`` gets nulls. No rows give no sequences. Other columns
     stay, unless they have one of the two names.
     """
-    spark = pieces.sparkSession
-    with TemporaryTables(spark) as temporary:
-        rows = temporary.keep(pieces.select("length", F.struct("*").alias("row")))
-        counts = rows.where(F.col("length").between(1, capacity)).groupBy("length").count()
-        slots = np.array(list(_slots(dict(counts.collect()), capacity)), np.int64)
-        rows = numbered(rows, ["length"], [F.col("row")[name] for name in order], "number")
-
-    plan = pa.table(list(slots.reshape(-1, len(_PLAN_COLUMNS)).T), names=_PLAN_COLUMNS)
-    is_its_slot = F.expr("length = slot_length AND number BETWEEN first AND last")
-    place = F.expr(
-        """struct(first_sequence + (number - first) DIV per_sequence AS sequence_id,
-                  first_offset + (number - first) % per_sequence * length AS offset)"""
+    # Only the lengths are sorted. The rest of a row, tokens and all, meets its place at the end.
+    rows = pieces.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row"))
+    rows = materialize(rows)
+    rank = F.struct(*(F.col("row")[name].alias(name) for name in order)).alias("rank")
+    lengths = rows.select("key", "row.length", rank).where(F.col("length").between(1, capacity))
+    counts = dict(lengths.groupBy("length").count().collect())
+    slots = np.array(list(_slots(counts, capacity)), np.int64).reshape(-1, len(_PLAN_COLUMNS))
+    plan = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), names=_PLAN_COLUMNS))
+    places = (
+        numbered(lengths, ["length"], ["rank", "key"], "number")
+        .join(F.broadcast(plan), F.expr("length = slot_length AND number BETWEEN first AND last"))
+        .selectExpr(
+            "key",
+            "first_sequence + (number - first) DIV per_sequence AS sequence_id",
+            "first_offset + (number - first) % per_sequence * length AS offset",
+        )
     )
-    placed = rows.join(F.broadcast(spark.createDataFrame(plan)), is_its_slot, "left")
-    given = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return with_fields(placed, place).select(
-        *(F.col("row")[name].alias(name) for name in given), "sequence_id", "offset"
+    given = [name for name in pieces.columns if name.lower() not in places.columns[1:]]
+    return rows.join(places, "key", "left").select(
+        *(F.col("row")[name].alias(name) for name in given), *places.columns[1:]
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``tokens`` end to end, and the ``offsets`` where pieces start."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "tokens")))
-    return packed.groupBy("sequence_id").agg(
+    return packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(
         F.aggregate(pieces["tokens"], F.lit(b""), lambda a, b: F.concat(a, b)).alias("tokens"),
         pieces["offset"].alias("offsets"),
     )
