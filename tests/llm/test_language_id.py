@@ -77,9 +77,12 @@ def test_empty_tables(spark, languages):
 
 
 def test_samples_are_bounded_and_repeatable(spark):
-    given = spark.range(9_000).selectExpr("IF(id < 5, 'rare', 'hot') AS label", "id AS key")
+    given = spark.range(9_000).selectExpr(
+        "IF(id < 3000, 'copied', 'varied') AS label", "IF(id < 3000, id % 5, id) AS example"
+    )
     sample = tuples(sample_per_label(given, 20, 2))
-    assert [(label, rows) for label, _, rows in sample] == [("hot", 8_995)] * 20 + [("rare", 5)] * 5
+    expected = [("copied", 3000)] * 5 + [("varied", 6000)] * 20
+    assert [(label, rows) for label, _, rows in sample] == expected
     assert tuples(sample_per_label(given.repartition(3), 20, 2)) == sample
     with pytest.raises(ValueError):
         sample_per_label(given, 20, 1)

@@ -62,7 +62,6 @@ class Language:
 def learn_languages(
     labelled: DataFrame,
     *,
-    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "lang",
     sample_rows: int = 512,
@@ -73,18 +72,16 @@ def learn_languages(
 
     It is fitted on a bounded sample: an excerpt of ``excerpt_chars``, from anywhere in the text, of
     each of ``sample_rows`` rows. By default that makes about 3 MB per language. Rows without a
-    label or a letter teach nothing, a repeated excerpt counts once, and an empty table gives no
+    label or a letter teach nothing, a repeated text counts once, and an empty table gives no
     languages. More than ``max_languages`` labels raise ``ValueError``.
     """
-    rows = labelled.select(
-        F.col(label_col).cast("string").alias("label"),
-        F.xxhash64(id_col, text_col).alias("key"),
-        whole_text(text_col).alias("text"),
-    ).where(F.col("text").rlike(LETTER))
-    start = F.pmod("key", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
+    rows = labelled.select(F.col(label_col).cast("string"), whole_text(text_col))
+    rows = rows.toDF("label", "example").where(F.col("example").rlike(LETTER))
+    starts = F.greatest(F.length("example") - excerpt_chars + 1, F.lit(1))
+    start = F.pmod(F.xxhash64("example"), starts).cast("int") + 1
     fitted = (
         sample_per_label(rows, sample_rows, max_languages)
-        .select("label", "labelled", F.substring("text", start + 1, excerpt_chars).alias("text"))
+        .select("label", "labelled", F.substring("example", start, excerpt_chars).alias("text"))
         .groupBy("label")
         .applyInArrow(_fit, "label string, labelled bigint, text_bytes bigint, table binary")
         .collect()

@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOTS = 1 << 52
 
 
 def sample_per_label(rows: DataFrame, size: int, max_labels: int) -> DataFrame:
-    """For each non-null string ``label``, the ``size`` rows whose ``key`` hashes lowest.
+    """For each non-null string ``label``, the ``size`` distinct ``example``s that hash lowest.
 
-    Adds ``labelled``, the number of rows that have the label. The labels are counted first, so
+    Adds ``labelled``, the number of rows that have the label. The examples are counted first, so
     that only about twice the sample is shuffled however common a label is. Raises ``ValueError``
     for more than ``max_labels`` labels, as the fitted models must fit every executor.
     """
-    rows = rows.where(F.isnotnull("label"))
-    counts = rows.groupBy("label").count().limit(max_labels + 1).collect()
+    rows = rows.select("label", "example").dropna()
+    tallies = F.count("*").alias("rows"), F.approx_count_distinct("example").alias("examples")
+    counts = rows.groupBy("label").agg(*tallies).limit(max_labels + 1).collect()
     if len(counts) > max_labels:
         raise ValueError(f"more than {max_labels} labels")
-    by_label = F.create_map(*map(F.lit, chain.from_iterable(counts))).cast("map<string,bigint>")
-    lot = F.pmod(F.xxhash64("key"), F.lit(_LOTS)) / _LOTS
+
+    def of_label(tally: str) -> Column:
+        entries = (F.lit(row[column]) for row in counts for column in ("label", tally))
+        return F.create_map(*entries).cast("map<string, bigint>")[F.col("label")]
+
+    lot = F.pmod(F.xxhash64(F.lit("sample"), "example"), F.lit(_LOTS)) / _LOTS
     return (
-        rows.withColumn("labelled", by_label[F.col("label")])
-        .where(lot * F.col("labelled") < 2 * size + 32)
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(lot, "key")))
+        rows.where(lot * of_label("examples") < 2 * size + 32)
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(lot)))
         .where(F.col("place") <= size)
-        .drop("place")
+        .select("label", "example", of_label("rows").alias("labelled"))
     )

@@ -148,8 +148,8 @@ def learn_formats(
     characters. Null examples and those that could be no candidate are ignored, repeated ones count
     once, and a kind with fewer than ``min_examples`` gets no format.
     """
-    rows = credentials.selectExpr("kind AS label", "trim(TRAILING '.=' FROM credential) AS key")
-    usable = F.col("key").rlike(rf"\A{_CANDIDATE}\z") & (F.length("key") <= longest_example)
+    rows = credentials.selectExpr("kind AS label", "trim(TRAILING '.=' FROM credential) AS example")
+    usable = (F.length("example") <= longest_example) & F.col("example").rlike(rf"\A{_CANDIDATE}\z")
     fitted = (
         sample_per_label(rows.where(usable), sample_rows, max_kinds)
         .groupBy("label")
@@ -244,7 +244,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit(sample: pa.Table) -> pa.Table:
-    examples = set(sample["key"].to_pylist())
+    examples = set(sample["example"].to_pylist())
     return pa.table(
         {
             "kind": sample["label"][:1],
