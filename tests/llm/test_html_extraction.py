@@ -32,6 +32,8 @@ def main_text(source: str) -> str:
         ("<b><p>one</b> two</p>", "one two"),
         ("<nav>Home</nav><footer>All of it is furniture</footer>", ""),
         ("<div>a<span hidden>no</span><span style='display: none'>no</span>b</div>", "ab"),
+        ("<h2 id=related-work>H</h2><pre>x <i class=comment># why</i></pre>", "H\nx # why"),
+        ("<div class=commentary>yes<ol class=commentlist><li>no</ol><p id=topnav>no</div>", "yes"),
         ("<div>before<aside>no</aside>after</div>", "before\nafter"),
         ("<form><div class=has-sidebar><h1>T</h1><p>one<p>two</div></form>", "T\none\ntwo"),
         ("<table><tr><td><a href=a>a</a><a href=b>b</a><a href=c>c</a><td>cell</table>", "cell"),

@@ -26,11 +26,12 @@ _RAW_TEXT_ENDS = {
 }
 # Elements that may hold a whole article, and all that start a new block of text.
 _CONTAINERS = set("article center div form main section td".split())
-_BLOCKS = _CONTAINERS | set(
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_OTHER_BLOCKS = set(
     """address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer
-    h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th
-    thead tr ul""".split()
+    header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul""".split()
 )
+_BLOCKS = _CONTAINERS | _HEADINGS | _OTHER_BLOCKS
 # The open elements that a start tag ends, beside the paragraph that every block ends.
 _IMPLIED_ENDS = {
     "li": ("p", "li"),
@@ -48,11 +49,14 @@ _FURNITURE_TAGS = set(
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-_FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_FURNITURE_WORD = re.compile(
+    """(main|page|side|site|sub|top)?
+       (ad|advert|advertisement|advertising|aside|banner|breadcrumb|comment|consent|cookie|disqus
+        |foot|footer|gdpr|header|masthead|menu|modal|nav|navigation|newsletter|notice|overlay|pager
+        |pagination|popup|promo|related|replies|reply|respond|share|sharing|side|signup|social
+        |sponsor|sponsored|subscribe|toolbar|topbar|widget)
+       s?(area|bar|box|list|slot|wrap|wrapper)?""",
+    re.IGNORECASE | re.VERBOSE,
 )
 # Classes such as has-sidebar or tag-ads describe the page rather than the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?:category|has|is|no|tag|with|without)[-_]")
@@ -144,7 +148,7 @@ class Page:
         self._stack = [_Element("body", (("body", "body"),), 0, 0, 0, 0)]
         self._series: dict[tuple, int] = {}
         self._depths: dict[str, list[int]] = defaultdict(list)
-        for text, tag, source in scan(html):
+        for text, tag, source in scan(html.removeprefix("\ufeff")):
             if text:
                 self._add_text(decoded(text))
             if tag.startswith("/"):
@@ -190,6 +194,8 @@ class Page:
         element.has_title = element.has_own_title = tag == "h1"
         element.paragraphs = int(tag == "p")
         names = _apply_attributes(element, attributes(source)) if source else []
+        if tag in _HEADINGS or self._depths["pre"] or self._depths["code"]:
+            element.seems_furniture = False  # as in <h2 id=related-work>, or a comment in code
         if tag in _CONTAINERS:
             spellings = (names, map(_generalised, names))
             step = tuple(".".join([tag, *sorted(set(spelt))]) for spelt in spellings)
@@ -262,7 +268,7 @@ def _apply_attributes(element: _Element, given: dict[str, str]) -> list[str]:
         for attribute in ("class", "id")
     )
     words = _NAME_WORD.findall(" ".join(map(_generalised, classes + ids)))
-    element.seems_furniture |= not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+    element.seems_furniture |= any(map(_FURNITURE_WORD.fullmatch, words))
     return classes or (ids if element.tag == "div" else [])
 
 
