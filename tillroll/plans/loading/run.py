@@ -97,7 +97,8 @@ class Load:
         items = rules.new_items(firsts, self.warehouse.items, self.warehouse.brands)
         faulty = [rejects.faulty_entries(firsts, "item_faults")]
         if not self.backlog.is_due(RECEIPTS.name):
-            faulty.append(rejects.faulty_lines(self._for(ITEMS, self.staged.documents(RECEIPTS))))
+            lines = self._for(ITEMS, self.staged.documents(RECEIPTS))
+            faulty.append(rejects.faulty_lines(lines.where(~exports.is_document())))
         self._commit(ITEMS, items, faulty)
 
     def _load_receipts(self) -> None:

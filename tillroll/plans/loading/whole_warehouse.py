@@ -104,7 +104,11 @@ def load_deliveries_in_order(
     source = Tables(spark, data_dir)
     warehouse = Warehouse.working_copy(source, warehouse_dir)
     load_deliveries(source, warehouse, strict)
-    return warehouse.read_or_empty(DELIVERY_LOG, T.StructType.fromDDL(_DELIVERY_LOG_SCHEMA))
+    log = warehouse.read_or_empty(DELIVERY_LOG, T.StructType.fromDDL(_DELIVERY_LOG_SCHEMA))
+    # A delivery that came in parts has an entry for each.
+    return log.groupBy("delivered_on", "table_name").agg(
+        F.sum("inserted_rows").alias("inserted_rows"), F.max("total_rows").alias("total_rows")
+    )
 
 
 def create_tables(warehouse: Warehouse) -> None:

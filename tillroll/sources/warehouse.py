@@ -172,7 +172,8 @@ class Warehouse(Tables):
         """Take in what others have committed since this writer last looked, and say if they had."""
         latest = Manifest.load(self.folder)
         if was_behind := latest.version > self.manifest.version:
-            self.manifest = latest
+            borrowed = {name: t for name, t in self.manifest.tables.items() if name in TABLES}
+            self.manifest = replace(latest, tables={**borrowed, **latest.tables})
         return was_behind
 
     def remove_superseded(self) -> None:
