@@ -8,7 +8,7 @@ import pytest
 from tests.llm.support import smallest_reachable, with_decoys
 from tests.support import assert_same_rows, rows, run_sql, tuples
 from tillroll.check_sql import check_sql
-from tillroll.llm import queries
+from tillroll.llm import embedding_dedup, queries
 from tillroll.llm.embedding_dedup import cosine_bounds, embedding_duplicates, quantise
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
@@ -38,12 +38,13 @@ def test_the_bound_is_never_below_the_cosine_and_close_above(dimensions):
     assert 0 <= slack.min() and slack.max() < 0.06
 
 
-def test_many_tiles_against_brute_force(spark):
+def test_many_tiles_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_STRIP_ROWS", 16)
     vectors, labels = clustered(600)
     linked = (cosines(vectors) >= 0.98) & (labels[:, None] == labels) & ~np.eye(600, dtype=bool)
     smallest = smallest_reachable(range(600), np.argwhere(linked).tolist())
     given = spark.createDataFrame(zip(range(600), vectors.tolist(), labels.tolist()), EMBEDDINGS)
-    found = tuples(embedding_duplicates(given, block_rows=70))
+    found = tuples(embedding_duplicates(given, block_bytes=70 * 48))
     assert found == [(i, linked[i].sum(), smallest[i], smallest[i] == i) for i in range(600)]
     assert 30 < len(set(smallest.values())) < 500
 

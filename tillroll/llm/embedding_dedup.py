@@ -8,6 +8,8 @@ the few that have a possible partner there, and only the possible pairs are comp
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,7 @@ _TILE = (*_GROUP, "low", "high")
 _ROUNDING = 1e-5  # far above what single precision can lose in the bound's few operations
 _EXACT_IN_FLOAT32 = 2**24 // 127**2  # dimensions up to which sums of code products stay exact
 _GATHERED_VALUES = 1 << 20
+_STRIP_ROWS = 512  # vectors on either side of one matrix product
 
 
 class Quantised(NamedTuple):
@@ -39,7 +42,7 @@ def embedding_duplicates(
     embeddings: DataFrame,
     *,
     threshold: float = 0.98,
-    block_rows: int = 2048,
+    block_bytes: int = 8 << 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str = "label",
@@ -48,8 +51,9 @@ def embedding_duplicates(
 
     Rows of equal, non-null label link if their cosine in double precision is at least
     ``threshold``. ``component_id`` is the smallest id that links reach, and that row is ``kept``.
-    A label's distinct vectors are dealt into blocks of about ``block_rows``. A task compares two
-    blocks and returns a row per linked vector, never one per pair.
+    A label's distinct vectors are dealt into enough blocks to keep all tasks busy, each with about
+    ``block_bytes`` of codes at most. A task compares two blocks and returns a row per linked
+    vector, never one per pair.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and neither do vectors of different lengths. Every row counts as a vector, even if its id is
@@ -74,7 +78,7 @@ def embedding_duplicates(
             .agg(F.first("vector"), F.count("*"), F.min("id"))
             .toDF("node", *_GROUP, "vector", "copies", "least_id")
         )
-        linked = temporary.keep(_links_per_tile(distinct, threshold, block_rows))
+        linked = temporary.keep(_links_per_tile(distinct, threshold, block_bytes))
         components = connected_components(linked.select("node", "leader"), keep=temporary.keep)
         nodes = (
             distinct.select("node", "copies", "least_id")
@@ -117,7 +121,7 @@ def cosine_bounds(a: Quantised, b: Quantised) -> np.ndarray:
     return bounds
 
 
-def _links_per_tile(distinct: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _links_per_tile(distinct: DataFrame, threshold: float, block_bytes: int) -> DataFrame:
     """Per tile and linked ``node``: its ``links`` there, and a ``leader`` that they lead to."""
     spark = distinct.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -125,7 +129,10 @@ def _links_per_tile(distinct: DataFrame, threshold: float, block_rows: int) -> D
     def by_tile(members: DataFrame) -> GroupedData:
         return members.repartition(tasks, *_TILE).groupBy(*_TILE)
 
-    sizes = distinct.groupBy(*_GROUP).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    # A vector's codes go to as many tiles as there are blocks, so those are kept few.
+    to_fit = F.ceil(F.count("*") * F.col("dimensions") / block_bytes)
+    to_spread = F.least(F.ceil(F.count("*") / _STRIP_ROWS), F.lit(math.isqrt(2 * tasks)))
+    sizes = distinct.groupBy(*_GROUP).agg(F.greatest(to_fit, to_spread).alias("blocks"))
     encode = batch_function(spark, _encode, "codes binary, scale float, error float")
     tiled = (
         with_fields(distinct, encode("vector"))
@@ -145,8 +152,12 @@ def _links_per_tile(distinct: DataFrame, threshold: float, block_rows: int) -> D
 
 
 def _encode(vectors: pa.Array) -> list[tuple]:
-    forms = (quantise(vector[None]) for vector in vectors.to_numpy(zero_copy_only=False))
-    return [(form.codes.tobytes(), form.scales[0], form.errors[0]) for form in forms]
+    lengths, encoded = vectors.value_lengths().to_numpy(), {}
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        codes, scales, errors = quantise(_matrix(vectors.take(rows)))
+        encoded.update(zip(rows.tolist(), zip(map(bytes, codes), scales.tolist(), errors.tolist())))
+    return [encoded[row] for row in range(len(vectors))]
 
 
 def _screen(tile: pa.Table, threshold: float) -> pa.Table:
@@ -154,52 +165,67 @@ def _screen(tile: pa.Table, threshold: float) -> pa.Table:
     codes = flat_bytes(tile["codes"].combine_chunks())[0].view(np.int8).reshape(len(tile), -1)
     forms = Quantised(codes, tile["scale"].to_numpy(), tile["error"].to_numpy())
     is_suspect = np.zeros(len(tile), bool)
-    for members in _possible_pairs(tile, forms, threshold):
-        is_suspect[members] = True
+    for a, b in _possible_pairs(tile, forms, threshold):
+        is_suspect[a] = is_suspect[b] = True
     return tile.drop_columns(["codes", "scale", "error"]).filter(is_suspect)
 
 
 def _recompute(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("node")
-    vectors = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    a, b = _possible_pairs(tile, quantise(vectors), threshold)
-    vectors = _rescaled(vectors)
+    vectors, copies = _rescaled(_matrix(tile["vector"].combine_chunks())), tile["copies"].to_numpy()
     norms = np.linalg.norm(vectors, axis=1)
-    products, step = np.empty(len(a)), _GATHERED_VALUES // vectors.shape[1] + 1
-    for start in range(0, len(a), step):
-        some = slice(start, start + step)
-        products[some] = np.einsum("ij,ij->i", vectors[a[some]], vectors[b[some]])
-    is_link = products / (norms[a] * norms[b]) >= threshold
-    a, b = a[is_link], b[is_link]
-
-    copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    np.add.at(links, a, copies[b])
-    np.add.at(links, b, copies[a])
-    leaders = tile["node"].take(_leaders(len(tile), a, b))
+    links, leader = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for a, b in _possible_pairs(tile, quantise(vectors), threshold):
+        is_link = _dot_products(vectors, a, b) / (norms[a] * norms[b]) >= threshold
+        a, b = a[is_link], b[is_link]
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        leader = _united(leader, a, b)
+    leaders = tile["node"].take(leader)
     return pa.table({"node": tile["node"], "links": links, "leader": leaders}).filter(links > 0)
 
 
-def _possible_pairs(tile: pa.Table, forms: Quantised, threshold: float) -> tuple[np.ndarray, ...]:
-    """The row numbers of both ends of each pair whose bound reaches the threshold."""
+def _possible_pairs(
+    tile: pa.Table, forms: Quantised, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Strip by strip, the row numbers of both ends of each pair whose bound is high enough."""
     block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
-    sides = [np.flatnonzero(block == side).astype(np.int32) for side in (low, high)]
-    bounds = cosine_bounds(*(Quantised(*(part[side] for part in forms)) for side in sides))
-    possible = np.triu(bounds >= threshold, 1) if low == high else bounds >= threshold
-    return tuple(side[places] for side, places in zip(sides, np.nonzero(possible)))
+
+    def strips(side: int) -> list[tuple[np.ndarray, Quantised]]:
+        members = np.flatnonzero(block == side)
+        cut = np.split(members, range(_STRIP_ROWS, len(members), _STRIP_ROWS))
+        return [(rows, Quantised(*(part[rows] for part in forms))) for rows in cut]
+
+    across = strips(high)
+    for place, (rows, row_forms) in enumerate(strips(low)):
+        for columns, column_forms in across[place if low == high else 0 :]:
+            i, j = np.nonzero(cosine_bounds(row_forms, column_forms) >= threshold)
+            once = (rows[i] < columns[j]) | (low != high)
+            yield rows[i[once]], columns[j[once]]
+
+
+def _dot_products(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    products, step = np.empty(len(a)), _GATHERED_VALUES // vectors.shape[1] + 1
+    for start in range(0, len(a), step):
+        some = slice(start, start + step)
+        products[some] = np.einsum("ij,ij->i", vectors[a[some]], vectors[b[some]])
+    return products
 
 
-def _leaders(members: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each member, the first one that the links between ``a`` and ``b`` connect it to."""
-    leader = np.arange(members, dtype=np.int32)
-    while len(a):
+def _united(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each member the first one that it is connected to, once ``a`` and ``b`` are linked."""
+    while (apart := leader[a] != leader[b]).any():
+        a, b = leader[a[apart]], leader[b[apart]]
         np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
         while (leader[leader] != leader).any():
             leader = leader[leader]
-        apart = leader[a] != leader[b]
-        a, b = leader[a[apart]], leader[b[apart]]
     return leader
 
 
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """In double precision and near unit size. A power of two changes no digit of a cosine."""
     vectors = vectors.astype(np.float64)
