@@ -72,6 +72,7 @@ def test_one_frequent_token_in_common_makes_no_candidate():
 @pytest.mark.parametrize("width, percent, frequent_from", [(5, 80, (4, 16)), (2, 55, (8,))])
 def test_families_of_copies_against_brute_force(spark, monkeypatch, width, percent, frequent_from):
     monkeypatch.setattr(jaccard_join, "_TILE_MEMBERS", 7)
+    monkeypatch.setattr(jaccard_join, "_OUTSIDERS_WORTH_BITMAPS", 2)
     for name, value in {"_FAN_OUT": 3, "_COMMON_FROM": 10, "_MAX_COMMON": 300}.items():
         monkeypatch.setattr(shingles, name, value)
     chance = random.Random(width)

@@ -6,7 +6,8 @@ indexed in pairs or triples, and the prefix is extended until similar sets must
 (Wang et al., "Local Similarity Search for Unstructured Text", 2016).
 
 A family of near copies fills whole buckets of that index. Its members are verified against one
-pivot per bucket, and after that only against documents to which they aren't yet connected.
+pivot per bucket, and after that only against documents to which they aren't yet connected. Where
+those are many, parity bitmaps (Sandes, Teodoro and Melo, 2020) rule out pairs as they are formed.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import combinations, count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import batch_function, whole_text, with_fields
 from tillroll.llm.shingles import HASH_BITS, frequency_level, shared_shingles
 from tillroll.operators.dedup import first_per_key
-from tillroll.operators.frames import union_all
+from tillroll.operators.frames import before_expanding, union_all
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.scratch import Keep, TemporaryTables, materialize
@@ -34,7 +36,9 @@ from tillroll.session import with_settings
 # Every step's result is written down, so its shuffle files can go at once.
 _EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_BANDS = 64  # a signature's remainder by this is its band
 _TILE_MEMBERS = 1024
+_OUTSIDERS_WORTH_BITMAPS = 8
 _COMPARISONS_PER_ENTRY = 8
 _FRUITLESS_PASSES = 2
 
@@ -126,7 +130,7 @@ def prefix_signatures(
             partners = bisect_right(class_levels, token >> HASH_BITS) if groups else 0
             earlier = seen[partners, token % groups] if partners else []
             for others in combinations(earlier, partners):
-                yield (band + token + sum(others)) % 2**63, reach
+                yield (token + sum(others)) % 2**HASH_BITS * _BANDS + band, reach
             reach -= len(earlier) >= partners
             earlier.append(token)
 
@@ -172,6 +176,7 @@ def _connect(index: DataFrame, sets: DataFrame, threshold: Fraction, keep: Keep)
         fruitless += left > before / 2
         if left <= affordable or fruitless == _FRUITLESS_PASSES:
             break
+    entries = keep(_with_bitmaps(entries, sets))
     links.append(_verified(_pairs_across_components(entries, threshold), sets, threshold))
     return connected_components(union_all(links), keep=keep)
 
@@ -200,9 +205,36 @@ def _pairs_with_pivots(entries: DataFrame, threshold: Fraction) -> DataFrame:
     return _outsiders(entries).where(may_link).selectExpr("pivot.id AS a", "id AS b")
 
 
+def _with_bitmaps(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add a ``bitmap`` of its set to each entry that is compared often enough to pay for one."""
+
+    def draw(lists: pa.Array, bands: pa.Array) -> list[tuple]:
+        drawn = []
+        for tokens, band in zip(lists.to_numpy(zero_copy_only=False), bands.to_pylist()):
+            bits = max(64, 4 << band)
+            parity = np.bincount(tokens % bits, minlength=bits) & 1
+            drawn.append((len(tokens), np.packbits(parity).view(np.int64)))
+        return drawn
+
+    bitmap = batch_function(sets.sparkSession, draw, "tokens bigint, words array<bigint>")
+    counts = _outsiders(entries).groupBy("signature").count()
+    crowded = counts.where(F.col("count") >= _OUTSIDERS_WORTH_BITMAPS)
+    bands = crowded.select("signature", (F.col("signature") % _BANDS).alias("band"))
+    entries = lookup(entries, bands, "signature")
+    wanted = entries.select("id", "band").dropna().distinct().join(sets, "id")
+    bitmaps = wanted.select("id", "band", bitmap("shared", "band").alias("bitmap"))
+    return lookup(entries, bitmaps, ["id", "band"])
+
+
 def _pairs_across_components(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Entries outside the pivot's component against their bucket, which is cut into tiles."""
-    member = F.struct("id", "size", "reach", "component")
+    # Two bitmaps differ in no more bits than their sets do in tokens.
+    most_in_common = F.expr(
+        """(a.bitmap.tokens + b.bitmap.tokens - aggregate(
+                zip_with(a.bitmap.words, b.bitmap.words, (x, y) -> bit_count(x ^ y)),
+                0, (total, bits) -> total + bits)) DIV 2"""
+    )
+    member = F.struct("id", "size", "reach", "component", "bitmap")
     slices = F.ceil(F.col("members") / _TILE_MEMBERS)
     own, every = F.pmod(F.xxhash64("id"), slices), F.explode(F.sequence(F.lit(0), slices - 1))
     probing = _outsiders(entries).select("signature", own.alias("row"), every, member)
@@ -211,10 +243,13 @@ def _pairs_across_components(entries: DataFrame, threshold: Fraction) -> DataFra
     probed = lookup(entries, rows_in_use, "signature", "inner").select(
         "signature", "row", own.alias("column"), member.alias("b"), "pivot.component"
     )
+    tile = ["signature", "row", "column"]
     return (
-        probing.join(probed, ["signature", "row", "column"])
+        before_expanding(probing, *tile)
+        .join(before_expanding(probed, *tile), tile)
         .where("a.component < b.component OR b.component = component")
         .where(_is_enough(F.least("a.reach", "b.reach"), "a.size", "b.size", threshold))
+        .where(F.isnull("a.bitmap") | _is_enough(most_in_common, "a.size", "b.size", threshold))
         .selectExpr("a.id AS a", "b.id AS b")
     )
 
@@ -229,5 +264,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 
 
 def _is_enough(overlap: Column, size: str, other_size: str, threshold: Fraction) -> Column:
-    union = F.col(size) + F.col(other_size) - overlap
-    return overlap * threshold.denominator >= union * threshold.numerator
+    """Whether overlap / union reaches the threshold, put so that ``overlap`` is computed once."""
+    sizes = F.col(size) + F.col(other_size)
+    return overlap * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
