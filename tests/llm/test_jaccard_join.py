@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -18,22 +19,35 @@ from tests.llm.support import (
 from tests.support import assert_same_rows, rows, run_sql, tuples
 from tillroll.check_sql import check_sql
 from tillroll.llm import jaccard_join, queries, shingles
-from tillroll.llm.jaccard_join import drop_near_duplicates, jaccard_components, prefix_signatures
+from tillroll.llm.jaccard_join import (
+    drop_near_duplicates,
+    jaccard_components,
+    jaccard_links,
+    prefix_signatures,
+)
 from tillroll.llm.shingles import HASH_BITS
 
 
-def brute_force(texts: list[str | None], width: int = 5, percent: int = 80) -> list[tuple]:
+def shingle_sets(texts: list[str | None], width: int = 5) -> list[set]:
     sets = []
     for text in texts:
         words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
         starts = range(max(len(words) - width + 1, bool(words)))
         sets.append({tuple(words[start : start + width]) for start in starts})
-    links = [
-        (i, j)
+    return sets
+
+
+def similarities(sets: list[set], percent: int = 80) -> dict[tuple[int, int], float]:
+    return {
+        (i, j): len(a & b) / len(a | b)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if a and 100 * len(a & b) >= percent * len(a | b)
-    ]
-    smallest = smallest_reachable(range(len(sets)), links)
+    }
+
+
+def brute_force(texts: list[str | None], width: int = 5, percent: int = 80) -> list[tuple]:
+    sets = shingle_sets(texts, width)
+    smallest = smallest_reachable(range(len(sets)), list(similarities(sets, percent)))
     return [(i, len(found), smallest[i]) for i, found in enumerate(sets)]
 
 
@@ -88,6 +102,34 @@ def test_families_of_copies_against_brute_force(spark, monkeypatch, width, perce
     assert tuples(jaccard_components(docs, **options)) == brute_force(texts, width, percent)
 
 
+def test_all_links_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_MEMBERS", 7)
+    chance, texts = random.Random(11), [*ODD_TEXTS, *ODD_TEXTS]
+    for words in (4, 9, 40, 90, 260):
+        family = [prose(chance, words)]
+        for _ in range(40):
+            family.append(edited(chance, chance.choice(family), chance.randint(0, 3)))
+        texts += family
+    chance.shuffle(texts)
+    given = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
+    docs = with_decoys(spark.createDataFrame(given, DOCUMENTS), "node", "class_id", "n_links")
+    pairs, members = jaccard_links(docs, frequent_from=(4, 16))
+
+    sets = shingle_sets(texts)
+    links = similarities(sets)
+    classes = [sets.index(own) if own else i for i, own in enumerate(sets)]
+    between = [(i, j, share) for (i, j), share in links.items() if i in classes and j in classes]
+    assert len(between) > 200 and sorted(map(tuple, pairs.collect())) == between
+    degrees = Counter(end for link in links for end in link)
+    expected = [(i, classes[i], degrees[i]) for i in (0, *range(len(texts)))]
+    assert tuples(members) == [(None, None, 0), *expected]
+
+
+def test_an_empty_table_has_no_links(spark):
+    pairs, members = jaccard_links(documents(spark, []))
+    assert pairs.collect() == members.collect() == []
+
+
 def test_a_large_family_is_verified_in_linear_work(spark, monkeypatch):
     chance = random.Random(5)
     original, long = prose(chance, 120), prose(chance, 150_000)

@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import combinations, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,13 @@ _COMPARISONS_PER_ENTRY = 8
 _FRUITLESS_PASSES = 2
 
 
+class Links(NamedTuple):
+    """The similar ``pairs`` of classes of equal documents, and the ``members`` of all classes."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def jaccard_components(
     docs: DataFrame,
     *,
@@ -64,24 +72,17 @@ def jaccard_components(
     document with all their shingles. A row without an id gets nulls. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    similarity = Fraction(threshold).limit_denominator(1_000_000)
-    rows = docs.select(F.col(id_col).cast("bigint"), whole_text(text_col)).toDF("id", "text")
-
+    similarity, rows = _as_fraction(threshold), _ids_and_texts(docs, id_col, text_col)
     spark = docs.sparkSession
     with with_settings(spark, _EARLY_CLEANUP), TemporaryTables(spark) as temporary:
-        sets = temporary.keep(shared_shingles(rows.dropna(subset="id"), width, similarity))
-        distinct = temporary.keep(first_per_key(sets.dropna(subset="digest"), ["digest"], "id"))
+        members, distinct = _classes(rows, width, similarity, temporary.keep)
         index = _index(distinct, similarity, frequent_from)
         components = _connect(index, distinct, similarity, temporary.keep)
         smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
         found = materialize(
-            sets.select("id", "size", "digest")
-            .transform(lookup, distinct.selectExpr("digest", "id AS node"), "digest")
-            .withColumn("node", F.coalesce("node", "id"))
-            .transform(lookup, lookup(components, smallest, "component"), "node")
-            .selectExpr("id", "size", "coalesce(smallest, node) AS smallest")
+            lookup(members, lookup(components, smallest, "component"), "node").selectExpr(
+                "id", "size", "coalesce(smallest, node) AS smallest"
+            )
         )
     return lookup(rows.select("id"), found, "id").select(
         F.col("id").alias(id_col),
@@ -90,6 +91,49 @@ def jaccard_components(
     )
 
 
+def jaccard_links(
+    docs: DataFrame,
+    *,
+    width: int = 5,
+    threshold: float = 0.8,
+    frequent_from: Sequence[int] = (128, 2048),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> Links:
+    """Every link, where ``jaccard_components`` verifies only enough of them to connect a group.
+
+    Documents with equal sets form a class, named by its smallest id, so copies make no pairs.
+    ``pairs`` has classes ``a`` < ``b`` and their ``similarity``; n different texts that are all
+    alike make n(n - 1)/2 of them. ``members`` has for every row its id, ``class_id`` and
+    ``n_links``, the number of other documents that it links with, its copies included.
+
+    Options and odd rows are treated as in ``jaccard_components``. A row without words is a class
+    of its own, and one without an id is in none; neither has links.
+    """
+    similarity, rows = _as_fraction(threshold), _ids_and_texts(docs, id_col, text_col)
+    spark = docs.sparkSession
+    with with_settings(spark, _EARLY_CLEANUP), TemporaryTables(spark) as temporary:
+        members, distinct = _classes(rows, width, similarity, temporary.keep)
+        entries = temporary.keep(_index(distinct, similarity, frequent_from))
+        entries = temporary.keep(_unsettled(entries, similarity), instead_of=entries)
+        entries = temporary.keep(_with_bitmaps(entries, distinct), instead_of=entries)
+        candidates = _pairs_across_components(entries, similarity)
+        in_order = candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        pairs = materialize(_with_similarity(in_order, distinct, similarity))
+        members = materialize(members)
+
+    copies = members.groupBy("node").agg(F.count("*").alias("copies"))
+    ends = pairs.selectExpr("stack(2, a, b, b, a) AS (own, node)")
+    others = lookup(ends, copies, "node").groupBy("own").sum("copies").toDF("node", "others")
+    counted = lookup(lookup(members, copies, "node"), others, "node")
+    described = lookup(rows.select("id"), counted, "id").select(
+        F.col("id").alias(id_col),
+        F.coalesce("node", "id").alias("class_id"),
+        F.expr("coalesce(copies - 1, 0) + coalesce(others, 0)").alias("n_links"),
+    )
+    return Links(pairs, described)
+
+
 def drop_near_duplicates(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **join_options: object
 ) -> DataFrame:
@@ -135,6 +179,27 @@ def prefix_signatures(
             earlier.append(token)
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("bigint"), whole_text(text_col)).toDF("id", "text")
+
+
+def _classes(
+    rows: DataFrame, width: int, threshold: Fraction, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """Each set's ``id``, ``size`` and ``node``, the least id of an equal set; and the sets of the
+    nodes that may link."""
+    sets = keep(shared_shingles(rows.dropna(subset="id"), width, threshold))
+    distinct = keep(first_per_key(sets.dropna(subset="digest"), ["digest"], "id"))
+    named = lookup(sets.drop("shared"), distinct.selectExpr("digest", "id AS node"), "digest")
+    return named.selectExpr("id", "size", "coalesce(node, id) AS node"), distinct
+
+
 def _index(sets: DataFrame, threshold: Fraction, frequent_from: Sequence[int]) -> DataFrame:
     """A row per set and signature. ``rank`` is highest for the most typical set of a family."""
     class_levels = sorted(int(frequency_level(documents)) for documents in frequent_from)
@@ -255,12 +320,19 @@ def _pairs_across_components(entries: DataFrame, threshold: Fraction) -> DataFra
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    return _with_similarity(pairs, sets, threshold).select("a", "b")
+
+
+def _with_similarity(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct pairs that reach the threshold."""
     pairs = pairs.distinct()
     for end in "ab":
         side = sets.select("id", "size", "shared").toDF(end, f"{end}_size", f"{end}_shared")
         pairs = lookup(pairs, side, end, "inner")
     overlap = F.size(F.array_intersect("a_shared", "b_shared")).cast("bigint")
-    return pairs.where(_is_enough(overlap, "a_size", "b_size", threshold)).select("a", "b")
+    similarity = overlap / (F.col("a_size") + F.col("b_size") - overlap)
+    similar = pairs.where(_is_enough(overlap, "a_size", "b_size", threshold))
+    return similar.select("a", "b", similarity.alias("similarity"))
 
 
 def _is_enough(overlap: Column, size: str, other_size: str, threshold: Fraction) -> Column:
