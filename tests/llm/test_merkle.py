@@ -7,11 +7,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, prose, with_decoys
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, with_decoys
 from tests.support import tuples
 from tillroll.llm.merkle import (
     LEVELS,
     build_trees,
+    changed_documents,
     compare_trees,
     difference,
     fingerprint_documents,
@@ -81,3 +82,19 @@ def test_odd_rows(spark):
         (False, 0.0, [(0, 7)], [(0, 1)]),
         (True, 1.0, [], []),
     ]
+
+
+def test_two_snapshots_are_compared_without_their_texts(spark):
+    def snapshot(*given: tuple):
+        trees = fingerprint_documents(spark.createDataFrame(list(given), DOCUMENTS))
+        return with_decoys(trees.drop("text"), "id", "old", "change")
+
+    old = snapshot((1, "Same."), (2, "One. Two.\nEnd."), (3, "Gone."), (4, None), (None, "Who?"))
+    new = snapshot((1, "Same."), *[(2, "One. Six.\nEnd.")] * 2, (4, ""), (5, None), (None, "Eh?"))
+    assert sorted(changed_documents(old, new).collect()) == [
+        (2, "edited", 1 - 10 / 28, [(5, 10)], [(5, 10)]),
+        (3, "removed", None, None, None),
+        (5, "added", None, None, None),
+    ]
+    from_nothing = tuples(changed_documents(old.limit(0), new), "doc_id", "change")
+    assert from_nothing == [(doc_id, "added") for doc_id in (1, 2, 4, 5)]

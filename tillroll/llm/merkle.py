@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import batch_function, cut_bytes, flat_bytes, whole_text, with_fields
+from tillroll.operators.dedup import first_per_key
+from tillroll.scratch import materialize
 
 LEVELS = ("sections", "paragraphs", "sentences")
 
@@ -65,6 +67,33 @@ def fingerprint_documents(docs: DataFrame, *, text_col: str = "text") -> DataFra
     return with_fields(trees, F.struct(fingerprint(F.col("tree")).alias("fingerprint")))
 
 
+def changed_documents(old: DataFrame, new: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
+    """What differs between two stored results of ``fingerprint_documents``; no text is needed.
+
+    One row per id whose ``change`` is ``added``, ``removed`` or ``edited``. An edited one has the
+    ``likeness``, ``removed`` and ``added`` of ``compare_trees``. Ids and roots are joined first,
+    and only the trees of documents whose roots differ are compared.
+
+    Rows without an id or a tree are ignored, and of those that repeat an id the smallest root
+    counts. Other columns are ignored, and either table may be empty.
+    """
+    sides = [side.select(id_col, "tree").toDF("id", "tree").dropna() for side in (old, new)]
+    before, after = (side.groupBy("id").agg(F.min("tree.root")) for side in sides)
+    roots = before.toDF("id", "old_root").join(after.toDF("id", "new_root"), "id", "full")
+    # Once written, the changes have a known size, by which Spark broadcasts them or doesn't.
+    changes = materialize(roots.where("old_root IS DISTINCT FROM new_root"))
+    edited = changes.dropna().select("id")
+    for name, side in zip(("old", "new"), sides):
+        trees = first_per_key(side.join(edited, "id", "semi"), ["id"], F.col("tree.root"))
+        changes = changes.join(trees.withColumnRenamed("tree", name), "id", "left")
+    change = F.when(F.isnull("old_root"), "added").when(F.isnull("new_root"), "removed")
+    return with_fields(changes, compare_trees("old", "new")).select(
+        F.col("id").alias(id_col),
+        change.otherwise("edited").alias("change"),
+        *("likeness", "removed", "added"),
+    )
+
+
 def build_trees(texts: pa.Array) -> pa.StructArray:
     """The trees of non-null texts, built level by level over the whole batch."""
     data, bounds = flat_bytes(texts)
