@@ -26,6 +26,15 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
+def release_memory() -> None:
+    """Hand back what Arrow's and numpy's allocators have kept of freed arrays.
+
+    A Python worker outlives its task, and neither allocator can reuse what the other one holds.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def shared(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size with its code. Each Python worker unpacks it once."""
     return spark.sparkContext.broadcast(_WithCode(model))
@@ -52,6 +61,7 @@ def batch_function(spark: SparkSession, function: Callable, result: str) -> Call
 
     def run(*columns):
         values = function(*columns)
+        release_memory()
         is_array = isinstance(values, pa.Array)
         return values.cast(arrow_type) if is_array else pa.array(values, arrow_type)
 

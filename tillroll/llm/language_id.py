@@ -8,6 +8,7 @@ estimate the cross entropy whatever the amount of labelled text. The cheapest la
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -161,9 +162,9 @@ def _fit(sample: pa.Table) -> pa.Table:
 
 def _packed(automaton: SuffixAutomaton) -> np.ndarray:
     """Slide each state's edges along the table until they all fall on free places."""
-    places, place, taken = [], 0, 0
-    for edges in automaton.edges:
-        wanted = sum(1 << byte for byte in edges)
+    places, place, taken = array("i"), 0, 0
+    for state in range(len(automaton)):
+        wanted = sum(1 << byte for byte, _ in automaton.edges(state))
         while taken & wanted:
             taken, place = taken >> 1, place + 1
         places.append(place)
@@ -171,7 +172,7 @@ def _packed(automaton: SuffixAutomaton) -> np.ndarray:
     if place >= 1 << 23:
         raise ValueError("the sample is too large: lower sample_rows or excerpt_chars")
     table = np.zeros(place + 512, np.int32)
-    for place, edges in zip(places, automaton.edges):
-        for byte, target in edges.items():
+    for state, place in enumerate(places):
+        for byte, target in automaton.edges(state):
             table[place + byte] = places[target] << 8 | byte
     return table

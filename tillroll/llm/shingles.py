@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import bound_batches, offsets_of, shared, split_words
+from tillroll.llm.batches import bound_batches, offsets_of, release_memory, shared, split_words
 from tillroll.scratch import TemporaryTables
 
 HASH_BITS = 56
@@ -76,6 +76,7 @@ def shared_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
             ids = np.repeat(batch["id"].to_numpy(), [len(found) for found in sets])
             shingles = _with_known_levels(np.concatenate(sets), *common.value)
             yield from to_counter(ids, shingles).to_batches()
+        release_memory()
 
     def per_bucket(parcels: DataFrame, function: Callable, result: str = _PARCEL) -> DataFrame:
         grouped = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
@@ -125,6 +126,7 @@ def _census(docs: DataFrame, width: int) -> tuple[int, tuple[np.ndarray, np.ndar
             often = counts >= _COMMON_IN_BATCH
             columns = np.append(shingles[often], any_shingle), np.append(counts[often], len(found))
             yield pa.record_batch(list(columns), ["shingle", "count"])
+        release_memory()
 
     tallies = docs.select("text").mapInArrow(tally, "shingle bigint, count bigint")
     sums = tallies.groupBy("shingle").agg(F.sum("count").alias("count"))

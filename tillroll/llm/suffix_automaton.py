@@ -2,23 +2,44 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 
 ROOT = 0
 
+_NO_SYMBOL = -1
+
 
 class SuffixAutomaton:
     """States are numbers. Each stands for the substrings that end at the same places.
 
     ``depth`` is the length of the longest of them, ``link`` leads to the state of their longest
-    suffix that also ends elsewhere, and ``edges`` extend them by a symbol. There are at most two
-    states and three edges per symbol added.
+    suffix that also ends elsewhere, and edges extend them by a symbol, a number from 0. There are
+    at most two states and three edges per symbol added. Most states have a single edge, which is
+    kept in flat arrays; only those that branch get a dictionary.
     """
 
     def __init__(self) -> None:
-        self.edges: list[dict[int, int]] = [{}]
-        self.link = [-1]
-        self.depth = [0]
+        self.link, self.depth = array("i"), array("i")
+        self._first_symbol, self._first_target = array("i"), array("i")
+        self._branches: dict[int, dict[int, int]] = {}
+        self._new_state(-1, 0)
+
+    def __len__(self) -> int:
+        return len(self.link)
+
+    def step(self, state: int, symbol: int) -> int:
+        """Where the edge leads. ``ROOT``, to which none leads, if there is no such edge."""
+        if self._first_symbol[state] == symbol:
+            return self._first_target[state]
+        return self._branches[state].get(symbol, ROOT) if state in self._branches else ROOT
+
+    def edges(self, state: int) -> list[tuple[int, int]]:
+        """The symbol and the target of each edge from ``state``."""
+        if self._first_symbol[state] == _NO_SYMBOL:
+            return []
+        first = self._first_symbol[state], self._first_target[state]
+        return [first, *self._branches.get(state, {}).items()]
 
     def add(self, sequence: Iterable[int]) -> list[int]:
         """Accept the substrings of one more sequence. Returns the state of each of its prefixes."""
@@ -29,11 +50,11 @@ class SuffixAutomaton:
         """For each symbol, the state and length of the longest known substring that ends there."""
         state, length = ROOT, 0
         for symbol in sequence:
-            while state != ROOT and symbol not in self.edges[state]:
+            while not (target := self.step(state, symbol)) and state != ROOT:
                 state = self.link[state]
                 length = self.depth[state]
-            if symbol in self.edges[state]:
-                state, length = self.edges[state][symbol], length + 1
+            if target:
+                state, length = target, length + 1
             yield state, length
 
     def suffixes(self, state: int) -> Iterator[int]:
@@ -43,11 +64,11 @@ class SuffixAutomaton:
             state = self.link[state]
 
     def _extend(self, state: int, symbol: int) -> int:
-        if symbol in self.edges[state]:
+        if self.step(state, symbol):
             return self._exact_target(state, symbol)
-        new = self._new_state({}, ROOT, self.depth[state] + 1)
-        while state >= 0 and symbol not in self.edges[state]:
-            self.edges[state][symbol] = new
+        new = self._new_state(ROOT, self.depth[state] + 1)
+        while state >= 0 and not self.step(state, symbol):
+            self._point(state, symbol, new)
             state = self.link[state]
         if state >= 0:
             self.link[new] = self._exact_target(state, symbol)
@@ -55,18 +76,27 @@ class SuffixAutomaton:
 
     def _exact_target(self, state: int, symbol: int) -> int:
         """The edge's target, split if it also stands for substrings longer than this path."""
-        target = self.edges[state][symbol]
+        target = self.step(state, symbol)
         if self.depth[target] == self.depth[state] + 1:
             return target
-        clone = self._new_state(dict(self.edges[target]), self.link[target], self.depth[state] + 1)
+        clone = self._new_state(self.link[target], self.depth[state] + 1)
+        for edge in self.edges(target):
+            self._point(clone, *edge)
         self.link[target] = clone
-        while state >= 0 and self.edges[state].get(symbol) == target:
-            self.edges[state][symbol] = clone
+        while state >= 0 and self.step(state, symbol) == target:
+            self._point(state, symbol, clone)
             state = self.link[state]
         return clone
 
-    def _new_state(self, edges: dict[int, int], link: int, depth: int) -> int:
-        self.edges.append(edges)
+    def _point(self, state: int, symbol: int, target: int) -> None:
+        if self._first_symbol[state] in (symbol, _NO_SYMBOL):
+            self._first_symbol[state], self._first_target[state] = symbol, target
+        else:
+            self._branches.setdefault(state, {})[symbol] = target
+
+    def _new_state(self, link: int, depth: int) -> int:
+        self._first_symbol.append(_NO_SYMBOL)
+        self._first_target.append(ROOT)
         self.link.append(link)
         self.depth.append(depth)
-        return len(self.edges) - 1
+        return len(self.link) - 1
