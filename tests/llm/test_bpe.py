@@ -49,6 +49,24 @@ def test_every_latin_character_and_long_words(both):
     assert_as_the_library(both, [])
 
 
+def test_long_fragments_under_made_up_merges():
+    spec = json.loads(description("byte_bpe_50k.json"))
+    letters = [token for token in spec["model"]["vocab"] if len(token) == 1]
+    for seed in range(60):
+        chance, tokens, merges = random.Random(seed), list("abc"), []
+        for _ in range(chance.randint(2, 40)):
+            left, right = chance.choices(tokens, k=2)
+            if len(left + right) <= 4 and left + right not in tokens:
+                tokens.append(left + right)
+                merges.append([left, right])
+        ids = {token: number for number, token in enumerate(letters + tokens[3:])}
+        model = {**spec["model"], "vocab": ids, "merges": merges}
+        small = json.dumps({**spec, "model": model, "added_tokens": []})
+        runs = [chance.choice("abc") * chance.choice([1, 1, 1, 2, 3, 25]) for _ in range(600)]
+        texts = ["".join(runs), "".join(chance.choices("abc", k=2_000))]
+        assert_as_the_library((Vocabulary(small), Tokenizer.from_str(small)), texts)
+
+
 def test_boundaries_are_the_byte_pairs_that_no_token_holds():
     vocabulary = Vocabulary(description("byte_bpe_50k.json"))
     tokens = "\n".join(json.loads(description("byte_bpe_50k.json"))["model"]["vocab"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 
 import numpy as np
 import pandas as pd
@@ -55,6 +56,7 @@ class Vocabulary:
         self._joinable = np.zeros((256, 256), bool)
         for left, right in merges:
             self._joinable[BYTE_OF_LETTER[left[-1]], BYTE_OF_LETTER[right[0]]] = True
+        self._reach = _reach(merges)
 
         # Without a decoder, tokens are shown as they are spelt in the file, between spaces.
         spell = bytes_of if spec["decoder"] else str.encode
@@ -119,7 +121,8 @@ class Vocabulary:
     def _merge_fragments(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Each token's id at the place of its first byte, and -1 elsewhere.
 
-        A pass applies every fragment's best-ranked merge, and drops the fragments that have none.
+        A pass applies every merge that has no better one within reach, so a long fragment advances
+        in many places at once. Tokens without any merge within reach are final, and are dropped.
         """
         result = np.full(len(ids), -1, np.int32)
         places = np.arange(len(ids), dtype=np.int32)
@@ -128,15 +131,15 @@ class Vocabulary:
         while len(ids):
             pairs = ids[stale].astype(np.int64) << 32 | ids[stale + 1]
             ranks[stale] = self._pairs.get_indexer(pairs).astype(np.uint32)
-            bounds = np.append(0, np.flatnonzero(ends) + 1)
-            best = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), np.diff(bounds))
+            best = _best_within_reach(ranks, ends, self._reach)
             stays = best != _NO_MERGE
             done = np.flatnonzero(~stays)
-            result[places[done]] = ids[done]
+            result[places[done]], ends[done - 1] = ids[done], True
 
             at = np.flatnonzero((ranks == best) & stays)
             run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
-            at = at[(at - run_start) & 1 == 0]  # of overlapping pairs, as in "aaa", the leftmost
+            # Overlapping pairs, as in "aaa", merge from the left, and so wait for the first of them.
+            at = at[((at - run_start) & 1 == 0) & (ranks[run_start - 1] != ranks[at])]
             ids[at], ends[at], ranks[at] = self._merged_ids[ranks[at]], ends[at + 1], _NO_MERGE
             stays[at + 1] = False
             changed = np.zeros(len(ids), bool)
@@ -176,6 +179,29 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "ids")
     return with_fields(docs, decode(ids_col))
 
 
+def _reach(merges: list[list[str]]) -> int:
+    """From how many tokens away a better-ranked merge can come to take one of a pair's tokens.
+
+    That is the longest token's length, unless some merge ranks before one that makes its parts.
+    """
+    made_by = {left + right: rank for rank, (left, right) in enumerate(merges)}
+    if any(made_by.get(part, -1) > rank for rank, pair in enumerate(merges) for part in pair):
+        return sys.maxsize
+    return max(map(len, made_by), default=1)
+
+
+def _best_within_reach(ranks: np.ndarray, ends: np.ndarray, reach: int) -> np.ndarray:
+    """For each token, its fragment's best rank in its own stretch and the two beside that."""
+    cuts = ends.copy()
+    cuts[reach - 1 :: reach] = True
+    bounds = np.append(0, np.flatnonzero(cuts) + 1)
+    own = np.minimum.reduceat(ranks, bounds[:-1])
+    best, continued = own.copy(), np.flatnonzero(~ends[bounds[1:] - 1])
+    best[continued] = np.minimum(own[continued], own[continued + 1])
+    best[continued + 1] = np.minimum(best[continued + 1], own[continued])
+    return np.repeat(best, np.diff(bounds))
+
+
 def _end_to_end(lists: pa.LargeListArray, bounds: np.ndarray) -> pa.LargeListArray:
     """Concatenate the lists between each two bounds."""
     return pa.LargeListArray.from_arrays(lists.offsets.take(bounds), lists.values)
