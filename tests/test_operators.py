@@ -180,6 +180,28 @@ def test_candidates_grow_in_step_with_long_texts_over_few_words(spark, dice):
     assert candidates(4_000, words=300) < 20 * 4_000
 
 
+def test_the_best_neighbour_is_found_in_crowded_buckets(spark, dice):
+    targets = [set(dice.sample(range(50), 20)) for _ in range(10_000)]
+    queries = [
+        {*dice.sample(sorted(near), 16), *dice.sample(sorted(set(range(50)) - near), 4)}
+        for near in targets[:300]
+    ]
+    shared = [max(len(query & target) for target in targets) for query in queries]
+    found = most_similar_sets(word_sets(spark, queries), word_sets(spark, targets), 0.6)
+    assert tuples(found, "id", "similarity") == [(n, s / (40 - s)) for n, s in enumerate(shared)]
+
+
+@pytest.mark.parametrize("words, size", [(12, 9), (3_000, 2_500)])
+def test_small_tiles_cover_all_pairs_of_a_bucket(spark, dice, words, size):
+    queries, targets = ([set(dice.sample(range(words), size)) for _ in range(12)] for _ in "qt")
+    pairs = candidate_pairs(word_sets(spark, queries), word_sets(spark, targets), tile_size=4)
+    expected = []
+    for n, query in enumerate(queries):
+        values = [len(query & target) / len(query | target) for target in targets]
+        expected.append((n, values.index(max(values)), max(values)))
+    assert tuples(first_per_key(pairs, ["id"], -F.col("similarity"), "target_id")) == expected
+
+
 def test_as_of_equals_checking_every_period(spark, dice):
     def day(number):
         return None if number < 0 else datetime(2024, 1, 1) + timedelta(number)

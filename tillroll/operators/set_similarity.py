@@ -1,23 +1,27 @@
-"""Nearest neighbours by Jaccard similarity, with a fixed number of comparisons per query.
+"""Nearest neighbours by Jaccard similarity, among all sets that share a MinHash bucket.
 
-Two sets agree on a band of n MinHashes with probability similarity ** n. Bands come in several
-lengths, as in an LSH forest (Bawa, Condie and Ganesan, 2005): where sets lie far apart a short band
-finds the neighbour, and where they crowd a long one singles it out. Each bucket is represented by
-its smallest target, which has the fewest other words to spoil a match. So no bucket is ever paired
-with itself, and the work is linear even on long texts over a small vocabulary.
+Two sets agree on a band of n MinHashes with probability similarity ** n. With 48 bands of three, a
+pair at 0.6 shares no bucket less than once in 100,000 times, however many sets there are. A query
+is compared with every target of its buckets, so the arithmetic is quadratic where sets crowd. Such
+a bucket is cut into bounded tiles, each a matrix product that yields only its queries' best pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import first_per_key
-from tillroll.operators.frames import before_expanding
+from tillroll.operators.frames import before_expanding, union_all
 from tillroll.operators.joins import lookup
 
+# A tile's matrices are built for so many words at a time, which bounds them for long sets too.
+_WORDS_AT_ONCE = 2048
+
 
 def most_similar_sets(queries: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
     """For each query the most similar of its ``candidate_pairs``, if that reaches ``threshold``.
@@ -25,41 +29,109 @@ def most_similar_sets(queries: DataFrame, targets: DataFrame, threshold: float)
     Both frames have ``id`` and ``words``, a non-empty array without repeats, and are read twice.
     The result has ``id``, ``target_id`` and the pair's exact ``similarity``.
     """
-    shared = F.size(F.array_intersect("words", "target_words"))
-    similarity = shared / (F.size("words") + F.size("target_words") - shared)
-    target_words = targets.selectExpr("id AS target_id", "words AS target_words")
-    matches = (
-        candidate_pairs(queries, targets)
-        .transform(lookup, target_words, "target_id")
-        .join(queries, "id")
-        .select("id", "target_id", similarity.alias("similarity"))
-    )
-    best = first_per_key(matches, ["id"], -F.col("similarity"), "target_id")
-    return best.where(F.col("similarity") >= threshold)
+    matches = candidate_pairs(queries, targets).where(F.col("similarity") >= threshold)
+    return first_per_key(matches, ["id"], -F.col("similarity"), "target_id")
 
 
 def candidate_pairs(
-    queries: DataFrame, targets: DataFrame, trees: int = 48, band_lengths: Sequence[int] = (3, 6)
+    queries: DataFrame,
+    targets: DataFrame,
+    trees: int = 48,
+    band_length: int = 3,
+    tile_size: int = 512,
 ) -> DataFrame:
-    """Distinct ``id`` and ``target_id``: for each query, one target at most per tree and length."""
-    representatives = (
-        _in_buckets(targets, trees, band_lengths)
-        .groupBy("bucket")
-        .agg(F.min_by("id", F.struct("size", F.xxhash64("id", "bucket"))).alias("target_id"))
-    )
-    probes = _in_buckets(queries, trees, band_lengths)
-    return lookup(probes, representatives, "bucket", "inner").select("id", "target_id").distinct()
+    """Distinct ``id``, ``target_id`` and ``similarity``: each query's best in each of its tiles.
 
+    A bucket's tiles cover all its pairs, with about ``tile_size`` sets of either side at most.
+    Of equally similar targets the one of smallest id is best.
+    """
+    sets = union_all(
+        side.select("id", "words", F.lit(is_query).alias("is_query"))
+        for side, is_query in ((queries, True), (targets, False))
+    )
+    key = sets.schema["id"].dataType.simpleString()
+    return (
+        _in_tiles(_in_buckets(sets, trees, band_length), tile_size)
+        .mapInArrow(_best_in_tiles, f"id {key}, target_id {key}, similarity double")
+        .distinct()
+    )
 
-def _in_buckets(sets: DataFrame, trees: int, band_lengths: Sequence[int]) -> DataFrame:
-    def min_hash(place: int) -> str:
-        return f"array_min(transform(hashes, word -> xxhash64(word, tree, {place}))) AS m{place}"
 
-    bands = (F.xxhash64(*(f"m{place}" for place in range(length))) for length in band_lengths)
-    hashed = sets.selectExpr("id", "transform(words, word -> xxhash64(word)) AS hashes")
+def _in_buckets(sets: DataFrame, trees: int, band_length: int) -> DataFrame:
+    band = (
+        F.expr(f"array_min(transform(hashes, word -> xxhash64(word, tree, {place})))")
+        for place in range(band_length)
+    )
+    hashed = sets.selectExpr("*", "transform(words, word -> xxhash64(word)) AS hashes")
     return (
         before_expanding(hashed, "id")
         .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-        .selectExpr("id", "size(hashes) AS size", *map(min_hash, range(max(band_lengths))))
-        .select("id", "size", F.explode(F.array(*bands)).alias("bucket"))
+        .select(*sets.columns, F.xxhash64(*band).alias("bucket"))
+    )
+
+
+def _in_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Each tile's ``members``: a block of so many ``queries`` of a bucket, then one of targets."""
+    blocks = entries.groupBy("bucket").agg(
+        F.expr(f"ceil(count_if(is_query) / {tile_size}) AS query_blocks"),
+        F.expr(f"ceil(count_if(NOT is_query) / {tile_size}) AS target_blocks"),
+    )
+    dealt = (
+        lookup(entries, blocks.where("query_blocks > 0 AND target_blocks > 0"), "bucket", "inner")
+        .selectExpr(
+            "bucket",
+            "is_query",
+            "struct(id, words) AS member",
+            "pmod(xxhash64(id), IF(is_query, query_blocks, target_blocks)) AS own",
+            "explode(sequence(0L, IF(is_query, target_blocks, query_blocks) - 1)) AS other",
+        )
+        .withColumn("query_block", F.expr("IF(is_query, own, other)"))
+        .withColumn("target_block", F.expr("IF(is_query, other, own)"))
+    )
+    tile = ["bucket", "query_block", "target_block"]
+    return (
+        before_expanding(dealt, *tile)
+        .groupBy(*tile)
+        .agg(
+            F.expr("collect_list(IF(is_query, member, NULL)) AS queries"),
+            F.expr("sort_array(collect_list(IF(is_query, NULL, member))) AS targets"),
+        )
+        .where("size(queries) > 0 AND size(targets) > 0")
+        .selectExpr("concat(queries, targets) AS members", "size(queries) AS queries")
     )
+
+
+def _best_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, sets = batch["members"].flatten().flatten()
+        words = sets.flatten().dictionary_encode().indices.to_numpy()
+        sizes = sets.value_lengths().to_numpy()
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        ends = np.cumsum(batch["members"].value_lengths().to_numpy())
+        found = []
+        for first, end, queries in zip([0, *ends], ends, batch["queries"].to_pylist()):
+            table = _similarities(words[starts[first] : starts[end]], sizes[first:end], queries)
+            best = first + queries + table.argmax(axis=1)
+            found.append((first + np.arange(queries), best, table.max(axis=1)))
+        if found:
+            query, target, similarity = map(np.concatenate, zip(*found))
+            columns = [ids.take(query), ids.take(target), pa.array(similarity)]
+            yield pa.record_batch(columns, ["id", "target_id", "similarity"])
+
+
+def _similarities(words: np.ndarray, sizes: np.ndarray, queries: int) -> np.ndarray:
+    """The first ``queries`` sets against all the others, given their ``words`` end to end."""
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    vocabulary, words = np.unique(words, return_inverse=True)
+    sides = np.zeros((2, len(vocabulary)), bool)
+    sides[(owners < queries).astype(int), words] = True
+    on_both = sides.all(axis=0)
+    columns = np.where(on_both, np.cumsum(on_both) - 1, -1)[words]
+    width = int(on_both.sum())
+    shared = np.zeros((queries, len(sizes) - queries))
+    for first in range(0, width, _WORDS_AT_ONCE):
+        has = np.zeros((len(sizes), min(width - first, _WORDS_AT_ONCE)), np.float32)
+        now = (columns >= first) & (columns < first + _WORDS_AT_ONCE)
+        has[owners[now], columns[now] - first] = 1
+        shared += has[:queries] @ has[queries:].T
+    return shared / (sizes[:queries, None] + sizes[queries:] - shared)
