@@ -23,12 +23,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents for which one of the corpus's languages is likelier than all else.
 
-    Null and letterless texts go, as do gibberish and unlabelled scripts. A null ``lang`` is filled
+    Null and letterless texts go, as do gibberish, unlabelled scripts and prose that costs far more
+    than held-out text of the labelled languages. A mix of those stays. A null ``lang`` is filled
     with the prediction. Repeated rows share their fate. If no document has a label, there is
     nothing to judge by, and all that have a letter stay.
     """
     docs = spread(docs, "doc_id")
-    languages = learn_languages(docs)
+    languages = learn_languages(docs, calibrate=True)
     if not languages:
         return docs.where(F.col("text").rlike(LETTER))
     judged = identify_languages(_text_and_rest(docs), languages)

@@ -4,7 +4,7 @@ import random
 
 import corpus_pipeline
 from tests.llm.support import prose, with_decoys
-from tests.support import tuples
+from tests.support import read_table, tuples
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -41,6 +41,20 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     }
 
 
+def test_an_unlabelled_language_in_a_known_script_is_rejected(spark, sample_dir):
+    sample = read_table(sample_dir, "documents")
+    known = [(doc["text"], doc["lang"]) for doc in sample if doc["lang"] in ("en", "de", "es")]
+    french = [doc["text"] for doc in sample if doc["lang"] == "fr" and len(doc["text"]) > 300]
+    longest = {lang: text for text, lang in sorted(known, key=lambda row: len(row[0]))}
+    known += [(longest["en"][:40], None), (longest["en"][:900] + longest["de"][:700], None)]
+    given = known + [(text, None) for text in french]
+    docs = spark.createDataFrame([(n, *row, None, None) for n, row in enumerate(given)], COLUMNS)
+    kept = {row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept >= set(range(len(known)))
+    # A few of the French documents are largely written in one of the other languages.
+    assert len(kept) - len(known) <= 0.03 * len(french)
+
+
 def test_without_labels_only_letterless_texts_are_rejected(spark):
     docs = spark.createDataFrame([(1, "word", *[None] * 3), (2, "?", *[None] * 3)], COLUMNS)
     assert tuples(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [(1,)]

@@ -28,6 +28,13 @@ LETTER = r"\p{L}"
 # A text is parsed in stretches of so many bytes, side by side. No phrase runs across their ends.
 STRETCH_BYTES = 256
 
+# A language's texts may cost so many times what nine in ten of its held-out ones stay within.
+_COST_MARGIN = 1.25
+# The cost of a short text scatters more, so each gets so many bits times the root of its length.
+_SCATTER_BITS = 12
+# A held-out text whose phrases are this long on average is a near copy, and says little of others.
+_COPIED_PHRASE_BYTES = 16
+
 _PADDING = b"\xff"  # no part of any UTF-8 text
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
 
@@ -38,12 +45,19 @@ class Language:
 
     The edge from ``state`` by ``byte`` is ``table[state + byte]``. It holds the next state above
     a low byte, which equals ``byte`` only if the edge exists. The root is 0, and the last 256
-    places are a state without edges.
+    places are a state without edges. Text that costs more than ``cost_limit`` bits a byte is taken
+    to be in another language.
     """
 
     name: str
     text_bytes: int
     table: np.ndarray
+    cost_limit: float = math.inf
+
+    @property
+    def phrase_bits(self) -> float:
+        """A phrase is a place in the labelled text or, failing that, one of 256 bytes."""
+        return math.log2(self.text_bytes + 256)
 
     def continuations(self, stretches: np.ndarray) -> np.ndarray:
         """How many bytes of each column extend a phrase. Every other byte starts one."""
@@ -68,6 +82,7 @@ def learn_languages(
     sample_rows: int = 512,
     excerpt_chars: int = 512,
     max_languages: int = 128,
+    calibrate: bool = False,
 ) -> list[Language]:
     """One automaton per label, the most common label first. Each is built in a task of its own.
 
@@ -75,6 +90,9 @@ def learn_languages(
     each of ``sample_rows`` rows. By default that makes about 3 MB per language. Rows without a
     label or a letter teach nothing, a repeated text counts once, and an empty table gives no
     languages. More than ``max_languages`` labels raise ``ValueError``.
+
+    With ``calibrate``, a language gets its ``cost_limit`` from a quarter of the excerpts, parsed by
+    an automaton of the others. It gets none unless two of that quarter are more than near copies.
     """
     rows = labelled.select(F.col(label_col).cast("string"), whole_text(text_col))
     rows = rows.toDF("label", "example").where(F.col("example").rlike(LETTER))
@@ -84,11 +102,14 @@ def learn_languages(
         sample_per_label(rows, sample_rows, max_languages)
         .select("label", "labelled", F.substring("example", start, excerpt_chars).alias("text"))
         .groupBy("label")
-        .applyInArrow(_fit, "label string, labelled bigint, text_bytes bigint, table binary")
+        .applyInArrow(
+            lambda sample: _fit(sample, calibrate),
+            "label string, labelled bigint, text_bytes bigint, table binary, cost_limit double",
+        )
         .collect()
     )
     return [
-        Language(row.label, row.text_bytes, np.frombuffer(row.table, np.int32))
+        Language(row.label, row.text_bytes, np.frombuffer(row.table, np.int32), row.cost_limit)
         for row in sorted(fitted, key=lambda row: (-row.labelled, row.label))
     ]
 
@@ -99,7 +120,8 @@ def identify_languages(
     """Add ``lang_pred``, ``score`` and ``bits_per_byte`` to every row, from its whole text alone.
 
     ``score`` is the winner's probability among the languages and the rival that spells out every
-    byte, so it is low both for a close call and for text in no known language. A tie goes to the
+    byte, so it is low for a close call, for gibberish and for an unknown script. It is 0 for a text
+    beyond the languages' cost limits, such as prose in an unlabelled language. A tie goes to the
     earlier language. A text that is null or has no letter, or any text if there are no languages,
     gets ``und``, 0 and null. Other columns stay, unless they have one of the three names.
     """
@@ -133,11 +155,12 @@ def _identify(texts: pa.Array, languages: list[Language]) -> list[tuple]:
         return [undetermined] * len(texts)
     spellings = [spelling(text) for text in texts.to_pylist()]
     lengths = np.array([len(text) for text in spellings])
-    # A phrase is a place in the labelled text or, failing that, one of 256 bytes.
-    phrase_bits = np.array([[math.log2(known.text_bytes + 256)] for known in languages])
-    bits = count_phrases(spellings, languages) * phrase_bits
+    bits = _bits(spellings, languages)
     least = bits.min(axis=0)
     scores = np.exp2(-least - np.logaddexp2.reduce(-np.vstack([bits, 8 * lengths]), axis=0))
+    limits = np.array([known.cost_limit for known in languages])[bits.argmin(0)]
+    if len(costly := np.flatnonzero(least > limits * lengths)):
+        scores[costly[_beyond_limits([spellings[row] for row in costly], languages)]] = 0
     has_letter = pc.match_substring_regex(texts, LETTER).to_pylist()
     return [
         (languages[best].name, score, rate) if judged else undetermined
@@ -145,21 +168,55 @@ def _identify(texts: pa.Array, languages: list[Language]) -> list[tuple]:
     ]
 
 
-def _fit(sample: pa.Table) -> pa.Table:
+def _bits(spellings: Sequence[bytes], languages: Sequence[Language]) -> np.ndarray:
+    return count_phrases(spellings, languages) * [[known.phrase_bits] for known in languages]
+
+
+def _beyond_limits(spellings: list[bytes], languages: list[Language]) -> np.ndarray:
+    """Each stretch is held to the language that suits it best, so a mix of known ones passes."""
+    lengths = np.array([len(text) for text in spellings])
+    stretches = [
+        text[start : start + STRETCH_BYTES]
+        for text in spellings
+        for start in range(0, len(text), STRETCH_BYTES)
+    ]
+    allowed = np.outer([known.cost_limit for known in languages], list(map(len, stretches)))
+    excess = (_bits(stretches, languages) - allowed).min(axis=0)
+    firsts = offsets_of(-(-lengths // STRETCH_BYTES))[:-1]
+    return np.add.reduceat(excess, firsts) > _SCATTER_BITS * np.sqrt(lengths)
+
+
+def _fit(sample: pa.Table, calibrate: bool) -> pa.Table:
     excerpts = sorted({spelling(text) for text in sample["text"].to_pylist()})
-    automaton = SuffixAutomaton()
-    for excerpt in excerpts:
-        automaton.add(excerpt)
+    language = _language_of(excerpts)
     return pa.table(
         {
             "label": sample["label"][:1],
             "labelled": sample["labelled"][:1],
-            "text_bytes": [sum(map(len, excerpts))],
-            "table": [_packed(automaton).tobytes()],
+            "text_bytes": [language.text_bytes],
+            "table": [language.table.tobytes()],
+            "cost_limit": [_cost_limit(excerpts) if calibrate else math.inf],
         }
     )
 
 
+def _language_of(excerpts: list[bytes]) -> Language:
+    automaton = SuffixAutomaton()
+    for excerpt in excerpts:
+        automaton.add(excerpt)
+    return Language(UNDETERMINED, sum(map(len, excerpts)), _packed(automaton))
+
+
+def _cost_limit(excerpts: list[bytes]) -> float:
+    held_out = excerpts[3::4]
+    if not held_out:
+        return math.inf
+    language = _language_of(sorted(set(excerpts) - set(held_out)))
+    phrase_bytes = np.array(list(map(len, held_out))) / count_phrases(held_out, [language])[0]
+    costs = language.phrase_bits / phrase_bytes[phrase_bytes < _COPIED_PHRASE_BYTES]
+    return _COST_MARGIN * float(np.quantile(costs, 0.9)) if len(costs) > 1 else math.inf
+
+
 def _packed(automaton: SuffixAutomaton) -> np.ndarray:
     """Slide each state's edges along the table until they all fall on free places."""
     places, place, taken = array("i"), 0, 0
