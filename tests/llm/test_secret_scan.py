@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from string import ascii_uppercase
+from string import ascii_letters, ascii_uppercase, digits
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -59,6 +59,35 @@ def test_a_format_labelled_by_the_rules_is_found_on_its_own(model):
     ]
 
 
+@pytest.mark.parametrize(
+    "prefix, chars, length",
+    [
+        ("", ascii_letters + digits, 40),
+        ("", ascii_letters + digits + "+/", 40),
+        ("zq9_", ascii_uppercase, 8),
+    ],
+    ids=["base62", "base64", "short"],
+)
+def test_bare_and_short_keys_are_redacted_on_their_own(spark, prefix, chars, length):
+    chance = random.Random(4)
+    # Random strings made up for the test.
+    keys = [prefix + "".join(chance.choices(chars, k=length)) for _ in range(300)]
+    texts = [f"{prose(chance, 300)} token = {key}" for key in keys[:200]]
+    model = learn_secret_model(documents(spark, texts))
+    harmless = f"""AbstractSingletonProxyFactoryBeanCreator /usr/local/lib/python3/site/packages/abc
+        {prose(chance, 2_000)}"""
+    docs = documents(spark, [harmless, *(f"é {key}." for key in keys[200:])])
+    expected = [harmless, *["é [REDACTED]."] * 100]
+    assert tuples(redact_secrets(docs, model)) == list(enumerate(expected))
+
+
+def test_assigned_words_give_no_format(spark):
+    chance = random.Random(6)
+    texts = [f"{prose(chance, 300)} token = {prose(chance, 1)}" for _ in range(200)]
+    model = learn_secret_model(documents(spark, texts))
+    assert model.scan(pa.array([prose(chance, 5_000)])) == [[]]
+
+
 def test_ordinary_long_tokens_are_left_alone(model):
     text = """AbstractSingletonProxyFactoryBean internationalisation_and_localisation
         /usr/local/lib/python3/site-packages SOME_VERY_LONG_CONSTANT_NAME one.12@mail.example.com

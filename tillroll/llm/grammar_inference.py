@@ -37,6 +37,18 @@ class Automaton(NamedTuple):
                 break
         return total
 
+    def length_chances(self, longest: int) -> list[float]:
+        """For each length up to ``longest``, the probability that a text ends there."""
+        chances, reached = [], {0: 1.0}
+        for _ in range(longest + 1):
+            following = Counter()
+            for state, chance in reached.items():
+                for symbol, (cost, target) in self.steps[state].items():
+                    following[END if symbol == END else target] += chance * 2**-cost
+            chances.append(following.pop(END, 0.0))
+            reached = following
+        return chances
+
 
 class _State:
     def __init__(self) -> None:

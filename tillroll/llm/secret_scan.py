@@ -1,8 +1,12 @@
 """Finding credentials by fixed rules and by the likelihood of learned formats.
 
-Each kind of labelled credential is generalised into a probabilistic automaton. Every long run of
-token characters is then a candidate. It is a secret if some format explains it much better than
-both the corpus's ordinary spelling and plain chance do.
+Each kind of labelled credential is generalised into a probabilistic automaton. Every run of token
+characters as long as a format's shortest example is then a candidate. It is a secret if some format
+explains it much better than both the corpus's ordinary spelling and plain chance do.
+
+A random key without a prefix is plain chance, and can't beat it. Such *bare* keys are known by the
+lengths and characters of their labelled examples, which must beat ordinary spelling alone. Any
+random string of the same length and characters is therefore taken for one.
 """
 
 from __future__ import annotations
@@ -11,10 +15,12 @@ import json
 import math
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 from itertools import accumulate
-from string import ascii_letters, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import numpy as np
@@ -50,9 +56,11 @@ PLACEHOLDER = "[REDACTED]"
 _TOKEN_CHARS = ascii_letters + digits + "+/_.-"
 _SYMBOLS = len(_TOKEN_CHARS) + 1  # all other characters are symbol 0
 _SYMBOL_OF_BYTE = bytes(_TOKEN_CHARS.find(chr(byte)) + 1 for byte in range(256))
-_SHORTEST = 20
-_CANDIDATE = rf"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{{{_SHORTEST - 2},}}[A-Za-z0-9+/_-]"
-_PATH_STEP = rf"[A-Za-z0-9+_-]{{{_SHORTEST},}}"
+_CHAR_CLASSES = (ascii_lowercase, ascii_uppercase, digits, "+/_.-")
+# Examples below this length are often plain words, so they are learned apart from the longer ones.
+_LONG = 20
+# A random key's own mix of character classes saves so many bits once in 256 times at most.
+_UNEVEN_BITS = 8
 _SECRETS = "secrets array<struct<start: bigint, end: bigint, kind: string, evidence: double>>"
 
 
@@ -65,10 +73,38 @@ class Secret(NamedTuple):
     evidence: float | None = None
 
 
+class BareKeys(NamedTuple):
+    """Random keys without a prefix, by the cost in bits of each of their lengths and characters."""
+
+    length_bits: dict[int, float]
+    char_bits: dict[str, float]
+
+    def bits(self, token: str) -> float:
+        """The token's cost; infinite if its mix of characters is as uneven as an identifier's."""
+        if len(token) not in self.length_bits:
+            return math.inf
+        body = sum(self.char_bits.get(char, math.inf) for char in token)
+        uneven = body - _own_mix_bits(token) > _UNEVEN_BITS
+        return math.inf if uneven else self.length_bits[len(token)] + body
+
+
 class Format(NamedTuple):
+    """A loop forgets how long the examples were. ``savings`` are the bits so wasted, by length."""
+
     kind: str
     shortest: int
     automaton: Automaton
+    savings: dict[int, float]
+    bare: BareKeys = BareKeys({}, {})
+
+    def bits(self, token: str, limit: float) -> float:
+        """The token's cost, or some number above ``limit`` if that is."""
+        saved = self.savings.get(len(token), 0.0)
+        return self.automaton.bits(token, limit + saved) - saved
+
+    def fits(self, token: str) -> bool:
+        """Whether the token is long enough, and short or long as the examples were."""
+        return len(token) >= self.shortest and (len(token) < _LONG) == (self.shortest < _LONG)
 
 
 @dataclass(frozen=True)
@@ -89,28 +125,37 @@ class SecretModel:
             for row, matches in _matches(texts, pattern):
                 spans = (match.span(match.lastindex) for match in matches)
                 found[row] += [Secret(a, b, kind) for a, b in spans if b - a >= shortest]
-        for row, candidates in _matches(texts, _CANDIDATE) if self.formats else ():
-            learned = [secret for candidate in candidates for secret in self._judge(candidate)]
+        shortest = min((known.shortest for known in self.formats), default=_LONG)
+        judge = cache(lambda token: list(self._judge(token, shortest)))
+        for row, candidates in _matches(texts, _candidate(shortest)) if self.formats else ():
+            learned = [
+                Secret(candidate.start() + start, candidate.start() + end, *verdict)
+                for candidate in candidates
+                for start, end, *verdict in judge(candidate[0])
+            ]
             found[row] += _not_within(learned, found[row])
         return [sorted(secrets, key=lambda secret: secret.start) for secrets in found]
 
     def classify(self, token: str) -> tuple[str, float] | None:
         """The likeliest format of a candidate and its lead, if that is enough."""
-        symbols = np.frombuffer(f" {token} ".encode().translate(_SYMBOL_OF_BYTE), np.uint8)
-        as_text = float(self.spelling_bits[symbols[:-1], symbols[1:]].sum())
-        rival = min(as_text, (len(token) + 1) * math.log2(_SYMBOLS))
+        as_text = _text_bits(token, self.spelling_bits)
+        rival = min(as_text, _chance_bits(token))
         limit = rival - self.min_evidence
-        fitting = (known for known in self.formats if len(token) >= known.shortest)
-        costs = ((known.automaton.bits(token, limit), known.kind) for known in fitting)
+        fitting = [known for known in self.formats if known.fits(token)]
+        costs = ((known.bits(token, limit), known.kind) for known in fitting)
         bits, kind = min(costs, default=(math.inf, ""))
-        return (kind, rival - bits) if bits <= limit else None
+        if bits <= limit:
+            return kind, rival - bits
+        costs = ((known.bare.bits(token), known.kind) for known in fitting)
+        bits, kind = min(costs, default=(math.inf, ""))
+        return (kind, as_text - bits) if as_text - bits >= self.min_evidence else None
 
-    def _judge(self, candidate: re.Match) -> Iterator[Secret]:
+    def _judge(self, candidate: str, shortest: int) -> Iterator[Secret]:
         """The candidate as a whole, or else its parts between slashes and dots, as in a URL."""
-        if verdict := self.classify(candidate[0]):
-            yield Secret(*candidate.span(), *verdict)
-        elif "/" in candidate[0] or "." in candidate[0]:
-            for part in re.compile(_PATH_STEP).finditer(candidate.string, *candidate.span()):
+        if verdict := self.classify(candidate):
+            yield Secret(0, len(candidate), *verdict)
+        elif "/" in candidate or "." in candidate:
+            for part in re.finditer(rf"[^/.]{{{shortest},}}", candidate):
                 if verdict := self.classify(part[0]):
                     yield Secret(*part.span(), *verdict)
 
@@ -128,37 +173,47 @@ def learn_secret_model(
     given = example_credentials(spark) if credentials is None else credentials
     texts = docs.select(whole_text(text_col).alias("text"))
     values = batch_function(spark, _rule_values, "array<struct<kind: string, credential: string>>")
+    spelling_bits = spelling_costs(texts)
     with TemporaryTables(spark) as temporary:
         labelled = texts.select(F.inline(values("text"))).union(given.select("kind", "credential"))
-        formats = learn_formats(temporary.keep(labelled.distinct()))
-    return SecretModel(formats, spelling_costs(texts))
+        formats = learn_formats(temporary.keep(labelled.distinct()), spelling_bits)
+    return SecretModel(formats, spelling_bits)
 
 
 def learn_formats(
     credentials: DataFrame,
+    spelling_bits: np.ndarray | None = None,
     *,
     sample_rows: int = 512,
     longest_example: int = 256,
     min_examples: int = 32,
     max_kinds: int = 1024,
 ) -> list[Format]:
-    """One automaton per ``kind`` of ``credential``, each inferred in a task of its own.
+    """Per ``kind``, a format of its long ``credential``s and one of its short ones, each in a task.
 
     It is fitted on a bounded sample: ``sample_rows`` examples of up to ``longest_example``
     characters. Null examples and those that could be no candidate are ignored, repeated ones count
-    once, and a kind with fewer than ``min_examples`` gets no format.
+    once, and fewer than ``min_examples`` give no format. The corpus's ``spelling_bits`` tell random
+    keys from words: with them bare keys are learned, and short words give no format.
     """
-    rows = credentials.selectExpr("kind AS label", "trim(TRAILING '.=' FROM credential) AS example")
-    usable = (F.length("example") <= longest_example) & F.col("example").rlike(rf"\A{_CANDIDATE}\z")
+    rows = credentials.selectExpr("kind", "trim(TRAILING '.=' FROM credential) AS example")
+    is_token = F.col("example").rlike(rf"\A{_candidate(2)}\z")
+    rows = rows.where((F.length("example") <= longest_example) & is_token).selectExpr(
+        f"concat(IF(length(example) < {_LONG}, 'short:', 'long:'), kind) AS label", "example"
+    )
     fitted = (
-        sample_per_label(rows.where(usable), sample_rows, max_kinds)
+        sample_per_label(rows, sample_rows, 2 * max_kinds)
         .groupBy("label")
-        .applyInArrow(_fit, "kind string, examples bigint, shortest bigint, automaton string")
-        .where(F.col("examples") >= min_examples)
+        .applyInArrow(
+            lambda sample: _fit(sample, spelling_bits, min_examples),
+            "kind string, shortest bigint, model string, usable boolean",
+        )
+        .where("usable")
     )
     return [
-        Format(row.kind, row.shortest, Automaton(*json.loads(row.automaton)))
-        for row in sorted(fitted.collect())
+        Format(kind, shortest, Automaton(*automaton), dict(savings), BareKeys(*map(dict, bare)))
+        for kind, shortest, model, _ in sorted(fitted.collect())
+        for automaton, savings, *bare in [json.loads(model)]
     ]
 
 
@@ -243,13 +298,51 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pairs, counts[pairs]], ["pair", "count"])
 
 
-def _fit(sample: pa.Table) -> pa.Table:
+def _candidate(shortest: int) -> str:
+    return rf"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{{{shortest - 2},}}[A-Za-z0-9+/_-]"
+
+
+def _text_bits(token: str, spelling_bits: np.ndarray) -> float:
+    symbols = np.frombuffer(f" {token} ".encode().translate(_SYMBOL_OF_BYTE), np.uint8)
+    return float(spelling_bits[symbols[:-1], symbols[1:]].sum())
+
+
+def _chance_bits(token: str) -> float:
+    return (len(token) + 1) * math.log2(_SYMBOLS)
+
+
+def _own_mix_bits(token: str) -> float:
+    """The token's cost to a code that learns the share of each character class as it goes."""
+    bits, seen = 0.0, Counter()
+    for place, char in enumerate(token):
+        chars = next((chars for chars in _CHAR_CLASSES if char in chars), char)
+        bits += math.log2(len(chars) * (place + len(_CHAR_CLASSES) / 2) / (seen[chars] + 0.5))
+        seen[chars] += 1
+    return bits
+
+
+def _costs(values: Iterable) -> list[tuple]:
+    counts = Counter(values)
+    return [(value, math.log2(counts.total() / count)) for value, count in sorted(counts.items())]
+
+
+def _fit(sample: pa.Table, spelling_bits: np.ndarray | None, min_examples: int) -> pa.Table:
     examples = set(sample["example"].to_pylist())
+    kind = sample["label"][0].as_py().partition(":")[2]
+    automaton, lengths = infer_automaton(examples), list(map(len, examples))
+    chances = automaton.length_chances(max(lengths))
+    savings = [(n, max(-math.log2(chances[n]) - bits, 0.0)) for n, bits in _costs(lengths)]
+    known = Format(kind, min(lengths), automaton, dict(savings))
+    usable, bare = len(examples) >= min_examples, []
+    if spelling_bits is not None:
+        model, enough = SecretModel([known], spelling_bits), min(min_examples, len(examples) / 2)
+        missed = [token for token in examples if not model.classify(token)]
+        keys = [token for token in missed if _text_bits(token, spelling_bits) > _chance_bits(token)]
+        if len(keys) >= enough:
+            bare = keys
+        elif known.shortest < _LONG and len(examples) - len(missed) < enough:
+            usable = False
+    fitted = json.dumps([automaton, savings, _costs(map(len, bare)), _costs("".join(bare))])
     return pa.table(
-        {
-            "kind": sample["label"][:1],
-            "examples": [len(examples)],
-            "shortest": [min(map(len, examples))],
-            "automaton": [json.dumps(infer_automaton(examples))],
-        }
+        {"kind": [kind], "shortest": [known.shortest], "model": [fitted], "usable": [usable]}
     )
