@@ -118,6 +118,20 @@ def test_numbers_that_a_site_keeps_tell_its_columns_apart(spark):
     assert tuples(found, "page_id", "text") == list(enumerate(articles))
 
 
+def test_every_template_of_a_host_gets_its_consensus(spark):
+    chance = random.Random(2)
+    layout = '<div class="{}"><p>{}</div><div class="more"><p>' + "Teaser " * 30
+    places = [("a.org", f"story-{name}") for name in "abcdefghijkl"] + [("b.org", "story-a")]
+    rows, expected = [(-1, "http://a.org/", "<main><p>Its own")], [(-1, "Its own", False)]
+    for host, template in places:
+        for words in (3, 80, 80):
+            article = prose(chance, words)
+            expected.append((len(rows), article, True))
+            rows.append((len(rows), f"http://{host}/", layout.format(template, article)))
+    found = extract_main_text(spark.createDataFrame(rows * 2, PAGES))
+    assert tuples(found, "page_id", "text", "by_consensus") == sorted(expected * 2)
+
+
 def test_odd_rows(spark):
     tie = "<article class=a>one</article><article class=b>two</article>"
     rows = [(1, "http://a.org/", None), (2, None, "<p>🙂 x"), (None, "", ""), (3, "x", tie)] * 2

@@ -18,17 +18,19 @@ from tillroll.llm.urls import host_of
 from tillroll.operators.joins import lookup
 from tillroll.scratch import materialize
 
+# So many of a host's paths travel with each of its pages. More are joined to the pages' own paths.
+_FEW_PATHS = 8
+
 
 def winning_paths(
     pages: DataFrame,
     *,
     min_votes: int = 2,
     min_share: float = 0.1,
-    paths_per_host: int = 8,
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """Per ``host`` the ``paths`` at which its articles lie, the most voted first.
+    """Per ``host`` all ``paths`` at which its articles lie, the most voted first.
 
     A path needs ``min_votes`` and ``min_share`` of the leader's. Equal texts vote once, so neither
     copies of a page nor a passage that is on every page can win a host. Pages without a host or
@@ -50,7 +52,6 @@ def winning_paths(
         .where(F.col("votes") >= min_votes)
         .withColumn("weight", F.col("votes") * F.col("factor"))
         .withColumn("place", F.row_number().over(by_votes))
-        .where(F.col("place") <= paths_per_host)
         .withColumn("share", F.col("votes") / F.first("votes").over(by_votes))
         .where(F.col("share") >= min_share)
         .groupBy("host")
@@ -83,7 +84,7 @@ def extract_main_text(
         pages.sparkSession, _extract, "text string, path string, by_consensus boolean"
     )
     rows = pages.select(id_col, url_col, host_of(url_col), whole_text(html_col))
-    rows = lookup(rows.toDF("id", "url", "host", "html"), paths.select("host", "paths"), "host")
+    rows = _with_paths(rows.toDF("id", "url", "host", "html"), paths.select("host", "paths"))
     return with_fields(rows, extract("html", "paths")).select(
         F.col("id").alias(id_col),
         F.col("url").alias(url_col),
@@ -94,6 +95,33 @@ def extract_main_text(
     )
 
 
+def _with_paths(rows: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add the host's ``paths`` or, where it has many, just the first of them that the page has."""
+    varied = paths.where(F.size("paths") > _FEW_PATHS)
+    if varied.isEmpty():
+        return lookup(rows, paths, "host")
+    plain, mixed = (lookup(rows, varied.select("host"), "host", how) for how in ("anti", "semi"))
+    mixed = mixed.withColumn("digest", F.sha2("html", 256))
+    own_paths = batch_function(rows.sparkSession, _own_paths, "array<string>")
+    agreed = (
+        mixed.select("host", "digest", F.explode(own_paths("html")).alias("path"))
+        .join(varied.selectExpr("host", "posexplode(paths) AS (place, path)"), ["host", "path"])
+        .groupBy("host", "digest")
+        .agg(F.array(F.min_by("path", "place")).alias("paths"))
+    )
+    return lookup(plain, paths.where(F.size("paths") <= _FEW_PATHS), "host").unionByName(
+        lookup(mixed, agreed, ["host", "digest"]).drop("digest")
+    )
+
+
+def _own_paths(sources: pa.Array) -> list[list[str]]:
+    return [list(_paths_of(page)) for page in map(Page, sources.to_pylist())]
+
+
+def _paths_of(page: Page) -> set[str]:
+    return {path for container in page.containers for path in container.paths}
+
+
 def _votes(sources: pa.Array) -> list[tuple]:
     votes = []
     for page in map(Page, sources.to_pylist()):
@@ -106,7 +134,7 @@ def _votes(sources: pa.Array) -> list[tuple]:
 def _extract(sources: pa.Array, host_paths: pa.Array) -> list[tuple]:
     extracted = []
     for page, paths in zip(map(Page, sources.to_pylist()), host_paths.to_pylist()):
-        present = {path for container in page.containers for path in container.paths}
+        present = _paths_of(page)
         agreed = next((path for path in paths or () if path in present), None)
         path = agreed or page.best_paths()[0]
         extracted.append((page.text_at(path), path, agreed is not None))
