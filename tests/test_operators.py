@@ -250,3 +250,17 @@ def test_recommendations_equal_scoring_every_user_against_every_item(spark):
     for user, item, score, place in offers:
         assert score == pytest.approx(scores[int(user), int(item)], abs=1e-6)
         assert score == pytest.approx(np.sort(scores[int(user)])[-place], abs=1e-6)
+
+
+def test_recommendations_count_the_pull_of_every_neighbour(spark):
+    bought = (np.random.default_rng(5).random((150, 120)) < 0.2).astype(int)
+    data = [(f"{user:03}", f"{item:03}") for user, item in zip(*bought.nonzero())]
+    buyers, share = bought.sum(axis=0)[:, None], bought.mean(axis=0)
+    pull = np.maximum(bought.T @ bought - buyers * share, 0) / (buyers + 20)
+    scores = np.where(bought, -np.inf, share + bought @ pull / bought.sum(axis=1)[:, None])
+
+    offers = tuples(best_unbought(spark.createDataFrame(data, "user string, item string"), 5))
+    assert len(offers) == 5 * len(bought)
+    for user, item, score, place in offers:
+        assert score == pytest.approx(scores[int(user), int(item)], abs=1e-6)
+        assert score == pytest.approx(np.sort(scores[int(user)])[-place], abs=1e-6)

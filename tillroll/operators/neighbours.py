@@ -1,7 +1,8 @@
 """Item-to-item recommendation (Linden, Smith and York, 2003).
 
-Users are never held against all items. A user's candidates are the few neighbours of each item that
-they have bought, and just enough of the most popular items to fill their list.
+A user's candidates are all items that any of their own pulls towards, and just enough of the most
+popular ones to fill their list. No other item can score higher, so the lists are those of scoring
+every user against every item. The work is one row for each purchase and neighbour of its item.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import or_zero
+from tillroll.operators.frames import before_expanding
 from tillroll.operators.itemsets import frequent_sets, weighted_baskets
 from tillroll.operators.joins import lookup
 from tillroll.operators.running import numbered
@@ -19,7 +21,7 @@ from tillroll.scratch import materialize
 _PRIOR_BUYERS = 20
 
 
-def best_unbought(purchases: DataFrame, k: int, neighbours: int = 20) -> DataFrame:
+def best_unbought(purchases: DataFrame, k: int) -> DataFrame:
     """Each ``user``'s ``k`` best ``item``s not bought yet, with ``score`` and ``place``.
 
     ``purchases`` are distinct pairs of ``user`` and ``item``. A score is the item's share of all
@@ -32,8 +34,9 @@ def best_unbought(purchases: DataFrame, k: int, neighbours: int = 20) -> DataFra
     items = materialize(numbered(items, [], [F.desc("buyers"), "item"], "rank"))
     users = purchases.groupBy("user").agg(F.count("*").alias("bought"))
 
-    nearest = _nearest(sets.where(F.size("items") == 2), items, neighbours)
-    pulled = lookup(purchases, nearest, "item", "inner").selectExpr("user", "other AS item", "pull")
+    pulls = materialize(_pulls(sets.where(F.size("items") == 2), items))
+    pulled = lookup(before_expanding(purchases, "user"), pulls, "item", "inner")
+    pulled = pulled.selectExpr("user", "other AS item", "pull")
     ranks = users.select("user", F.explode(F.sequence(F.lit(1), F.col("bought") + k)).alias("rank"))
     popular = ranks.join(items, "rank").selectExpr("user", "item", "NULL AS pull")
     score = F.col("share") + or_zero("pull").cast("double") / F.col("bought")
@@ -51,19 +54,15 @@ def best_unbought(purchases: DataFrame, k: int, neighbours: int = 20) -> DataFra
     )
 
 
-def _nearest(pairs: DataFrame, items: DataFrame, count: int) -> DataFrame:
-    """For each ``item``, the ``count`` ``other`` ones that its buyers favour most over chance."""
+def _pulls(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """For each ``item``, every ``other`` one that its buyers favour over chance, and how much."""
     ends = pairs.selectExpr("get(items, 0) AS item", "get(items, 1) AS other", "baskets")
     # A decimal sum doesn't depend on the order of its terms, so every run ranks alike.
     pull = f"cast((baskets - buyers * share) / (buyers + {_PRIOR_BUYERS}) AS decimal(8,7)) AS pull"
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("pull"), "other"))
     return (
         ends.union(ends.select("other", "item", "baskets"))
         .join(items.select("item", "buyers"), "item")
         .join(items.selectExpr("item AS other", "share"), "other")
         .selectExpr("item", "other", pull)
         .where("pull > 0")
-        .withColumn("place", place)
-        .where(F.col("place") <= count)
-        .drop("place")
     )

@@ -12,12 +12,10 @@ from tillroll.scratch import materialize
 from tillroll.sources.tables import Tables
 
 
-def recommend_brands(
-    spark: SparkSession, data_dir: str, k: int = 5, neighbours: int = 20
-) -> DataFrame:
+def recommend_brands(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Recommend to each shopper ``k`` brands that they haven't bought, best first.
 
-    Each brand bought speaks for its ``neighbours``, the brands that its buyers favour most. The
+    Each brand bought speaks for all the brands that its buyers favour more than others do. The
     latest month is left out of learning, so that it can show how many recommendations came true.
     """
     month = month_of("date_scanned")
@@ -29,6 +27,6 @@ def recommend_brands(
     )
     latest_month = date_literal(history.agg(F.max("last_month")).first()[0])
     purchases = history.where(F.col("first_month") < latest_month).select("user", "item")
-    return best_unbought(purchases, k, neighbours).select(
+    return best_unbought(purchases, k).select(
         F.col("user").alias("user_id"), "place", F.col("item").alias("brand_id"), "score"
     )
