@@ -131,7 +131,7 @@ def test_the_query_against_plain_patterns(spark, sample_dir, tmp_path):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     for doc_id, text in enumerate(text or "" for text in texts):
         kinds = {
-            "assign": [m.span(2) for m in re.finditer(assign, text) if len(m[2]) >= 6],
+            "assign": [m.span() for m in re.finditer(assign, text) if len(m[2]) >= 6],
             "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
             "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
         }
@@ -142,3 +142,14 @@ def test_the_query_against_plain_patterns(spark, sample_dir, tmp_path):
         assert set(spans) <= set(row.spans.split(","))
         added += row.spans != ",".join(spans)
     assert added <= 1
+
+
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    # In the second text the keyword's "a" is also the last digit of the hex run.
+    texts = ["🙂 Token = 'abcdef'", f"{'0' * 23}api_key={'f' * 24}"]
+    pq.write_table(pa.table({"doc_id": [0, 1], "text": texts}), tmp_path / "documents.parquet")
+    expected = ["assign:2:17", "hex:0:24,assign:23:55,hex:31:55"]
+    found = queries.document_secrets(spark, str(tmp_path))
+    assert tuples(found, "spans", "base_sha256") == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected
+    ]

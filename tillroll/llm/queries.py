@@ -91,15 +91,22 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document holds credentials, by the fixed rules and by learned formats."""
+    """Where every document holds credentials, by the fixed rules and by learned formats.
+
+    A span is the whole match, so an assignment's begins at its keyword.
+    """
     docs = read_table(spark, data_dir, "documents", "doc_id")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def whole_match(secret: Column, place: Column) -> Column:
+        start = secret["start"] - secret["label_length"]
+        span = F.concat_ws(":", secret["kind"], start, secret["end"])
+        return F.struct(start, -secret["label_length"], place, span.alias("span"))
+
     def spelt(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, whole_match))["span"], ",")
 
     return find_secrets(docs, learn_secret_model(docs)).select(
         "doc_id",

@@ -61,16 +61,21 @@ _CHAR_CLASSES = (ascii_lowercase, ascii_uppercase, digits, "+/_.-")
 _LONG = 20
 # A random key's own mix of character classes saves so many bits once in 256 times at most.
 _UNEVEN_BITS = 8
-_SECRETS = "secrets array<struct<start: bigint, end: bigint, kind: string, evidence: double>>"
+_SECRETS = """secrets array<struct<
+    start: bigint, end: bigint, kind: string, evidence: double, label_length: bigint>>"""
 
 
 class Secret(NamedTuple):
-    """A span in code points. ``evidence`` is a learned format's lead in bits; None for a rule."""
+    """A span in code points. ``evidence`` is a learned format's lead in bits; None for a rule.
+
+    The whole match begins ``label_length`` code points earlier, with a label such as ``token = ``.
+    """
 
     start: int
     end: int
     kind: str
     evidence: float | None = None
+    label_length: int = 0
 
 
 class BareKeys(NamedTuple):
@@ -123,8 +128,10 @@ class SecretModel:
         found: list[list[Secret]] = [[] for _ in texts]
         for kind, (pattern, shortest) in RULES.items():
             for row, matches in _matches(texts, pattern):
-                spans = (match.span(match.lastindex) for match in matches)
-                found[row] += [Secret(a, b, kind) for a, b in spans if b - a >= shortest]
+                for match in matches:
+                    start, end = match.span(match.lastindex)
+                    if end - start >= shortest:
+                        found[row].append(Secret(start, end, kind, None, start - match.start()))
         shortest = min((known.shortest for known in self.formats), default=_LONG)
         judge = cache(lambda token: list(self._judge(token, shortest)))
         for row, candidates in _matches(texts, _candidate(shortest)) if self.formats else ():
@@ -236,7 +243,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, *, text_col: str = "text")
     """Add ``secrets`` to every row: the ``Secret`` spans in its whole text, by start.
 
     Each rule's matches are leftmost and don't overlap each other. An ``assign`` span is the value
-    alone, without the name before it. A learned span is reported unless it lies within a
+    after a label of ``label_length``. A learned span is reported unless it lies within a
     rule's, and a tie of formats goes to the first by name. A null or empty text has no secrets.
     Nothing is shuffled. Other columns stay, unless one is named ``secrets``.
     """
@@ -275,7 +282,7 @@ def _not_within(secrets: list[Secret], others: list[Secret]) -> list[Secret]:
 
 def _redacted(text: str, secrets: list[Secret]) -> str:
     parts, reached = [], 0
-    for start, end, _, _ in secrets:
+    for start, end, *_ in secrets:
         if start >= reached:
             parts += [text[reached:start], PLACEHOLDER]
         reached = max(reached, end)
