@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Callable
+from contextlib import redirect_stdout, suppress
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_text(frame: DataFrame, mode: str = "formatted") -> str:
@@ -22,3 +24,19 @@ def rows_scanned(frame: DataFrame) -> int:
     (scan,) = (leaf for leaf in scans if leaf.nodeName().startswith("Scan parquet"))
     scan.executeColumnar().count()
     return scan.metrics().apply("numOutputRows").value()
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves in a local session's folders."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for file, size in sizes().items() if file not in before)

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.plans import bytes_shuffled
 from tests.support import tuples
 from tillroll.operators.dedup import first_per_either_key, first_per_key, last_per_key
 from tillroll.operators.graphs import connected_components, follow_chains
@@ -264,3 +265,17 @@ def test_recommendations_count_the_pull_of_every_neighbour(spark):
     for user, item, score, place in offers:
         assert score == pytest.approx(scores[int(user), int(item)], abs=1e-6)
         assert score == pytest.approx(np.sort(scores[int(user)])[-place], abs=1e-6)
+
+
+def test_recommendations_are_the_same_in_small_tiles(spark, dice):
+    data = [(user, item) for user in range(40) for item in dice.sample(range(12), user % 12 + 1)]
+    purchases = spark.createDataFrame([*data, (40, 12), (41, 13), (42, 14)], "user int, item int")
+    in_tiles = best_unbought(purchases, 5, tile_purchases=20, tile_pulls=20)
+    assert tuples(in_tiles) == tuples(best_unbought(purchases, 5))
+
+
+def test_scoring_shuffles_no_row_per_user_and_item(spark, settings, dice):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    data = [(user, item) for user in range(2_000) for item in dice.sample(range(400), 8)]
+    offers = best_unbought(spark.createDataFrame(data, "user int, item int"), 5)
+    assert bytes_shuffled(spark, offers.collect) < 2 * 2_000 * 400

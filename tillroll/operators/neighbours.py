@@ -1,68 +1,120 @@
 """Item-to-item recommendation (Linden, Smith and York, 2003).
 
-A user's candidates are all items that any of their own pulls towards, and just enough of the most
-popular ones to fill their list. No other item can score higher, so the lists are those of scoring
-every user against every item. The work is one row for each purchase and neighbour of its item.
+Every user is scored against every item, in tiles: a block of users' baskets meets a block of items
+with all the pulls towards them. A tile sums the pulls in arrays and yields just each user's best
+items, so there is never a row for a user and every item that their purchases pull towards.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import or_zero
-from tillroll.operators.frames import before_expanding
+from tillroll.functions.measures import total
 from tillroll.operators.itemsets import frequent_sets, weighted_baskets
-from tillroll.operators.joins import lookup
 from tillroll.operators.running import numbered
 from tillroll.scratch import materialize
 
 # Each item counts as having so many more buyers of average taste, so that a few prove little.
 _PRIOR_BUYERS = 20
+# Pulls are whole numbers of these parts. Their sum doesn't depend on order, so all runs rank alike.
+_PULL_PARTS = 10_000_000
 
 
-def best_unbought(purchases: DataFrame, k: int) -> DataFrame:
+def best_unbought(
+    purchases: DataFrame, k: int, tile_purchases: int = 250_000, tile_pulls: int = 2_000_000
+) -> DataFrame:
     """Each ``user``'s ``k`` best ``item``s not bought yet, with ``score`` and ``place``.
 
     ``purchases`` are distinct pairs of ``user`` and ``item``. A score is the item's share of all
-    users, plus the mean ``pull`` that the user's items have towards it.
+    users, plus the mean ``pull`` that the user's items have towards it. A tile holds about
+    ``tile_purchases`` and ``tile_pulls`` at most, neither of which changes the result.
     """
     sets = frequent_sets(weighted_baskets(purchases, "user", "item"), 1, max_size=2)
     items = sets.where(F.size("items") == 1).selectExpr(
         "get(items, 0) AS item", "baskets AS buyers", "baskets / all_baskets AS share"
     )
-    items = materialize(numbered(items, [], [F.desc("buyers"), "item"], "rank"))
-    users = purchases.groupBy("user").agg(F.count("*").alias("bought"))
-
-    pulls = materialize(_pulls(sets.where(F.size("items") == 2), items))
-    pulled = lookup(before_expanding(purchases, "user"), pulls, "item", "inner")
-    pulled = pulled.selectExpr("user", "other AS item", "pull")
-    ranks = users.select("user", F.explode(F.sequence(F.lit(1), F.col("bought") + k)).alias("rank"))
-    popular = ranks.join(items, "rank").selectExpr("user", "item", "NULL AS pull")
-    score = F.col("share") + or_zero("pull").cast("double") / F.col("bought")
+    items = numbered(items, [], ["item"], "number")
+    items = materialize(items.withColumn("number", F.col("number").cast("int")))
+    offers = materialize(_with_pulls(items, sets.where(F.size("items") == 2)))
+    baskets = (
+        purchases.join(items, "item").groupBy("user").agg(F.collect_list("number").alias("bought"))
+    )
+
+    bought, pulls = offers.agg(total("buyers"), total(F.size("pulls") + 1)).first()
+    blocks = {"user_block": bought // tile_purchases + 1, "item_block": pulls // tile_pulls + 1}
+
+    def in_tiles(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            f"pmod(xxhash64({key}), {blocks[own]}) AS {own}",
+            f"explode(sequence(0L, {blocks[other] - 1}L)) AS {other}",
+        )
+
+    user, item = (purchases.schema[name].dataType.simpleString() for name in ("user", "item"))
     place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
     return (
-        pulled.union(popular)
-        .groupBy("user", "item")
-        .agg(F.sum("pull").alias("pull"))
-        .join(purchases, ["user", "item"], "anti")
-        .join(items, "item")
-        .join(users, "user")
-        .select("user", "item", score.alias("score"))
+        in_tiles(baskets, "user", "user_block", "item_block")
+        .groupBy(*blocks)
+        .cogroup(in_tiles(offers, "item", "item_block", "user_block").groupBy(*blocks))
+        .applyInArrow(
+            lambda baskets, offers: _best_in_tile(baskets, offers, k),
+            f"user {user}, item {item}, score double",
+        )
         .withColumn("place", place)
         .where(F.col("place") <= k)
     )
 
 
-def _pulls(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """For each ``item``, every ``other`` one that its buyers favour over chance, and how much."""
+def _with_pulls(items: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ``sources``, all items whose buyers favour this one over chance, and their ``pulls``."""
     ends = pairs.selectExpr("get(items, 0) AS item", "get(items, 1) AS other", "baskets")
-    # A decimal sum doesn't depend on the order of its terms, so every run ranks alike.
-    pull = f"cast((baskets - buyers * share) / (buyers + {_PRIOR_BUYERS}) AS decimal(8,7)) AS pull"
-    return (
+    pull = f"cast((baskets - buyers * share) / (buyers + {_PRIOR_BUYERS}) AS decimal(8,7))"
+    pulled = (
         ends.union(ends.select("other", "item", "baskets"))
-        .join(items.select("item", "buyers"), "item")
-        .join(items.selectExpr("item AS other", "share"), "other")
-        .selectExpr("item", "other", pull)
+        .join(items.selectExpr("item", "number AS source", "buyers"), "item")
+        .join(items.selectExpr("item AS other", "number AS target", "share"), "other")
+        .selectExpr("target AS number", "source", f"int({pull} * {_PULL_PARTS}) AS pull")
         .where("pull > 0")
+        .groupBy("number")
+        .agg(F.collect_list(F.struct("source", "pull")).alias("pulled"))
+    )
+    return items.join(pulled, "number", "left").selectExpr(
+        *items.columns,
+        "coalesce(pulled.source, array()) AS sources",
+        "coalesce(pulled.pull, array()) AS pulls",
+    )
+
+
+def _best_in_tile(baskets: pa.Table, offers: pa.Table, k: int) -> pa.Table:
+    """Each user's ``k`` best among the offers. A tie goes to the smallest item."""
+    offers = offers.sort_by("number")
+    numbers, shares = offers["number"].to_numpy(), offers["share"].to_numpy()
+    lists = offers["sources"].combine_chunks()
+    sources = lists.flatten().to_numpy()
+    by_source = np.argsort(sources, kind="stable")
+    sources, targets = sources[by_source], lists.value_parent_indices().to_numpy()[by_source]
+    pulls = offers["pulls"].combine_chunks().flatten().to_numpy()[by_source].astype(float)
+
+    users, items, scores = [], [], []
+    for user, basket in enumerate(baskets["bought"]):
+        bought = basket.values.to_numpy()
+        runs = list(map(slice, sources.searchsorted(bought), sources.searchsorted(bought, "right")))
+        towards, parts = (np.concatenate([each[run] for run in runs]) for each in (targets, pulls))
+        score = shares + np.bincount(towards, parts, len(shares)) / _PULL_PARTS / len(bought)
+        best = np.flatnonzero(np.isin(numbers, bought, invert=True))
+        if 0 < k < len(best):
+            best = best[score[best] >= np.partition(score[best], -k)[-k]]
+        best = best[np.argsort(-score[best], kind="stable")[:k]]
+        users += [user] * len(best)
+        items += best.tolist()
+        scores += score[best].tolist()
+    return pa.table(
+        {
+            "user": baskets["user"].take(pa.array(users, pa.int64())),
+            "item": offers["item"].take(pa.array(items, pa.int64())),
+            "score": pa.array(scores, pa.float64()),
+        }
     )
