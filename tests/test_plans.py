@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import inspect
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.plans import plan_text
+from tests.plans import bytes_shuffled, plan_text
 from tillroll import jobs
 from tillroll.operators.dedup import first_per_key
 from tillroll.operators.itemsets import extensions
 from tillroll.operators.joins import lookup
 from tillroll.operators.running import running_total
+from tillroll.operators.set_similarity import most_similar_sets
 from tillroll.plans.repair.enriched_receipts import with_brand_ids
 from tillroll.sources.tables import Tables
 
@@ -70,6 +72,13 @@ def test_the_pairs_of_three_huge_baskets_are_made_by_many_tasks(spark, as_on_a_c
     assert sum(tasks) == 3 * 1000 * 999 / 2 and max(tasks) < 0.15 * sum(tasks)
 
 
+def test_short_sets_over_few_words_are_matched_without_crowding(spark, as_on_a_cluster):
+    dice, count = random.Random(2), 10_000
+    sides = ([dice.sample("abcdefghijklmnopqrstuvwxyz", 5) for _ in range(count)] for _ in "qt")
+    sets = [spark.createDataFrame(enumerate(side), "id int, words array<string>") for side in sides]
+    assert bytes_shuffled(spark, lambda: most_similar_sets(*sets, 0.6).collect()) < 1_500 * count
+
+
 def test_receipts_are_enriched_in_the_jvm(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     assert "Python" not in plan_text(with_brand_ids(tables.read("receipt_export"), tables.brands))

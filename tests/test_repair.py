@@ -154,6 +154,25 @@ def test_nearest_items_against_comparing_all_pairs(spark, request, data):
         assert brand_id == items[neighbour]["brand_id"]
 
 
+def test_short_and_long_descriptions_find_each_other(spark, make_data):
+    sizes = {"a": (7, 11), "b": (11, 7), "c": (6, 10), "d": (12, 20), "e": (6, 11)}
+    items = [
+        {
+            "_id": f"{name}{size}",
+            "brand_id": brand,
+            "description": " ".join(f"{name}{word}" for word in range(size)),
+        }
+        for name, pair in sizes.items()
+        for size, brand in zip(pair, (None, "brand"))
+    ]
+    assert sorted(jobs.nearest_branded_item(spark, make_data(dim_items=items)).collect()) == [
+        ("a7", "a11", "brand", 7 / 11),
+        ("b11", "b7", "brand", 7 / 11),
+        ("c6", "c10", "brand", 0.6),
+        ("d12", "d20", "brand", 0.6),
+    ]
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_enriched_receipts_differ_only_by_their_brand_ids(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)

@@ -1,5 +1,10 @@
-"""Nearest neighbours by Jaccard similarity, among all sets that share a MinHash bucket.
+"""Nearest neighbours by Jaccard similarity.
 
+Two short sets meet on the subset that they share, and a short set has few subsets large enough to
+matter. Of the targets that share so many words with a query, the smallest is the most similar. So
+one target per subset gives the exact answer, with work in step with the number of sets.
+
+Where either set is too long for that, the two meet in a MinHash bucket.
 Two sets agree on a band of n MinHashes with probability similarity ** n. With 48 bands of three, a
 pair at 0.6 shares no bucket less than once in 100,000 times, however many sets there are. A query
 is compared with every target of its buckets, so the arithmetic is quadratic where sets crowd. Such
@@ -8,7 +13,10 @@ a bucket is cut into bounded tiles, each a matrix product that yields only its q
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +26,77 @@ from pyspark.sql import functions as F
 from tillroll.operators.dedup import first_per_key
 from tillroll.operators.frames import before_expanding, union_all
 from tillroll.operators.joins import lookup
+from tillroll.operators.running import numbered
+from tillroll.scratch import materialize
 
 # A tile's matrices are built for so many words at a time, which bounds them for long sets too.
 _WORDS_AT_ONCE = 2048
+# Beyond so many subsets, their hashes weigh more than the set's words do in its MinHash buckets.
+_MOST_SUBSETS = 512
+_MASK_BITS = 31
 
 
 def most_similar_sets(queries: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
-    """For each query the most similar of its ``candidate_pairs``, if that reaches ``threshold``.
+    """For each query the most similar target, if that reaches ``threshold``.
 
-    Both frames have ``id`` and ``words``, a non-empty array without repeats, and are read twice.
-    The result has ``id``, ``target_id`` and the pair's exact ``similarity``.
+    Both frames have ``id`` and ``words``, a non-empty array without repeats. The result has ``id``,
+    ``target_id`` and the pair's exact ``similarity``. A tie goes to the smallest ``target_id``.
     """
-    matches = candidate_pairs(queries, targets).where(F.col("similarity") >= threshold)
+    size, masks = F.size("words"), _subset_masks(threshold)
+    queries = queries.select("id", "words", F.monotonically_increasing_id().alias("number"))
+    targets = numbered(targets.select("id", "words"), [], [size, "id"], "number")
+    queries, targets = materialize(queries), materialize(targets)
+
+    is_long = size > len(masks)
+    pairs = [_subset_pairs(queries.where(~is_long), targets.where(~is_long), masks)]
+    if shortest_long := queries.union(targets).where(is_long).agg(F.min(size)).first()[0]:
+        in_reach = size / shortest_long >= threshold
+        pairs.append(candidate_pairs(queries.where(is_long), targets.where(in_reach)))
+        if len(masks) / shortest_long >= threshold:
+            short = queries.where(~is_long & in_reach)
+            pairs.append(candidate_pairs(short, targets.where(is_long)))
+    matches = union_all(pairs).where(F.col("similarity") >= threshold)
     return first_per_key(matches, ["id"], -F.col("similarity"), "target_id")
 
 
+def _subset_masks(threshold: float) -> list[list[int]]:
+    """For each size of a short set, from 1, the subsets that a similar set may share, as bits."""
+    masks = []
+    for size in range(1, _MASK_BITS + 1):
+        overlaps = [overlap for overlap in range(1, size + 1) if overlap / size >= threshold]
+        if sum(comb(size, overlap) for overlap in overlaps) > _MOST_SUBSETS:
+            break
+        bits = [1 << place for place in range(size)]
+        masks.append([sum(own) for overlap in overlaps for own in combinations(bits, overlap)])
+    return masks
+
+
+def _subset_pairs(queries: DataFrame, targets: DataFrame, masks: list[list[int]]) -> DataFrame:
+    """For each query and count of words, the target of least ``number`` that shares so many."""
+    first = _subsets(targets, masks).groupBy("subset").agg(F.min("number").alias("target"))
+    similarity = "size(array_intersect(words, others)) / size(array_union(words, others))"
+    return (
+        lookup(_subsets(queries, masks), first, "subset", "inner")
+        .groupBy("number", "overlap")
+        .agg(F.min("target").alias("target"))
+        .join(queries, "number")
+        .join(targets.toDF("target_id", "others", "target"), "target")
+        .selectExpr("id", "target_id", f"{similarity} AS similarity")
+    )
+
+
+def _subsets(sets: DataFrame, masks: list[list[int]]) -> DataFrame:
+    """A set's ``number`` with each 64-bit hash of a ``subset``, whose size is ``overlap``."""
+    hashed = sets.selectExpr("number", "transform(words, word -> xxhash64(word)) AS hashes")
+    by_size = F.from_json(F.lit(json.dumps(masks)), "array<array<int>>")
+    picked = (f"IF(getbit(mask, {n}) = 1, get(hashes, {n}), 0L)" for n in range(len(masks)))
+    return (
+        before_expanding(hashed, "number")
+        .withColumn("mask", F.explode(F.get(by_size, F.size("hashes") - 1)))
+        .selectExpr("number", "bit_count(mask) AS overlap", f"{' ^ '.join(picked)} AS subset")
+    )
+
+
 def candidate_pairs(
     queries: DataFrame,
     targets: DataFrame,

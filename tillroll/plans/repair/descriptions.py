@@ -51,7 +51,8 @@ def nearest_branded_item(
 ) -> DataFrame:
     """Find, for each unlinked item, the linked one that shares the largest part of their words.
 
-    The search is by MinHash, so now and then it misses the best. The similarity given is exact.
+    Long descriptions are sought by MinHash, which now and then misses the best; short ones are
+    sought exactly. The similarity given is exact.
     """
     items = (
         Tables(spark, data_dir)
