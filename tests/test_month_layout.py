@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from pathlib import Path
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.plans import rows_scanned
+from tests.plans import bytes_shuffled, rows_scanned
 from tests.support import (
     assert_same_rows,
     document,
@@ -25,6 +27,8 @@ from tillroll import jobs
 from tillroll.model import FACT_KEYS, LINES, RECEIPTS, TABLES
 from tillroll.plans.marts import compaction
 from tillroll.plans.marts.layout import find_facts, look_up
+from tillroll.plans.quality.keys import IntegrityError
+from tillroll.plans.repair.deletes import CASCADING, delete_requested
 from tillroll.plans.reports import brand_rankings
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Replace, Warehouse
@@ -189,3 +193,28 @@ def test_a_large_section_is_compacted_into_several_files(spark, settings, monkey
     for name in ("dim_items", LINES.name):
         sizes = [warehouse.file_sizes(folders) for folders in warehouse.sections(name).values()]
         assert all(len(own) <= 1 + sum(own) // 8_000 for own in sizes) and max(map(len, sizes)) > 1
+
+
+def test_deleting_and_compacting_shuffle_the_lines_only_once(spark, settings, make_data):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    receipts = [{"_id": f"r{n}", "date_scanned": datetime(2024, n % 3 + 1, 9)} for n in range(100)]
+    lines = [{"_id": str(uuid4()), "receipt_id": f"r{n % 100}"} for n in range(20_000)]
+    data, id_bytes = make_data(fact_receipts=receipts, fact_receipt_items=lines), 36 * len(lines)
+    warehouse = Warehouse.working_copy(Tables(spark, data))
+    assert bytes_shuffled(spark, lambda: compaction.compact(warehouse)) < 2 * id_bytes
+
+    requests = spark.sql("SELECT 'receipt' AS entity, 'r7' AS target_id")
+    shuffled = bytes_shuffled(spark, lambda: delete_requested(warehouse, requests, CASCADING))
+    assert shuffled < id_bytes / 4
+    kept = [(line["_id"],) for line in lines if line["receipt_id"] != "r7"]
+    assert tuples(warehouse.lines, "_id") == sorted(kept)
+
+
+def test_a_merge_that_loses_rows_is_not_published(spark, monkeypatch, make_data, warehouse_dir):
+    data, merged = make_data(dim_users=[{"_id": f"u{n}"} for n in range(9)]), compaction._merged
+    warehouse = Warehouse.working_copy(Tables(spark, data), warehouse_dir)
+    (users,) = warehouse.commit(Replace("dim_users", warehouse.users.repartition(3)))
+    monkeypatch.setattr(compaction, "_merged", lambda *a: replace(merged(*a), rows=users.limit(8)))
+    with pytest.raises(IntegrityError):
+        compaction.compact(warehouse)
+    assert files_of(Tables(spark, warehouse_dir).users) == files_of(users)

@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A bitmap of so many 64-bit words takes 3% of other values for one of a million.
+_BITMAP_WORDS = 2**19
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -35,6 +38,21 @@ def flag_present(rows: DataFrame, column: str, values: DataFrame, flag: str) ->
     return lookup(rows, present, column).withColumn(flag, F.isnotnull(flag))
 
 
+def flag_possible(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
+    """Like ``flag_present``, but true for some other rows too, and ``rows`` are never shuffled.
+
+    However many the values are, only a bounded bitmap of their hashes is broadcast.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64({column}), 6), {_BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({column}) & 63))")
+    bitmap = values.toDF(column).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return (
+        rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        .withColumn(flag, F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0)
+        .drop("_word", "_bits")
+    )
+
+
 def keyed_as(table: DataFrame, key: str, *columns: str) -> DataFrame:
     """A warehouse table's ``columns`` with its ``_id`` named ``key``, as its children call it."""
     return table.select(F.col("_id").alias(key), *columns)

@@ -1,12 +1,13 @@
 """Merging the small files that loads leave behind.
 
 A *section* is a dimension table, or one scan month of a fact table. It is compact if it has at most
-one file, and one more for each full 32 MB.
+one file, and one more for each full 32 MB. Its files are merged without a shuffle. Only lines that
+lie under no month yet are shuffled, once, to learn it from their receipts.
 """
 
 from __future__ import annotations
 
-import json
+import math
 from datetime import date
 from functools import partial
 
@@ -20,13 +21,16 @@ from tillroll.plans.loading.whole_warehouse import load_deliveries
 from tillroll.plans.marts.layout import with_scan_month
 from tillroll.plans.quality.keys import IntegrityError
 from tillroll.plans.repair.deletes import CASCADING, delete_requested
-from tillroll.session import in_parallel
+from tillroll.session import in_parallel, with_settings
 from tillroll.sources.tables import Tables, months_of
 from tillroll.sources.warehouse import Rewrite, Warehouse
 
 _SMALL_FILE_BYTES = 32 * 1024 * 1024
 _TARGET_FILE_BYTES = 4 * _SMALL_FILE_BYTES
 
+# Spark would otherwise give a whole union of one-file sections to a single task.
+_MERGE_SETTINGS = {"spark.sql.unionOutputPartitioning": "false"}
+
 
 def compact_warehouse(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -57,24 +61,28 @@ def compact_warehouse(
 def compact(warehouse: Warehouse) -> None:
     """Rewrite the sections that aren't compact, and publish them once their content is verified."""
     before = warehouse.snapshot()
-    with warehouse.transaction():
+    with warehouse.transaction(), with_settings(warehouse.spark, _MERGE_SETTINGS):
         work = (partial(_compact, warehouse, before, table) for table in TABLES.values())
         in_parallel(warehouse.spark, *work)
 
 
 def _compact(warehouse: Warehouse, before: Tables, table: Table) -> None:
-    months = _crowded(warehouse, table)
-    if table.name in FACT_KEYS:
-        unfiled = with_scan_month(before.read(table.name, [None]), table, before.receipts)
-        if homes := months_of(unfiled) - {None}:
-            months |= {None, *homes}
+    name = table.name
+    if name in FACT_KEYS:
+        # A hash join spares the wide lines a sort beside the one for their files.
+        receipts = before.receipts.hint("shuffle_hash")
+        unfiled = with_scan_month(before.read(name, [None]), table, receipts)
+        if months_of(unfiled) - {None}:
+            folders = before.folders(name, [None])
+            warehouse.commit(Rewrite(name, unfiled, distributed=True, folders=folders))
     # The number of files comes from the old ones' size. Should the new be far smaller, go again.
-    while months:
-        change = _merged(warehouse, before, table, months)
-        expected = _checksum(warehouse.read(table.name, months))
-        if _checksum(warehouse.commit(change)[0]) != expected:
-            raise IntegrityError(f"compacting {table.name} would change its content")
-        months = _crowded(warehouse, table)
+    while months := _crowded(warehouse, table):
+        warehouse.commit(_merged(warehouse, table, months))
+    old, new = set(before.folders(name)), set(warehouse.folders(name))
+    if old != new:
+        replaced, written = (warehouse.read_folders(name, own) for own in (old - new, new - old))
+        if _checksum(written) != _checksum(replaced):
+            raise IntegrityError(f"compacting {name} would change its content")
 
 
 def _crowded(tables: Tables, table: Table) -> set[date | None]:
@@ -82,21 +90,13 @@ def _crowded(tables: Tables, table: Table) -> set[date | None]:
     return {month for month, own in sizes.items() if len(own) > 1 + sum(own) // _SMALL_FILE_BYTES}
 
 
-def _merged(tables: Tables, before: Tables, table: Table, months: set[date | None]) -> Rewrite:
-    folders = tables.folders(table.name, months)
-    files = sum(tables.file_sizes(folders)) / _TARGET_FILE_BYTES
-    if table.name not in FACT_KEYS:
-        rows = tables.read(table.name).repartition(max(1, int(files)), "_id")
-        return Rewrite(table.name, rows, folders=folders)
-
-    unfiled = with_scan_month(tables.read(table.name, months & {None}), table, before.receipts)
-    rows = tables.read_filed(table.name, months - {None}).unionByName(unfiled)
-    month = F.coalesce(F.col("scan_month").cast("string"), F.lit(""))
-    counts = dict(rows.groupBy(month).count().collect())
-    shares = {name: max(1, int(files * n / sum(counts.values()))) for name, n in counts.items()}
-    own_files = F.from_json(F.lit(json.dumps(shares)), "map<string, int>")[month]
-    rows = rows.repartition("scan_month", F.pmod(F.xxhash64("_id"), own_files))
-    return Rewrite(table.name, rows, distributed=True, folders=folders)
+def _merged(tables: Tables, table: Table, months: set[date | None]) -> Rewrite:
+    def section(month: date | None) -> DataFrame:
+        size = sum(tables.file_sizes(tables.folders(table.name, [month])))
+        return tables.read_filed(table.name, [month]).coalesce(math.ceil(size / _TARGET_FILE_BYTES))
+
+    rows = union_all(map(section, months))
+    return Rewrite(table.name, rows, distributed=True, folders=tables.folders(table.name, months))
 
 
 def _checksum(rows: DataFrame) -> tuple:

@@ -15,9 +15,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.model import BRANDS, FOREIGN_KEYS, ITEMS, LINES, RECEIPTS, TABLES, USERS, Table
+from tillroll.model import (
+    BRANDS,
+    FACT_KEYS,
+    FOREIGN_KEYS,
+    ITEMS,
+    LINES,
+    RECEIPTS,
+    TABLES,
+    USERS,
+    Table,
+)
 from tillroll.operators.frames import empty, union_all
-from tillroll.operators.joins import flag_present, keyed_as
+from tillroll.operators.joins import flag_possible, flag_present, keyed_as
 from tillroll.scratch import TemporaryTables
 from tillroll.session import in_parallel
 from tillroll.sources.tables import Tables
@@ -70,7 +80,10 @@ def delete_requested(
             named = requests.where(F.col("entity") == _ENTITIES[table])
             fatal["_id"] = named.select("target_id").distinct()
         if fatal:
-            removed[table] = scratch.keep(_doomed(warehouse.read_filed(table.name), fatal))
+            rows = warehouse.read_filed(table.name)
+            if table.name in FACT_KEYS:
+                _, rows = _safe_and_at_risk(rows, fatal)
+            removed[table] = scratch.keep(_doomed(rows, fatal))
 
     with TemporaryTables(spark) as scratch:
         for group in _CASCADE_ORDER:
@@ -99,6 +112,15 @@ def _lost_parents(table: Table, removed: dict[Table, DataFrame], on_delete: str)
     }
 
 
+def _safe_and_at_risk(rows: DataFrame, fatal: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, part the rows that surely have no fatal value from the few that may."""
+    flags = [f"risky_{column}" for column in fatal]
+    for flag, (column, values) in zip(flags, fatal.items()):
+        rows = flag_possible(rows, column, values, flag)
+    at_risk = F.expr(" OR ".join(flags))
+    return rows.where(~at_risk).drop(*flags), rows.where(at_risk).drop(*flags)
+
+
 def _doomed(rows: DataFrame, fatal: dict[str, DataFrame]) -> DataFrame:
     """The rows that have a fatal value in any of the given columns, from one scan of those."""
     for column, values in fatal.items():
@@ -119,11 +141,22 @@ def _survivors(
         return None
     rows = tables.read_filed(table.name, months)
     # The keys of the removed parents are far fewer than the rows that go with them.
-    for column, keys in _lost_parents(table, removed, "cascade").items():
-        rows = rows.join(keys, column, "anti")
+    fatal = _lost_parents(table, removed, "cascade")
     if table in removed and table in _ENTITIES:
-        rows = rows.join(removed[table].where(F.col("cause") == "request"), "_id", "anti")
+        fatal["_id"] = removed[table].where(F.col("cause") == "request").select("_id")
+    if table.name in FACT_KEYS:
+        # Facts stay in their months, so only those that a join may have scattered are gathered.
+        safe, at_risk = _safe_and_at_risk(rows, fatal)
+        rows = safe.unionByName(_without(at_risk, fatal).hint("rebalance", "scan_month"))
+    else:
+        rows = _without(rows, fatal)
     for column, keys in cleared.items():
         rows = flag_present(rows, column, keys, "is_lost")
         rows = rows.withColumn(column, F.when(~F.col("is_lost"), F.col(column))).drop("is_lost")
-    return Rewrite.of_months(tables, table.name, months, rows)
+    return Rewrite.of_months(tables, table.name, months, rows, distributed=True)
+
+
+def _without(rows: DataFrame, fatal: dict[str, DataFrame]) -> DataFrame:
+    for column, values in fatal.items():
+        rows = rows.join(values, column, "anti")
+    return rows

@@ -28,6 +28,8 @@ from tillroll.sources.tables import Extents, Listing, Manifest, Months, Tables
 
 # A lookup reads whole row groups, so they are kept smaller than Parquet's default.
 _FACT_ROW_GROUP_BYTES = 16 * 1024 * 1024
+# Most stored bytes are the hex digits of ids, which Spark's default codec can't shorten.
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,10 +79,12 @@ class Rewrite(Change):
     folders: Collection[str] = ()
 
     @classmethod
-    def of_months(cls, tables: Tables, name: str, months: Months, rows: DataFrame) -> Rewrite:
+    def of_months(
+        cls, tables: Tables, name: str, months: Months, rows: DataFrame, distributed: bool = False
+    ) -> Rewrite:
         """Put ``rows``, made from ``read_filed(name, months)``, in the place of what was read."""
         rows = rows if any(months) else rows.drop("scan_month")
-        return cls(name, rows, folders=tables.folders(name, months))
+        return cls(name, rows, distributed=distributed, folders=tables.folders(name, months))
 
     def surviving(self, old: list[str], new: list[str]) -> list[str]:
         replaced = set(self.folders)
@@ -161,7 +165,7 @@ class Warehouse(Tables):
     def write(self, change: Change) -> list[str]:
         """Write a change's rows to new folders, which no reader sees until they are committed."""
         folder = f"{change.table}/{uuid.uuid4().hex}"
-        _writer(change).parquet(f"{self.folder}/{folder}")
+        _writer(change).parquet(f"{self.folder}/{folder}", compression=_COMPRESSION)
         folders = [folder]
         if change.partition_by or change.is_filed:
             folders = [f"{folder}/{partition}" for partition in (self.folder / folder).names()]
