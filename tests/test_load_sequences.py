@@ -23,6 +23,7 @@ from tests.support import (
 from tillroll import jobs
 from tillroll.check_sql import check_sql
 from tillroll.model import QUARANTINE, SKIPPED
+from tillroll.operators import frames
 from tillroll.plans.loading import whole_warehouse
 from tillroll.plans.loading.ledger import ExportChanged
 from tillroll.plans.loading.mends import open_lines
@@ -179,3 +180,15 @@ def test_a_failed_rebuild_leaves_the_live_tables(spark, make_data, warehouse_dir
     with pytest.raises(IntegrityError):
         jobs.build_warehouse(spark, make_data(), warehouse_dir)
     assert_same_rows(rows(Tables(spark, warehouse_dir).users), live)
+
+
+def test_the_month_of_a_large_delivery_is_written_by_several_tasks(
+    spark, monkeypatch, make_data, warehouse_dir
+):
+    monkeypatch.setattr(frames, "_LEAST_TASK_BYTES", 100)
+    monkeypatch.setattr(whole_warehouse, "_LEAST_TASK_BYTES", 100)
+    data = make_data(receipt_export=export(receipt(n, prices=range(5)) for n in range(200)))
+    jobs.load_deliveries_in_order(spark, data, warehouse_dir)
+    lines = Tables(spark, warehouse_dir).lines
+    assert lines.count() == 1_000 and len(lines.inputFiles()) > 1
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None

@@ -48,5 +48,10 @@ def before_expanding(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def bytes_per_core(scan: DataFrame) -> int:
+    """Each core's share of the stored bytes of a file scan."""
+    return _stored_bytes(scan) // scan.sparkSession.sparkContext.defaultParallelism
+
+
 def _stored_bytes(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())

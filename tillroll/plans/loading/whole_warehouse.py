@@ -20,13 +20,14 @@ from tillroll.model import (
     TABLES,
     Table,
 )
-from tillroll.operators.frames import empty, unfold, union_all
+from tillroll.operators.frames import bytes_per_core, empty, unfold, union_all
 from tillroll.plans.loading.gate import refusals
 from tillroll.plans.loading.run import ALL_TABLES, Load, backlog_of, load_exports
 from tillroll.plans.loading.staging import StagedExports
 from tillroll.plans.quality.keys import require_integrity
 from tillroll.plans.star import with_line_totals
 from tillroll.scratch import TemporaryTables
+from tillroll.session import with_settings
 from tillroll.sources.tables import Tables
 from tillroll.sources.warehouse import Append, Replace, Warehouse
 
@@ -35,6 +36,10 @@ _DELIVERY_LOG_SCHEMA = (
     "delivered_on date, table_name string, inserted_rows bigint, total_rows bigint"
 )
 
+# Bounds on the shuffled bytes that one task of a delivery's load takes on.
+_LEAST_TASK_BYTES = 4 * 1024 * 1024
+_MOST_TASK_BYTES = 32 * 1024 * 1024
+
 # Per table, the column whose nulls count as unlinked rows.
 _LINK_COLUMNS = {BRANDS: "cpg", ITEMS: "brand_id", RECEIPTS: "user_id", LINES: "item_id"}
 
@@ -140,7 +145,8 @@ def load_deliveries(source: Tables, warehouse: Warehouse, strict: bool = False)
     backlog = backlog_of(source, warehouse, ALL_TABLES)
     days = [date.fromisoformat(day) for day in backlog.deliveries]
     refused = refusals(source, days) if strict else {}
-    with TemporaryTables(source.spark) as scratch:
+    settings = _delivery_settings(source, len(days)) if days else {}
+    with TemporaryTables(source.spark) as scratch, with_settings(source.spark, settings):
         staged = StagedExports(source, backlog, scratch, per_delivery=True)
         for day in days:
             if day in refused:
@@ -182,6 +188,21 @@ def _with_constraints(table: Table) -> T.StructType:
     return schema
 
 
+def _delivery_settings(source: Tables, deliveries: int) -> dict[str, str]:
+    """Settings that suit the size of a delivery, but for those that the session's owner has chosen.
+
+    A delivery's facts fall in a month or two, which Spark would leave to very few tasks. Ids are
+    slow to sort, as they all begin alike, so a join hashes a side that is measured as small enough.
+    """
+    share = bytes_per_core(source.read(RECEIPTS.export)) // deliveries
+    task_bytes = min(max(share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    wanted = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(_MOST_TASK_BYTES),
+    }
+    return {name: wanted[name] for name in wanted if source.spark.conf.get(name, None) is None}
+
+
 def _delivery_log_entry(before: Tables, after: Tables, delivered_on: date) -> DataFrame:
     def sizes(name: str) -> DataFrame:
         inserted = after.appended_since(before, name).select(F.count("*")).scalar()
